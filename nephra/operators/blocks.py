@@ -37,6 +37,10 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)
+
+
 def _among_edges(keys: Sequence[str]) -> WindowSpec:
     """Brings the rows marked ``_edge`` together by series and leaves all others in their block."""
     return Window.partitionBy(*keys, F.when(~F.col("_edge"), F.col(BLOCK)))
@@ -66,12 +70,12 @@ def fill_along(
     nearest = F.last(column, ignorenulls=True)
     filled = blocked.withColumns(
         {
-            column: nearest.over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+            column: nearest.over(_up_to(inside, 0)),
             "_edge": F.lead(order).over(inside).isNull(),
         }
     ).where(keep | F.col("_edge"))
 
-    earlier_blocks = _among_edges(keys).orderBy(direction(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = _up_to(_among_edges(keys).orderBy(direction(BLOCK)), -1)
     handed_on = filled.withColumn("_inherited", F.when(F.col("_edge"), nearest.over(earlier_blocks)))
     inherited = F.first("_inherited", ignorenulls=True).over(Window.partitionBy(*keys, BLOCK))
     return handed_on.withColumn(column, F.coalesce(column, inherited)).where(keep).drop(BLOCK, "_edge", "_inherited")
@@ -98,31 +102,25 @@ def with_running(
     inside the block yields the values for the whole series.
     """
     direction = F.desc if descending else F.asc
-    rows = blocked.withColumns({name: F.col(spec.column) for name, spec in aggregates.items()})
-    combined = {name: F.call_function(spec.function, name) for name, spec in aggregates.items()}
-
-    def over(window: WindowSpec, frame_ends: Mapping[str, int]) -> dict[str, Column]:
-        return {
-            name: combined[name].over(window.rowsBetween(Window.unboundedPreceding, frame_ends[spec.scope]))
-            for name, spec in aggregates.items()
-        }
-
     across = Window.partitionBy(*keys).orderBy(direction(BLOCK))
-    leading_rows = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(F.lit(True).alias("_leading"), *(column.alias(name) for name, column in combined.items()))
-        .withColumns(over(across, {"through": -1, "before": -1, "all": Window.unboundedFollowing}))
-    )
     inside = Window.partitionBy(*keys, BLOCK).orderBy(F.col("_leading").isNull(), *map(direction, order))
+
+    per_block, handed_on, running = [], {}, {}
+    for name, (function, _, scope) in aggregates.items():
+        combined = F.call_function(function, name)
+        per_block.append(combined.alias(name))
+        if scope == "all":
+            handed_on[name] = combined.over(_up_to(across, Window.unboundedFollowing))
+            running[name] = F.first(name).over(_up_to(inside, 0))
+        else:
+            handed_on[name] = combined.over(_up_to(across, -1))
+            running[name] = combined.over(_up_to(inside, 0 if scope == "through" else -1))
+
+    rows = blocked.withColumns({name: F.col(aggregate.column) for name, aggregate in aggregates.items()})
+    leading_rows = rows.groupBy(*keys, BLOCK).agg(F.lit(True).alias("_leading"), *per_block).withColumns(handed_on)
     return (
         rows.unionByName(leading_rows, allowMissingColumns=True)
-        .withColumns(over(inside, {"through": 0, "before": -1, "all": 0}) | _first_of_block(aggregates, inside))
+        .withColumns(running)
         .where(F.col("_leading").isNull())
         .drop("_leading", BLOCK)
     )
-
-
-def _first_of_block(aggregates: Mapping[str, Running], inside: WindowSpec) -> dict[str, Column]:
-    """Whole-series aggregates are already complete on a block's leading row."""
-    frame = inside.rowsBetween(Window.unboundedPreceding, 0)
-    return {name: F.first(name).over(frame) for name, spec in aggregates.items() if spec.scope == "all"}

@@ -95,6 +95,11 @@ def vital_hours(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     return hourly.by_hour(vital_readings(charts, rules), STAY, "charttime").agg(*vital_sums(rules))
 
 
+def has_vital_readings(rules: IcuRules = ICU) -> Column:
+    """Whether the columns of :func:`vital_sums` cover any reading, even a blank one."""
+    return F.coalesce(*(f"{name}_n" for name in vital_names(rules))).isNotNull()
+
+
 def is_observed() -> Column:
     return F.col("hourly_uo").isNotNull()
 
@@ -175,8 +180,7 @@ def with_vital_means(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
         sums[f"{name}_total"] = F.sum(f"{name}_total").over(frame)
         sums[f"{name}_n"] = F.when(_has_begun(f"{name}_n"), F.sum(f"{name}_n").over(frame))
     means = {name: F.try_divide(f"{name}_total", f"{name}_n") for name in names}
-    has_vitals = F.coalesce(*(f"{name}_n" for name in names)).isNotNull()
-    return windows.withColumns(sums).withColumns({**means, "has_vitals": has_vitals})
+    return windows.withColumns(sums).withColumns({**means, "has_vitals": has_vital_readings(rules)})
 
 
 def with_urine_features(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from nephra.functions import clinical
 from nephra.functions.clock import DAY, interval
 from nephra.rules import HOSPITAL, ICU, HospitalRules, IcuRules
+from nephra.session import union_all
 
 ITEM = ["table_name", "itemid"]
 
@@ -85,7 +85,7 @@ def integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         _checks(with_repeats("outputevents", "stay_id"), output_stay=no_stay, output_repeat=F.col("repeats")),
         _checks(inputs.join(stays, "stay_id", "left"), input_stay=no_stay, input_time=_rows_where("backwards")),
     ]
-    return functools.reduce(DataFrame.unionByName, reports)
+    return union_all(reports)
 
 
 def measurements(

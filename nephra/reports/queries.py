@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,12 @@ from nephra.plans.catalog import DATASETS, Dataset, feature_columns
 from nephra.plans.queries import hospital_cohort, load_creatinine_events, load_urine_rates, oliguria_aki_events
 from nephra.reports import datasets, injury, labels, quality
 from nephra.rules import LABEL
-from nephra.session import checkpoint, in_parallel
+from nephra.session import checkpoint, in_parallel, union_all
 from nephra.sources.tables import HOSPITAL_TABLES, ICU_TABLES, read_table, read_tables
 
 
 def _for_both_datasets(spark: SparkSession, report: Callable[[Dataset], DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, in_parallel(spark, report, DATASETS.values()))
+    return union_all(in_parallel(spark, report, DATASETS.values()))
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,10 +79,18 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
+def mark_finished(spark: SparkSession, folder: str, **details: Any) -> None:
     """Record that a folder was written in full. Overwriting the folder takes the record away with it."""
-    write_json(spark, f"{folder}/{_FINISHED}", {})
+    write_json(spark, f"{folder}/{_FINISHED}", {"finished": True, **details})
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{_FINISHED}")
+def mark_unfinished(spark: SparkSession, folder: str) -> None:
+    """Withdraw a folder's record before rewriting it, since overwriting a folder is not one step."""
+    if exists(spark, f"{folder}/{_FINISHED}"):
+        write_json(spark, f"{folder}/{_FINISHED}", {"finished": False})
+
+
+def finished_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """What :func:`mark_finished` recorded, or None if the folder is missing or half written."""
+    record = read_json(spark, f"{folder}/{_FINISHED}")
+    return record if record and record["finished"] else None

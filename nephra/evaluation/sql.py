@@ -96,12 +96,3 @@ FROM (SELECT *, predicted = 1 AND scored_at >= onset_time - INTERVAL 24 HOUR AND
       FROM ({SCORE_DECISIONS}) JOIN ({CREATININE_ONSETS}) USING (hadm_id))
 GROUP BY model_name, hadm_id, onset_time
 """
-
-DAILY_SCORE_ACTIVITY = f"""
-SELECT model_name, scored_at::DATE AS score_date, count(*) AS n_rows, count(*) - count(decision) AS n_unscored,
-       avg(probability) FILTER (decision IS NOT NULL) AS mean_probability, count(*) FILTER (decision = 1) AS n_alerts,
-       count(*) FILTER (decision = 1 AND outcome = 1) AS tp, count(*) FILTER (decision = 1 AND outcome = 0) AS fp,
-       count(*) FILTER (decision = 0 AND outcome = 1) AS fn, count(*) FILTER (decision = 0 AND outcome = 0) AS tn
-FROM (SELECT *, CASE WHEN probability BETWEEN 0 AND 1 THEN predicted END AS decision FROM ({SCORE_DECISIONS}))
-GROUP BY ALL
-"""

@@ -65,6 +65,11 @@ class Moments:
             F.greatest(self.high, other.high),
         )
 
+    def as_summary(self) -> list[Column]:
+        """The columns of :func:`summarize`, so that pooled rows can be stored and pooled again."""
+        total = F.when(self.n > 0, self.total)
+        return [column.alias(name) for name, column in {**vars(self), "total": total}.items()]
+
     @property
     def mean(self) -> Column:
         return F.try_divide(self.total, self.n)

@@ -78,6 +78,6 @@ def refresh_samples(
     admitted = checkpoint(
         hospital.cohort(patients, keep_keys(admissions, affected), diagnoses, keep_keys(current, affected), rules)
     )
-    their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*RESULT_COLUMNS).drop("comments"))
+    their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*hospital.RESULT_COLUMNS))
     rebuilt = hospital.cohort_samples(admitted, their_labs, rules)
     samples.merge(version, rebuilt, deletes=keep_keys(samples.read(), affected))

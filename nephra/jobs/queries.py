@@ -61,10 +61,14 @@ def icu_training_job(
     return _trained_scores(spark, "icu", data_dir, output_dir, budget)
 
 
+def saved_icu_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The intensive-care dataset, saved as train, tune and test and loaded again split by split."""
+    return _saved_splits(spark, "icu", data_dir, output_dir or scratch_dir(spark, "icu-splits"))
+
+
 def weighted_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved intensive-care splits as feature arrays, labels and class-balancing weights."""
-    samples = _saved_splits(spark, "icu", data_dir, output_dir or scratch_dir(spark, "icu-splits"))
-    return weighted_matrix(samples).select(
+    return weighted_matrix(saved_icu_splits(spark, data_dir, output_dir)).select(
         "stay_id", "charttime", "subject_id", "features", LABEL, "split", "sample_weight"
     )
 

@@ -6,6 +6,7 @@ use ``nephra.jobs.training``, for a model that goes into service.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +123,17 @@ def saved_model_scoring(
     )
 
 
+def held_out_report(
+    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
+) -> DataFrame:
+    """The class report of an intensive-care model on the test split, with its areas and confusion matrix."""
+    samples = load_split_samples(spark, data_dir, "icu")
+    report = inspection.evaluate(fit_samples(samples.where(_IS_TRAIN), params, rounds), samples.where(_IS_TEST))
+    areas = {name: F.lit(report[name]).cast("double") for name in ("auroc", "average_precision")}
+    cells = {name: F.lit(count).cast("bigint") for name, count in report["confusion_matrix"].items()}
+    return spark.createDataFrame(pa.Table.from_pylist(report["class_report"])).withColumns(areas | cells)
+
+
 def grouped_cross_validation(
     spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
 ) -> DataFrame:

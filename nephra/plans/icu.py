@@ -183,6 +183,20 @@ def with_vital_means(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     return windows.withColumns(sums).withColumns({**means, "has_vitals": has_vital_readings(rules)})
 
 
+def one_row_per_vital(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
+    """Turn :func:`vital_sums` taken over windows into one row per window and sign that has readings in it."""
+    signs = (
+        f"struct('{name}' AS item_name, {name}_n AS n_values, try_divide({name}_total, {name}_n) AS mean_value)"
+        for name in vital_names(rules)
+    )
+    return (
+        windows.withColumn("window_start", hourly.hour_start())
+        .selectExpr(STAY, "window_start", f"inline(array({', '.join(signs)}))")
+        .where("n_values IS NOT NULL")
+        .select(STAY, "item_name", "window_start", "n_values", "mean_value")
+    )
+
+
 def with_urine_features(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """Add mean and spread of the urine rate over the window that starts at the hour, and ``has_urine``."""
     frame = hourly.hours_from(STAY, rules.feature_hours)
@@ -200,6 +214,17 @@ def with_features(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     return with_urine_features(with_vital_means(windows, rules), rules).where("has_vitals AND has_urine")
 
 
+def latest_features(rates: DataFrame, rules: IcuRules = ICU) -> DataFrame:
+    """Per stay, the features of the window that ends with its latest vital sign, if that window has them."""
+    last_charted = F.max(F.when(has_vital_readings(rules), F.col(HOUR_NO))).over(Window.partitionBy(STAY))
+    windows = feature_windows(rates, rules).withColumn("_current", last_charted - (rules.feature_hours - 1))
+    return (
+        with_features(windows, rules)
+        .where(F.col(HOUR_NO) == F.col("_current"))
+        .select(STAY, hourly.hour_start(), *feature_names(rules))
+    )
+
+
 def _judged_windows(admitted: DataFrame, hours: DataFrame, rules: IcuRules) -> DataFrame:
     rates = with_urine_rate(hours, admitted.where(F.col("weight").isNotNull()))
     return with_oliguria(feature_windows(rates, rules), rules)

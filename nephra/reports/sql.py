@@ -6,12 +6,6 @@ CREATININE_ONSETS = f"""
 SELECT hadm_id, min(charttime) AS onset_time FROM ({plans.CREATININE_AKI_EVENTS}) WHERE aki_event = 1 GROUP BY ALL
 """
 
-CREATININE_ALERTS = f"""
-SELECT hadm_id, min(charttime) AS first_alert_time, max(charttime) AS last_alert_time, count(*) AS n_alerts,
-       max(curr_scr) AS peak_scr
-FROM ({plans.CREATININE_AKI_EVENTS}) WHERE aki_event = 1 GROUP BY ALL
-"""
-
 LABEL_DISTRIBUTION = f"""
 SELECT dataset, future_aki_label, count(*) AS n_samples,
        count(*) / sum(count(*)) OVER (PARTITION BY dataset) AS share,

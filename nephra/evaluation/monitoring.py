@@ -11,6 +11,7 @@ from nephra.evaluation import decisions, ranking
 from nephra.evaluation.scores import is_alert, is_scored, judged, score_counts
 from nephra.functions import clinical
 from nephra.functions.clock import DAY, elapsed, interval
+from nephra.operators.joins import look_up
 from nephra.rules import DECISION_THRESHOLD
 
 MODEL = ["model_name"]
@@ -24,7 +25,7 @@ def by_subgroup(scores: DataFrame, patients: DataFrame, threshold: float = DECIS
         F.lit(["gender", "age", "year"]), F.array(clinical.gender_group(), age_band, F.year("scored_at").cast("string"))
     )
     keys = [*MODEL, "group_kind", "subgroup"]
-    grouped = judged(scores).join(patients, "subject_id").select("*", F.explode(subgroups).alias(*keys[1:]))
+    grouped = look_up(judged(scores), patients, ["subject_id"]).select("*", F.explode(subgroups).alias(*keys[1:]))
     alerted = {
         name: F.try_divide(F.sum(F.when(is_alert(threshold), F.col(counts)).otherwise(0)), F.sum(counts))
         for name, counts in (("recall_score", "positives"), ("false_positive_rate", "negatives"))
@@ -42,10 +43,9 @@ def lead_times(
     """The alerts each model raised in the ``lookback`` before the ``onset_time`` of an admission it scored."""
     alert_time, onset = F.col("alert_time"), F.col("onset_time")
     in_time = F.when((alert_time >= onset - interval(lookback)) & (alert_time < onset), alert_time)
+    alerts = scores.select(*MODEL, "hadm_id", F.when(is_alert(threshold), F.col("scored_at")).alias("alert_time"))
     return (
-        scores.select(*MODEL, "hadm_id", F.when(is_alert(threshold), F.col("scored_at")).alias("alert_time"))
-        .distinct()
-        .join(onsets.hint("rebalance"), "hadm_id")
+        look_up(alerts.distinct(), onsets, ["hadm_id"])
         .groupBy(*MODEL, "hadm_id", "onset_time")
         .agg(F.count(in_time).alias("n_alerts"), F.min(in_time).alias("first_alert_time"))
         .withColumn("lead_hours", elapsed("first_alert_time", "onset_time"))

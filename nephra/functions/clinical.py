@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nephra.rules import Item, ValueRange
@@ -18,9 +18,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def in_range(value: Column, limits: ValueRange) -> Column:
-    above = value >= limits.low if limits.includes_low else value > limits.low
-    return above & (value <= limits.high)
+def _in_range_sql(column: str, limits: ValueRange) -> str:
+    above = ">=" if limits.includes_low else ">"
+    return f"({column} {above} double('{limits.low}') AND {column} <= double('{limits.high}'))"
+
+
+def in_range(column: str, limits: ValueRange) -> Column:
+    return F.expr(_in_range_sql(column, limits))
 
 
 def is_item(items: Iterable[Item]) -> Column:
@@ -29,21 +33,22 @@ def is_item(items: Iterable[Item]) -> Column:
 
 def is_implausible(items: Iterable[Item]) -> Column:
     """Whether a row's ``valuenum`` lies outside the plausible range of its ``itemid``; never null."""
-    outside = F.lit(False)
-    for item in items:
-        if item.plausible:
-            outside |= is_item([item]) & ~in_range(F.col("valuenum"), item.plausible)
-    return outside & F.col("valuenum").isNotNull()
+    outside = " OR ".join(
+        f"itemid = {item.code} AND NOT {_in_range_sql('valuenum', item.plausible)}" for item in items if item.plausible
+    )
+    return F.expr(f"({outside or 'false'}) IS TRUE")
 
 
-def plausible_value(items: Iterable[Item]) -> Column:
-    """A row's ``valuenum``, or null where it is implausible."""
-    return F.when(~is_implausible(items), F.col("valuenum"))
+def mask_implausible(rows: DataFrame, items: Iterable[Item]) -> DataFrame:
+    """Blank implausible values of ``valuenum`` and note where in ``was_masked``. Every row stays."""
+    marked = rows.withColumn("was_masked", is_implausible(items))
+    return marked.withColumn("valuenum", F.expr("IF(was_masked, NULL, valuenum)"))
 
 
 def item_name(items: Iterable[Item]) -> Column:
     """The name of a row's item; an item that is not listed goes by its code."""
-    return F.coalesce(*(F.when(is_item([item]), item.name) for item in items), F.col("itemid").cast("string"))
+    names = " ".join(f"WHEN {item.code} THEN '{item.name}'" for item in items)
+    return F.expr(f"CASE itemid {names} ELSE string(itemid) END")
 
 
 def age_at(time: str) -> Column:

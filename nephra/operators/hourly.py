@@ -6,12 +6,15 @@ readings it has. Windows over hourly rows can therefore be partitioned by the se
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nephra.functions.clock import HOUR, tick_start, ticks
 
 HOUR_NO = "hour_no"
+OFFSET = "hours_into_window"
 
 
 def by_hour(rows: DataFrame, key: str, time: str) -> GroupedData:
@@ -32,23 +35,34 @@ def hours_up_to(key: str, hours: int) -> WindowSpec:
     return in_order(key).rangeBetween(1 - hours, 0)
 
 
-def hours_from(key: str, hours: int) -> WindowSpec:
-    """The frame of ``hours`` clock hours that starts with the row's own."""
-    return in_order(key).rangeBetween(0, hours - 1)
+def into_windows(rows: DataFrame, hours: int) -> DataFrame:
+    """Copy each row into the windows, ``hours`` long and one per hour, that hold its ``HOUR_NO``.
+
+    ``HOUR_NO`` becomes the window's first hour, and ``OFFSET`` says how far into it the row lies.
+    """
+    copies = rows.withColumn(OFFSET, F.expr(f"explode(sequence(0, {hours - 1}))"))
+    return copies.withColumn(HOUR_NO, F.expr(f"{HOUR_NO} - {OFFSET}"))
 
 
-def with_window_starts(hourly: DataFrame, key: str, hours: int) -> DataFrame:
-    """Add an all-null row for each empty hour at which a hopping window that holds a row begins.
+def by_window(hourly: DataFrame, key: str, hours: int, signals: Sequence[Sequence[str]]) -> GroupedData:
+    """Group hourly rows by key and hopping window, without windows from before a series began.
 
-    Aggregating the result over :func:`hours_from` gives windows ``hours`` long, one per hour, none before
-    the series' first row. Unlike ``functions.window`` this does not copy each reading into every window.
+    Each of the ``signals`` lists columns that belong together; its first column is not null in the hours
+    with a reading. In windows that start before a signal's first reading, its columns count as null.
+    The copies are made after the shuffle by key and folded in the same task, so they never travel.
     """
-    hour = F.col(HOUR_NO)
-    after_previous = F.coalesce(F.lag(HOUR_NO).over(in_order(key)) + 1, hour)
-    starts = hourly.withColumn("_earliest", F.greatest(after_previous, hour - (hours - 1))).withColumn(
-        "_start", F.explode(F.sequence("_earliest", HOUR_NO))
-    )
-    values = [column for column in hourly.columns if column not in (key, HOUR_NO)]
-    return starts.selectExpr(
-        key, f"_start AS {HOUR_NO}", *(f"IF(_start = {HOUR_NO}, {column}, NULL) AS {column}" for column in values)
+    firsts = {
+        f"_first_{marker}": F.expr(f"min(IF({marker} IS NULL, NULL, {HOUR_NO})) OVER (PARTITION BY {key})")
+        for marker, *_ in signals
+    }
+    masked = {
+        column: F.expr(f"IF({HOUR_NO} >= _first_{columns[0]}, {column}, NULL)")
+        for columns in signals
+        for column in columns
+    }
+    return (
+        into_windows(hourly.withColumns(firsts), hours)
+        .where(" OR ".join(f"{HOUR_NO} >= {first}" for first in firsts))
+        .withColumns(masked)
+        .groupBy(key, HOUR_NO)
     )

@@ -1,4 +1,4 @@
-"""Joins in time that never pair every row of a key with every other, and a size-checked semi-join."""
+"""Joins that stay balanced when one key holds most rows, and never pair all of a key's rows."""
 
 from __future__ import annotations
 
@@ -50,6 +50,16 @@ def join_lookback(
     return framed.where(IS_LEFT).select(*left.columns, *measures)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, so that adaptive execution can split a hot key.
+
+    Spark splits a skewed join only if the join has its shuffles to itself. It does not when either side, or
+    the next step, happens to be partitioned by the same keys. One more, redundant key rules that out.
+    """
+    routed_rows, routed_table = (side.withColumn("_route", F.hash(*keys)) for side in (rows, table))
+    return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is in ``wanted``, a cached or checkpointed table of id columns.
 

@@ -12,7 +12,7 @@ from nephra.functions.clock import HOUR, MICROSECOND, elapsed, interval, ticks
 from nephra.functions.moments import summarize
 from nephra.operators import frames, hourly
 from nephra.operators.hourly import HOUR_NO
-from nephra.operators.joins import join_lookback, join_next
+from nephra.operators.joins import join_lookback, join_next, look_up
 from nephra.plans import hospital, icu
 from nephra.plans.hospital import ADMISSION, INSTANT
 from nephra.plans.icu import STAY
@@ -54,10 +54,9 @@ def preadmission_labs(admissions: DataFrame, labs: DataFrame, rules: HospitalRul
     spans = reaches.groupBy("subject_id", "period").agg(
         (F.min("admittime") - interval(lookback)).alias("earliest"), F.max("admittime").alias("latest")
     )
+    results = labs.where(F.col("valuenum").isNotNull()).withColumn("period", ticks("charttime", lookback))
     instants = (
-        labs.where(F.col("valuenum").isNotNull())
-        .withColumn("period", ticks("charttime", lookback))
-        .join(spans.hint("rebalance"), ["subject_id", "period"])
+        look_up(results, spans, ["subject_id", "period"])
         .where("charttime BETWEEN earliest AND latest")
         .groupBy(*series, "charttime")
         .agg(*summarize("valuenum"), _timed_result().alias("result"))
@@ -95,7 +94,7 @@ def item_features(
     """Trailing ``<item>_mean`` and ``<item>_last`` columns, at every instant at which any item was measured."""
     per_instant, latest, measures, outputs = [], {}, {}, []
     for item in items:
-        value = F.when(clinical.is_item([item]), clinical.plausible_value([item]))
+        value = F.when(clinical.is_item([item]), F.col("valuenum"))
         n, total, last = (f"{item.name}_{part}" for part in ("n", "total", "last"))
         per_instant += [
             F.count(value).alias(n),
@@ -106,7 +105,8 @@ def item_features(
         measures |= {f"{item.name}_mean": frames.mean(total, n), last: frames.highest(last)}
         outputs += [f"{item.name}_mean", f"{last}.valuenum AS {last}"]
 
-    instants = hospital.inpatient(labs).where(clinical.is_item(items)).groupBy(*INSTANT).agg(*per_instant)
+    results = clinical.mask_implausible(hospital.inpatient(labs).where(clinical.is_item(items)), items)
+    instants = results.groupBy(*INSTANT).agg(*per_instant)
     framed = frames.trailing(instants.withColumns(latest), ADMISSION, "charttime", rules.feature_window, measures)
     return framed.selectExpr(*INSTANT, *outputs)
 

@@ -14,9 +14,10 @@ from nephra.functions import clinical
 from nephra.functions.moments import summarize
 from nephra.operators import frames
 from nephra.operators.blocks import fill_along, with_next
-from nephra.operators.joins import IS_LEFT, interleave, join_next
+from nephra.operators.joins import IS_LEFT, interleave, join_next, look_up
 from nephra.rules import HOSPITAL, LABEL, HospitalRules
 
+PATIENT = ["subject_id"]
 ADMISSION = ["hadm_id"]
 INSTANT = ["hadm_id", "charttime"]
 
@@ -30,8 +31,7 @@ SAMPLE_COLUMNS = ("labevent_id", *INSTANT, *LAB_FEATURES, LABEL, "subject_id", *
 
 def clean_labs(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
     """Blank implausible creatinine values and note where in ``was_masked``. Every row stays."""
-    items = [rules.creatinine]
-    return labs.withColumns({"valuenum": clinical.plausible_value(items), "was_masked": clinical.is_implausible(items)})
+    return clinical.mask_implausible(labs, [rules.creatinine])
 
 
 def inpatient(labs: DataFrame) -> DataFrame:
@@ -59,23 +59,22 @@ def baseline_candidates(admissions: DataFrame, labs: DataFrame, rules: HospitalR
     ``first_result`` applies: the first creatinine from admission on, however late and even if null. Both
     come from all the patient's unmasked results, outpatient ones included.
     """
-    patient = ["subject_id"]
     instants = (
         creatinine_results(labs, rules)
-        .groupBy(*patient, F.col("charttime").alias("admittime"))
+        .groupBy(*PATIENT, F.col("charttime").alias("admittime"))
         .agg(F.min("valuenum").alias("low"), F.min_by("valuenum", "labevent_id").alias("valuenum"))
-        .selectExpr(*patient, "admittime", "low", "struct(admittime AS charttime, valuenum) AS first_result")
+        .selectExpr(*PATIENT, "admittime", "low", "struct(admittime AS charttime, valuenum) AS first_result")
     )
     timeline = frames.trailing(
         interleave(admissions, instants),
-        patient,
+        PATIENT,
         "admittime",
         rules.baseline_lookback,
         {"prior_scr": frames.lowest("low")},
         include_start=True,
         keep_blocks=True,
     )
-    return fill_along(timeline, patient, "admittime", "first_result", keep=F.col(IS_LEFT), descending=True).select(
+    return fill_along(timeline, PATIENT, "admittime", "first_result", keep=F.col(IS_LEFT), descending=True).select(
         *admissions.columns,
         "prior_scr",
         "first_result",
@@ -84,7 +83,7 @@ def baseline_candidates(admissions: DataFrame, labs: DataFrame, rules: HospitalR
 
 
 def has_valid_baseline(rules: HospitalRules = HOSPITAL) -> Column:
-    return clinical.in_range(F.col("baseline_scr"), rules.baseline_range)
+    return clinical.in_range("baseline_scr", rules.baseline_range)
 
 
 def with_baseline(admissions: DataFrame, labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
@@ -102,7 +101,7 @@ def with_baseline(admissions: DataFrame, labs: DataFrame, rules: HospitalRules =
 
 def with_demographics(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Admissions of known patients, with their gender and their age at admission."""
-    return admissions.join(patients, "subject_id").select(
+    return look_up(admissions, patients, PATIENT).select(
         "hadm_id", "subject_id", "admittime", clinical.age_at("admittime").alias("age"), "gender"
     )
 
@@ -116,17 +115,17 @@ def end_stage_diagnoses(diagnoses: DataFrame, rules: HospitalRules = HOSPITAL) -
     return diagnoses.where(F.col("icd_code").isin(*rules.end_stage_codes))
 
 
-def without_end_stage(admissions: DataFrame, diagnoses: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
-    """Remove every admission of a patient who was ever diagnosed with end-stage kidney disease."""
-    return admissions.join(end_stage_diagnoses(diagnoses, rules), "subject_id", "left_anti")
+def without_end_stage(rows: DataFrame, diagnoses: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
+    """Remove all rows of a patient who was ever diagnosed with end-stage kidney disease."""
+    return look_up(rows, end_stage_diagnoses(diagnoses, rules).select(*PATIENT).distinct(), PATIENT, "left_anti")
 
 
 def cohort(
     patients: DataFrame, admissions: DataFrame, diagnoses: DataFrame, labs: DataFrame, rules: HospitalRules = HOSPITAL
 ) -> DataFrame:
     """Adult admissions with a valid baseline creatinine and no end-stage kidney disease."""
-    adults = with_demographics(admissions, patients).where(is_adult(rules))
-    return with_baseline(without_end_stage(adults, diagnoses, rules), labs, rules).select(
+    adults = with_demographics(admissions, without_end_stage(patients, diagnoses, rules)).where(is_adult(rules))
+    return with_baseline(adults, labs, rules).select(
         "hadm_id", "subject_id", "admittime", "age", "gender", "baseline_scr"
     )
 
@@ -148,8 +147,8 @@ def creatinine_events(admitted: DataFrame, instants: DataFrame, rules: HospitalR
     lows = frames.trailing(instants, ADMISSION, "charttime", rules.rise_window, {"recent_low": frames.lowest("low")})
     injured = clinical.creatinine_rose(F.col("recent_low"), rules.min_rise, rules.min_ratio)
     return (
-        lows.withColumn("curr_scr", F.col("last.valuenum"))
-        .join(admitted, ADMISSION)
+        look_up(lows, admitted, ADMISSION)
+        .withColumn("curr_scr", F.col("last.valuenum"))
         .withColumn("aki_event", clinical.flag(injured))
     )
 

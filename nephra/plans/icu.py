@@ -1,25 +1,28 @@
 """The intensive-care dataset: long stays, with kidney injury defined by low urine output.
 
 Chart and output readings are first reduced to one row per stay and clock hour. Everything after that
-adds columns to those rows with windows over the stay, so one shuffle serves features and labels alike.
+works within the stay, so one more shuffle serves events, labels and features alike.
 An hour counts as *observed* if it holds a readable output; other hours have null urine columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nephra.functions import clinical
 from nephra.functions.parsing import parse_number
 from nephra.operators import hourly
-from nephra.operators.hourly import HOUR_NO
+from nephra.operators.hourly import HOUR_NO, OFFSET
 from nephra.rules import ICU, LABEL, IcuRules
 
 STAY = "stay_id"
 STAY_HOUR = [STAY, HOUR_NO]
 
 URINE_FEATURES = ("feat_uo_mean", "feat_uo_std")
+_URINE_SIGNAL = ("hourly_uo", "uo_rate")
 
 
 def vital_names(rules: IcuRules = ICU) -> list[str]:
@@ -54,13 +57,7 @@ def cohort(stays: DataFrame, inputs: DataFrame, rules: IcuRules = ICU) -> DataFr
 
 def clean_charts(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """Blank impossible vital signs, note where in ``was_masked``, and add ``item_name``. Every row stays."""
-    return charts.withColumns(
-        {
-            "item_name": clinical.item_name(rules.vitals),
-            "valuenum": clinical.plausible_value(rules.vitals),
-            "was_masked": clinical.is_implausible(rules.vitals),
-        }
-    )
+    return clinical.mask_implausible(charts, rules.vitals).withColumn("item_name", clinical.item_name(rules.vitals))
 
 
 def vital_readings(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
@@ -116,8 +113,9 @@ def stay_hours(charts: DataFrame, outputs: DataFrame, rules: IcuRules = ICU) ->
 
 
 def with_urine_rate(hours: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``weight`` and ``uo_rate``. Stays without a weight are dropped; a weight of 0 gives null rates."""
-    return hours.join(weights.select(STAY, "weight"), STAY).withColumn("uo_rate", F.try_divide("hourly_uo", "weight"))
+    """Add the columns of ``weights`` and ``uo_rate``. Stays without a weight go; a weight of 0 gives null rates."""
+    weighed = hours.join(weights.where(F.col("weight").isNotNull()), STAY)
+    return weighed.withColumn("uo_rate", F.try_divide("hourly_uo", "weight"))
 
 
 def urine_rates(outputs: DataFrame, inputs: DataFrame, rules: IcuRules = ICU) -> DataFrame:
@@ -137,50 +135,49 @@ def with_oliguria(hours: DataFrame, rules: IcuRules = ICU) -> DataFrame:
 
 
 def with_labels(events: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """Add ``recent_aki``, any event in the label window up to an observed hour, and the training label.
+    """Add to observed hours ``recent_aki``, any event in the label window up to them, and the training label.
 
     The label is the ``recent_aki`` of the next observed hour, however much later, so it can reflect
-    present and past events; :func:`event_ahead` looks strictly ahead. An hour that was not observed takes
-    the label of the first observed hour after it.
+    present and past events; :func:`event_ahead` looks strictly ahead.
     """
-    recent = F.max("aki_event").over(hourly.hours_up_to(STAY, rules.label_hours))
-
-    def observed_later(steps: int) -> Column:
-        return F.expr(f"lead(recent_aki, {steps}) IGNORE NULLS OVER (PARTITION BY {STAY} ORDER BY {HOUR_NO})")
-
-    return events.withColumn("recent_aki", F.when(is_observed(), recent)).withColumn(
-        LABEL, F.when(is_observed(), observed_later(1)).otherwise(observed_later(2))
-    )
+    last_event = F.max(F.when(F.col("aki_event") == 1, F.col(HOUR_NO))).over(hourly.in_order(STAY))
+    recent = clinical.flag(last_event > F.col(HOUR_NO) - rules.label_hours)
+    next_recent = F.expr(f"lead(recent_aki) IGNORE NULLS OVER (PARTITION BY {STAY} ORDER BY {HOUR_NO})")
+    return events.withColumn("recent_aki", F.when(is_observed(), recent)).withColumn(LABEL, next_recent)
 
 
 def event_ahead(rules: IcuRules = ICU, from_hour: int = 0) -> Column:
-    """The greatest ``aki_event`` in the label window after the hour ``from_hour`` on; null if unobserved."""
+    """The greatest ``aki_event`` in the label window that opens ``from_hour`` hours on; null if unobserved."""
     return F.max("aki_event").over(hourly.in_order(STAY).rangeBetween(from_hour + 1, from_hour + rules.label_hours))
 
 
-def feature_windows(hours: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """One row per hour at which a feature window begins."""
-    return hourly.with_window_starts(hours, STAY, rules.feature_hours)
+def _vital_signals(rules: IcuRules) -> list[tuple[str, ...]]:
+    return [(f"{name}_n", f"{name}_total") for name in vital_names(rules)]
 
 
-def _has_begun(column: str) -> Column:
-    """Whether the stay has had a value in ``column`` by this hour."""
-    return F.count(column).over(hourly.in_order(STAY).rowsBetween(Window.unboundedPreceding, 0)) > 0
+def _window_vital_sums(rules: IcuRules) -> list[Column]:
+    return [F.expr(f"sum({column}) AS {column}") for signal in _vital_signals(rules) for column in signal]
 
 
-def with_vital_means(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """Add each vital sign's mean over the window that starts at the hour, and ``has_vitals``.
+def _vital_means(rules: IcuRules) -> dict[str, Column]:
+    return {name: F.expr(f"try_divide({name}_total, {name}_n)") for name in vital_names(rules)}
+
+
+def _urine_statistics() -> list[Column]:
+    return [F.avg("uo_rate").alias("feat_uo_mean"), F.stddev_samp("uo_rate").alias("feat_uo_std")]
+
+
+def vital_windows(hours: DataFrame, rules: IcuRules = ICU) -> DataFrame:
+    """Sums and mean of each vital sign over the feature window that starts at each hour.
 
     A sign has no window, and so no mean, before the hour of its own first reading.
     """
-    frame = hourly.hours_from(STAY, rules.feature_hours)
-    names = vital_names(rules)
-    sums = {}
-    for name in names:
-        sums[f"{name}_total"] = F.sum(f"{name}_total").over(frame)
-        sums[f"{name}_n"] = F.when(_has_begun(f"{name}_n"), F.sum(f"{name}_n").over(frame))
-    means = {name: F.try_divide(f"{name}_total", f"{name}_n") for name in names}
-    return windows.withColumns(sums).withColumns({**means, "has_vitals": has_vital_readings(rules)})
+    return (
+        hourly.by_window(hours, STAY, rules.feature_hours, _vital_signals(rules))
+        .agg(*_window_vital_sums(rules))
+        .where(has_vital_readings(rules))
+        .withColumns(_vital_means(rules))
+    )
 
 
 def one_row_per_vital(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
@@ -197,45 +194,35 @@ def one_row_per_vital(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     )
 
 
-def with_urine_features(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """Add mean and spread of the urine rate over the window that starts at the hour, and ``has_urine``."""
-    frame = hourly.hours_from(STAY, rules.feature_hours)
-    return windows.withColumns(
-        {
-            "feat_uo_mean": F.avg("uo_rate").over(frame),
-            "feat_uo_std": F.stddev_samp("uo_rate").over(frame),
-            "has_urine": _has_begun("hourly_uo") & (F.count("hourly_uo").over(frame) > 0),
-        }
-    )
+def urine_windows(rates: DataFrame, rules: IcuRules = ICU) -> DataFrame:
+    """Mean and spread of the urine rate over the feature window that starts at each hour."""
+    return hourly.by_window(rates, STAY, rules.feature_hours, [_URINE_SIGNAL]).agg(*_urine_statistics())
 
 
-def with_features(windows: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """Add all model features and keep the windows that have both vital signs and urine."""
-    return with_urine_features(with_vital_means(windows, rules), rules).where("has_vitals AND has_urine")
+def feature_windows(rates: DataFrame, rules: IcuRules = ICU, more: Sequence[Column] = ()) -> DataFrame:
+    """All model features, and ``more`` aggregates, of the windows that have both vital signs and urine."""
+    return (
+        hourly.by_window(rates, STAY, rules.feature_hours, [*_vital_signals(rules), _URINE_SIGNAL])
+        .agg(*_window_vital_sums(rules), *_urine_statistics(), F.count("hourly_uo").alias("n_observed"), *more)
+        .where(has_vital_readings(rules) & (F.col("n_observed") > 0))
+        .withColumns(_vital_means(rules))
+    )
 
 
 def latest_features(rates: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """Per stay, the features of the window that ends with its latest vital sign, if that window has them."""
     last_charted = F.max(F.when(has_vital_readings(rules), F.col(HOUR_NO))).over(Window.partitionBy(STAY))
-    windows = feature_windows(rates, rules).withColumn("_current", last_charted - (rules.feature_hours - 1))
+    dated = rates.withColumn("current_start", last_charted - (rules.feature_hours - 1))
     return (
-        with_features(windows, rules)
-        .where(F.col(HOUR_NO) == F.col("_current"))
+        feature_windows(dated, rules, [F.max("current_start").alias("current_start")])
+        .where(F.col(HOUR_NO) == F.col("current_start"))
         .select(STAY, hourly.hour_start(), *feature_names(rules))
     )
 
 
-def _judged_windows(admitted: DataFrame, hours: DataFrame, rules: IcuRules) -> DataFrame:
-    rates = with_urine_rate(hours, admitted.where(F.col("weight").isNotNull()))
-    return with_oliguria(feature_windows(rates, rules), rules)
-
-
-def _as_samples(features: DataFrame, admitted: DataFrame, label: str, rules: IcuRules) -> DataFrame:
-    return (
-        features.where(F.col(label).isNotNull())
-        .join(admitted.select(STAY, "subject_id"), STAY)
-        .select(STAY, hourly.hour_start(), *feature_names(rules), label, "subject_id")
-    )
+def _as_samples(windows: DataFrame, label: str, rules: IcuRules) -> DataFrame:
+    labelled = windows.where(F.col(label).isNotNull())
+    return labelled.select(STAY, hourly.hour_start(), *feature_names(rules), label, "subject_id")
 
 
 def cohort_samples(admitted: DataFrame, hours: DataFrame, rules: IcuRules = ICU) -> DataFrame:
@@ -244,8 +231,10 @@ def cohort_samples(admitted: DataFrame, hours: DataFrame, rules: IcuRules = ICU)
     Features describe the window that *starts* at ``charttime`` and so overlap the readings behind the
     label. :func:`forecast_samples` keeps the two apart.
     """
-    labelled = with_labels(_judged_windows(admitted, hours, rules), rules)
-    return _as_samples(with_features(labelled, rules), admitted, LABEL, rules)
+    labelled = with_labels(with_oliguria(with_urine_rate(hours, admitted), rules), rules)
+    # A sample takes the label of the first observed hour from its start on, which lies inside its window.
+    label = F.min_by(LABEL, F.when(is_observed(), F.col(OFFSET))).alias(LABEL)
+    return _as_samples(feature_windows(labelled, rules, [label, F.max("subject_id").alias("subject_id")]), LABEL, rules)
 
 
 def samples(
@@ -260,8 +249,14 @@ def forecast_samples(
 ) -> DataFrame:
     """Samples stamped with the end of their feature window, with ``forward_label`` from the hours after it."""
     admitted = cohort(stays, inputs, rules)
-    labelled = _judged_windows(admitted, stay_hours(charts, outputs, rules), rules).withColumn(
-        "forward_label", event_ahead(rules, from_hour=rules.feature_hours)
+    rates = with_urine_rate(stay_hours(charts, outputs, rules), admitted)
+    past = feature_windows(rates, rules, [F.max("subject_id").alias("subject_id")]).withColumn(
+        HOUR_NO, F.col(HOUR_NO) + rules.feature_hours
+    )
+    events = with_oliguria(with_urine_rate(output_hours(outputs, rules), admitted), rules)
+    ahead = (
+        hourly.into_windows(events, rules.label_hours)
+        .groupBy(STAY, (F.col(HOUR_NO) - 1).alias(HOUR_NO))
+        .agg(F.max("aki_event").alias("forward_label"))
     )
-    stamped = with_features(labelled, rules).withColumn(HOUR_NO, F.col(HOUR_NO) + rules.feature_hours)
-    return _as_samples(stamped, admitted, "forward_label", rules)
+    return _as_samples(past.join(ahead, STAY_HOUR), "forward_label", rules)

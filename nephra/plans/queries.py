@@ -133,14 +133,13 @@ def icu_aki_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vitals_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of the four vital signs over the 24 hours that start at each hour of a stay."""
-    windows = icu.feature_windows(icu.vital_hours(read_table(spark, data_dir, "chartevents")))
-    return icu.with_vital_means(windows).where("has_vitals").select(STAY, hour_start(), *icu.vital_names())
+    windows = icu.vital_windows(icu.vital_hours(read_table(spark, data_dir, "chartevents")))
+    return windows.select(STAY, hour_start(), *icu.vital_names())
 
 
 def urine_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the urine rate over the 24 hours that start at each hour of a stay."""
-    windows = icu.feature_windows(load_urine_rates(spark, data_dir))
-    return icu.with_urine_features(windows).select(STAY, hour_start(), *icu.URINE_FEATURES)
+    return icu.urine_windows(load_urine_rates(spark, data_dir)).select(STAY, hour_start(), *icu.URINE_FEATURES)
 
 
 def icu_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,15 +167,14 @@ def vital_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vital_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly 24-hour windows of each vital sign in long form, with the number of values behind each mean."""
-    windows = icu.with_vital_means(icu.feature_windows(icu.vital_hours(read_table(spark, data_dir, "chartevents"))))
-    return icu.one_row_per_vital(windows)
+    return icu.one_row_per_vital(icu.vital_windows(icu.vital_hours(read_table(spark, data_dir, "chartevents"))))
 
 
 def icu_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of any stay that have both vital-sign and urine features, before labels and the cohort apply."""
     charts, outputs, inputs = read_tables(spark, data_dir, "chartevents", "outputevents", "inputevents")
     rates = icu.with_urine_rate(icu.stay_hours(charts, outputs), icu.stay_weights(inputs))
-    return icu.with_features(icu.feature_windows(rates)).select(STAY, hour_start(), *icu.feature_names())
+    return icu.feature_windows(rates).select(STAY, hour_start(), *icu.feature_names())
 
 
 def icu_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nephra.functions import clinical
+from nephra.operators.joins import look_up
 from nephra.plans import hospital, icu
 from nephra.plans.icu import STAY
 from nephra.rules import HOSPITAL, ICU, LABEL, HospitalRules, IcuRules
@@ -110,7 +111,7 @@ def hospital_attrition(
     """Admissions and patients that survive each rule on the way to the hospital dataset."""
     admitted = checkpoint(hospital.cohort(patients, admissions, diagnoses, labs, rules))
     known = _mark(patients, hospital.end_stage_diagnoses(diagnoses, rules), "subject_id", "is_end_stage")
-    episodes = admissions.join(known.withColumn("is_known", F.lit(True)).hint("rebalance"), "subject_id", "left")
+    episodes = look_up(admissions, known.withColumn("is_known", F.lit(True)), hospital.PATIENT, "left")
     episodes = _mark(episodes, admitted, "hadm_id", "in_cohort")
     episodes = _mark(episodes, hospital.cohort_samples(admitted, labs, rules), "hadm_id", "has_samples")
     steps = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nephra.functions import clinical
 from nephra.functions.clock import HOUR, elapsed, interval, ticks
 from nephra.operators import frames, hourly
-from nephra.operators.joins import join_next
+from nephra.operators.joins import join_next, look_up
 from nephra.operators.quantiles import exact_median
 from nephra.plans import icu
 from nephra.plans.hospital import ADMISSION, INSTANT
@@ -168,7 +168,7 @@ def creatinine_sensitivity(
         )
         for hours, rise, ratio in itertools.product(window_hours, rises, ratios)
     ]
-    return _tally_variants(lows.join(admitted, ADMISSION), "hadm_id", variants, "n_rows", "n_admissions")
+    return _tally_variants(look_up(lows, admitted, ADMISSION), "hadm_id", variants, "n_rows", "n_admissions")
 
 
 def oliguria_sensitivity(

@@ -12,7 +12,7 @@ from nephra.evaluation.scores import with_decision
 from nephra.functions import clinical
 from nephra.functions.clock import HOUR, ticks
 from nephra.learning.model import BoostedModel
-from nephra.operators.hourly import HOUR_NO, hour_start
+from nephra.operators.hourly import HOUR_NO, OFFSET, hour_start, into_windows
 from nephra.plans import icu
 from nephra.plans.icu import STAY, STAY_HOUR
 from nephra.rules import ICU, IcuRules
@@ -71,16 +71,13 @@ class VitalWindows(StreamJob):
         self._rules = rules
 
     def prepare(self, charts: DataFrame) -> DataFrame:
+        rules = self._rules
         first_hours = [
-            F.expr(f"min(IF(itemid = {vital.code}, own_hour, NULL)) AS {vital.name}_first") for vital in self._rules.vitals
+            F.expr(f"min(IF(itemid = {vital.code}, {HOUR_NO} + {OFFSET}, NULL)) AS {vital.name}_first")
+            for vital in rules.vitals
         ]
-        return (
-            icu.vital_readings(charts, self._rules)
-            .select(STAY, ticks("charttime", HOUR).alias("own_hour"), "itemid", "valuenum")
-            .withColumn("lead", F.explode(F.lit(list(range(self._rules.feature_hours)))))
-            .groupBy(STAY, (F.col("own_hour") - F.col("lead")).alias(HOUR_NO))
-            .agg(*icu.vital_sums(self._rules), *first_hours)
-        )
+        readings = icu.vital_readings(charts, rules).withColumn(HOUR_NO, ticks("charttime", HOUR))
+        return into_windows(readings, rules.feature_hours).groupBy(*STAY_HOUR).agg(*icu.vital_sums(rules), *first_hours)
 
     def read(self) -> DataFrame:
         from_first_hour = {

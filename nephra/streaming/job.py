@@ -70,5 +70,5 @@ def with_history(
     rows, stored = arrived.withColumn("is_changed", F.lit(True)), history.read_before(batch_id)
     if stored is not None:
         rows = checkpoint(rows)
-        rows = rows.unionByName(keep_keys(stored, rows.select(episode)).withColumn("is_changed", F.lit(False)))
+        rows = rows.unionByName(keep_keys(stored, rows.select(episode).distinct()).withColumn("is_changed", F.lit(False)))
     return checkpoint(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nephra.functions.clock import interval
 from nephra.functions.moments import Moments
-from nephra.operators.joins import keep_keys
+from nephra.operators.joins import keep_keys, look_up
 from nephra.plans import hospital
 from nephra.plans.hospital import ADMISSION, INSTANT
 from nephra.reports.injury import creatinine_alerts
@@ -37,7 +37,7 @@ class LabDeliveries(StreamJob):
             self.quarantine.merge(batch_id, deliveries.rejected(judged))
             versions = deliveries.accepted(judged).withColumn("n_versions", F.lit(1))
             if (stored := self.table.read_before(batch_id)) is not None:
-                versions = versions.unionByName(keep_keys(stored, versions.select(*self.keys)))
+                versions = versions.unionByName(keep_keys(stored, versions.select(*self.keys).distinct()))
             self.table.merge(batch_id, deliveries.latest_versions(versions, F.sum("n_versions").alias("n_versions")))
 
     def read(self) -> DataFrame:
@@ -93,7 +93,7 @@ class LabFeatures(StreamJob):
         latest = panels.groupBy(*ADMISSION).agg(F.max("charttime").alias("latest_time"))
         is_open = F.col("charttime") > F.col("latest_time") - interval(self._rules.feature_window)
 
-        with cached(panels.join(latest.hint("rebalance"), ADMISSION)) as dated:
+        with cached(look_up(panels, latest, ADMISSION)) as dated:
             still_open = dated.where(is_open)
             changed = still_open.where("is_changed").drop("is_changed", "latest_time")
             self._panels.merge(batch_id, changed, deletes=dated.where(~is_open))

@@ -87,16 +87,17 @@ def bounded_auroc(scores: DataFrame, keys: Sequence[str], max_width: float = 0.0
             _share_of_pairs("IF(is_mixed, positives / 2 * negatives, 0)").alias("doubt"),
         )
     )
-    is_close = F.zeroifnull("doubt") < max_width / 2
+    is_close = F.zeroifnull("doubt") < 0.499 * max_width
     too_wide = estimates.where(~is_close).select(*keys)
     if not too_wide.isEmpty():
         exact = areas(score_counts(keep_keys(scores, too_wide), keys), keys).withColumn("doubt", F.lit(0.0))
         estimates = estimates.where(is_close).unionByName(exact.select(*estimates.columns))
+    # The bounds are widened by a hair so that they also hold against rounding.
     return estimates.selectExpr(
         *keys,
         "n_positive",
         "n_negative",
         "auroc AS approx_auroc",
-        "auroc - least(doubt, auroc) AS auroc_low",
-        "auroc + least(doubt, 1 - auroc) AS auroc_high",
+        "auroc - least(doubt + 1e-12, auroc) AS auroc_low",
+        "auroc + least(doubt + 1e-12, 1 - auroc) AS auroc_high",
     )

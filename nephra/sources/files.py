@@ -40,15 +40,15 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in children(spark, path)]
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed text file, read without touching the rest."""
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a plain or compressed text file, with its ending, read without touching the rest."""
     system, location = _locate(spark, path)
-    jvm = spark._jvm
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    with closing(system.open(location)) as stream:
-        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        with closing(jvm.java.io.BufferedReader(text)) as reader:
-            return reader.readLine()
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    head = b""
+    with closing(codec.createInputStream(system.open(location)) if codec else system.open(location)) as stream:
+        while len(head.splitlines()) < 2 and (chunk := stream.readNBytes(4096)):
+            head += chunk
+    return b"".join(head.splitlines(keepends=True)[:1]).decode("utf-8-sig")
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

@@ -2,7 +2,7 @@
 
 Parquet cannot be changed in place, and rewriting a large table for a small change is wasteful. So each
 change is written to a numbered folder of its own, and reading lays the changes over the last full copy.
-A folder counts only once it is marked finished, and writing a number again replaces it. Superseded
+A folder counts only once it is marked finished, and writing the latest number again replaces it. Superseded
 folders are left to the storage's retention rules.
 """
 
@@ -96,6 +96,8 @@ class KeyedTable:
             self.replace(version, self.read(version))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        if version < (self.version() or 0):
+            raise ValueError(f"{self.folder} is already past version {version}")
         path = f"{self.folder}/{version:010}-{kind}"
         files.mark_unfinished(self.spark, path)
         rows.write.mode("overwrite").parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from nephra.sources.tables import SCHEMAS, column_types, table_path
+from nephra.sources.tables import HOSPITAL_TABLES, ICU_TABLES, SCHEMAS, column_types, table_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -79,3 +81,41 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.drop_null(), right.drop_null(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert left.equals(right), name
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns as tuples, sorted by them, with doubles rounded to six places."""
+    rows = frame.select(*columns).orderBy(*columns).collect()
+    return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+
+def write_csv(path: Path, header: list[str], rows: list[list], line_ending: str = "\n") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as stream:
+        csv.writer(stream, lineterminator=line_ending).writerows([header, *rows])
+
+
+def export_raw(data_dir: str, raw_dir: Path) -> str:
+    """Write the source tables as single gzip CSV files, with reversed columns and one column too many."""
+    for part, tables in (("hosp", HOSPITAL_TABLES), ("icu", ICU_TABLES)):
+        for table in tables:
+            stored = pq.read_table(table_path(data_dir, table))
+            rows = [["x", *reversed(row.values())] for row in stored.to_pylist()]
+            write_csv(raw_dir / part / f"{table}.csv.gz", ["extra", *reversed(stored.column_names)], rows)
+    return str(raw_dir)
+
+
+def pair_auroc(outcomes, scores) -> float | None:
+    """The AUROC by its definition: for each positive, count the negatives below it and half of those tied."""
+    outcomes, scores = np.asarray(outcomes), np.asarray(scores)
+    positives, negatives = scores[outcomes == 1], np.sort(scores[outcomes == 0])
+    if not len(positives) or not len(negatives):
+        return None
+    won = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    return won.sum() / 2 / len(positives) / len(negatives)
+
+
+def mean_precision(outcomes, scores) -> float:
+    """Average precision by its definition: the mean, over the positives, of the precision at their score."""
+    outcomes, scores = np.asarray(outcomes), np.asarray(scores)
+    return float(np.mean([outcomes[scores >= score].mean() for score in scores[outcomes == 1]]))

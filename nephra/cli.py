@@ -26,6 +26,8 @@ from nephra.plans.catalog import DATASETS
 from nephra.reports import queries as report_queries
 from nephra.rules import DECISION_THRESHOLD
 from nephra.session import build_session
+from nephra.sources.tables import stream_table
+from nephra.streaming.catalog import STREAMS, open_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -77,6 +79,18 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"built": backfill.redo(*args.redo) if args.redo else backfill.resume()}))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge lab deliveries into the stored labs and update the stored hospital dataset."""
+    lab_updates.update_hospital_dataset(spark, args.data_dir, args.output_dir)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table current from the Parquet files that arrive in <feed_dir>/<table>."""
+    job = open_stream(spark, args.stream, args.data_dir, args.output_dir, args.model)
+    feeds = (stream_table(spark, f"{args.feed_dir}/{table}", table) for table in job.feeds)
+    job.start(*feeds, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a dataset, step or report, or write it as Parquet."""
     rows = named_queries()[args.name](spark, args.data_dir)
@@ -93,7 +107,7 @@ def _budget(args: argparse.Namespace) -> Budget:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nephra", description="Kidney-injury datasets and models on Spark.")
     commands = parser.add_subparsers(required=True)
-    choices = {"dataset": list(DATASETS), "name": sorted(named_queries())}
+    choices = {"dataset": list(DATASETS), "name": sorted(named_queries()), "stream": list(STREAMS)}
 
     def command(action: Command, *positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
@@ -110,7 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--output-dir", help="where to save the results; by default beside the splits")
     run = command(_run, "raw_dir", "output_dir")
     run.add_argument("--datasets", nargs="+", choices=DATASETS, default=list(DATASETS))
-    command(_score, "model", "samples", "output_dir").add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
+    score = command(_score, "model", "samples", "output_dir")
+    score.add_argument("--threshold", type=float, default=DECISION_THRESHOLD)
+    command(_refresh, "data_dir", "output_dir")
+    follow = command(_follow, "stream", "data_dir", "feed_dir", "output_dir")
+    follow.add_argument("--every", help='an interval such as "1 minute"; without it, catch up and end')
+    follow.add_argument("--model", help="the saved model that icu_risk_scores uses")
     command(_backfill, "data_dir", "output_dir").add_argument("--redo", nargs="+", type=int, metavar="YEAR")
     command(_query, "name", "data_dir").add_argument("--output-dir", help="a new folder to write all rows to")
 

@@ -73,6 +73,7 @@ def sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*step)
         .agg(F.count("*").alias("patients"))
     )
+    # A key's at most 101 rows are gathered into a map, to be unfolded with the thresholds no score ended at.
     steps = (
         rows.join(patients, step, "left")
         .groupBy(*keys)

@@ -76,7 +76,8 @@ SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1_score DESC, thr
 
 SUBGROUP_EVALUATION = f"""
 WITH known AS (
-    SELECT *, anchor_age + year(scored_at) - anchor_year AS age FROM ({JUDGED_SCORES}) JOIN patients USING (subject_id)),
+    SELECT *, anchor_age + year(scored_at) - anchor_year AS age
+    FROM ({JUDGED_SCORES}) JOIN patients USING (subject_id)),
 members AS (
     SELECT *, 'gender' AS group_kind, CASE WHEN gender = 'M' THEN 'M' ELSE 'other' END AS subgroup FROM known
     UNION ALL SELECT *, 'year', year(scored_at)::VARCHAR FROM known

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nephra.plans import icu
-from nephra.rules import ICU, IcuRules
+from nephra.rules import ICU, LABEL, IcuRules
 from nephra.session import checkpoint, scratch_dir
 from nephra.sources import files
 from nephra.sources.tables import ICU_TABLES, read_table, read_tables
@@ -74,7 +74,8 @@ class IcuBackfill:
 
     def read(self) -> DataFrame:
         """The samples of all finished years, with their ``intime_year``."""
-        schema = icu.samples(*read_tables(self.spark, self.data_dir, *ICU_TABLES), self.rules).schema.add(YEAR, "integer")
+        features = ", ".join(f"{name} double" for name in icu.feature_names(self.rules))
+        schema = f"stay_id bigint, charttime timestamp_ntz, {features}, {LABEL} int, subject_id bigint, {YEAR} int"
         paths = [self._year_folder(year) for year in self.finished_years()]
         if not paths:
             return self.spark.createDataFrame([], schema)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nephra.operators.joins import keep_keys
+from nephra.operators.joins import keep_keys, key_filter
 from nephra.plans import hospital
 from nephra.rules import HOSPITAL, HospitalRules
 from nephra.session import cached, checkpoint
 from nephra.sources import deliveries
 from nephra.sources.deliveries import RESULT_COLUMNS
 from nephra.sources.keyed_table import KeyedTable
+from nephra.sources.tables import read_table, read_tables
 
 
 def ingest(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +43,7 @@ def merge_deliveries(table: KeyedTable, lines: DataFrame) -> None:
     ``origin`` becomes updated for results of the export, and inserted for results it did not have.
     """
     changes = checkpoint(deliveries.latest_versions(deliveries.accepted(deliveries.judge_lines(lines))))
-    stored = keep_keys(table.read(), changes.select("labevent_id"))
+    stored = table.read(only=changes.select("labevent_id"))
     origin = F.expr("IF(any(origin IN ('kept', 'updated')), 'updated', 'inserted') AS origin")
     merged = deliveries.latest_versions(stored.unionByName(changes, allowMissingColumns=True), origin)
     table.merge(table.next_version(), merged)
@@ -69,15 +70,28 @@ def refresh_samples(
         return
 
     changed = checkpoint(labs.changed_keys(built_from, version))
-    old_and_new = keep_keys(labs.read(built_from).unionByName(current), changed)
+    old_and_new = labs.read(built_from, only=changed).unionByName(labs.read(version, only=changed))
     links = checkpoint(old_and_new.select("subject_id", "hadm_id").distinct())
     # A result moves the baselines of its own patient and the features of whoever its admission belongs to.
     owners = admissions.join(links, "hadm_id", "left_semi")
-    affected = checkpoint(links.select("subject_id").union(owners.select("subject_id")).distinct())
+    affected = key_filter(checkpoint(links.select("subject_id").union(owners.select("subject_id")).distinct()))
 
-    admitted = checkpoint(
-        hospital.cohort(patients, keep_keys(admissions, affected), diagnoses, keep_keys(current, affected), rules)
-    )
+    admitted = checkpoint(hospital.cohort(patients, affected(admissions), diagnoses, affected(current), rules))
     their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*hospital.RESULT_COLUMNS))
     rebuilt = hospital.cohort_samples(admitted, their_labs, rules)
-    samples.merge(version, rebuilt, deletes=keep_keys(samples.read(), affected))
+    samples.merge(version, rebuilt, deletes=affected(samples.read()))
+
+
+def update_hospital_dataset(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Apply the deliveries in ``data_dir`` to the labs and samples stored in ``folder``, and return the samples.
+
+    The first run stores both from the tables in ``data_dir`` beforehand.
+    """
+    labs, samples = (results_table(spark, f"{folder}/{name}") for name in ("labs", "samples"))
+    records = read_tables(spark, data_dir, "patients", "admissions", "diagnoses_icd")
+    if labs.version() is None:
+        store_labs(labs, read_table(spark, data_dir, "labevents"))
+    refresh_samples(samples, labs, *records)
+    merge_deliveries(labs, read_table(spark, data_dir, "lab_csv_lines"))
+    refresh_samples(samples, labs, *records)
+    return samples.read()

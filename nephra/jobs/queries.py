@@ -105,11 +105,4 @@ def lab_delivery_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def hospital_dataset_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored hospital dataset after rebuilding the patients whom the lab deliveries affect."""
-    folder = output_dir or scratch_dir(spark, "hosp-refresh")
-    labs, samples = (lab_updates.results_table(spark, f"{folder}/{name}") for name in ("labs", "samples"))
-    records = read_tables(spark, data_dir, "patients", "admissions", "diagnoses_icd")
-    lab_updates.store_labs(labs, read_table(spark, data_dir, "labevents"))
-    lab_updates.refresh_samples(samples, labs, *records)
-    lab_updates.merge_deliveries(labs, read_table(spark, data_dir, "lab_csv_lines"))
-    lab_updates.refresh_samples(samples, labs, *records)
-    return samples.read()
+    return lab_updates.update_hospital_dataset(spark, data_dir, output_dir or scratch_dir(spark, "hosp-refresh"))

@@ -30,7 +30,9 @@ SELECT *, CASE
 FROM named
 """
 
-LAB_CSV_QUARANTINE = f"SELECT file_id, line_no, reason, line_text FROM ({JUDGED_DELIVERY_LINES}) WHERE reason IS NOT NULL"
+LAB_CSV_QUARANTINE = f"""
+SELECT file_id, line_no, reason, line_text FROM ({JUDGED_DELIVERY_LINES}) WHERE reason IS NOT NULL
+"""
 
 _ACCEPTED_RECORDS = f"""
 SELECT received_at, file_id, line_no, try_cast(labevent_id AS BIGINT) AS labevent_id,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import fnmatch
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nephra.evaluation import ranking
 from nephra.learning.boosting import Booster, TreeParams
-from nephra.learning.matrix import TrainingSet, training_set
+from nephra.learning.matrix import TrainingSet, digest, training_set
 from nephra.learning.model import BoostedModel
 from nephra.operators.splits import SEED
 from nephra.session import checkpoint, union_all
@@ -27,7 +28,9 @@ FINAL_PATIENCE = 50
 _STAGES_PER_PASS = 50
 
 
-def stage_quality(model: BoostedModel, distinct: DataFrame, stages: Sequence[int], keys: Sequence[str] = ()) -> DataFrame:
+def stage_quality(
+    model: BoostedModel, distinct: DataFrame, stages: Sequence[int], keys: Sequence[str] = ()
+) -> DataFrame:
     """``auroc`` and ``average_precision`` of ``matrix.distinct_samples`` per key after each ``n_trees``."""
     stage = [*keys, "n_trees"]
 
@@ -49,6 +52,11 @@ class Validation:
     distinct: DataFrame
     patience: int = FINAL_PATIENCE
 
+    @cached_property
+    def identity(self) -> list[int]:
+        """What saved progress must share with this validation to be continued under it."""
+        return [self.distinct.agg(digest(self.distinct)).first()[0], self.patience]
+
     def scores(self, model: BoostedModel, first_round: int) -> tuple[float, ...]:
         """Average precision after each round from ``first_round`` on; 0 if the split has no positives."""
         measured = stage_quality(model, self.distinct, range(first_round + 1, len(model.trees) + 1)).collect()
@@ -166,5 +174,5 @@ class CheckpointedFit:
             "features": list(self.train.features),
             "params": asdict(self.params),
             "seed": self.seed,
-            "patience": self.validation and self.validation.patience,
+            "validation": self.validation and self.validation.identity,
         }

@@ -38,6 +38,11 @@ def distinct_samples(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def digest(distinct: DataFrame) -> Column:
+    """Aggregate: a number that tells one table of :func:`distinct_samples` from another, in any row order."""
+    return F.bit_xor(F.xxhash64(*distinct.columns))
+
+
 def weighted_matrix(samples: DataFrame) -> DataFrame:
     """Replace the feature columns of split samples by a ``features`` array, and add ``sample_weight``.
 
@@ -57,7 +62,7 @@ def weighted_matrix(samples: DataFrame) -> DataFrame:
 class TrainingSet:
     """Cached :func:`distinct_samples` that any number of fits can share, with what is known about them.
 
-    ``incomplete`` names the features with missing values. ``digest`` tells one set of samples from another.
+    ``incomplete`` names the features with missing values.
     """
 
     rows: DataFrame
@@ -82,7 +87,7 @@ def training_set(samples: DataFrame) -> Iterator[TrainingSet]:
         F.count("*").alias("n_rows"),
         F.zeroifnull(F.sum("positives")).alias("positives"),
         F.zeroifnull(F.sum("negatives")).alias("negatives"),
-        F.bit_xor(F.xxhash64("row_key", "positives", "negatives")).alias("digest"),
+        digest(distinct).alias("digest"),
         F.array(*map(F.count, features)).alias("n_values"),
     ).first()
     weight = positive_weight(facts.positives, facts.negatives)

@@ -18,10 +18,11 @@ from nephra.learning.matrix import distinct_samples, training_set
 from nephra.learning.model import BoostedModel
 from nephra.learning.trials import SEARCH_PATIENCE
 from nephra.operators.splits import SEED, with_split
+from nephra.plans import icu
 from nephra.plans.catalog import DATASETS
 from nephra.rules import LABEL
 from nephra.session import cached, checkpoint, in_parallel, scratch_dir, union_all
-from nephra.sources.tables import read_table
+from nephra.sources.tables import ICU_TABLES, read_table, read_tables
 
 DEFAULT_PARAMS = TreeParams()
 QUICK_ROUNDS = 6
@@ -36,7 +37,11 @@ def load_split_samples(spark: SparkSession, data_dir: str, dataset: str) -> Data
 
 
 def boosted_trees_fit(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    params: TreeParams = DEFAULT_PARAMS,
+    rounds: int = QUICK_ROUNDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Every intensive-care sample, scored by class-weighted boosted trees fitted on the train split."""
     samples = load_split_samples(spark, data_dir, "icu")
@@ -161,6 +166,28 @@ def feature_importance(
     return union_all(in_parallel(spark, importance, DATASETS))
 
 
+def forecast_skill(
+    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
+) -> DataFrame:
+    """Test quality of one learner on the standard intensive-care samples and on the true forecasting ones.
+
+    The standard features overlap the readings behind their label. The gap between the two rows shows how
+    much of the standard score would be missing at the bedside.
+    """
+    tables = read_tables(spark, data_dir, *ICU_TABLES)
+    tasks = {
+        "standard": icu.samples(*tables),
+        "forecast": icu.forecast_samples(*tables).withColumnRenamed("forward_label", LABEL),
+    }
+
+    def scored_test_split(task: str) -> DataFrame:
+        samples = with_split(checkpoint(tasks[task]))
+        model = fit_samples(samples.where(_IS_TRAIN), params, rounds)
+        return model.score(samples.where(_IS_TEST)).withColumn("task", F.lit(task))
+
+    return inspection.label_areas(union_all(in_parallel(spark, scored_test_split, tasks)), "task")
+
+
 def _recorded_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tuning_trials")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -60,10 +60,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in ``wanted``, a cached or checkpointed table of id columns.
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows whose key is in ``wanted``, a cached or checkpointed table of ids.
 
-    Few keys are broadcast, so ``rows`` is filtered where it lies. Beyond the limit the join shuffles.
+    Few keys are broadcast, so rows are filtered where they lie. Beyond the limit the join shuffles.
     """
-    is_small = wanted.count() <= _BROADCAST_KEYS
-    return rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")
+    side = F.broadcast(wanted) if wanted.count() <= _BROADCAST_KEYS else wanted
+    return lambda rows: rows.join(side, wanted.columns, "left_semi").select(*rows.columns)
+
+
+def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return key_filter(wanted)(rows)

@@ -117,8 +117,8 @@ def _creatinine_instants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creatinine_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current creatinine and its 48-hour low at every instant of every admission, in the cohort or not."""
-    measures = {"min_scr_48h": frames.lowest("low")}
-    lows = frames.trailing(_creatinine_instants(spark, data_dir), ADMISSION, "charttime", HOSPITAL.rise_window, measures)
+    instants, measures = _creatinine_instants(spark, data_dir), {"min_scr_48h": frames.lowest("low")}
+    lows = frames.trailing(instants, ADMISSION, "charttime", HOSPITAL.rise_window, measures)
     return lows.select(*INSTANT, *measures, "curr_scr")
 
 

@@ -37,8 +37,8 @@ def label_counts(dataset: str, samples: DataFrame, episode: str) -> DataFrame:
             F.count_distinct("subject_id").alias("n_patients"),
         )
     )
-    share = F.col("n_samples") / _whole("n_samples")
-    return _named(dataset, counts).select("dataset", LABEL, "n_samples", share.alias("share"), "n_episodes", "n_patients")
+    share = (F.col("n_samples") / _whole("n_samples")).alias("share")
+    return _named(dataset, counts).select("dataset", LABEL, "n_samples", share, "n_episodes", "n_patients")
 
 
 def split_counts(dataset: str, samples: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ def creatinine_alerts(events: DataFrame) -> DataFrame:
     )
 
 
+def stages(events: DataFrame) -> DataFrame:
+    """The worst KDIGO creatinine stage of each injured admission, and when it first reached each stage.
+
+    Any event is stage 1. It is stage 2 from twice the baseline, and stage 3 from three times or 4 mg/dL.
+    """
+    current, baseline = F.col("curr_scr"), F.col("baseline_scr")
+    stage = F.when((current >= 3 * baseline) | (current >= 4), 3).when(current >= 2 * baseline, 2).otherwise(1)
+    reached = [F.min(F.when(stage >= level, F.col("charttime"))).alias(f"stage_{level}_time") for level in (1, 2, 3)]
+    return events.where("aki_event = 1").groupBy(*ADMISSION).agg(F.max(stage).alias("worst_stage"), *reached)
+
+
 def episodes(events: DataFrame, max_gap: timedelta = timedelta(hours=48)) -> DataFrame:
     """Collapse events at most ``max_gap`` apart into episodes with onset, peak and recovery.
 

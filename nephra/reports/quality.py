@@ -16,7 +16,7 @@ from nephra.session import union_all
 ITEM = ["table_name", "itemid"]
 
 
-def _counted(rows: DataFrame, *columns: str) -> DataFrame:
+def _counted(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("n"))
 
 
@@ -57,7 +57,7 @@ def integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     no_patient = _rows_where("is_known IS NULL")
     no_admission = _rows_where("hadm_id IS NOT NULL AND NOT subject_id <=> admitted_id")
     no_stay = _rows_where("intime IS NULL")
-    inputs = _counted(tables["inputevents"].withColumn("backwards", F.expr("endtime < starttime")), "stay_id", "backwards")
+    inputs = _counted(tables["inputevents"], "stay_id", F.expr("endtime < starttime AS backwards"))
     reports = [
         _checks(
             _counted(tables["admissions"], "subject_id").join(patients, "subject_id", "left"),

@@ -100,6 +100,11 @@ def aki_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return injury.episodes(load_creatinine_events(spark, data_dir))
 
 
+def aki_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How severe each admission's kidney injury became, and when it reached each stage."""
+    return injury.stages(load_creatinine_events(spark, data_dir))
+
+
 def aki_incidence_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence of kidney injury and median hours to onset by age band and gender, with subtotals."""
     return injury.incidence(*_cohort_and_events(spark, data_dir))

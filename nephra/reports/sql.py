@@ -104,7 +104,8 @@ SOURCE_INTEGRITY_AUDIT = " UNION ALL ".join(
             for name, source, failure in _ROW_CHECKS
         ),
         *(
-            f"""SELECT '{kind}_repeat', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {kind}events))
+            f"""SELECT '{kind}_repeat', count(*),
+                       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {kind}events))
                 FROM {kind}events"""
             for kind in ("chart", "output")
         ),
@@ -155,6 +156,15 @@ LEFT JOIN judged j
 GROUP BY ALL
 """
 
+AKI_STAGES = f"""
+SELECT hadm_id, 1 + (second IS NOT NULL)::INT + (third IS NOT NULL)::INT AS worst_stage,
+       onset AS stage_1_time, second AS stage_2_time, third AS stage_3_time
+FROM (SELECT hadm_id, min(charttime) AS onset,
+             min(charttime) FILTER (curr_scr >= least(2 * baseline_scr, 4)) AS second,
+             min(charttime) FILTER (curr_scr >= least(3 * baseline_scr, 4)) AS third
+      FROM ({plans.CREATININE_AKI_EVENTS}) WHERE aki_event = 1 GROUP BY hadm_id)
+"""
+
 AKI_INCIDENCE_BY_GROUP = f"""
 SELECT coalesce(band, 'all') AS age_band, coalesce(sex, 'all') AS gender_group, count(*) AS n_admissions,
        count(DISTINCT subject_id) AS n_patients, count(onset_time) AS n_injured,

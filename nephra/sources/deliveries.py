@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from nephra.functions.parsing import parse_identifier, parse_number, parse_time_to_the_second
 
-RESULT_COLUMNS = ("labevent_id", "subject_id", "hadm_id", "itemid", "charttime", "valuenum", "comments")
+_PARSERS = {
+    "labevent_id": parse_identifier,
+    "subject_id": parse_identifier,
+    "hadm_id": parse_identifier,
+    "itemid": parse_identifier,
+    "charttime": parse_time_to_the_second,
+    "valuenum": parse_number,
+    "comments": lambda text: text,
+}
+RESULT_COLUMNS = tuple(_PARSERS)
 
 # Of two versions of one result, the one with the greater values here is the later.
 VERSION_COLUMNS = ("received_at", "file_id", "line_no")
@@ -57,12 +66,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         f"{name}_text": _unquoted(F.try_element_at("fields", F.col("positions")[i]))
         for i, name in enumerate(RESULT_COLUMNS)
     }
-    typed = {
-        **{name: parse_identifier(F.col(f"{name}_text")) for name in ("labevent_id", "subject_id", "hadm_id", "itemid")},
-        "charttime": parse_time_to_the_second(F.col("charttime_text")),
-        "valuenum": parse_number(F.col("valuenum_text")),
-        "comments": F.col("comments_text"),
-    }
+    typed = {name: parse(F.col(f"{name}_text")) for name, parse in _PARSERS.items()}
     reason = """CASE
         WHEN width IS NULL THEN 'header'
         WHEN NOT array_size(fields) <=> width THEN 'shape'

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nephra.operators.joins import key_filter
 from nephra.session import union_all
 from nephra.sources import files
 
@@ -41,19 +42,26 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the latest finished write, or None if there has been none."""
-        parts = self._parts()
-        return parts[-1].version if parts else None
+        return next((part.version for part in self._newest_first(None)), None)
+
+    def existed_before(self, version: int) -> bool:
+        return any(self._newest_first(version - 1))
 
     def next_version(self) -> int:
         latest = self.version()
         return 0 if latest is None else latest + 1
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after the write numbered ``as_of``."""
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those after the write numbered ``as_of``.
+
+        ``only`` holds values of some key columns. Other rows are then dropped before anything is shuffled.
+        """
         parts = self._parts(as_of)
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
         full, *changes = map(self._load, parts)
+        if only is not None:
+            full, *changes = map(key_filter(only), (full, *changes))
         if not changes:
             return full
         changed = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
@@ -62,10 +70,6 @@ class KeyedTable:
         kept = full.join(changed, list(self.keys), "left_anti")
         return kept.select(*full.columns).unionByName(current.select(*full.columns))
 
-    def read_before(self, version: int) -> DataFrame | None:
-        """The rows that the write numbered ``version`` starts from, or None if it is the first."""
-        return self.read(version - 1) if self._parts(version - 1) else None
-
     def changed_keys(self, after: int, up_to: int) -> DataFrame:
         """The keys that the writes numbered above ``after``, and at most ``up_to``, may have touched."""
         written: dict[int, _Part] = {}
@@ -83,8 +87,7 @@ class KeyedTable:
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace ``upserts``, and remove those keys of ``deletes`` that are not among them."""
-        earlier = self._parts(version - 1)
-        if not earlier:
+        if not self.existed_before(version):
             self.replace(version, upserts)
             return
         changes = upserts.withColumn("_deleted", F.lit(False))

@@ -27,6 +27,7 @@ class OliguriaAlerts(StreamJob):
     late, revises just the few hours it counts towards, and their alerts are raised, changed or removed.
     """
 
+    feeds = ["outputevents"]
     keys = [STAY, "charttime"]
 
     def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, rules: IcuRules = ICU) -> None:
@@ -64,6 +65,7 @@ class VitalWindows(StreamJob):
     reading are stored as well, because a late reading can move that first hour; ``read`` leaves them out.
     """
 
+    feeds = ["chartevents"]
     keys = STAY_HOUR
 
     def __init__(self, spark: SparkSession, folder: str, rules: IcuRules = ICU) -> None:
@@ -80,10 +82,10 @@ class VitalWindows(StreamJob):
         return into_windows(readings, rules.feature_hours).groupBy(*STAY_HOUR).agg(*icu.vital_sums(rules), *first_hours)
 
     def read(self) -> DataFrame:
-        from_first_hour = {
-            f"{name}_n": F.when(F.col(HOUR_NO) >= F.min(f"{name}_first").over(Window.partitionBy(STAY)), F.col(f"{name}_n"))
-            for name in icu.vital_names(self._rules)
-        }
+        from_first_hour = {}
+        for name in icu.vital_names(self._rules):
+            first_hour = F.min(f"{name}_first").over(Window.partitionBy(STAY))
+            from_first_hour[f"{name}_n"] = F.when(F.col(HOUR_NO) >= first_hour, F.col(f"{name}_n"))
         return icu.one_row_per_vital(self.table.read().withColumns(from_first_hour), self._rules)
 
 
@@ -94,6 +96,7 @@ class IcuRiskScores(StreamJob):
     are stored, and the stays that a batch touches are scored again with the batch dataset's own plan.
     """
 
+    feeds = ["chartevents", "outputevents"]
     keys = [STAY]
 
     def __init__(

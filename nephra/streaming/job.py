@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nephra.operators.joins import keep_keys
 from nephra.session import checkpoint
 from nephra.sources.keyed_table import KeyedTable
 
@@ -23,6 +22,8 @@ class StreamJob(ABC):
     that Spark repeats after a stop therefore replaces its first attempt instead of adding to it.
     """
 
+    # The tables whose rows the job expects, in order, and the key of the table it keeps.
+    feeds: ClassVar[Sequence[str]]
     keys: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -67,8 +68,9 @@ def with_history(
 
     The result is checkpointed, and ``is_changed`` marks the rows that the batch added to.
     """
-    rows, stored = arrived.withColumn("is_changed", F.lit(True)), history.read_before(batch_id)
-    if stored is not None:
-        rows = checkpoint(rows)
-        rows = rows.unionByName(keep_keys(stored, rows.select(episode).distinct()).withColumn("is_changed", F.lit(False)))
+    rows = checkpoint(arrived.withColumn("is_changed", F.lit(True)))
+    if not history.existed_before(batch_id):
+        return rows
+    stored = history.read(as_of=batch_id - 1, only=rows.select(episode).distinct())
+    rows = rows.unionByName(stored.withColumn("is_changed", F.lit(False)))
     return checkpoint(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))

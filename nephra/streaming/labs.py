@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nephra.functions.clock import interval
 from nephra.functions.moments import Moments
-from nephra.operators.joins import keep_keys, look_up
+from nephra.operators.joins import look_up
 from nephra.plans import hospital
 from nephra.plans.hospital import ADMISSION, INSTANT
 from nephra.reports.injury import creatinine_alerts
@@ -23,6 +23,7 @@ class LabDeliveries(StreamJob):
     ``n_versions`` counts a result's accepted lines. Rejected lines go to the ``quarantine`` table.
     """
 
+    feeds = ["lab_csv_lines"]
     keys = ["labevent_id"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,8 +37,9 @@ class LabDeliveries(StreamJob):
         with cached(deliveries.judge_lines(batch)) as judged:
             self.quarantine.merge(batch_id, deliveries.rejected(judged))
             versions = deliveries.accepted(judged).withColumn("n_versions", F.lit(1))
-            if (stored := self.table.read_before(batch_id)) is not None:
-                versions = versions.unionByName(keep_keys(stored, versions.select(*self.keys).distinct()))
+            if self.table.existed_before(batch_id):
+                stored = self.table.read(as_of=batch_id - 1, only=versions.select(*self.keys).distinct())
+                versions = versions.unionByName(stored)
             self.table.merge(batch_id, deliveries.latest_versions(versions, F.sum("n_versions").alias("n_versions")))
 
     def read(self) -> DataFrame:
@@ -51,6 +53,7 @@ class CreatinineAlerts(StreamJob):
     The creatinine instants are stored, and the admissions that a batch touches are judged again.
     """
 
+    feeds = ["labevents"]
     keys = ADMISSION
 
     def __init__(self, spark: SparkSession, folder: str, admitted: DataFrame, rules: HospitalRules = HOSPITAL) -> None:
@@ -76,6 +79,7 @@ class LabFeatures(StreamJob):
     Only the panels inside an admission's current window are kept, since older ones can never count again.
     """
 
+    feeds = ["labevents"]
     keys = ADMISSION
 
     def __init__(self, spark: SparkSession, folder: str, rules: HospitalRules = HOSPITAL) -> None:

@@ -11,6 +11,7 @@ from nephra.streaming.job import StreamJob
 class ScoreMonitor(StreamJob):
     """Each model's daily volume, alerts and errors. Spark's state holds one row per model and day."""
 
+    feeds = ["risk_scores"]
     keys = [*MODEL, "score_date"]
 
     def prepare(self, scores: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ def test_measures_worked_out_by_hand(spark):
 
 def test_class_report_of_a_large_matrix(spark):
     matrix = spark.createDataFrame([(6_088_002, 1_865_022, 716_111, 902_788)], list(decisions.CELLS))
-    lines = {line[0]: tuple(round(score, 4) for score in line[1:4]) for line in decisions.class_report(matrix, []).collect()}
-    assert lines == {
+    lines = decisions.class_report(matrix, []).collect()
+    assert {line.report_line: tuple(round(score, 4) for score in line[1:4]) for line in lines} == {
         "no_aki": (0.8948, 0.7655, 0.8251),
         "aki": (0.3262, 0.5577, 0.4116),
         "macro_avg": (0.6105, 0.6616, 0.6183),

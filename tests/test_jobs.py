@@ -132,7 +132,8 @@ def test_backfill_resumes_and_redoes_single_years(spark, awkward_dir, tmp_path):
     assert backfill.redo(2150) == [2150]
     assert file_times(tmp_path, "intime_year=2150/*") != first
     assert file_times(tmp_path, "intime_year=2151/*") == second
-    with_year = f"SELECT s.*, year(intime)::INT AS intime_year FROM ({plans_sql.ICU_SAMPLES}) s JOIN icustays USING (stay_id)"
+    with_year = f"""SELECT s.*, year(intime)::INT AS intime_year
+                    FROM ({plans_sql.ICU_SAMPLES}) s JOIN icustays USING (stay_id)"""
     assert_same_rows(backfill.read(), run_sql(with_year, awkward_dir))
 
 

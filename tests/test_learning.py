@@ -75,7 +75,8 @@ def test_every_round_lowers_the_weighted_loss(model, train, samples):
 def test_a_leaf_takes_the_newton_step_of_the_weighted_loss(spark):
     rows = [(0.0, 0)] * 70 + [(0.0, 1)] * 5 + [(1.0, 0)] * 10 + [(1.0, 1)] * 15
     (tree,) = fit_samples(spark.createDataFrame(rows, ["x", LABEL]), TreeParams(learning_rate=0.5), 1).trees
-    steps = [0.5 * (4 * positives - negatives) / (4 * positives + negatives) * 2 for positives, negatives in [(5, 70), (15, 10)]]
+    weighted_shares = np.array([4 * 5 / (4 * 5 + 70), 4 * 15 / (4 * 15 + 10)])
+    steps = 0.5 * (weighted_shares - 0.5) / 0.25
     assert tree.predict(np.array([[0.0], [1.0]])) == pytest.approx(steps, abs=0.002)
 
 
@@ -190,8 +191,9 @@ def test_replay_and_winners_follow_the_rules(spark, request, folder):
         judged = list(zip(study, verdicts([trial["tune_aucpr"] for trial in study], 30)))
         expected += [(trial["trial_id"], study_id, *verdict) for trial, verdict in judged]
         states = [state for _, (state, _, _) in judged]
-        if "complete" in states:
-            best, (_, _, value) = max((pair for pair in judged if pair[1][0] == "complete"), key=lambda pair: pair[1][2])
+        complete = [(trial, value) for trial, (state, _, value) in judged if state == "complete"]
+        if complete:
+            best, value = max(complete, key=lambda pair: pair[1])
             counts = (states.count("complete"), states.count("pruned"))
             winners.append((study_id, best["trial_id"], value, *counts, *(best[name] for name in trials.PARAMETERS)))
 

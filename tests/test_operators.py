@@ -96,7 +96,11 @@ def test_with_next_reaches_across_empty_blocks(spark):
 def test_running_aggregates_spread_one_key_over_blocks(spark):
     blocked = range_blocks(spark.range(1, 401).selectExpr("int(id > 390) AS key", "id"), ["key", "id"])
     assert blocked.where("key = 0").select(BLOCK).distinct().count() > 2
-    aggregates = dict(so_far=Running("sum", "id"), before=Running("max", "id", "before"), top=Running("max", "id", "all"))
+    aggregates = {
+        "so_far": Running("sum", "id"),
+        "before": Running("max", "id", "before"),
+        "top": Running("max", "id", "all"),
+    }
     expected = [
         (number, sum(range(first, number + 1)), number - 1 if number > first else None, last)
         for first, last in ((1, 390), (391, 400))

@@ -43,7 +43,7 @@ def test_raw_text_survives_exactly(spark, tmp_path, line_ending):
 def test_raw_files_of_one_table_may_differ_in_their_columns(spark, tmp_path):
     folder = tmp_path / "hosp" / "admissions"
     write_csv(folder / "a.csv.gz", ["\N{BYTE ORDER MARK}hadm_id", "admittime"], [[1, "2150-03-08 02:30:00"]])
-    write_csv(folder / "b.csv.gz", ["note", "admittime", "note", "hadm_id"], [["x", "2150-01-10T00:00:00.000001", "y", 2]])
+    write_csv(folder / "b.csv.gz", ["x", "admittime", "x", "hadm_id"], [["a", "2150-01-10T00:00:00.000001", "b", 2]])
     read = read_raw(spark, str(tmp_path), "admissions", ["hadm_id", "admittime"])
     assert rows_of(read, "hadm_id", "admittime") == [(1, at(2.5, days=57)), (2, at(microseconds=1))]
 
@@ -100,12 +100,13 @@ def pairs(spark):
 @pytest.mark.parametrize("max_changes", [1, 16])
 def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, pairs, max_changes):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_changes)
-    assert table.version() is table.read_before(0) is None
+    assert table.version() is None
     table.merge(0, pairs(a=1, b=1, c=1))
     table.merge(1, pairs(b=2, d=2), deletes=pairs(a=0, b=0))
     table.merge(2, pairs(a=3, b=None), deletes=pairs(d=0))
     assert dict(table.read().collect()) == dict(a=3, b=None, c=1)
-    assert dict(table.read_before(2).collect()) == dict(b=2, c=1, d=2)
+    assert dict(table.read(as_of=1).collect()) == dict(b=2, c=1, d=2)
+    assert dict(table.read(only=pairs(a=0, c=0, d=0).select("key")).collect()) == dict(a=3, c=1)
     assert rows_of(table.changed_keys(0, 2), "key") == [("a",), ("b",), ("d",)]
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nephra import cli
 from nephra.evaluation.monitoring import daily_activity
 from nephra.evaluation.scores import with_decision
 from nephra.jobs import sql as jobs_sql
@@ -100,7 +101,8 @@ def test_icu_risk_scores(spark, replay, awkward_dir, tmp_path):
     model.save(spark, path)
     job = replay(IcuRiskScores, steps.stay_weights(spark, awkward_dir), path, tables=["chartevents", "outputevents"])
     current = f"""SELECT * FROM ({sql.ICU_FEATURES}) f WHERE charttime = (
-        SELECT date_trunc('hour', max(charttime)) - INTERVAL 23 HOUR FROM ({sql.VITAL_READINGS}) WHERE stay_id = f.stay_id)"""
+        SELECT date_trunc('hour', max(charttime)) - INTERVAL 23 HOUR
+        FROM ({sql.VITAL_READINGS}) WHERE stay_id = f.stay_id)"""
     features = spark.createDataFrame(run_sql(current, awkward_dir), job.read().drop("probability", "predicted").schema)
     assert not features.isEmpty()
     assert_same_rows(job.read(), with_decision(model.score(features)))
@@ -127,3 +129,10 @@ def test_a_late_reading_revises_and_removes_urine_alerts(spark, tmp_path):
 
     assert after((3, "10"), (5, "10"), (6, "10")) == [(at(3), 0.1, 1), (at(5), 0.1, 2), (at(6), 0.1, 3)]
     assert after((0, "100"), (4, "___")) == [(at(5), 0.4, 3), (at(6), 0.1, 3)]
+
+
+def test_a_stream_can_be_run_from_the_command_line(spark, awkward_dir, tmp_path):
+    scores = read_table(spark, awkward_dir, "risk_scores")
+    scores.write.parquet(str(tmp_path / "feeds" / "risk_scores"))
+    cli.main(["follow", "score_monitor", awkward_dir, str(tmp_path / "feeds"), str(tmp_path / "job")])
+    assert_same_rows(ScoreMonitor(spark, str(tmp_path / "job")).read(), daily_activity(scores))

@@ -74,6 +74,25 @@ def leading(
     return _over_frames(rows, keys, -ticks(time), period, measures, near_closed=False, far_closed=True).drop(BLOCK)
 
 
+class _Half:
+    """Gathers the running aggregates that measures ask of one half, naming each only once."""
+
+    def __init__(self, name: str, keys: Sequence[str], direction: str, closed: bool, member: str = "true") -> None:
+        self._name, self._member = name, member
+        self._window = (
+            f"PARTITION BY {', '.join([*keys, BLOCK])} ORDER BY _offset {direction} "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if closed else '1 PRECEDING'}"
+        )
+        self._columns: dict[str, str] = {}
+
+    def __call__(self, function: str, *arguments: str) -> Column:
+        inputs = ", ".join(f"IF({self._member}, {argument}, NULL)" for argument in arguments)
+        return F.col(self._columns.setdefault(f"{function}({inputs})", f"_{self._name}{len(self._columns)}"))
+
+    def expressions(self) -> list[str]:
+        return [f"{call} OVER ({self._window}) AS {column}" for call, column in self._columns.items()]
+
+
 def _over_frames(
     rows: DataFrame,
     keys: Sequence[str],
@@ -86,33 +105,16 @@ def _over_frames(
     length = period // MICROSECOND
     if length <= 0:
         raise ValueError(f"a frame must have a positive length, got {period}")
-    doubled = (
-        rows.select("*", position.alias("_position"), F.expr("explode(array(false, true)) AS _far"))
-        .withColumn(BLOCK, F.expr(f"_position - pmod(_position, {length}) + IF(_far, {length}, 0)"))
-        .repartition(*keys, BLOCK)
-    )
-
-    # Measures often share a running aggregate; naming each one once keeps Spark from repeating it.
-    running: dict[str, str] = {}
-
-    def half(member: str, direction: str, closed: bool) -> Aggregate:
-        window = (
-            f"PARTITION BY {', '.join([*keys, BLOCK])} ORDER BY _offset {direction} "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if closed else '1 PRECEDING'}"
-        )
-
-        def aggregate(function: str, *arguments: str) -> Column:
-            inputs = ", ".join(f"IF({member}, {argument}, NULL)" for argument in arguments)
-            return F.col(running.setdefault(f"{function}({inputs}) OVER ({window})", f"_running{len(running)}"))
-
-        return aggregate
-
-    near, far = half("NOT _far", "ASC", near_closed), half("_far", "DESC", far_closed)
+    near, far = _Half("near", keys, "ASC", near_closed), _Half("far", keys, "DESC", far_closed, member="_is_copy")
     results = {name: measure(near, far) for name, measure in measures.items()}
     return (
-        doubled.withColumn("_offset", F.expr(f"pmod(_position, {length})"))
-        .selectExpr("*", *(f"{expression} AS {name}" for expression, name in running.items()))
-        .where("NOT _far")
+        rows.withColumn("_position", position)
+        .selectExpr("*", f"pmod(_position, {length}) AS _offset", "explode(array(false, true)) AS _is_copy")
+        .withColumn(BLOCK, F.expr(f"_position - _offset + IF(_is_copy, {length}, 0)"))
+        .repartition(*keys, BLOCK)
+        .selectExpr("*", *far.expressions())
+        .where("NOT _is_copy")
+        .selectExpr("*", *near.expressions())
         .withColumns(results)
-        .drop("_position", "_far", "_offset", *running.values())
+        .selectExpr(*dict.fromkeys([*rows.columns, *measures, BLOCK]))
     )

@@ -17,9 +17,15 @@ HOUR_NO = "hour_no"
 OFFSET = "hours_into_window"
 
 
-def by_hour(rows: DataFrame, key: str, time: str) -> GroupedData:
-    """Group rows by series and clock hour, numbered in ``HOUR_NO``."""
-    return rows.groupBy(key, ticks(time, HOUR).alias(HOUR_NO))
+def per_hour(rows: DataFrame, key: str, time: str, *aggregates: Column) -> DataFrame:
+    """Aggregate rows by series and clock hour, numbered in ``HOUR_NO``."""
+    # A tumbling window costs a fraction of the calendar arithmetic, so hours are numbered only afterwards.
+    return (
+        rows.withColumn("_hour", F.window(time, "1 hour")["start"])
+        .groupBy(key, "_hour")
+        .agg(ticks("_hour", HOUR).alias(HOUR_NO), *aggregates)
+        .drop("_hour")
+    )
 
 
 def hour_start(name: str = "charttime") -> Column:

@@ -89,7 +89,7 @@ def vital_sums(rules: IcuRules = ICU) -> list[Column]:
 
 
 def vital_hours(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    return hourly.by_hour(vital_readings(charts, rules), STAY, "charttime").agg(*vital_sums(rules))
+    return hourly.per_hour(vital_readings(charts, rules), STAY, "charttime", *vital_sums(rules))
 
 
 def has_vital_readings(rules: IcuRules = ICU) -> Column:
@@ -101,15 +101,22 @@ def is_observed() -> Column:
     return F.col("hourly_uo").isNotNull()
 
 
+def _output_sum() -> Column:
+    return F.sum("volume").alias("hourly_uo")
+
+
 def output_hours(outputs: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """The observed hours, with their volume ``hourly_uo``."""
-    readings = output_readings(outputs, rules)
-    return hourly.by_hour(readings, STAY, "charttime").agg(F.sum("volume").alias("hourly_uo")).where(is_observed())
+    return hourly.per_hour(output_readings(outputs, rules), STAY, "charttime", _output_sum()).where(is_observed())
 
 
 def stay_hours(charts: DataFrame, outputs: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """Vital and output sums side by side, for every hour that has either."""
-    return vital_hours(charts, rules).join(output_hours(outputs, rules), STAY_HOUR, "full")
+    vitals = vital_readings(charts, rules).select(STAY, "charttime", "itemid", "valuenum")
+    volumes = output_readings(outputs, rules).select(STAY, "charttime", "volume")
+    readings = vitals.unionByName(volumes, allowMissingColumns=True)
+    hours = hourly.per_hour(readings, STAY, "charttime", *vital_sums(rules), _output_sum())
+    return hours.where(has_vital_readings(rules) | is_observed())
 
 
 def with_urine_rate(hours: DataFrame, weights: DataFrame) -> DataFrame:

@@ -201,9 +201,9 @@ def oliguria_sensitivity(
         for needed in min_hours:
             is_event = is_low & (F.col(f"{items}_hours") >= needed)
             variants.append(({"item_set": items, "min_hours": needed}, observed, is_event))
+    sums = [F.sum(volume).alias(f"{items}_volume") for items, volume in volumes.items()]
     hours = (
-        hourly.by_hour(icu.typed_outputs(outputs), STAY, "charttime")
-        .agg(*(F.sum(volume).alias(f"{items}_volume") for items, volume in volumes.items()))
+        hourly.per_hour(icu.typed_outputs(outputs), STAY, "charttime", *sums)
         .join(icu.stay_weights(inputs), STAY)
         .withColumns(framed)
     )

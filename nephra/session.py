@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One dataset build, or a few boosting rounds, generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows however late, so their state has to be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nephra.evaluation import queries as evaluation_queries
 from nephra.evaluation.scores import with_decision
-from nephra.jobs import datasets, end_to_end, staging, training
+from nephra.jobs import datasets, end_to_end, lab_updates, staging, training
 from nephra.jobs import queries as job_queries
 from nephra.jobs.backfill import IcuBackfill
 from nephra.jobs.training import Budget
@@ -76,7 +76,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the unfinished years of the intensive-care dataset, or redo some."""
     backfill = IcuBackfill(spark, args.data_dir, args.output_dir)
-    print(json.dumps({"built": backfill.redo(*args.redo) if args.redo else backfill.resume()}))
+    print(json.dumps({"built": backfill.build(args.redo) if args.redo else backfill.resume(args.max_years)}))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     follow = command(_follow, "stream", "data_dir", "feed_dir", "output_dir")
     follow.add_argument("--every", help='an interval such as "1 minute"; without it, catch up and end')
     follow.add_argument("--model", help="the saved model that icu_risk_scores uses")
-    command(_backfill, "data_dir", "output_dir").add_argument("--redo", nargs="+", type=int, metavar="YEAR")
+    backfill = command(_backfill, "data_dir", "output_dir")
+    backfill.add_argument("--max-years", type=int, help="stop after this many years")
+    backfill.add_argument("--redo", nargs="+", type=int, metavar="YEAR")
     command(_query, "name", "data_dir").add_argument("--output-dir", help="a new folder to write all rows to")
 
     for subparser in (build, run):

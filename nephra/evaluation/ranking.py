@@ -39,8 +39,11 @@ def auroc(plus: str = "0") -> Column:
 
 
 def average_precision() -> Column:
-    """Aggregate over :func:`from_the_top`: precision weighted by each step in recall, without interpolation."""
-    return F.expr("try_divide(sum(positives * (tp / (tp + fp))), sum(positives))")
+    """Aggregate over :func:`from_the_top`: precision weighted by each step in recall, without interpolation.
+
+    The terms are added as decimals, so equal rankings give equal values and early stopping sees a tie as a tie.
+    """
+    return F.expr("try_divide(double(sum(CAST(positives * (tp / (tp + fp)) AS decimal(38, 20)))), sum(positives))")
 
 
 def class_sizes() -> list[Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,18 +41,14 @@ class IcuBackfill:
         years = read_table(self.spark, self.data_dir, "icustays").select(F.year("intime")).distinct().collect()
         return sorted({year for (year,) in years} - set(self.finished_years()))
 
-    def resume(self) -> list[int]:
-        """Build the years that are not finished, and return them."""
-        return list(self.build(self.pending_years()))
+    def resume(self, max_years: int | None = None) -> list[int]:
+        """Build the years that are not finished, or the earliest ``max_years`` of them, and return them."""
+        return self.build(self.pending_years()[:max_years])
 
-    def redo(self, *years: int) -> list[int]:
-        """Build the given years again and leave all others as they are."""
-        return list(self.build(years))
-
-    def build(self, years: Sequence[int]) -> Iterator[int]:
-        """Build the given years in order, yielding each once it is stored."""
+    def build(self, years: Sequence[int]) -> list[int]:
+        """Build the given years, finished or not, and leave all others as they are."""
         if not years:
-            return
+            return []
         stays, charts, outputs, inputs = read_tables(self.spark, self.data_dir, *ICU_TABLES)
         chosen = stays.withColumn(YEAR, F.year("intime")).where(F.col(YEAR).isin(*years))
         admitted = checkpoint(icu.cohort(chosen, inputs, self.rules).join(chosen.select(icu.STAY, YEAR), icu.STAY))
@@ -70,7 +66,7 @@ class IcuBackfill:
             samples.write.mode("overwrite").parquet(path)
             files.mark_finished(self.spark, path)
             log.info("stored the stays of %d in %s", year, path)
-            yield year
+        return list(years)
 
     def read(self) -> DataFrame:
         """The samples of all finished years, with their ``intime_year``."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nephra.evaluation.scores import with_decision
 from nephra.jobs import datasets, lab_updates, staging, training
+from nephra.jobs.backfill import IcuBackfill
 from nephra.jobs.training import Budget, TrainingFiles
 from nephra.learning.matrix import weighted_matrix
 from nephra.learning.model import BoostedModel
@@ -106,3 +107,15 @@ def lab_delivery_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def hospital_dataset_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored hospital dataset after rebuilding the patients whom the lab deliveries affect."""
     return lab_updates.update_hospital_dataset(spark, data_dir, output_dir or scratch_dir(spark, "hosp-refresh"))
+
+
+def icu_dataset_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The intensive-care dataset by year, after a rehearsal of everything that can interrupt a backfill.
+
+    The build stops after its first year, resumes, and then redoes that year. None of it may cost a row.
+    """
+    backfill = IcuBackfill(spark, data_dir, output_dir or scratch_dir(spark, "icu-years"))
+    first_year = backfill.resume(max_years=1)
+    backfill.resume()
+    backfill.build(first_year)
+    return backfill.read()

@@ -61,6 +61,10 @@ HOSPITAL_DATASET_REFRESH = f"""
 WITH labevents AS MATERIALIZED ({LAB_DELIVERY_UPSERT}) SELECT * FROM ({plans.HOSPITAL_SAMPLES})
 """
 
+ICU_DATASET_BACKFILL = f"""
+SELECT s.*, year(intime)::INT AS intime_year FROM ({plans.ICU_SAMPLES}) s JOIN icustays USING (stay_id)
+"""
+
 EPISODE_TIME_SORT = """
 SELECT stay_id, row_number() OVER in_order AS event_no, charttime, itemid, valuenum,
        (epoch_us(charttime) - epoch_us(lag(charttime) OVER in_order)) / 1e6 AS gap_seconds

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nephra.plans.catalog import feature_columns
@@ -80,7 +80,7 @@ def _partitions(rows: int) -> int:
 
 @contextmanager
 def training_set(samples: DataFrame) -> Iterator[TrainingSet]:
-    """Prepare labelled samples for boosting. Raises ``ValueError`` unless both classes occur."""
+    """Prepare stored or checkpointed samples for boosting. Raises ``ValueError`` unless both classes occur."""
     features = tuple(feature_columns(samples.columns))
     distinct = checkpoint(distinct_samples(samples, features).withColumn("row_key", F.xxhash64(*features)))
     facts = distinct.agg(

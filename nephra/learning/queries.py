@@ -110,6 +110,34 @@ def checkpoint_scores(
     )
 
 
+def refit_resume(
+    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS, every: int = 2
+) -> DataFrame:
+    """Every intensive-care sample, scored by a resumed fit and by an unbroken one, to show that they agree.
+
+    One fit runs through. The other is abandoned after its first checkpoint and started again from its files.
+    """
+    samples = load_split_samples(spark, data_dir, "icu")
+    train_rows, folder = samples.where(_IS_TRAIN), scratch_dir(spark, "checkpoints")
+
+    def unbroken_run() -> BoostedModel:
+        return fit_samples(train_rows, params, rounds)
+
+    def broken_run() -> tuple[int, BoostedModel]:
+        with training_set(train_rows) as train:
+            next(CheckpointedFit(train, params, folder, rounds, every).steps())
+        with training_set(train_rows) as train:
+            restarted = CheckpointedFit(train, params, folder, rounds, every)
+            return restarted.latest().rounds, restarted.run().model
+
+    unbroken, (resumed_from, resumed) = in_parallel(spark, lambda run: run(), [unbroken_run, broken_run])
+    return (
+        unbroken.score(resumed.score(samples), "unbroken_probability")
+        .select(*_ICU_SAMPLE, "split", "probability", "unbroken_probability")
+        .withColumns({"resumed_from": F.lit(resumed_from), "n_trees": F.lit(len(resumed.trees))})
+    )
+
+
 def saved_model_scoring(
     spark: SparkSession,
     data_dir: str,

@@ -19,13 +19,13 @@ def _named(dataset: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(dataset).alias("dataset"), "*")
 
 
-def _whole(column: str) -> Column:
+def _dataset_total(column: str) -> Column:
     """The sum of a column over the two or three rows that a report has per dataset."""
     return F.sum(column).over(Window.partitionBy("dataset"))
 
 
 def label_counts(dataset: str, samples: DataFrame, episode: str) -> DataFrame:
-    """Samples, their share, and distinct episodes and patients behind each label."""
+    """Samples, distinct episodes and distinct patients behind each label."""
     # An episode has one patient, so counting per episode first leaves a single distinct count.
     counts = (
         samples.groupBy(LABEL, "subject_id", episode)
@@ -37,23 +37,30 @@ def label_counts(dataset: str, samples: DataFrame, episode: str) -> DataFrame:
             F.count_distinct("subject_id").alias("n_patients"),
         )
     )
-    share = (F.col("n_samples") / _whole("n_samples")).alias("share")
-    return _named(dataset, counts).select("dataset", LABEL, "n_samples", share, "n_episodes", "n_patients")
+    return _named(dataset, counts)
+
+
+def with_label_shares(counts: DataFrame) -> DataFrame:
+    """Add to :func:`label_counts` each label's ``share`` of its dataset."""
+    share = F.col("n_samples") / _dataset_total("n_samples")
+    return counts.select("dataset", LABEL, "n_samples", share.alias("share"), "n_episodes", "n_patients")
 
 
 def split_counts(dataset: str, samples: DataFrame) -> DataFrame:
-    """Patients, samples and class balance of each ``split``, beside the whole dataset's counts."""
+    """Patients, samples and class balance of each ``split``."""
     counts = samples.groupBy("split").agg(
         F.count_distinct("subject_id").alias("n_patients"),
         F.count("*").alias("n_samples"),
         F.count_if(F.col(LABEL) == 1).alias("n_positive"),
     )
-    return _named(dataset, counts).withColumns(
-        {
-            "negatives_per_positive": F.expr("try_divide(n_samples - n_positive, n_positive)"),
-            "dataset_samples": _whole("n_samples"),
-            "dataset_positive": _whole("n_positive"),
-        }
+    balance = F.expr("try_divide(n_samples - n_positive, n_positive)")
+    return _named(dataset, counts).withColumn("negatives_per_positive", balance)
+
+
+def with_dataset_totals(counts: DataFrame) -> DataFrame:
+    """Add to :func:`split_counts` the whole dataset's samples and positives."""
+    return counts.withColumns(
+        {"dataset_samples": _dataset_total("n_samples"), "dataset_positive": _dataset_total("n_positive")}
     )
 
 

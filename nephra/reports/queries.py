@@ -40,14 +40,16 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         samples = checkpoint(dataset.build(spark, data_dir).select("subject_id", LABEL))
         return datasets.split_counts(dataset.name, with_split(samples))
 
-    return _for_both_datasets(spark, report)
+    return datasets.with_dataset_totals(_for_both_datasets(spark, report))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples, episodes and patients behind each label of both datasets."""
-    return _for_both_datasets(
-        spark, lambda dataset: datasets.label_counts(dataset.name, dataset.build(spark, data_dir), dataset.episode)
-    )
+
+    def report(dataset: Dataset) -> DataFrame:
+        return datasets.label_counts(dataset.name, dataset.build(spark, data_dir), dataset.episode)
+
+    return datasets.with_label_shares(_for_both_datasets(spark, report))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return (system.getRawFileSystem() if system.getScheme() == "file" else system), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme and without a closing slash."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -9,7 +9,7 @@ import pytest
 from nephra import cli
 from nephra.jobs import datasets, end_to_end, lab_updates, queries, sql, staging, training
 from nephra.jobs.backfill import IcuBackfill
-from nephra.jobs.training import Budget, TrainingFiles
+from nephra.jobs.training import TrainingFiles
 from nephra.learning.model import BoostedModel
 from nephra.operators.splits import SPLITS, SplitRatios
 from nephra.plans import sql as plans_sql
@@ -19,8 +19,6 @@ from nephra.sources.saved_splits import load_split, load_splits
 from nephra.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, export_raw, mean_precision, pair_auroc, run_sql
 
-SMALL_BUDGET = Budget(trials=2, search_rounds=1, final_rounds=3, checkpoint_every=2)
-
 
 @pytest.fixture(scope="module")
 def raw_dir(awkward_dir, tmp_path_factory):
@@ -55,12 +53,13 @@ def test_staging_loses_nothing(spark, awkward_dir, raw_dir, tmp_path):
     ids=["hosp", "icu"],
 )
 def test_dataset_job_saves_all_samples_and_replaces_earlier_output(
-    spark, awkward_dir, raw_dir, tmp_path, dataset, statement
+    spark, awkward_dir, raw_dir, tmp_path, capsys, dataset, statement
 ):
     folder, ratios = str(tmp_path), SplitRatios(0.5, 0.25, 0.25)
     earlier = spark.range(9).selectExpr("id AS subject_id", f"1 AS {LABEL}")
     datasets.save_dataset(earlier, dataset, folder)
-    report = datasets.build_from_raw(spark, dataset, raw_dir, folder, ratios)
+    cli.main(["build", dataset, raw_dir, folder, "--ratios", "0.5", "0.25", "0.25"])
+    report = json.loads(capsys.readouterr().out)
 
     saved = load_splits(spark, folder, dataset).toArrow()
     assert_same_rows(saved.drop_columns("split"), run_sql(statement, awkward_dir))
@@ -77,8 +76,9 @@ def test_dataset_job_saves_all_samples_and_replaces_earlier_output(
 def test_a_stopped_run_picks_up_without_redoing_finished_work(spark, raw_dir, tmp_path, monkeypatch):
     folder = str(tmp_path)
 
-    def run(budget: Budget = SMALL_BUDGET) -> None:
-        end_to_end.run(spark, raw_dir, folder, ["icu"], budget=budget)
+    def run(trials: int = 2) -> None:
+        budget = f"--trials {trials} --search-rounds 1 --final-rounds 3 --checkpoint-every 2"
+        cli.main(["run", raw_dir, folder, "--datasets", "icu", *budget.split()])
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(training, "stage_quality", stop)
@@ -106,7 +106,7 @@ def test_a_stopped_run_picks_up_without_redoing_finished_work(spark, raw_dir, tm
     monkeypatch.setattr(training, "train", stop)
     run()
     with pytest.raises(InterruptedError):
-        run(Budget(trials=3))
+        run(trials=3)
 
 
 def test_jobs_check_their_input_before_they_start(spark, tmp_path):
@@ -120,7 +120,8 @@ def test_jobs_check_their_input_before_they_start(spark, tmp_path):
 def test_backfill_resumes_and_redoes_single_years(spark, awkward_dir, tmp_path):
     backfill = IcuBackfill(spark, awkward_dir, str(tmp_path))
     assert backfill.read().isEmpty()
-    assert next(backfill.build(backfill.pending_years())) == 2150
+    cli.main(["backfill", awkward_dir, str(tmp_path), "--max-years", "1"])
+    assert backfill.finished_years() == [2150]
     # Made-up debris of a write that was stopped halfway.
     (tmp_path / "intime_year=2151").mkdir()
     (tmp_path / "intime_year=2151" / "part-0.parquet").write_text("cut short")
@@ -129,12 +130,10 @@ def test_backfill_resumes_and_redoes_single_years(spark, awkward_dir, tmp_path):
     assert file_times(tmp_path, "intime_year=2150/*") == first
 
     second = file_times(tmp_path, "intime_year=2151/*")
-    assert backfill.redo(2150) == [2150]
+    cli.main(["backfill", awkward_dir, str(tmp_path), "--redo", "2150"])
     assert file_times(tmp_path, "intime_year=2150/*") != first
     assert file_times(tmp_path, "intime_year=2151/*") == second
-    with_year = f"""SELECT s.*, year(intime)::INT AS intime_year
-                    FROM ({plans_sql.ICU_SAMPLES}) s JOIN icustays USING (stay_id)"""
-    assert_same_rows(backfill.read(), run_sql(with_year, awkward_dir))
+    assert_same_rows(backfill.read(), run_sql(sql.ICU_DATASET_BACKFILL, awkward_dir))
 
 
 def test_deliveries_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
@@ -155,6 +154,9 @@ def test_deliveries_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp
     lab_updates.refresh_samples(samples, labs, *records)
     assert file_times(tmp_path, "samples/*/*") == stored
 
+    cli.main(["refresh", awkward_dir, str(tmp_path)])
+    assert_same_rows(samples.read(), run_sql(sql.HOSPITAL_DATASET_REFRESH, awkward_dir))
+
 
 def test_sorted_events_are_in_order_within_every_file(spark, awkward_dir, tmp_path):
     queries.episode_time_sort(spark, awkward_dir, str(tmp_path))

@@ -45,6 +45,13 @@ def test_checkpoints_lead_up_to_the_final_model(spark, data_dir, fitted):
     assert_same_rows(scores.where("n_trees = 3").drop("n_trees"), fitted)
 
 
+def test_a_resumed_fit_ends_at_the_final_model(spark, data_dir, fitted):
+    scores = queries.refit_resume(spark, data_dir, rounds=3, every=2).toArrow()
+    assert_same_rows(scores.select(fitted.column_names), fitted)
+    assert scores["probability"].equals(scores["unbroken_probability"])
+    assert [scores[name].unique().to_pylist() for name in ("resumed_from", "n_trees")] == [[2], [3]]
+
+
 def test_learning_curve_ends_at_the_final_model(spark, data_dir, fitted):
     curve = queries.learning_curve(spark, data_dir, max_rounds=3).toPandas()
     curve = curve.set_index(["split", "round_no"]).sort_index()

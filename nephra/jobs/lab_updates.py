@@ -77,7 +77,7 @@ def refresh_samples(
     affected = key_filter(checkpoint(links.select("subject_id").union(owners.select("subject_id")).distinct()))
 
     admitted = checkpoint(hospital.cohort(patients, affected(admissions), diagnoses, affected(current), rules))
-    their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*hospital.RESULT_COLUMNS))
+    their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*hospital.LAB_COLUMNS))
     rebuilt = hospital.cohort_samples(admitted, their_labs, rules)
     samples.merge(version, rebuilt, deletes=affected(samples.read()))
 

@@ -77,7 +77,7 @@ def weighted_training_matrix(spark: SparkSession, data_dir: str, output_dir: str
 def episode_time_sort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chart events stored in stay and time order and numbered within each stay."""
     folder = output_dir or scratch_dir(spark, "sorted-charts")
-    return staging.store_sorted_events(read_table(spark, data_dir, "chartevents"), f"{folder}/sorted_chartevents")
+    return staging.store_sorted_events(read_table(spark, data_dir, "chartevents"), folder)
 
 
 def _ingest(spark: SparkSession, data_dir: str, folder: str | None) -> tuple[DataFrame, DataFrame]:

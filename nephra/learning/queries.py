@@ -77,13 +77,13 @@ def hyperparameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = 8, max_rounds: int = 3
 ) -> DataFrame:
     """One row per trial of a pruned parameter search on the intensive-care splits; saves the best as JSON."""
-    samples = load_split_samples(spark, data_dir, "icu")
+    samples, folder = load_split_samples(spark, data_dir, "icu"), output_dir or scratch_dir(spark, "search")
     with (
         training_set(samples.where(_IS_TRAIN)) as train,
         cached(distinct_samples(samples.where(_IS_TUNE), train.features)) as tune,
     ):
-        tried = search.search(train, Validation(tune, SEARCH_PATIENCE), n_trials, max_rounds)
-    folder = output_dir or scratch_dir(spark, "search")
+        validation = Validation(tune, SEARCH_PATIENCE)
+        tried = search.search(train, validation, f"{folder}/icu_trials.json", n_trials, max_rounds)
     search.save_params(spark, search.best_trial(tried).params, f"{folder}/icu_best_params.json")
     return search.trials_table(spark, tried)
 
@@ -239,5 +239,4 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_trial_params(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The winning trial of each recorded search, saved as JSON and read back."""
-    folder = output_dir or scratch_dir(spark, "winners")
-    return trials.save_winners(best_trials(spark, data_dir), f"{folder}/best_params")
+    return trials.save_winners(best_trials(spark, data_dir), output_dir or scratch_dir(spark, "winners"))

@@ -22,7 +22,7 @@ ADMISSION = ["hadm_id"]
 INSTANT = ["hadm_id", "charttime"]
 
 # All that is needed of an inpatient result once the cohort is known.
-RESULT_COLUMNS = ("labevent_id", *INSTANT, "itemid", "valuenum")
+LAB_COLUMNS = ("labevent_id", *INSTANT, "itemid", "valuenum")
 
 LAB_FEATURES = ("feat_mean", "feat_max", "feat_std", "curr_scr")
 PATIENT_FEATURES = ("age", "gender", "baseline_scr", "scr_ratio", "scr_delta")

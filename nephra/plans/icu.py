@@ -121,7 +121,8 @@ def stay_hours(charts: DataFrame, outputs: DataFrame, rules: IcuRules = ICU) ->
 
 def with_urine_rate(hours: DataFrame, weights: DataFrame) -> DataFrame:
     """Add the columns of ``weights`` and ``uo_rate``. Stays without a weight go; a weight of 0 gives null rates."""
-    weighed = hours.join(weights.where(F.col("weight").isNotNull()), STAY)
+    # The windows that follow need the hours shuffled by stay anyway, so a broadcast would save nothing.
+    weighed = hours.join(weights.where(F.col("weight").isNotNull()).hint("shuffle_hash"), STAY)
     return weighed.withColumn("uo_rate", F.try_divide("hourly_uo", "weight"))
 
 

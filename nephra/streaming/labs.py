@@ -62,7 +62,7 @@ class CreatinineAlerts(StreamJob):
         self._instants = self._table("instants", INSTANT)
 
     def prepare(self, labs: DataFrame) -> DataFrame:
-        return hospital.creatinine_results(hospital.inpatient(labs), self._rules).select(*hospital.RESULT_COLUMNS)
+        return hospital.creatinine_results(hospital.inpatient(labs), self._rules).select(*hospital.LAB_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         combine = [F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("last").alias("last")]
@@ -88,7 +88,7 @@ class LabFeatures(StreamJob):
         self._panels = self._table("panels", INSTANT)
 
     def prepare(self, labs: DataFrame) -> DataFrame:
-        return hospital.inpatient(labs).select(*hospital.RESULT_COLUMNS)
+        return hospital.inpatient(labs).select(*hospital.LAB_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         pooled = Moments.pool()

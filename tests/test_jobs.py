@@ -11,6 +11,7 @@ from nephra.jobs import datasets, end_to_end, lab_updates, queries, sql, staging
 from nephra.jobs.backfill import IcuBackfill
 from nephra.jobs.training import TrainingFiles
 from nephra.learning.model import BoostedModel
+from nephra.learning.trials import PARAMETERS
 from nephra.operators.splits import SPLITS, SplitRatios
 from nephra.plans import sql as plans_sql
 from nephra.rules import LABEL
@@ -85,13 +86,14 @@ def test_a_stopped_run_picks_up_without_redoing_finished_work(spark, raw_dir, tm
         run()
     with pytest.raises(FileNotFoundError, match="has not finished"):
         end_to_end.summary(spark, folder, ["icu"])
-    finished = ("icu_t*.parquet/*", "icu_best_params.json", "icu_checkpoints/round-000002.json")
+    finished = ("icu_t*.parquet/*", "icu_trials.json", "icu_checkpoints/round-000002.json")
     before = [file_times(tmp_path, pattern) for pattern in finished]
     run()
     assert [file_times(tmp_path, pattern) for pattern in finished] == before
 
     paths = TrainingFiles(folder, "icu")
     model, report = BoostedModel.load(spark, paths.model), json.loads(Path(paths.report).read_text())
+    assert list(json.loads(Path(paths.best_params).read_text())) == list(PARAMETERS)
     assert (len(model.trees), model.best_round) == (3, report["best_round"])
     test = model.score(load_split(spark, folder, "icu", "test")).toPandas()
     summary = end_to_end.summary(spark, folder, ["icu"]).first()

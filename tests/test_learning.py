@@ -205,9 +205,16 @@ def test_replay_and_winners_follow_the_rules(spark, request, folder):
     assert sorted(queries.best_trial_params(spark, folder).collect()) == sorted(winners)
 
 
-def test_a_live_search_obeys_the_same_rules(spark, tmp_path, train, held_out):
+def test_a_live_search_can_be_extended_and_obeys_the_same_rules(spark, tmp_path, train, held_out, monkeypatch):
     validation = Validation(distinct_samples(held_out, train.features), patience=1)
-    tried = search.search(train, validation, n_trials=10, max_rounds=3)
+    journal = str(tmp_path / "trials.json")
+    first_six = search.search(train, validation, journal, n_trials=6, max_rounds=3)
+
+    fitted = set()
+    monkeypatch.setattr(search, "fit", lambda *arguments: fitted.add(arguments[1]) or fit(*arguments))
+    tried = search.search(train, validation, journal, n_trials=10, max_rounds=3)
+    assert (tried[:6], fitted) == (first_six, {trial.params for trial in tried[6:]})
+
     table = search.trials_table(spark, tried).orderBy("trial_no").collect()
     reported = [(row.trial_state, len(row.tune_curve) - 1, row.trial_value) for row in table]
     assert reported == verdicts([row.tune_curve for row in table], patience=1)

@@ -8,34 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Aggregate = Callable[..., Column]
-"""Applies a named SQL aggregate to named columns, over a group or a window: ``aggregate("sum", "total")``."""
+Aggregate = Callable[..., str]
+"""Gives the SQL for an aggregate of some expressions, over a group or a window: ``aggregate("sum", "total")``."""
 
 
-def summarize(value: str) -> list[Column]:
-    """Aggregates that reduce a group's values to the summary columns that :meth:`Moments.pool` reads."""
-    return [
-        F.count(value).alias("n"),
-        F.sum(value).alias("total"),
-        (F.var_pop(value) * F.count(value)).alias("squares"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
+def over_group(function: str, *arguments: str) -> str:
+    return f"{function}({', '.join(arguments)})"
 
 
-def over_group(function: str, *arguments: str) -> Column:
-    return F.expr(f"{function}({', '.join(arguments)})")
+def summarize(value: str) -> list[Column]:
+    """Aggregates that reduce a group's values to the summary columns that :meth:`Moments.pool` reads."""
+    n, total, variance, low, high = (over_group(name, value) for name in ("count", "sum", "var_pop", "min", "max"))
+    return Moments(n, total, f"{variance} * {n}", low, high).as_summary()
 
 
 @dataclass(frozen=True)
 class Moments:
-    """A set of values, described by its size, sum, sum of squared deviations from its mean, and extremes."""
+    """SQL expressions for a set's size, sum, sum of squared deviations from its mean, and extremes."""
 
-    n: Column
-    total: Column
-    squares: Column
-    low: Column
-    high: Column
+    n: str
+    total: str
+    squares: str
+    low: str
+    high: str
 
     @classmethod
     def pool(cls, aggregate: Aggregate = over_group) -> Moments:
@@ -45,37 +40,35 @@ class Moments:
         those incrementally, so large values with a small spread keep the precision that a sum of squares
         would lose.
         """
-        n, total = aggregate("sum", "n"), aggregate("sum", "total")
-        row_mean = "try_divide(total, n)"
-        between = aggregate("count", "total") * (
-            aggregate("covar_pop", "total", row_mean) - F.try_divide(total, n) * aggregate("covar_pop", "n", row_mean)
-        )
-        squares = aggregate("sum", "squares") + between
-        return cls(*map(F.zeroifnull, (n, total, squares)), aggregate("min", "low"), aggregate("max", "high"))
+        n, total, within = (aggregate("sum", column) for column in ("n", "total", "squares"))
+        with_total, with_n = (aggregate("covar_pop", column, "try_divide(total, n)") for column in ("total", "n"))
+        between = f"{aggregate('count', 'total')} * ({with_total} - try_divide({total}, {n}) * {with_n})"
+        sums = (f"zeroifnull({value})" for value in (n, total, f"{within} + {between}"))
+        return cls(*sums, aggregate("min", "low"), aggregate("max", "high"))
 
     def merge(self, other: Moments) -> Moments:
         """The moments of both sets together (Chan, Golub and LeVeque, 1979)."""
-        n = self.n + other.n
-        between = F.try_divide(F.pow(self.mean - other.mean, 2) * self.n * other.n, n)
+        n = f"({self.n} + {other.n})"
+        between = f"try_divide(pow({self.mean} - {other.mean}, 2) * {self.n} * {other.n}, {n})"
         return Moments(
             n,
-            self.total + other.total,
-            self.squares + other.squares + F.zeroifnull(between),
-            F.least(self.low, other.low),
-            F.greatest(self.high, other.high),
+            f"({self.total} + {other.total})",
+            f"({self.squares} + {other.squares} + zeroifnull({between}))",
+            f"least({self.low}, {other.low})",
+            f"greatest({self.high}, {other.high})",
         )
 
     def as_summary(self) -> list[Column]:
-        """The columns of :func:`summarize`, so that pooled rows can be stored and pooled again."""
-        total = F.when(self.n > 0, self.total)
-        return [column.alias(name) for name, column in {**vars(self), "total": total}.items()]
+        """The five summary columns, with a null ``total`` for an empty set."""
+        columns = {**vars(self), "total": f"IF({self.n} > 0, {self.total}, NULL)"}
+        return [F.expr(f"{value} AS {name}") for name, value in columns.items()]
 
     @property
-    def mean(self) -> Column:
-        return F.try_divide(self.total, self.n)
+    def mean(self) -> str:
+        return f"try_divide({self.total}, {self.n})"
 
     @property
-    def std(self) -> Column:
+    def std(self) -> str:
         """Sample standard deviation: null below two values and exactly 0 for equal ones."""
-        spread = F.sqrt(F.greatest(self.squares, F.lit(0.0)) / (self.n - 1))
-        return F.when(self.n > 1, F.when(self.low == self.high, 0.0).otherwise(spread))
+        return f"""CASE WHEN {self.n} < 2 THEN NULL WHEN {self.low} = {self.high} THEN 0
+                        ELSE sqrt(greatest({self.squares}, 0) / ({self.n} - 1)) END"""

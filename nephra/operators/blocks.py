@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nephra.functions.clock import DAY, ticks
@@ -22,6 +22,12 @@ from nephra.session import checkpoint
 
 BLOCK = "_block"
 
+_FRAMES = {
+    "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "through": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+    "all": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+}
+
 
 def time_blocks(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta = DAY) -> DataFrame:
     """Cut each series into blocks of a fixed length of time."""
@@ -37,48 +43,48 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+def _in_block(keys: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*keys, BLOCK])}"
 
 
-def _among_edges(keys: Sequence[str]) -> WindowSpec:
+def _among_edges(keys: Sequence[str]) -> str:
     """Brings the rows marked ``_edge`` together by series and leaves all others in their block."""
-    return Window.partitionBy(*keys, F.when(~F.col("_edge"), F.col(BLOCK)))
+    return f"PARTITION BY {', '.join(keys)}, IF(_edge, NULL, {BLOCK})"
 
 
-def with_next(blocked: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
-    """Add ``name``: ``value`` on the series' next row, or null on its last. ``order`` must not tie."""
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(order)
-    is_first, is_last = F.lag(order).over(inside).isNull(), F.lead(order).over(inside).isNull()
-    marked = blocked.withColumns({name: F.lead(value).over(inside), "_last": is_last, "_edge": is_first | is_last})
-    from_next_block = F.lead(value).over(_among_edges(keys).orderBy(order))
-    return marked.withColumn(name, F.when(F.col("_last"), from_next_block).otherwise(F.col(name))).drop(
-        BLOCK, "_last", "_edge"
+def with_next(blocked: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the struct ``name``: the ``columns`` of the series' next row, or null. ``order`` must not tie."""
+    next_row = f"lead(struct({', '.join(columns)}))"
+    inside = f"{_in_block(keys)} ORDER BY {order}"
+    return (
+        blocked.selectExpr("*", f"{next_row} OVER ({inside}) AS _next", f"lag(true) OVER ({inside}) AS _follows")
+        .withColumn("_edge", F.expr("_next IS NULL OR _follows IS NULL"))
+        .withColumn(name, F.expr(f"coalesce(_next, {next_row} OVER ({_among_edges(keys)} ORDER BY {order}))"))
+        .selectExpr(f"* EXCEPT ({BLOCK}, _next, _follows, _edge)")
     )
 
 
-def fill_along(
-    blocked: DataFrame, keys: Sequence[str], order: str, column: str, keep: Column, descending: bool = False
-) -> DataFrame:
-    """Replace each null in ``column`` by the nearest value at or before it, and return the ``keep`` rows.
+def fill_backwards(blocked: DataFrame, keys: Sequence[str], order: str, column: str, keep: str) -> DataFrame:
+    """Replace each null in ``column`` by the first value at or after it, and return the rows marked ``keep``.
 
-    Among values tied in ``order`` the greatest counts as nearest. With ``descending`` the nearest value
-    at or after the row is taken, and the least among ties.
+    Among values tied in ``order`` the least counts as first. Blocks are filled on their own; their earliest
+    rows then look up what the later blocks begin with and bring it back for the rows still unfilled.
     """
-    direction = F.desc if descending else F.asc
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(direction(order), F.col(column).isNull(), direction(column))
-    nearest = F.last(column, ignorenulls=True)
-    filled = blocked.withColumns(
-        {
-            column: nearest.over(_up_to(inside, 0)),
-            "_edge": F.lead(order).over(inside).isNull(),
-        }
-    ).where(keep | F.col("_edge"))
-
-    earlier_blocks = _up_to(_among_edges(keys).orderBy(direction(BLOCK)), -1)
-    handed_on = filled.withColumn("_inherited", F.when(F.col("_edge"), nearest.over(earlier_blocks)))
-    inherited = F.first("_inherited", ignorenulls=True).over(Window.partitionBy(*keys, BLOCK))
-    return handed_on.withColumn(column, F.coalesce(column, inherited)).where(keep).drop(BLOCK, "_edge", "_inherited")
+    nearest = f"last({column}) IGNORE NULLS"
+    inside = f"{_in_block(keys)} ORDER BY {order} DESC, {column} DESC NULLS LAST"
+    later_blocks = f"{_among_edges(keys)} ORDER BY {BLOCK} DESC {_FRAMES['before']}"
+    filled = {
+        column: F.expr(f"{nearest} OVER ({inside} {_FRAMES['through']})"),
+        "_edge": F.expr(f"lead(true) OVER ({inside}) IS NULL"),
+    }
+    return (
+        blocked.withColumns(filled)
+        .where(f"{keep} OR _edge")
+        .withColumn("_inherited", F.expr(f"IF(_edge, {nearest} OVER ({later_blocks}), NULL)"))
+        .withColumn(column, F.expr(f"coalesce({column}, first(_inherited) IGNORE NULLS OVER ({_in_block(keys)}))"))
+        .where(keep)
+        .selectExpr(f"* EXCEPT ({BLOCK}, {keep}, _edge, _inherited)")
+    )
 
 
 class Running(NamedTuple):
@@ -101,20 +107,19 @@ def with_running(
     Each block is given one leading row that holds the aggregate of all blocks before it, so a window
     inside the block yields the values for the whole series.
     """
-    direction = F.desc if descending else F.asc
-    across = Window.partitionBy(*keys).orderBy(direction(BLOCK))
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(F.col("_leading").isNull(), *map(direction, order))
+    direction = "DESC" if descending else "ASC"
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY {BLOCK} {direction}"
+    inside = f"{_in_block(keys)} ORDER BY _leading DESC, {', '.join(f'{column} {direction}' for column in order)}"
 
     per_block, handed_on, running = [], {}, {}
     for name, (function, _, scope) in aggregates.items():
-        combined = F.call_function(function, name)
-        per_block.append(combined.alias(name))
+        per_block.append(F.expr(f"{function}({name}) AS {name}"))
         if scope == "all":
-            handed_on[name] = combined.over(_up_to(across, Window.unboundedFollowing))
-            running[name] = F.first(name).over(_up_to(inside, 0))
+            handed_on[name] = F.expr(f"{function}({name}) OVER ({across} {_FRAMES['all']})")
+            running[name] = F.expr(f"first({name}) OVER ({inside} {_FRAMES['through']})")
         else:
-            handed_on[name] = combined.over(_up_to(across, -1))
-            running[name] = combined.over(_up_to(inside, 0 if scope == "through" else -1))
+            handed_on[name] = F.expr(f"{function}({name}) OVER ({across} {_FRAMES['before']})")
+            running[name] = F.expr(f"{function}({name}) OVER ({inside} {_FRAMES[scope]})")
 
     rows = blocked.withColumns({name: F.col(aggregate.column) for name, aggregate in aggregates.items()})
     leading_rows = rows.groupBy(*keys, BLOCK).agg(F.lit(True).alias("_leading"), *per_block).withColumns(handed_on)

@@ -21,27 +21,27 @@ from nephra.functions.clock import MICROSECOND, ticks
 from nephra.functions.moments import Aggregate, Moments
 from nephra.operators.blocks import BLOCK
 
-Measure = Callable[[Aggregate, Aggregate], Column]
-"""Computes a frame's value from aggregates over its near and its far half."""
+Measure = Callable[[Aggregate, Aggregate], str]
+"""Gives the SQL for a frame's value from aggregates over its near and its far half."""
 
 
 def lowest(column: str) -> Measure:
-    return lambda near, far: F.least(near("min", column), far("min", column))
+    return lambda near, far: f"least({near('min', column)}, {far('min', column)})"
 
 
 def highest(column: str) -> Measure:
     """The maximum. On a struct that starts with the time, this is the frame's latest entry."""
-    return lambda near, far: F.greatest(near("max", column), far("max", column))
+    return lambda near, far: f"greatest({near('max', column)}, {far('max', column)})"
 
 
 def total(column: str) -> Measure:
     """The sum, 0 for a frame without values."""
-    return lambda near, far: F.zeroifnull(near("sum", column)) + F.zeroifnull(far("sum", column))
+    return lambda near, far: f"zeroifnull({near('sum', column)}) + zeroifnull({far('sum', column)})"
 
 
 def mean(sums: str = "total", counts: str = "n") -> Measure:
     """The mean of the values behind per-row sums and counts."""
-    return lambda near, far: F.try_divide(total(sums)(near, far), total(counts)(near, far))
+    return lambda near, far: f"try_divide({total(sums)(near, far)}, {total(counts)(near, far)})"
 
 
 def std() -> Measure:
@@ -85,9 +85,9 @@ class _Half:
         )
         self._columns: dict[str, str] = {}
 
-    def __call__(self, function: str, *arguments: str) -> Column:
+    def __call__(self, function: str, *arguments: str) -> str:
         inputs = ", ".join(f"IF({self._member}, {argument}, NULL)" for argument in arguments)
-        return F.col(self._columns.setdefault(f"{function}({inputs})", f"_{self._name}{len(self._columns)}"))
+        return self._columns.setdefault(f"{function}({inputs})", f"_{self._name}{len(self._columns)}")
 
     def expressions(self) -> list[str]:
         return [f"{call} OVER ({self._window}) AS {column}" for call, column in self._columns.items()]
@@ -106,7 +106,8 @@ def _over_frames(
     if length <= 0:
         raise ValueError(f"a frame must have a positive length, got {period}")
     near, far = _Half("near", keys, "ASC", near_closed), _Half("far", keys, "DESC", far_closed, member="_is_copy")
-    results = {name: measure(near, far) for name, measure in measures.items()}
+    results = {name: name for name in rows.columns}
+    results |= {name: f"{measure(near, far)} AS {name}" for name, measure in measures.items()}
     return (
         rows.withColumn("_position", position)
         .selectExpr("*", f"pmod(_position, {length}) AS _offset", "explode(array(false, true)) AS _is_copy")
@@ -115,6 +116,5 @@ def _over_frames(
         .selectExpr("*", *far.expressions())
         .where("NOT _is_copy")
         .selectExpr("*", *near.expressions())
-        .withColumns(results)
-        .selectExpr(*dict.fromkeys([*rows.columns, *measures, BLOCK]))
+        .selectExpr(*results.values(), BLOCK)
     )

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nephra.operators.blocks import fill_along, time_blocks
+from nephra.operators.blocks import fill_backwards, time_blocks
 from nephra.operators.frames import Measure, trailing
 
 IS_LEFT = "_is_left"
@@ -32,8 +32,7 @@ def join_next(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str,
     """
     payload = [column for column in right.columns if column not in (*keys, time)]
     both = interleave(left, right.select(*keys, time, F.struct(time, *payload).alias(name)))
-    matched = fill_along(time_blocks(both, keys, time), keys, time, name, keep=F.col(IS_LEFT), descending=True)
-    return matched.drop(IS_LEFT)
+    return fill_backwards(time_blocks(both, keys, time), keys, time, name, keep=IS_LEFT)
 
 
 def join_lookback(

@@ -17,6 +17,7 @@ from nephra.plans import hospital, icu
 from nephra.plans.hospital import ADMISSION, INSTANT
 from nephra.plans.icu import STAY
 from nephra.rules import CREATININE, HOSPITAL, ICU, POTASSIUM, UREA, HospitalRules, IcuRules, Item
+from nephra.session import checkpoint
 
 
 def _timed_result() -> Column:
@@ -55,7 +56,7 @@ def preadmission_labs(admissions: DataFrame, labs: DataFrame, rules: HospitalRul
         (F.min("admittime") - interval(lookback)).alias("earliest"), F.max("admittime").alias("latest")
     )
     results = labs.where(F.col("valuenum").isNotNull()).withColumn("period", ticks("charttime", lookback))
-    instants = (
+    instants = checkpoint(
         look_up(results, spans, ["subject_id", "period"])
         .where("charttime BETWEEN earliest AND latest")
         .groupBy(*series, "charttime")

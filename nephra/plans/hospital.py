@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nephra.functions import clinical
 from nephra.functions.moments import summarize
 from nephra.operators import frames
-from nephra.operators.blocks import fill_along, with_next
+from nephra.operators.blocks import fill_backwards, with_next
 from nephra.operators.joins import IS_LEFT, interleave, join_next, look_up
 from nephra.rules import HOSPITAL, LABEL, HospitalRules
 
@@ -35,7 +35,7 @@ def clean_labs(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
 
 
 def inpatient(labs: DataFrame) -> DataFrame:
-    return labs.where(F.col("hadm_id").isNotNull())
+    return labs.where("hadm_id IS NOT NULL")
 
 
 def creatinine_results(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
@@ -44,7 +44,7 @@ def creatinine_results(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> Data
 
 def last_result() -> Column:
     """Aggregate: id and value of the last among tied results, the one with the highest id, even if null."""
-    return F.struct(F.max("labevent_id").alias("labevent_id"), F.max_by("valuenum", "labevent_id").alias("valuenum"))
+    return F.expr("struct(max(labevent_id) AS labevent_id, max_by(valuenum, labevent_id) AS valuenum)")
 
 
 def per_result(labs: DataFrame, instants: DataFrame) -> DataFrame:
@@ -74,28 +74,20 @@ def baseline_candidates(admissions: DataFrame, labs: DataFrame, rules: HospitalR
         include_start=True,
         keep_blocks=True,
     )
-    return fill_along(timeline, PATIENT, "admittime", "first_result", keep=F.col(IS_LEFT), descending=True).select(
-        *admissions.columns,
-        "prior_scr",
-        "first_result",
-        F.coalesce("prior_scr", "first_result.valuenum").alias("baseline_scr"),
+    return fill_backwards(timeline, PATIENT, "admittime", "first_result", keep=IS_LEFT).selectExpr(
+        "* EXCEPT (low)", "coalesce(prior_scr, first_result.valuenum) AS baseline_scr"
     )
 
 
-def has_valid_baseline(rules: HospitalRules = HOSPITAL) -> Column:
-    return clinical.in_range("baseline_scr", rules.baseline_range)
-
-
 def with_baseline(admissions: DataFrame, labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
     """Admissions that have a valid baseline creatinine, with ``baseline_scr`` and ``baseline_source``.
 
     The range is checked after choosing, so an implausible prior value drops the admission.
     """
-    source = F.when(F.col("prior_scr").isNotNull(), "prior").otherwise("first")
     return (
         baseline_candidates(admissions, labs, rules)
-        .where(has_valid_baseline(rules))
-        .select(*admissions.columns, "baseline_scr", source.alias("baseline_source"))
+        .where(clinical.in_range("baseline_scr", rules.baseline_range))
+        .selectExpr(*admissions.columns, "baseline_scr", "IF(prior_scr IS NULL, 'first', 'prior') AS baseline_source")
     )
 
 
@@ -168,7 +160,7 @@ def with_recent_injury(events: DataFrame, rules: HospitalRules = HOSPITAL) -> Da
         {"recent_aki": frames.highest("aki_event")},
         keep_blocks=True,
     )
-    return with_next(recent, ADMISSION, "charttime", F.struct("charttime", "recent_aki"), "next")
+    return with_next(recent, ADMISSION, "charttime", ["charttime", "recent_aki"], "next")
 
 
 def training_label(is_last_of_instant: Column) -> Column:

@@ -125,7 +125,7 @@ def creatinine_lows(spark: SparkSession, data_dir: str) -> DataFrame:
 def creatinine_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creatinine instant beside the admission's next one, from which its label is taken."""
     blocked = time_blocks(_creatinine_instants(spark, data_dir), ADMISSION, "charttime")
-    return with_next(blocked, ADMISSION, "charttime", F.struct("charttime", "curr_scr"), "next").selectExpr(
+    return with_next(blocked, ADMISSION, "charttime", ["charttime", "curr_scr"], "next").selectExpr(
         *INSTANT, "curr_scr", "next.charttime AS next_charttime", "next.curr_scr AS next_scr"
     )
 

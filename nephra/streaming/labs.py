@@ -104,9 +104,9 @@ class LabFeatures(StreamJob):
             features = still_open.groupBy(*ADMISSION).agg(
                 F.max("charttime").alias("charttime"),
                 F.sum("n_rows").alias("n_rows"),
-                pooled.mean.alias("feat_mean"),
-                pooled.high.alias("feat_max"),
-                pooled.std.alias("feat_std"),
+                F.expr(pooled.mean).alias("feat_mean"),
+                F.expr(pooled.high).alias("feat_max"),
+                F.expr(pooled.std).alias("feat_std"),
                 F.max_by("last.valuenum", "charttime").alias("curr_scr"),
             )
             self.table.merge(batch_id, features)

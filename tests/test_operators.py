@@ -89,8 +89,8 @@ def test_join_next_reaches_across_empty_blocks(spark):
 def test_with_next_reaches_across_empty_blocks(spark):
     instants = {row[:2] for row in random_series(5, count=40)}
     blocked = time_blocks(spark.createDataFrame(list(instants), "key int, time timestamp_ntz"), ["key"], "time")
-    for row in with_next(blocked, ["key"], "time", F.col("time"), "next").collect():
-        assert row.next == min((time for key, time in instants if key == row.key and time > row.time), default=None)
+    for row in with_next(blocked, ["key"], "time", ["time"], "next").collect():
+        assert row.next == min(((time,) for key, time in instants if key == row.key and time > row.time), default=None)
 
 
 def test_running_aggregates_spread_one_key_over_blocks(spark):

@@ -100,3 +100,21 @@ def sweep(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("is_best", F.row_number().over(whole.orderBy(F.desc("f1_score"), "threshold_pct")) == 1)
         .select(*step, "tp", "fp", "fn", "tn", "f1_score", "n_patients_alerted", "is_best")
     )
+
+
+def net_benefit(swept: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decision curves from :func:`sweep` (Vickers and Elkin, 2006).
+
+    A threshold prices a false alert at its odds. A model ``is_useful`` where its net benefit beats both
+    alerting on everyone and alerting on no one.
+    """
+    # Scaled by (100 - threshold_pct), the benefits are whole numbers and compare exactly.
+    scaled = "({}) * (100 - threshold_pct) - ({}) * threshold_pct".format
+    own, everyone, scale = scaled("tp", "fp"), scaled("tp + fn", "fp + tn"), scaled("tp + fp + fn + tn", "0")
+    return swept.where("threshold_pct < 100").selectExpr(
+        *keys,
+        "threshold_pct",
+        f"({own}) / ({scale}) AS net_benefit",
+        f"({everyone}) / ({scale}) AS alert_all_benefit",
+        f"{own} > greatest({everyone}, 0) AS is_useful",
+    )

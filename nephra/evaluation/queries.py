@@ -51,6 +51,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.sweep(_scores(spark, data_dir), MODEL)
 
 
+def decision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thresholds at which each model's alerts do more good than alerting on everyone or on no one."""
+    return decisions.net_benefit(threshold_sweep(spark, data_dir), MODEL)
+
+
 def subgroup_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quality by gender, age and year, to find the groups it serves worse."""
     return monitoring.by_subgroup(_scores(spark, data_dir), read_table(spark, data_dir, "patients"))

@@ -74,6 +74,14 @@ WITH cells AS (
 SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY f1_score DESC, threshold_pct) = 1 AS is_best FROM cells
 """
 
+DECISION_CURVE = f"""
+SELECT model_name, threshold_pct, (tp - fp * odds) / n AS net_benefit,
+       (tp + fn - (fp + tn) * odds) / n AS alert_all_benefit,
+       net_benefit > greatest(alert_all_benefit, 0) + 1e-12 AS is_useful
+FROM (SELECT *, tp + fp + fn + tn AS n, threshold_pct / (100 - threshold_pct) AS odds FROM ({THRESHOLD_SWEEP}))
+WHERE threshold_pct < 100
+"""
+
 SUBGROUP_EVALUATION = f"""
 WITH known AS (
     SELECT *, anchor_age + year(scored_at) - anchor_year AS age

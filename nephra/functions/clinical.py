@@ -75,3 +75,7 @@ def creatinine_rose(recent_low: Column, min_rise: Column | float, min_ratio: Col
 
 def is_oliguric(mean_rate: Column, limit: float) -> Column:
     return mean_rate < limit - _RATE_TOLERANCE
+
+
+def is_anuric(mean_rate: Column) -> Column:
+    return mean_rate <= _RATE_TOLERANCE

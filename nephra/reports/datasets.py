@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nephra.functions import clinical
 from nephra.operators.joins import look_up
 from nephra.plans import hospital, icu
+from nephra.plans.catalog import feature_columns
 from nephra.plans.icu import STAY
 from nephra.rules import HOSPITAL, ICU, LABEL, HospitalRules, IcuRules
 from nephra.session import checkpoint
@@ -64,17 +65,20 @@ def with_dataset_totals(counts: DataFrame) -> DataFrame:
     )
 
 
-def feature_statistics(dataset: str, samples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Missing values, mean, spread and extremes of each feature by label.
+def feature_statistics(dataset: str, samples: DataFrame, by: Column) -> DataFrame:
+    """Missing values, mean, spread and extremes of each feature, for each value of ``by``.
 
-    The features are aggregated side by side, and only the two result rows are turned into long form.
+    The features are aggregated side by side, and only the few result rows are turned into long form.
     """
+    features = feature_columns(samples.columns)
+    grouped = samples.select(by, *features)
+    group = grouped.columns[0]
 
     def describe(feature: str) -> Column:
         value = F.col(feature).cast("double")
         return F.struct(
             F.lit(feature).alias("feature"),
-            F.col(LABEL),
+            group,
             F.count(value).alias("n_values"),
             F.count_if(value.isNull()).alias("n_null"),
             F.avg(value).alias("mean_value"),
@@ -83,10 +87,31 @@ def feature_statistics(dataset: str, samples: DataFrame, features: Sequence[str]
             F.max(value).alias("max_value"),
         )
 
-    described = samples.groupBy(LABEL).agg(F.array(*map(describe, features)).alias("features"))
+    described = grouped.groupBy(group).agg(F.array(*map(describe, features)).alias("features"))
     return _named(dataset, described.select(F.inline("features")))
 
 
+def feature_drift(dataset: str, samples: DataFrame) -> DataFrame:
+    """Each feature's mean and missing share per year, and their change since the last year with samples.
+
+    ``mean_shift`` is the standardised mean difference; beyond about 0.1 a model is worth checking.
+    """
+    yearly = feature_statistics(dataset, samples, F.year("charttime").alias("sample_year"))
+    in_order = Window.partitionBy("feature").orderBy("sample_year")
+    mean, variance, missing = F.col("mean_value"), F.pow("std_value", 2), F.expr("n_null / (n_values + n_null)")
+    pooled_std = F.sqrt((variance + F.lag(variance).over(in_order)) / 2)
+    return yearly.select(
+        "dataset",
+        "feature",
+        "sample_year",
+        "n_values",
+        "mean_value",
+        missing.alias("missing_share"),
+        F.try_divide(mean - F.lag(mean).over(in_order), pooled_std).alias("mean_shift"),
+        (missing - F.lag(missing).over(in_order)).alias("missing_shift"),
+    )
+
+
 def _funnel(dataset: str, episodes: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
     """Episodes and patients left after each of a sequence of conditions, from one pass."""
     per_patient, report, survives = [], [], F.lit(True)

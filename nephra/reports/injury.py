@@ -44,15 +44,38 @@ def creatinine_alerts(events: DataFrame) -> DataFrame:
     )
 
 
-def stages(events: DataFrame) -> DataFrame:
+def _worst_stage(events: DataFrame, episode: str) -> DataFrame:
+    """From the ``stage`` of each event: an episode's worst, and when it first reached each stage or a worse one."""
+    reached = (F.expr(f"min(IF(stage >= {level}, charttime, NULL)) AS stage_{level}_time") for level in (1, 2, 3))
+    return events.where("aki_event = 1").groupBy(episode).agg(F.max("stage").alias("worst_stage"), *reached)
+
+
+def creatinine_stages(events: DataFrame) -> DataFrame:
     """The worst KDIGO creatinine stage of each injured admission, and when it first reached each stage.
 
     Any event is stage 1. It is stage 2 from twice the baseline, and stage 3 from three times or 4 mg/dL.
     """
     current, baseline = F.col("curr_scr"), F.col("baseline_scr")
     stage = F.when((current >= 3 * baseline) | (current >= 4), 3).when(current >= 2 * baseline, 2).otherwise(1)
-    reached = [F.min(F.when(stage >= level, F.col("charttime"))).alias(f"stage_{level}_time") for level in (1, 2, 3)]
-    return events.where("aki_event = 1").groupBy(*ADMISSION).agg(F.max(stage).alias("worst_stage"), *reached)
+    return _worst_stage(events.withColumn("stage", stage), "hadm_id")
+
+
+def urine_stages(rates: DataFrame, rules: IcuRules = ICU) -> DataFrame:
+    """The worst KDIGO urine stage of each injured stay in ``icu.urine_rates``, and when it reached each stage.
+
+    Any event is stage 1. It is stage 2 below 0.5 mL/kg/h over 12 hours, and stage 3 below 0.3 over 24 hours
+    or without urine for 12. A span counts only if more than half of its hours were observed.
+    """
+
+    def mean_rate(hours: int) -> Column:
+        span = hourly.hours_up_to(STAY, hours)
+        return F.when(F.count("uo_rate").over(span) > hours / 2, F.avg("uo_rate").over(span))
+
+    half_day, day = F.col("half_day_rate"), F.col("day_rate")
+    is_severe = clinical.is_oliguric(day, 0.3) | clinical.is_anuric(half_day)
+    stage = F.when(is_severe, 3).when(clinical.is_oliguric(half_day, 0.5), 2).otherwise(1)
+    events = icu.with_oliguria(rates, rules).withColumns({"half_day_rate": mean_rate(12), "day_rate": mean_rate(24)})
+    return _worst_stage(events.select(STAY, hourly.hour_start(), "aki_event", stage.alias("stage")), STAY)
 
 
 def episodes(events: DataFrame, max_gap: timedelta = timedelta(hours=48)) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nephra.operators.splits import with_split
 from nephra.plans import hospital
-from nephra.plans.catalog import DATASETS, Dataset, feature_columns
+from nephra.plans.catalog import DATASETS, Dataset
 from nephra.plans.queries import hospital_cohort, load_creatinine_events, load_urine_rates, oliguria_aki_events
 from nephra.reports import datasets, injury, labels, quality
 from nephra.rules import LABEL
@@ -54,12 +55,16 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model feature of both datasets described by label, with its missing values."""
+    return _for_both_datasets(
+        spark, lambda dataset: datasets.feature_statistics(dataset.name, dataset.build(spark, data_dir), F.col(LABEL))
+    )
 
-    def report(dataset: Dataset) -> DataFrame:
-        samples = dataset.build(spark, data_dir)
-        return datasets.feature_statistics(dataset.name, samples, feature_columns(samples.columns))
 
-    return _for_both_datasets(spark, report)
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of both datasets moved from one year to the next."""
+    return _for_both_datasets(
+        spark, lambda dataset: datasets.feature_drift(dataset.name, dataset.build(spark, data_dir))
+    )
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +109,12 @@ def aki_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aki_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How severe each admission's kidney injury became, and when it reached each stage."""
-    return injury.stages(load_creatinine_events(spark, data_dir))
+    return injury.creatinine_stages(load_creatinine_events(spark, data_dir))
+
+
+def oliguria_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How severe each stay's low urine output became, and when it reached each stage."""
+    return injury.urine_stages(load_urine_rates(spark, data_dir))
 
 
 def aki_incidence_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,31 @@ FROM (SELECT 'hosp' AS dataset, hadm_id AS episode, subject_id, future_aki_label
 GROUP BY dataset, future_aki_label
 """
 
+_FEATURE_VALUES = f"""
+SELECT 'hosp' AS dataset, feature, charttime, future_aki_label, x FROM ({plans.HOSPITAL_SAMPLES})
+UNPIVOT INCLUDE NULLS (x FOR feature IN (
+    feat_mean, feat_max, feat_std, curr_scr, age, gender, baseline_scr, scr_ratio, scr_delta))
+UNION ALL
+SELECT 'icu', feature, charttime, future_aki_label, x FROM ({plans.ICU_SAMPLES})
+UNPIVOT INCLUDE NULLS (x FOR feature IN (hr, rr, sbp, dbp, feat_uo_mean, feat_uo_std))
+"""
+
 FEATURE_PROFILE = f"""
 SELECT dataset, feature, future_aki_label, count(x) AS n_values, count(*) - count(x) AS n_null,
        avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value, max(x) AS max_value
-FROM (SELECT 'hosp' AS dataset, feature, future_aki_label, x FROM ({plans.HOSPITAL_SAMPLES})
-      UNPIVOT INCLUDE NULLS (x FOR feature IN (
-          feat_mean, feat_max, feat_std, curr_scr, age, gender, baseline_scr, scr_ratio, scr_delta))
-      UNION ALL
-      SELECT 'icu', feature, future_aki_label, x FROM ({plans.ICU_SAMPLES})
-      UNPIVOT INCLUDE NULLS (x FOR feature IN (hr, rr, sbp, dbp, feat_uo_mean, feat_uo_std)))
-GROUP BY ALL
+FROM ({_FEATURE_VALUES}) GROUP BY ALL
+"""
+
+FEATURE_DRIFT = f"""
+WITH yearly AS (
+    SELECT dataset, feature, year(charttime)::INT AS sample_year, count(x) AS n_values, avg(x) AS mean_value,
+           avg((x IS NULL)::INT) AS missing_share, var_samp(x) AS variance
+    FROM ({_FEATURE_VALUES}) GROUP BY ALL)
+SELECT a.* EXCLUDE (variance),
+       (a.mean_value - b.mean_value) / nullif(sqrt((a.variance + b.variance) / 2), 0) AS mean_shift,
+       a.missing_share - b.missing_share AS missing_shift
+FROM yearly a ASOF LEFT JOIN yearly b
+  ON a.dataset = b.dataset AND a.feature = b.feature AND a.sample_year > b.sample_year
 """
 
 
@@ -165,6 +180,23 @@ FROM (SELECT hadm_id, min(charttime) AS onset,
       FROM ({plans.CREATININE_AKI_EVENTS}) WHERE aki_event = 1 GROUP BY hadm_id)
 """
 
+OLIGURIA_STAGES = f"""
+WITH spans AS (
+    SELECT e.stay_id, e.charttime, list(r.uo_rate) AS day,
+           list(r.uo_rate) FILTER (r.charttime > e.charttime - INTERVAL 12 HOUR) AS half_day
+    FROM ({plans.OLIGURIA_AKI_EVENTS}) e JOIN ({plans.HOURLY_URINE_RATE}) r
+      ON r.stay_id = e.stay_id AND r.charttime > e.charttime - INTERVAL 24 HOUR AND r.charttime <= e.charttime
+    WHERE aki_event = 1 GROUP BY ALL),
+staged AS (
+    SELECT *, CASE WHEN len(day) > 12 AND list_avg(day) < 0.3 - 1e-9 THEN 3
+                   WHEN len(half_day) > 6 AND list_avg(half_day) <= 1e-9 THEN 3
+                   WHEN len(half_day) > 6 AND list_avg(half_day) < 0.5 - 1e-9 THEN 2 ELSE 1 END AS stage
+    FROM spans)
+SELECT stay_id, max(stage) AS worst_stage, min(charttime) AS stage_1_time,
+       min(charttime) FILTER (stage > 1) AS stage_2_time, min(charttime) FILTER (stage > 2) AS stage_3_time
+FROM staged GROUP BY stay_id
+"""
+
 AKI_INCIDENCE_BY_GROUP = f"""
 SELECT coalesce(band, 'all') AS age_band, coalesce(sex, 'all') AS gender_group, count(*) AS n_admissions,
        count(DISTINCT subject_id) AS n_patients, count(onset_time) AS n_injured,

@@ -48,6 +48,7 @@ def test_raw_files_of_one_table_may_differ_in_their_columns(spark, tmp_path):
     assert rows_of(read, "hadm_id", "admittime") == [(1, at(2.5, days=57)), (2, at(microseconds=1))]
 
 
+# Made-up values, each spoilt on purpose.
 @pytest.mark.parametrize(
     ("column", "text"), [("stay_id", "1.5"), ("intime", "2150-02-30 00:00:00"), ("intime", "2150"), ("los", "5d")]
 )

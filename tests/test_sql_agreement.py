@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -10,35 +11,46 @@ import pytest
 from tests.support import assert_same_rows, run_sql
 
 
-def stated(queries: str, statements: str) -> list:
+def stated(queries: str, statements: str, folder: str) -> list:
     sql = import_module(statements)
     return [
-        pytest.param(query, getattr(sql, name.upper()), id=name)
+        pytest.param(query, getattr(sql, name.upper()), folder, id=f"{name}-{folder}")
         for name, query in inspect.getmembers(import_module(queries), inspect.isfunction)
         if query.__module__ == queries and hasattr(sql, name.upper())
     ]
 
 
-def stated_in(*packages: str) -> list:
-    return [case for package in packages for case in stated(f"nephra.{package}.queries", f"nephra.{package}.sql")]
+def stated_in(packages: tuple[str, ...], folder: str) -> list:
+    return [case for name in packages for case in stated(f"nephra.{name}.queries", f"nephra.{name}.sql", folder)]
 
 
-QUERIES = stated_in("plans", "reports", "evaluation", "learning", "jobs")
-STEPS = stated("nephra.plans.steps", "nephra.plans.steps_sql")
+PACKAGES = ("plans", "reports", "evaluation", "learning", "jobs")
+CASES = [
+    *stated_in(PACKAGES, "awkward_dir"),
+    *stated("nephra.plans.steps", "nephra.plans.steps_sql", "awkward_dir"),
+    *stated_in(PACKAGES, "data_dir"),
+    *stated_in(("reports", "jobs"), "empty_dir"),
+]
 
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES + STEPS)
-def test_on_awkward_rows(spark, awkward_dir, query, statement):
-    expected = run_sql(statement, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' Spark results, computed a few at a time, since one small query leaves most cores idle."""
 
+    def compute(query, folder: str):
+        return query(spark, folder).toArrow()
 
-@pytest.mark.parametrize(("query", "statement"), QUERIES)
-def test_on_the_sample_tables(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["folder"]): pool.submit(compute, case["query"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_in("reports", "jobs"))
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same_rows(query(spark, empty_dir), run_sql(statement, empty_dir))
+@pytest.mark.parametrize(("query", "statement", "folder"), CASES)
+def test_query_agrees_with_its_statement(request, results, query, statement, folder):
+    expected = run_sql(statement, request.getfixturevalue(folder))
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_rows(results[query, folder].result(), expected)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nephra.operators.joins import can_broadcast, key_filter
 from nephra.plans import icu
 from nephra.rules import ICU, LABEL, IcuRules
 from nephra.session import checkpoint, scratch_dir
@@ -52,6 +53,9 @@ class IcuBackfill:
         stays, charts, outputs, inputs = read_tables(self.spark, self.data_dir, *ICU_TABLES)
         chosen = stays.withColumn(YEAR, F.year("intime")).where(F.col(YEAR).isin(*years))
         admitted = checkpoint(icu.cohort(chosen, inputs, self.rules).join(chosen.select(icu.STAY, YEAR), icu.STAY))
+        if can_broadcast(admitted.select(icu.STAY)):
+            # Other years' readings are dropped during the scan if possible, and otherwise once they are summed.
+            charts, outputs = map(key_filter(admitted.select(icu.STAY)), (charts, outputs))
         hours = icu.stay_hours(charts, outputs, self.rules).join(admitted.select(icu.STAY, YEAR), icu.STAY)
         if len(years) > 1:
             # The readings are scanned once for all years; each year then reads only its own hourly sums.

@@ -1,7 +1,7 @@
 """Ordered work on series of any length.
 
 A window partitioned by key alone sends a whole series through one task. Here a series is cut into
-consecutive *blocks* instead. Windows run inside a block, and only one row per block meets the other
+consecutive *blocks* instead. Windows run inside a block, and only its edge rows or totals meet the other
 blocks of its series.
 
 There are two ways to cut: by the calendar, which is lazy and suits time series, and by sampled ranges,

@@ -59,12 +59,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
+def can_broadcast(keys: DataFrame) -> bool:
+    """Count a table of ids to see whether every executor can hold it."""
+    return keys.count() <= _BROADCAST_KEYS
+
+
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose key is in ``wanted``, a cached or checkpointed table of ids.
 
     Few keys are broadcast, so rows are filtered where they lie. Beyond the limit the join shuffles.
     """
-    side = F.broadcast(wanted) if wanted.count() <= _BROADCAST_KEYS else wanted
+    side = F.broadcast(wanted) if can_broadcast(wanted) else wanted
     return lambda rows: rows.join(side, wanted.columns, "left_semi").select(*rows.columns)
 
 

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from nephra.operators.blocks import Running, range_blocks, with_running
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of each key's non-null values; an even count averages the middle two.
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str, margin: int = 0) -> DataFrame:
+    """Each key's middle one or two non-null values and ``margin`` more on either side, as counted ``copies``.
 
     ``functions.median`` gathers a group's distinct values in one buffer. This ranks them in blocks instead.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranks = {"last_rank": Running("sum", "copies"), "n": Running("sum", "copies", "all")}
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("tied"))
+    ranks = {"last_rank": Running("sum", "tied"), "n": Running("sum", "tied", "all")}
     return (
         with_running(range_blocks(counts, [*keys, value]), keys, [value], ranks)
-        .where("2 * last_rank >= n AND 2 * (last_rank - copies) <= n")
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(name))
+        .withColumn("trimmed", F.expr(f"(n - 1) div 2 - {margin}"))
+        .selectExpr(*keys, value, "least(last_rank, n - trimmed) - greatest(last_rank - tied, trimmed) AS copies")
+        .where("copies > 0")
     )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The median of each key's non-null values; an even count averages the middle two."""
+    return middle_values(rows, keys, value).groupBy(*keys).agg(F.avg(value).alias(name))

@@ -154,9 +154,9 @@ def with_labels(events: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     return events.withColumn("recent_aki", F.when(is_observed(), recent)).withColumn(LABEL, next_recent)
 
 
-def event_ahead(rules: IcuRules = ICU, from_hour: int = 0) -> Column:
-    """The greatest ``aki_event`` in the label window that opens ``from_hour`` hours on; null if unobserved."""
-    return F.max("aki_event").over(hourly.in_order(STAY).rangeBetween(from_hour + 1, from_hour + rules.label_hours))
+def event_ahead(rules: IcuRules = ICU) -> Column:
+    """The greatest ``aki_event`` in the label window strictly after an hour; null if none of it was observed."""
+    return F.max("aki_event").over(hourly.in_order(STAY).rangeBetween(1, rules.label_hours))
 
 
 def _vital_signals(rules: IcuRules) -> list[tuple[str, ...]]:

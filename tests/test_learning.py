@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 import statistics
 from dataclasses import astuple, replace
 from pathlib import Path
@@ -18,7 +20,7 @@ from nephra.learning.fitting import CheckpointedFit, Validation, fit, fit_sample
 from nephra.learning.matrix import distinct_samples, training_set, weighted_matrix
 from nephra.learning.model import BoostedModel
 from nephra.rules import LABEL
-from tests.support import mean_precision, pair_auroc, rows_of, run_sql
+from tests.support import arrow_table, mean_precision, pair_auroc, rows_of, run_sql
 
 SAMPLING = TreeParams(max_depth=3, subsample=0.8, colsample_bytree=0.7)
 
@@ -181,6 +183,21 @@ def verdicts(curves, patience: int) -> list[tuple]:
     return results
 
 
+def test_a_long_study_is_replayed_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(trials, "_TRIALS_PER_WAVE", 40)
+    # Strong starters always complete and swing round 1's median; weak starters are judged against it.
+    draw = random.Random(1)
+    scores = (round(1 + math.sin(number / 20) / 2 + draw.random(), 2) for number in range(270))
+    curves = [[0.0]] * 10 + [draw.choice([[0.0], [9.0, score], [0.0, score], [0.0, score]]) for score in scores]
+    expected = verdicts(curves, 30)
+    assert sum(verdict[:2] == ("complete", 1) for verdict in expected[:200]) > 90
+    assert {("complete", 1), ("pruned", 1)} <= {verdict[:2] for verdict in expected[200:]}
+
+    rows = [dict(trial_id=number, study_id=1, tune_aucpr=curve) for number, curve in enumerate(curves)]
+    replayed = trials.replay(spark.createDataFrame(arrow_table("tuning_trials", rows))).orderBy("trial_id")
+    assert replayed.select("trial_state", "end_round", "trial_value").collect() == expected
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "data_dir"])
 def test_replay_and_winners_follow_the_rules(spark, request, folder):
     folder = request.getfixturevalue(folder)

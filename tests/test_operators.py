@@ -14,7 +14,7 @@ from nephra.functions import clock
 from nephra.functions.moments import summarize
 from nephra.operators import frames, joins
 from nephra.operators.blocks import BLOCK, Running, range_blocks, time_blocks, with_next, with_running
-from nephra.operators.quantiles import exact_median
+from nephra.operators.quantiles import exact_median, middle_values
 from nephra.operators.splits import SplitRatios, with_fold, with_split
 from nephra.plans.queries import patient_split
 from tests.support import at, rows_of
@@ -116,6 +116,12 @@ def test_exact_median(spark):
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
+def test_middle_values_trim_both_ends_alike(spark):
+    rows = spark.createDataFrame([(1, value) for value in (1, 2, 2, 2, 3, 4, 4, 9)] + [(2, 7)], ["key", "value"])
+    kept = rows_of(middle_values(rows, ["key"], "value", margin=1), "key", "value", "copies")
+    assert kept == [(1, 2, 2), (1, 3, 1), (1, 4, 1), (2, 7, 1)]
+
+
 def test_keep_keys_broadcasts_only_below_its_limit(spark, monkeypatch):
     rows, wanted = spark.range(100), spark.range(10)
     for limit, hinted in ((10, True), (9, False)):

@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,4 +151,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nephra").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session() as spark:
+        args.action(spark, args)

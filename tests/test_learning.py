@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 import statistics
 from dataclasses import astuple, replace
@@ -185,10 +184,11 @@ def verdicts(curves, patience: int) -> list[tuple]:
 
 def test_a_long_study_is_replayed_in_waves(spark, monkeypatch):
     monkeypatch.setattr(trials, "_TRIALS_PER_WAVE", 40)
-    # Strong starters always complete and swing round 1's median; weak starters are judged against it.
-    draw = random.Random(1)
-    scores = (round(1 + math.sin(number / 20) / 2 + draw.random(), 2) for number in range(270))
-    curves = [[0.0]] * 10 + [draw.choice([[0.0], [9.0, score], [0.0, score], [0.0, score]]) for score in scores]
+    # Strong starters always complete and drag the second median down; weak starters are judged against it.
+    draw, curves = random.Random(3), [[0.0]] * 5
+    for number in range(91):
+        level = 3 - number / 150
+        curves += [[0.0], [9.0, round(level + draw.random(), 2)], [0.0, round(level + 0.4 + draw.random(), 2)]]
     expected = verdicts(curves, 30)
     assert sum(verdict[:2] == ("complete", 1) for verdict in expected[:200]) > 90
     assert {("complete", 1), ("pruned", 1)} <= {verdict[:2] for verdict in expected[200:]}

@@ -59,6 +59,12 @@ class _Input(NamedTuple):
     feature: int
     missing_left: bool
 
+    def sql(self, features: Sequence[str]) -> str:
+        """The input's value. NaN and infinity, which MLlib rejects, count as missing too."""
+        value = f"double({features[self.feature]})"
+        stand_in = -_BEYOND_ALL_VALUES if self.missing_left else _BEYOND_ALL_VALUES
+        return f"IF(abs({value}) < {_BEYOND_ALL_VALUES}, {value}, {stand_in})"
+
 
 class Booster:
     """Adds trees to a model. A round depends only on the samples, the settings and the trees before it."""
@@ -114,10 +120,7 @@ class Booster:
         finish cannot decide between two equally good splits.
         """
         train = self._train
-        values = [
-            f"coalesce(double({train.features[feature]}), {-_BEYOND_ALL_VALUES if low else _BEYOND_ALL_VALUES})"
-            for feature, low in inputs
-        ]
+        values = (source.sql(train.features) for source in inputs)
         return (
             self._margins()
             .where(f"pmod(xxhash64({row_seed}, row_key), 1000000) < {round(self._params.subsample * 1_000_000)}")

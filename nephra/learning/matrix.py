@@ -88,7 +88,7 @@ def training_set(samples: DataFrame) -> Iterator[TrainingSet]:
         F.zeroifnull(F.sum("positives")).alias("positives"),
         F.zeroifnull(F.sum("negatives")).alias("negatives"),
         digest(distinct).alias("digest"),
-        F.array(*map(F.count, features)).alias("n_values"),
+        F.array(*(F.count_if(F.abs(feature) < math.inf) for feature in features)).alias("n_values"),
     ).first()
     weight = positive_weight(facts.positives, facts.negatives)
     incomplete = frozenset(name for name, n in zip(features, facts.n_values) if n < facts.n_rows)

@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 class Tree:
     """Parallel lists with one entry per node; node 0 is the root and a leaf is its own two children.
 
-    A row goes left if its ``feature`` is at most ``threshold``, or is missing and ``missing_left`` is set.
+    A row goes left if its ``feature`` is at most ``threshold``. If the value is missing, ``missing_left`` decides.
     """
 
     depth: int
@@ -45,7 +45,7 @@ class Tree:
         rows, node = np.arange(len(matrix)), np.zeros(len(matrix), dtype=np.intp)
         for _ in range(self.depth):
             values = matrix[rows, feature[node]]
-            goes_left = (values <= threshold[node]) | (np.isnan(values) & missing_left[node])
+            goes_left = np.where(np.isfinite(values), values <= threshold[node], missing_left[node])
             node = np.where(goes_left, left[node], right[node])
         return np.asarray(self.value)[node]
 

@@ -49,7 +49,7 @@ def last_result() -> Column:
 
 def per_result(labs: DataFrame, instants: DataFrame) -> DataFrame:
     """Hand each instant's columns to its results. Results without an instant are dropped."""
-    return labs.select("labevent_id", *INSTANT).join(instants, INSTANT)
+    return look_up(labs.select("labevent_id", *INSTANT), instants, INSTANT)
 
 
 def baseline_candidates(admissions: DataFrame, labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
@@ -219,6 +219,7 @@ def cohort_samples(admitted: DataFrame, labs: DataFrame, rules: HospitalRules =
     """One labelled sample per lab result of the cohort ``admitted``.
 
     A sample takes the label of the first creatinine result at or after it, and is dropped if that has none.
+    Features are made for all of ``labs``, so narrow those with ``joins.keep_keys`` if the cohort is small.
     """
     encoded = admitted.withColumn("gender", clinical.flag(clinical.is_male()))
     events = creatinine_events(encoded, creatinine_instants(labs, rules), rules)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nephra.functions.parsing import parse_identifier, parse_number, parse_time_to_the_second
+from nephra.operators.joins import look_up
 
 _PARSERS = {
     "labevent_id": parse_identifier,
@@ -75,10 +76,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         WHEN charttime IS NULL THEN 'time'
         WHEN valuenum IS NULL AND valuenum_text IS NOT NULL THEN 'number'
     END"""
+    records = lines.where("line_no > 1").withColumn("fields", _raw_fields("line_text"))
     return (
-        lines.where("line_no > 1")
-        .withColumn("fields", _raw_fields("line_text"))
-        .join(_headers(lines), "file_id", "left")
+        look_up(records, _headers(lines), ["file_id"], "left")
         .withColumns(texts)
         .withColumns(typed)
         .select(*VERSION_COLUMNS, "line_text", *RESULT_COLUMNS, F.expr(reason).alias("reason"))

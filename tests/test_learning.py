@@ -94,6 +94,12 @@ def test_a_fit_ignores_row_order(model, samples):
     assert fit_samples(samples.orderBy("noise").repartition(3), TreeParams(max_depth=3), 2) == model.first(2)
 
 
+def test_nan_and_infinity_count_as_missing(model, samples):
+    spelled_out = samples.withColumn("gappy", F.expr("coalesce(gappy, double(IF(noise < 0.5, 'NaN', 'Infinity')))"))
+    assert fit_samples(spelled_out, TreeParams(max_depth=3), 2) == model.first(2)
+    assert rows_of(model.score(spelled_out), "probability") == rows_of(model.score(samples), "probability")
+
+
 def test_one_class_is_an_error(samples):
     negatives = samples.where(F.col(LABEL) == 0)
     with pytest.raises(ValueError, match="both classes"):

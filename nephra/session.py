@@ -32,14 +32,7 @@ _STARTUP_SETTINGS = {
 }
 
 # Settings that apply unless the cluster or the caller has made another choice.
-_DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept rows however late, so their state has to be able to outgrow memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_DEFAULT_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

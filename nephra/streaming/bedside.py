@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nephra.evaluation.scores import with_decision
 from nephra.functions import clinical
-from nephra.functions.clock import HOUR, ticks
 from nephra.learning.model import BoostedModel
-from nephra.operators.hourly import HOUR_NO, OFFSET, hour_start, into_windows
+from nephra.operators.hourly import HOUR_NO, hour_start, hours_up_to, into_windows
 from nephra.plans import icu
 from nephra.plans.icu import STAY, STAY_HOUR
 from nephra.rules import ICU, IcuRules
-from nephra.session import cached, checkpoint
-from nephra.streaming.job import StreamJob, with_history
+from nephra.session import checkpoint
+from nephra.sources.keyed_table import KeyedTable
+from nephra.streaming.job import StreamJob, changed, with_history
+
+
+def _add_hours(stored: KeyedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's hourly sums to the stored ones, and return all hours of the stays it touches."""
+    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in STAY_HOUR]
+    hours = with_history(stored, arrived, batch_id, STAY, sums)
+    stored.merge(batch_id, changed(hours))
+    return hours
 
 
 class OliguriaAlerts(StreamJob):
     """The stay hours whose mean urine rate signals injury, given ``icu.stay_weights``.
 
-    Spark's state holds, for every hour, the volumes of the hours that its mean covers. A reading, however
-    late, revises just the few hours it counts towards, and their alerts are raised, changed or removed.
+    Hourly volumes are stored. A reading, however late, revises its own hour and the following ones whose
+    mean it enters, and their alerts are raised, changed or removed.
     """
 
     feeds = ["outputevents"]
@@ -33,36 +38,30 @@ class OliguriaAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, rules: IcuRules = ICU) -> None:
         super().__init__(spark, folder)
         self._weights, self._rules = checkpoint(weights.select(STAY, "weight")), rules
-        self._volumes = [f"volume_{age}_hours_ago" for age in range(rules.oliguria_hours)]
+        self._hours = self._table("hours", STAY_HOUR)
 
     def prepare(self, outputs: DataFrame) -> DataFrame:
-        return (
-            icu.output_readings(outputs, self._rules)
-            .select(STAY, ticks("charttime", HOUR).alias("own_hour"), "volume")
-            .withColumn("age", F.explode(F.lit(list(range(len(self._volumes))))))
-            .groupBy(STAY, (F.col("own_hour") + F.col("age")).alias(HOUR_NO))
-            .agg(*(F.expr(f"sum(IF(age = {age}, volume, NULL)) AS {name}") for age, name in enumerate(self._volumes)))
-        )
+        return outputs.select(STAY, "charttime", "itemid", "value")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        volume = functools.reduce(operator.add, map(F.zeroifnull, self._volumes))
-        n_hours = F.size(F.array_compact(F.array(*self._volumes))).cast("bigint")
-        mean_rate = F.try_divide(volume / n_hours, "weight")
-        with cached(batch.where(F.col(self._volumes[0]).isNotNull())) as observed:
-            # Spark saves a batch's state only if all of it is read, which a join does not guarantee.
-            observed.count()
-            revised = observed.join(self._weights, STAY).select(
-                STAY, hour_start(), mean_rate.alias("uo_avg_6h"), n_hours.alias("n_hours")
-            )
-            is_alert = clinical.is_oliguric(F.col("uo_avg_6h"), self._rules.oliguria_rate)
-            self.table.merge(batch_id, revised.where(is_alert), deletes=revised.where(~is_alert))
+        rules = self._rules
+        hours = _add_hours(self._hours, icu.output_hours(batch, rules), batch_id)
+        revised = checkpoint(
+            icu.with_oliguria(icu.with_urine_rate(hours, self._weights), rules)
+            .withColumn("is_revised", F.max("is_changed").over(hours_up_to(STAY, rules.oliguria_hours)))
+            .where("is_revised")
+            .select(STAY, hour_start(), F.col("uo_avg").alias("uo_avg_6h"), "n_hours", "aki_event")
+        )
+        alerts = revised.where("aki_event = 1").drop("aki_event")
+        self.table.merge(batch_id, alerts, deletes=revised.where("aki_event = 0"))
 
 
 class VitalWindows(StreamJob):
     """The count and mean of each vital sign over the feature window that starts at each hour.
 
-    Spark's state holds one row of sums per stay and window. Windows that start before a sign's first
-    reading are stored as well, because a late reading can move that first hour; ``read`` leaves them out.
+    A batch is reduced to hours and added to the stored sums of the windows that hold them. Windows that
+    start before a sign's first reading are stored too, because a late reading can move that first hour;
+    ``read`` leaves them out.
     """
 
     feeds = ["chartevents"]
@@ -73,13 +72,20 @@ class VitalWindows(StreamJob):
         self._rules = rules
 
     def prepare(self, charts: DataFrame) -> DataFrame:
-        rules = self._rules
-        first_hours = [
-            F.expr(f"min(IF(itemid = {vital.code}, {HOUR_NO} + {OFFSET}, NULL)) AS {vital.name}_first")
-            for vital in rules.vitals
+        return charts.where(clinical.is_item(self._rules.vitals)).select(STAY, "charttime", "itemid", "valuenum")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rules, names = self._rules, icu.vital_names(self._rules)
+        first_hours = {f"{name}_first": F.expr(f"IF({name}_n IS NULL, NULL, {HOUR_NO})") for name in names}
+        combine = [
+            F.expr(f"{function}({name}_{part}) AS {name}_{part}")
+            for name in names
+            for function, part in (("sum", "total"), ("sum", "n"), ("min", "first"))
         ]
-        readings = icu.vital_readings(charts, rules).withColumn(HOUR_NO, ticks("charttime", HOUR))
-        return into_windows(readings, rules.feature_hours).groupBy(*STAY_HOUR).agg(*icu.vital_sums(rules), *first_hours)
+        # Shuffled by stay before they are copied into windows, the copies never travel.
+        hours = icu.vital_hours(batch, rules).withColumns(first_hours).repartition(STAY)
+        arrived = into_windows(hours, rules.feature_hours).groupBy(*STAY_HOUR).agg(*combine)
+        self.table.merge(batch_id, changed(with_history(self.table, arrived, batch_id, STAY, combine)))
 
     def read(self) -> DataFrame:
         from_first_hour = {}
@@ -115,9 +121,6 @@ class IcuRiskScores(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rules = self._rules
         arrived = icu.stay_hours(batch.where("is_chart"), batch.where("NOT is_chart"), rules)
-        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in STAY_HOUR]
-        hours = with_history(self._hours, arrived, batch_id, STAY, sums)
-        self._hours.merge(batch_id, hours.where("is_changed").drop("is_changed"))
-
+        hours = _add_hours(self._hours, arrived, batch_id)
         current = icu.latest_features(icu.with_urine_rate(hours, self._weights), rules)
         self.table.merge(batch_id, with_decision(self._model.score(current)), deletes=hours.select(STAY).distinct())

@@ -17,9 +17,10 @@ from nephra.sources.keyed_table import KeyedTable
 class StreamJob(ABC):
     """Keeps a table in ``folder`` current from a stream whose rows may come in any order.
 
-    Results reach the record up to days late and still have to count, so there is no watermark. Each
-    micro-batch reads the stored tables as they were before it and writes under its own number. A batch
-    that Spark repeats after a stop therefore replaces its first attempt instead of adding to it.
+    Results reach the record up to days late and still have to count, so there is no watermark. What must be
+    remembered per admission or stay is therefore kept in stored tables rather than in Spark's state. Each
+    micro-batch reads those as they were before it and writes under its own number, so a batch that Spark
+    repeats after a stop replaces its first attempt instead of adding to it.
     """
 
     # The tables whose rows the job expects, in order, and the key of the table it keeps.
@@ -74,3 +75,8 @@ def with_history(
     stored = history.read(as_of=batch_id - 1, only=rows.select(episode).distinct())
     rows = rows.unionByName(stored.withColumn("is_changed", F.lit(False)))
     return checkpoint(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))
+
+
+def changed(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`with_history` that have to be stored again."""
+    return rows.where("is_changed").drop("is_changed")

@@ -14,7 +14,7 @@ from nephra.reports.injury import creatinine_alerts
 from nephra.rules import HOSPITAL, HospitalRules
 from nephra.session import cached, checkpoint
 from nephra.sources import deliveries
-from nephra.streaming.job import StreamJob, with_history
+from nephra.streaming.job import StreamJob, changed, with_history
 
 
 class LabDeliveries(StreamJob):
@@ -68,7 +68,7 @@ class CreatinineAlerts(StreamJob):
         combine = [F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("last").alias("last")]
         arrived = hospital.creatinine_instants(batch, self._rules)
         instants = with_history(self._instants, arrived, batch_id, "hadm_id", combine)
-        self._instants.merge(batch_id, instants.where("is_changed").drop("is_changed"))
+        self._instants.merge(batch_id, changed(instants))
         alerts = creatinine_alerts(hospital.creatinine_events(self._baselines, instants, self._rules))
         self.table.merge(batch_id, alerts, deletes=instants.select(*ADMISSION).distinct())
 
@@ -99,8 +99,7 @@ class LabFeatures(StreamJob):
 
         with cached(look_up(panels, latest, ADMISSION)) as dated:
             still_open = dated.where(is_open)
-            changed = still_open.where("is_changed").drop("is_changed", "latest_time")
-            self._panels.merge(batch_id, changed, deletes=dated.where(~is_open))
+            self._panels.merge(batch_id, changed(still_open).drop("latest_time"), deletes=dated.where(~is_open))
             features = still_open.groupBy(*ADMISSION).agg(
                 F.max("charttime").alias("charttime"),
                 F.sum("n_rows").alias("n_rows"),

@@ -134,7 +134,8 @@ def _form_blocks(part: pa.ListScalar, leader: pa.ListScalar, threshold: Fraction
     ids, sets = _Members.of(everyone)
     serials = everyone.field("serial").to_numpy()
     roots = smallest_reachable(len(ids), *similar_pairs(sets, sets, threshold))
-    in_core = (roots == roots[-1])[: len(part)] & bool(len(leader))
+    roots[roots == roots[-1]] = len(ids) - 1
+    in_core = (roots == len(part))[: len(part)]
     blocks = []
     for core in np.unique(in_core):
         rows = np.flatnonzero(in_core == core)
@@ -142,7 +143,7 @@ def _form_blocks(part: pa.ListScalar, leader: pa.ListScalar, threshold: Fraction
         sizes, union = sets.sizes[rows], sorted_distinct(take_rows(*sets, rows)[0])
         members, group = everyone.take(rows).to_pylist(), serials[-1] if core else block
         blocks.append((block, group, sizes.min(), sizes.max(), members, ids[roots[rows]], union))
-    return [list(column) for column in zip(*blocks)]
+    return [[block[column] for block in blocks] for column in range(len(_BLOCKS))]
 
 
 def _partition(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from nephra.llm.arrays import binary_array, list_array, offsets_of, ranges, row_numbers, struct_array
 from nephra.llm.bin_completion import complete_bins
 from nephra.llm.chunks import library_encoder
-from nephra.llm.tasks import map_texts, share, split_groups
+from nephra.llm.tasks import map_texts, share
 from nephra.session import checkpoint
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
@@ -82,12 +82,13 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 16_000, steps_per
     count, fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
-    sharded = numbered.withColumn("shard", F.pmod("hash", F.lit(max(1, math.ceil(count / shard_pieces)))))
-    sharded = split_groups(sharded, ["shard"], 2 * shard_pieces, F.col("serial"), F.lit(1))
+    shards = max(1, math.ceil(count / shard_pieces))
+    by_hash, by_serial = (F.pmod(F.xxhash64(column), F.lit(shards)) for column in ("hash", "serial"))
+    # Only a flood of repeated rows can overfill a shard. Its rows are then dealt again, by their serial numbers.
+    flooded = [row[0] for row in numbered.groupBy(by_hash).count().where(F.col("count") > 2 * shard_pieces).collect()]
+    sharded = numbered.withColumn("shard", F.when(by_hash.isin(flooded), by_serial).otherwise(by_hash))
     schema = StructType().add("piece", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    placed = sharded.groupBy("shard", "part").applyInArrow(
-        lambda shard: _pack_shard(shard, capacity, steps_per_piece), schema
-    )
+    placed = sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, steps_per_piece), schema)
     return placed.select("piece.*", "sequence_id", "offset")
 
 

@@ -29,7 +29,9 @@ _SPACE = ord(" ")
 # Unicode has about this many letters; the models back off to an even choice among them.
 _ALPHABET = 1 << 17
 _CALIBRATION_FOLDS = 10
-_SHARPNESS_GRID = tuple(2.0**-power for power in range(9))
+_SHARPNESS_GRID = (4.0, 2.0, 1.0, 0.5, 0.25, 0.125)
+# The share of labels taken to be wrong. Without this allowance, a few of them would flatten every probability.
+_LABEL_NOISE = 0.01
 # However alike the held-out texts are, cross-entropies get this much room (squared bits), and this many deviations.
 _LEAST_VARIANCES = (0.01, 4.0)
 _LEAST_DEVIATIONS = 4.0
@@ -119,7 +121,8 @@ class LanguageIdentifier:
     """The models of ``languages`` and their calibration.
 
     Held-out texts of n characters cost ``usual_bits`` per character, with a variance of
-    ``variances[0] + variances[1] / n``. ``sharpness`` turns a lead in bits into a probability.
+    ``variances[0] + variances[1] / n``. ``sharpness`` turns a lead in bits, divided by the square root of n,
+    into log-odds.
     """
 
     order: int
@@ -140,7 +143,8 @@ class LanguageIdentifier:
         bits, lengths = self.total_bits(grams), np.maximum(np.diff(grams.offsets), 1)
         known = grams.has_letter & bool(self.languages)
         best, least = bits.argmin(axis=1), bits.min(axis=1)
-        score = np.where(known, 1 / np.exp2(self.sharpness * (least[:, None] - bits)).sum(axis=1), 0.0)
+        leads = (least[:, None] - bits) / np.sqrt(lengths)[:, None]
+        score = np.where(known, 1 / np.exp2(self.sharpness * leads).sum(axis=1), 0.0)
         excess = least / lengths - np.append(self.usual_bits, 0.0)[best]
         foreign = excess > self.max_deviations * np.sqrt(self.variances[0] + self.variances[1] / lengths)
         return struct_array(
@@ -230,36 +234,39 @@ def _calibrate(
     least = F.array_min("bits")
 
     def log_loss(sharpness: float) -> Column:
-        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, sharpness * (least - bits)))
-        return F.log2(odds) + sharpness * (own - least)
+        def odds(bits: Column) -> Column:
+            return F.pow(2.0, sharpness * (least - bits) / F.sqrt("length"))
+
+        return -F.log2(_LABEL_NOISE + odds(own) / F.aggregate("bits", F.lit(0.0), lambda rest, bits: rest + odds(bits)))
 
     cells = (
         with_fields(held_out, map_texts(measure, "bits array<double>, length long", "text"))
         .where(F.col("lang").isin(*probe.languages) & (F.col("length") > 0))
         .groupBy(
-            "lang",
-            (own == least).alias("right"),
+            F.element_at(F.lit(list(probe.languages)), F.array_position("bits", least).cast("int")).alias("lang"),
             F.pow(2.0, F.round(F.log2("length"))).alias("characters"),
-            F.round(own / F.col("length"), 2).alias("entropy"),
+            F.round(least / F.col("length"), 2).alias("entropy"),
         )
         .agg(F.count("*").alias("texts"), F.array(*(F.sum(log_loss(s)) for s in _SHARPNESS_GRID)).alias("losses"))
         .toPandas()
+        .sort_values(["lang", "characters", "entropy"])
     )
-    right = cells[cells.right.astype(bool)].sort_values(["lang", "characters", "entropy"])
-    if right.empty:
+    if cells.empty:
         return identifier
-    usual = {lang: _quantile(rows.entropy.values, rows.texts.values, 0.5) for lang, rows in right.groupby("lang")}
-    excess, weights = (right.entropy - right.lang.map(usual)).values, right.texts.values
-    terms = np.column_stack([np.ones(len(right)), 1 / right.characters.values])
+    usual = {lang: _quantile(rows.entropy.values, rows.texts.values, 0.5) for lang, rows in cells.groupby("lang")}
+    excess, weights = (cells.entropy - cells.lang.map(usual)).values, cells.texts.values
+    terms = np.column_stack([np.ones(len(cells)), 1 / cells.characters.values])
     root = np.sqrt(weights)
     variances = np.maximum(np.linalg.lstsq(terms * root[:, None], excess**2 * root, rcond=None)[0], _LEAST_VARIANCES)
     deviations = _quantile(excess / np.sqrt(terms @ variances), weights, 1 - false_rejections)
+    # A mild preference for a sharpness of 1 decides while there are few held-out texts.
+    losses = np.stack(cells.losses).sum(axis=0) + 2 * np.log2(_SHARPNESS_GRID) ** 2
     return replace(
         identifier,
         usual_bits=np.array([usual.get(lang, np.inf) for lang in identifier.languages]),
         variances=tuple(variances),
         max_deviations=max(deviations, _LEAST_DEVIATIONS),
-        sharpness=_SHARPNESS_GRID[int(np.stack(cells.losses).sum(axis=0).round(6).argmin())],
+        sharpness=_SHARPNESS_GRID[losses.argmin()],
     )
 
 

@@ -47,7 +47,7 @@ def creatinine_alerts(events: DataFrame) -> DataFrame:
 def _worst_stage(events: DataFrame, episode: str) -> DataFrame:
     """From the ``stage`` of each event: an episode's worst, and when it first reached each stage or a worse one."""
     reached = (F.expr(f"min(IF(stage >= {level}, charttime, NULL)) AS stage_{level}_time") for level in (1, 2, 3))
-    return events.where("aki_event = 1").groupBy(episode).agg(F.max("stage").alias("worst_stage"), *reached)
+    return events.groupBy(episode).agg(F.max("stage").alias("worst_stage"), *reached)
 
 
 def creatinine_stages(events: DataFrame) -> DataFrame:
@@ -57,25 +57,28 @@ def creatinine_stages(events: DataFrame) -> DataFrame:
     """
     current, baseline = F.col("curr_scr"), F.col("baseline_scr")
     stage = F.when((current >= 3 * baseline) | (current >= 4), 3).when(current >= 2 * baseline, 2).otherwise(1)
-    return _worst_stage(events.withColumn("stage", stage), "hadm_id")
+    return _worst_stage(events.where("aki_event = 1").withColumn("stage", stage), "hadm_id")
 
 
-def urine_stages(rates: DataFrame, rules: IcuRules = ICU) -> DataFrame:
-    """The worst KDIGO urine stage of each injured stay in ``icu.urine_rates``, and when it reached each stage.
+def urine_stages(rates: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+    """The worst KDIGO urine stage of each stay in ``icu.urine_rates`` that has one, and the hour it reached each.
 
-    Any event is stage 1. It is stage 2 below 0.5 mL/kg/h over 12 hours, and stage 3 below 0.3 over 24 hours
-    or without urine for 12. A span counts only if more than half of its hours were observed.
+    Stage 1 takes 6 hours in a row below 0.5 mL/kg/h, and stage 2 takes 12. Stage 3 takes 24 hours below 0.3, or 12
+    without urine. Up to ``max_gap_hours`` without a reading count as low if they lie between two low hours.
+    A longer gap ends the run, as does any hour at or above the limit.
     """
-
-    def mean_rate(hours: int) -> Column:
-        span = hourly.hours_up_to(STAY, hours)
-        return F.when(F.count("uo_rate").over(span) > hours / 2, F.avg("uo_rate").over(span))
-
-    half_day, day = F.col("half_day_rate"), F.col("day_rate")
-    is_severe = clinical.is_oliguric(day, 0.3) | clinical.is_anuric(half_day)
-    stage = F.when(is_severe, 3).when(clinical.is_oliguric(half_day, 0.5), 2).otherwise(1)
-    events = icu.with_oliguria(rates, rules).withColumns({"half_day_rate": mean_rate(12), "day_rate": mean_rate(24)})
-    return _worst_stage(events.select(STAY, hourly.hour_start(), "aki_event", stage.alias("stage")), STAY)
+    in_order, hour, rate = hourly.in_order(STAY), F.col(hourly.HOUR_NO), F.col("uo_rate")
+
+    def run_hours(is_low: Column) -> Column:
+        continues = hour - F.lag(F.when(is_low, hour)).over(in_order) <= max_gap_hours + 1
+        start = F.max(F.when(continues, None).otherwise(hour)).over(in_order)
+        return F.when(is_low, hour - start + 1)
+
+    low, very_low = (run_hours(clinical.is_oliguric(rate, limit)) for limit in (0.5, 0.3))
+    is_severe = (very_low >= 24) | (run_hours(clinical.is_anuric(rate)) >= 12)
+    stage = F.when(is_severe, 3).when(low >= 12, 2).when(low >= 6, 1)
+    staged = rates.select(STAY, hourly.hour_start(), stage.alias("stage"))
+    return _worst_stage(staged.where("stage IS NOT NULL"), STAY)
 
 
 def episodes(events: DataFrame, max_gap: timedelta = timedelta(hours=48)) -> DataFrame:

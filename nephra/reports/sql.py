@@ -181,17 +181,20 @@ FROM (SELECT hadm_id, min(charttime) AS onset,
 """
 
 OLIGURIA_STAGES = f"""
-WITH spans AS (
-    SELECT e.stay_id, e.charttime, list(r.uo_rate) AS day,
-           list(r.uo_rate) FILTER (r.charttime > e.charttime - INTERVAL 12 HOUR) AS half_day
-    FROM ({plans.OLIGURIA_AKI_EVENTS}) e JOIN ({plans.HOURLY_URINE_RATE}) r
-      ON r.stay_id = e.stay_id AND r.charttime > e.charttime - INTERVAL 24 HOUR AND r.charttime <= e.charttime
-    WHERE aki_event = 1 GROUP BY ALL),
+WITH hours AS (
+    SELECT *, date_diff('hour', charttime, lead(charttime) OVER (PARTITION BY stay_id ORDER BY charttime)) AS step
+    FROM ({plans.HOURLY_URINE_RATE})),
+spans AS (
+    SELECT z.stay_id, z.charttime, date_diff('hour', a.charttime, z.charttime) + 1 AS length, max(h.uo_rate) AS rate
+    FROM hours z
+    JOIN hours a ON a.stay_id = z.stay_id AND a.charttime BETWEEN z.charttime - INTERVAL 26 HOUR AND z.charttime
+    JOIN hours h ON h.stay_id = z.stay_id AND h.charttime BETWEEN a.charttime AND z.charttime
+    WHERE a.uo_rate < 0.5 AND z.uo_rate < 0.5
+    GROUP BY ALL HAVING bool_and(h.step <= 3 OR h.charttime = z.charttime)),
 staged AS (
-    SELECT *, CASE WHEN len(day) > 12 AND list_avg(day) < 0.3 - 1e-9 THEN 3
-                   WHEN len(half_day) > 6 AND list_avg(half_day) <= 1e-9 THEN 3
-                   WHEN len(half_day) > 6 AND list_avg(half_day) < 0.5 - 1e-9 THEN 2 ELSE 1 END AS stage
-    FROM spans)
+    SELECT *, CASE WHEN length >= 24 AND rate < 0.3 - 1e-9 OR length >= 12 AND rate <= 1e-9 THEN 3
+                   WHEN length >= 12 THEN 2 ELSE 1 END AS stage
+    FROM spans WHERE length >= 6 AND rate < 0.5 - 1e-9)
 SELECT stay_id, max(stage) AS worst_stage, min(charttime) AS stage_1_time,
        min(charttime) FILTER (stage > 1) AS stage_2_time, min(charttime) FILTER (stage > 2) AS stage_3_time
 FROM staged GROUP BY stay_id

@@ -5,11 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from nephra.functions.clock import HOUR, ticks
+from nephra.operators.hourly import HOUR_NO
 from nephra.operators.splits import SPLITS, SplitRatios
 from nephra.plans import sql as plans_sql
-from nephra.reports import quality, queries, sql
+from nephra.reports import datasets, injury, quality, queries, sql
 from nephra.rules import LABEL
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, rows_of, run_sql
+
+HOURLY_RATES = "stay_id int, charttime timestamp_ntz, uo_rate double"
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "data_dir"])
@@ -56,3 +60,47 @@ def test_split_summary_adds_up(spark, awkward_dir):
         assert set(splits.dataset_samples) == {splits.n_samples.sum()} == {len(samples)}
         assert set(splits.dataset_positive) == {splits.n_positive.sum()} == {samples[LABEL].sum()}
         assert list(splits.negatives_per_positive) == pytest.approx(list(splits.n_samples / splits.n_positive - 1))
+
+
+def test_urine_stages_need_whole_runs_of_low_hours(spark):
+    # Hourly rates, None for an hour without a reading, and the hour in which each stage is reached.
+    cases = [
+        ([0.4], []),
+        ([0.4] * 5, []),
+        ([0.4] * 6, [6]),
+        ([0.4] * 7, [6]),
+        ([0.0] * 7, [6]),
+        ([0.5] * 30, []),
+        ([0.0] * 11, [6]),
+        ([0.4] * 12, [6, 12]),
+        ([0.0] * 12, [6, 12, 12]),
+        ([0.2] * 13, [6, 12]),
+        ([0.2] * 23, [6, 12]),
+        ([0.2] * 24, [6, 12, 24]),
+        ([0.3] * 24, [6, 12]),
+        ([0.0] * 5 + [0.6] + [0.0] * 5, []),
+        ([0.0] * 8 + [0.1] + [0.0] * 12, [6, 12, 21]),
+        ([0.4, 0.4, None, None, 0.4, 0.4], [6]),
+        ([0.4] * 5 + [None] * 3 + [0.4] * 5, []),
+    ]
+    rows = [(stay, hour, rate) for stay, (rates, _) in enumerate(cases) for hour, rate in enumerate(rates, start=1)]
+    hours = spark.createDataFrame([(stay, at(hour), rate) for stay, hour, rate in rows], HOURLY_RATES).dropna()
+    staged = injury.urine_stages(hours.withColumn(HOUR_NO, ticks("charttime", HOUR)))
+    assert {stay: (worst, list(filter(None, times))) for stay, worst, *times in staged.collect()} == {
+        stay: (len(reached), list(map(at, reached))) for stay, (_, reached) in enumerate(cases) if reached
+    }
+
+
+def test_creatinine_stages_worked_out_by_hand(spark):
+    results = [(1, 0, 1.99, 1.0, 1), (1, 1, 2.0, 1.0, 1), (1, 2, 3.0, 1.0, 1), (2, 0, 4.0, 3.0, 1), (3, 0, 5.0, 5.0, 0)]
+    rows = [(admission, at(hours), *rest) for admission, hours, *rest in [*results, (4, 0, 3.99, 3.0, 1)]]
+    columns = "hadm_id int, charttime timestamp_ntz, curr_scr double, baseline_scr double, aki_event int"
+    stages = injury.creatinine_stages(spark.createDataFrame(rows, columns))
+    expected = [(1, 3, at(0), at(1), at(2)), (2, 3, at(0), at(0), at(0)), (4, 1, at(0), None, None)]
+    assert rows_of(stages, *stages.columns) == expected
+
+
+def test_feature_drift_worked_out_by_hand(spark):
+    rows = [(at(), 1.0), (at(), 3.0), (at(), 5.0), *((at(days=800), value) for value in (4.0, 6.0, 8.0, None))]
+    drift = datasets.feature_drift("made up", spark.createDataFrame(rows, "charttime timestamp_ntz, x double"))
+    assert rows_of(drift, "sample_year", "mean_shift", "missing_shift") == [(2150, None, None), (2152, 1.5, 0.25)]

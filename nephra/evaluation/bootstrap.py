@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nephra.evaluation import ranking
 from nephra.evaluation.scores import outcome_counts
-from nephra.operators.blocks import BLOCK, range_blocks
+from nephra.operators.blocks import BLOCK, bounded_blocks
 from nephra.operators.splits import SEED
 from nephra.session import ship_with_tasks
 
@@ -65,7 +65,7 @@ def auroc_interval(
 ) -> DataFrame:
     """``n_patients``, the exact ``auroc`` and its percentile interval for each key with both outcomes."""
     counts = scores.groupBy(*keys, "probability", F.xxhash64("subject_id").alias("patient")).agg(*outcome_counts())
-    blocked = range_blocks(counts, [*keys, "probability", "patient"])
+    blocked = bounded_blocks(counts, [*keys, "probability", "patient"])
 
     def reduce_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         return _segments(block, resamples, seed).assign(**dict(zip(keys, key)))

@@ -1,7 +1,8 @@
 """Isotonic calibration: the rising map from scores to observed risk with the least squared error.
 
 Pooling adjacent violators gives the same result in any order. Each block of neighbouring scores is
-therefore pooled on its own, and the few pools left are merged level by level. MLlib's
+therefore pooled on its own, and the few pools left are merged level by level. Pools have different shares of
+positives, so n rows leave fewer than 2 n^(2/3) of them, and in practice about the cube root. MLlib's
 ``IsotonicRegression`` fits one series at a time and finishes it on a single machine.
 """
 
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nephra.operators.blocks import BLOCK, Running, range_blocks, with_running
+from nephra.operators.blocks import BLOCK, Running, bounded_blocks, with_running
 from nephra.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ def _pool_violators(steps: pd.DataFrame) -> pd.DataFrame:
 
 def isotonic(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n_rows``, ``n_positive`` and the ``calibrated`` risk of every distinct score, from ``score_counts``."""
-    steps = range_blocks(
+    steps = bounded_blocks(
         counts.selectExpr(*keys, "probability", "positives + negatives AS n_rows", "positives AS n_positive"),
         [*keys, "probability"],
     )

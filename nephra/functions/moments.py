@@ -58,10 +58,12 @@ class Moments:
             f"greatest({self.high}, {other.high})",
         )
 
-    def as_summary(self) -> list[Column]:
+    def summary_sql(self) -> dict[str, str]:
         """The five summary columns, with a null ``total`` for an empty set."""
-        columns = {**vars(self), "total": f"IF({self.n} > 0, {self.total}, NULL)"}
-        return [F.expr(f"{value} AS {name}") for name, value in columns.items()]
+        return {**vars(self), "total": f"IF({self.n} > 0, {self.total}, NULL)"}
+
+    def as_summary(self) -> list[Column]:
+        return [F.expr(f"{value} AS {name}") for name, value in self.summary_sql().items()]
 
     @property
     def mean(self) -> str:

@@ -10,17 +10,21 @@ which balances any distribution of values.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nephra.functions.clock import DAY, ticks
-from nephra.session import checkpoint
+from nephra.functions.clock import DAY, MICROSECOND, ticks
+from nephra.session import cached, checkpoint
 
-BLOCK = "_block"
+BLOCK, SPAN = "_block", "_block_span"
+
+# So many narrow rows fit easily into the memory of one task.
+BLOCK_ROWS = 200_000
 
 _FRAMES = {
     "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
@@ -43,6 +47,34 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def bounded_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """:func:`range_blocks` of about ``BLOCK_ROWS`` at most, for work that holds a block in memory and cannot spill."""
+    with cached(rows):
+        blocks = max(math.ceil(rows.count() / BLOCK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+        return checkpoint(rows.repartitionByRange(blocks, *order).withColumn(BLOCK, F.spark_partition_id()))
+
+
+def overlapping_spans(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """Cut each series into spans of time, each with copies of the rows up to ``reach`` before it.
+
+    Any chain of frames that looks back no further than ``reach`` in all can then run within a ``SPAN``, on this
+    one shuffle. :func:`spans_as_blocks` drops the copies again.
+    """
+    length = 2 * reach
+    spans = F.sequence(ticks(time, length), F.expr(f"_reached div {length // MICROSECOND}"))
+    return (
+        rows.withColumn("_reached", ticks(time) + reach // MICROSECOND)
+        .withColumn(SPAN, F.explode(spans))
+        .withColumn("_is_lent", F.col(SPAN) > ticks(time, length))
+        .drop("_reached")
+        .repartition(*keys, SPAN)
+    )
+
+
+def spans_as_blocks(spanned: DataFrame) -> DataFrame:
+    return spanned.where("NOT _is_lent").drop("_is_lent").withColumnRenamed(SPAN, BLOCK)
+
+
 def _in_block(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join([*keys, BLOCK])}"
 
@@ -87,6 +119,35 @@ def fill_backwards(blocked: DataFrame, keys: Sequence[str], order: str, column:
     )
 
 
+def with_second_ahead(
+    blocked: DataFrame, keys: Sequence[str], order: str, column: str, is_double: str, name: str
+) -> DataFrame:
+    """Add ``name``: the second non-null ``column`` at or after each row. ``order`` must not tie.
+
+    A value counts twice in the rows for which ``is_double`` holds. As in :func:`fill_backwards`, only the
+    earliest row of each block meets the other blocks, and brings back the two values that they begin with.
+    """
+
+    def nearest(value: str, window: str, frame: str) -> Column:
+        return F.expr(f"last({value}) IGNORE NULLS OVER ({window} {_FRAMES[frame]})")
+
+    inside, edges = f"{_in_block(keys)} ORDER BY {order} DESC", f"{_among_edges(keys)} ORDER BY {BLOCK} DESC"
+    completed_second = "IF(_first IS NULL, NULL, coalesce(_second, _later_first))"
+    return (
+        blocked.withColumn("_first", nearest(column, inside, "through"))
+        .withColumn("_after", nearest(column, inside, "before"))
+        .withColumn("_edge", F.expr(f"lead(true) OVER ({inside}) IS NULL"))
+        .withColumn("_own", F.expr(f"CASE WHEN {is_double} THEN {column} WHEN {column} IS NOT NULL THEN _after END"))
+        .withColumn("_second", nearest("_own", inside, "through"))
+        .withColumn("_later_first", nearest("_first", edges, "before"))
+        .withColumn("_later_second", nearest(completed_second, edges, "before"))
+        .withColumn("_later", F.expr("IF(_edge, struct(_later_first AS first, _later_second AS second), NULL)"))
+        .withColumn("_later", F.expr(f"first(_later) IGNORE NULLS OVER ({_in_block(keys)})"))
+        .withColumn(name, F.expr("coalesce(_second, IF(_first IS NULL, _later.second, _later.first))"))
+        .select(*(own for own in blocked.columns if own != BLOCK), name)
+    )
+
+
 class Running(NamedTuple):
     """An aggregate of ``column`` over a series: through the current row, before it, or over all rows."""
 

@@ -6,20 +6,24 @@ half) and the end of the neighbouring one (its *far* half). Each row is sent to
 matter to, each half becomes a running aggregate, and the two halves are merged.
 
 Reduce the input to one row per key and time first. A task then sees at most the distinct times of two
-frames of one series, however many rows the series has.
+frames of one series, however many rows the series has. For feeds so dense that even this is too much,
+:func:`trailing_summary` cuts blocks shorter than the frame.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nephra.functions.clock import MICROSECOND, ticks
-from nephra.functions.moments import Aggregate, Moments
-from nephra.operators.blocks import BLOCK
+from nephra.functions.moments import Aggregate, Moments, summarize
+from nephra.operators import blocks
+from nephra.operators.blocks import BLOCK, SPAN
+from nephra.session import checkpoint
 
 Measure = Callable[[Aggregate, Aggregate], str]
 """Gives the SQL for a frame's value from aggregates over its near and its far half."""
@@ -49,6 +53,15 @@ def std() -> Measure:
     return lambda near, far: Moments.pool(near).merge(Moments.pool(far)).std
 
 
+def summary() -> dict[str, Measure]:
+    """The columns of ``moments.summarize`` for the whole frame, so that frames can be pooled further."""
+
+    def column(name: str) -> Measure:
+        return lambda near, far: Moments.pool(near).merge(Moments.pool(far)).summary_sql()[name]
+
+    return {part.name: column(part.name) for part in fields(Moments)}
+
+
 def trailing(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,7 +74,7 @@ def trailing(
     """Add ``measures`` over each row's frame (time - period, time].
 
     ``include_start`` closes the frame's left edge. ``keep_blocks`` leaves the result cut into time blocks,
-    which saves a following block operator its first shuffle.
+    which saves a following block operator its first shuffle. With ``SPAN`` among the keys nothing is shuffled.
     """
     framed = _over_frames(rows, keys, ticks(time), period, measures, near_closed=True, far_closed=include_start)
     return framed if keep_blocks else framed.drop(BLOCK)
@@ -74,6 +87,101 @@ def leading(
     return _over_frames(rows, keys, -ticks(time), period, measures, near_closed=False, far_closed=True).drop(BLOCK)
 
 
+def trailing_summary(
+    readings: DataFrame, keys: Sequence[str], time: str, value: str, period: timedelta, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per key and distinct time, with ``measures`` of the summarised ``value`` over (time - period, time].
+
+    The readings per series and period are counted first. Most series are sparse and need just one shuffle. Those with
+    more than ``BLOCK_ROWS`` in a period are reduced to distinct times and cut into blocks shorter than the frame.
+    """
+    dense = checkpoint(
+        readings.groupBy(*keys, ticks(time, period))
+        .count()
+        .where(F.col("count") > blocks.BLOCK_ROWS)
+        .groupBy(*keys)
+        .agg(F.ceil(F.log2(F.max("count") / blocks.BLOCK_ROWS)).cast("int").alias("_halvings"))
+    )
+
+    def in_whole_blocks(rows: DataFrame) -> DataFrame:
+        single = Moments(f"bigint({value} IS NOT NULL)", value, "0D", value, value).as_summary()
+        framed = trailing(rows.select(*keys, time, *single), keys, time, period, measures, keep_blocks=True)
+        return framed.dropDuplicates([*keys, BLOCK, time]).select(*keys, time, *measures)
+
+    if dense.isEmpty():
+        return in_whole_blocks(readings)
+    instants = readings.join(dense, list(keys)).groupBy(*keys, "_halvings", time).agg(*summarize(value))
+    sparse = readings.join(dense, list(keys), "left_anti")
+    return in_whole_blocks(sparse).union(_in_short_blocks(instants, keys, time, period, measures))
+
+
+def _in_short_blocks(
+    instants: DataFrame, keys: Sequence[str], time: str, period: timedelta, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Frames over blocks that are the period halved ``_halvings`` times.
+
+    The far half of a frame is then the end of the block one period back. The whole blocks in between join the near
+    half, as one pooled row each.
+    """
+    length = period // MICROSECOND
+    most_halvings = (length & -length).bit_length() - 1
+    placed = instants.withColumn("_position", ticks(time)).selectExpr(
+        "*",
+        f"shiftright({length}L, least(_halvings, {most_halvings})) AS _length",
+        "pmod(_position, _length) AS _offset",
+        f"_position - _offset AS {BLOCK}",
+    )
+    between = (
+        placed.groupBy(*keys, BLOCK, "_length")
+        .agg(*Moments.pool().as_summary())
+        .withColumn("_ahead", F.expr(f"explode(sequence(_length, {length}L, _length))"))
+        .where(F.col("_ahead") < length)
+        .withColumns({BLOCK: F.col(BLOCK) + F.col("_ahead"), "_offset": F.lit(-1), "_is_copy": F.lit(False)})
+    )
+    copied = placed.selectExpr("*", "explode(array(false, true)) AS _is_copy").withColumn(
+        BLOCK, F.expr(f"{BLOCK} + IF(_is_copy, {length}, 0)")
+    )
+    both = copied.unionByName(between, allowMissingColumns=True).repartition(*keys, BLOCK)
+    return _merge_halves(both, keys, [*keys, time], measures, True, False).where(F.col(time).isNotNull()).drop(BLOCK)
+
+
+def covering(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    longest: timedelta,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    """``measures`` of the key's intervals [``opens``, ``closes``) that hold each distinct point, in a few parts.
+
+    The caller pools a point's parts; a point far from any interval has none. No interval may exceed ``longest``.
+
+    Points are never paired with intervals. Time is cut into blocks of 1, 2, 4, ... microseconds. On the coarsest
+    scale that cuts an interval, it is the end of one block and the start of the next, so running aggregates can
+    handle both pieces. A point visits only the scales that intervals near it use.
+    """
+    coarsest = (longest // MICROSECOND).bit_length()
+    pieces = checkpoint(
+        intervals.where("opens < closes")
+        .withColumns({"_first": ticks("opens"), "_last": ticks("closes") - 1})
+        .selectExpr("*", f"least(length(bin(_first ^ _last)) - 1, {coarsest}) AS _scale")
+        .selectExpr("*", "explode(IF(_first = _last, array(false), array(false, true))) AS _is_copy")
+        .selectExpr("* EXCEPT (opens, closes, _first, _last)", "IF(_is_copy, _last, _first) AS _offset")
+    )
+    region = F.shiftright("_offset", coarsest).alias("_region")
+    scales = pieces.groupBy(*keys, region).agg(F.collect_set("_scale").alias("_scales"))
+    visits = (
+        points.withColumn("_offset", ticks(time))
+        .select("*", region)
+        .join(scales, [*keys, "_region"])
+        .selectExpr(*points.columns, "_offset", "explode(_scales) AS _scale", "false AS _is_copy")
+    )
+    both = pieces.unionByName(visits, allowMissingColumns=True).withColumn(BLOCK, F.expr("shiftright(_offset, _scale)"))
+    merged = _merge_halves(both, [*keys, "_scale"], points.columns, measures, near_closed=True, far_closed=True)
+    return merged.where(F.col(time).isNotNull()).drop(BLOCK)
+
+
 class _Half:
     """Gathers the running aggregates that measures ask of one half, naming each only once."""
 
@@ -105,15 +213,30 @@ def _over_frames(
     length = period // MICROSECOND
     if length <= 0:
         raise ValueError(f"a frame must have a positive length, got {period}")
-    near, far = _Half("near", keys, "ASC", near_closed), _Half("far", keys, "DESC", far_closed, member="_is_copy")
-    results = {name: name for name in rows.columns}
-    results |= {name: f"{measure(near, far)} AS {name}" for name, measure in measures.items()}
-    return (
+    copied = (
         rows.withColumn("_position", position)
         .selectExpr("*", f"pmod(_position, {length}) AS _offset", "explode(array(false, true)) AS _is_copy")
         .withColumn(BLOCK, F.expr(f"_position - _offset + IF(_is_copy, {length}, 0)"))
-        .repartition(*keys, BLOCK)
-        .selectExpr("*", *far.expressions())
+    )
+    if SPAN not in keys:
+        copied = copied.repartition(*keys, BLOCK)
+    return _merge_halves(copied, keys, rows.columns, measures, near_closed, far_closed)
+
+
+def _merge_halves(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    measures: Mapping[str, Measure],
+    near_closed: bool,
+    far_closed: bool,
+) -> DataFrame:
+    """``measures`` of a block's own rows up to each ``_offset`` together with its copied rows from there on."""
+    near, far = _Half("near", keys, "ASC", near_closed), _Half("far", keys, "DESC", far_closed, member="_is_copy")
+    results = {name: name for name in columns}
+    results |= {name: f"{measure(near, far)} AS {name}" for name, measure in measures.items()}
+    return (
+        blocked.selectExpr("*", *far.expressions())
         .where("NOT _is_copy")
         .selectExpr("*", *near.expressions())
         .selectExpr(*results.values(), BLOCK)

@@ -114,7 +114,7 @@ def item_features(
 
 def rolling_vitals(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
     """Statistics of each vital sign over the trailing feature window, at every time it was charted."""
-    instants = icu.vital_readings(charts, rules).groupBy(STAY, "itemid", "charttime").agg(*summarize("valuenum"))
+    readings, period = icu.vital_readings(charts, rules), rules.feature_hours * HOUR
     measures = {
         "n_values": frames.total("n"),
         "mean_value": frames.mean(),
@@ -122,7 +122,7 @@ def rolling_vitals(charts: DataFrame, rules: IcuRules = ICU) -> DataFrame:
         "max_value": frames.highest("high"),
         "std_value": frames.std(),
     }
-    framed = frames.trailing(instants, [STAY, "itemid"], "charttime", rules.feature_hours * HOUR, measures)
+    framed = frames.trailing_summary(readings, [STAY, "itemid"], "charttime", "valuenum", period, measures)
     return framed.select(STAY, clinical.item_name(rules.vitals).alias("item_name"), "charttime", *measures)
 
 

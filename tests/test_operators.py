@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nephra.functions import clock
 from nephra.functions.moments import summarize
-from nephra.operators import frames, joins
+from nephra.operators import blocks, frames, joins
 from nephra.operators.blocks import BLOCK, Running, range_blocks, time_blocks, with_next, with_running
 from nephra.operators.quantiles import exact_median, middle_values
 from nephra.operators.splits import SplitRatios, with_fold, with_split
@@ -170,3 +170,49 @@ def test_split_rejects_too_few_patients_and_bad_ratios(spark):
 def test_folds_differ_by_at_most_one_patient(spark):
     counts = with_fold(spark.range(103).toDF("subject_id")).groupBy("fold").count()
     assert dict(counts.collect()) == {0: 21, 1: 21, 2: 21, 3: 20, 4: 20}
+
+
+def test_one_dense_day_of_one_series_is_spread_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 60)
+    draw = random.Random(5)
+    dense = [(1, at(minutes=draw.randrange(0, 1440, 3)), draw.choice([None, 1.0, 2.5, 7.0])) for _ in range(900)]
+    rows = [*dense, *((key, at(hours), 4.0) for key in (1, 2) for hours in (-3, 24, 25.5, 47.95, 60))]
+    measures = {"count": frames.total("n"), "top": frames.highest("high"), "spread": frames.std()}
+    framed = frames.trailing_summary(spark.createDataFrame(rows, SERIES), ["key"], "time", "value", clock.DAY, measures)
+    framed = framed.withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(row[:2] for row in framed) == sorted({row[:2] for row in rows})
+    for key, time, count, top, spread, _ in framed:
+        values = [v for k, t, v in rows if k == key and time - clock.DAY < t <= time and v is not None]
+        assert (count, top) == (len(values), max(values, default=None))
+        assert spread == (pytest.approx(statistics.stdev(values)) if count > 1 else None)
+    assert len({row.task for row in framed if row.key == 1 and at(0) <= row.time < at(24)}) > 2
+
+
+def test_intervals_of_any_length_cover_the_right_points(spark):
+    draw = random.Random(6)
+
+    def moment() -> datetime:
+        return at(draw.randrange(0, 30), microseconds=draw.choice([-1, 0, 0, 1, 2, 500, 70_000_000]))
+
+    lengths = [timedelta(microseconds=n) for n in (0, 1, 2, 3, 1000)] + [timedelta(hours=n) for n in (1, 2)] + [PERIOD]
+    starts = [moment() for _ in range(400)]
+    intervals = [(draw.randint(1, 2), start, start + draw.choice(lengths), n) for n, start in enumerate(starts)]
+    points = list({(draw.randint(1, 3), moment()) for _ in range(300)})
+    parts = frames.covering(
+        spark.createDataFrame(points, "key int, time timestamp_ntz"),
+        spark.createDataFrame(intervals, "key int, opens timestamp_ntz, closes timestamp_ntz, number int"),
+        ["key"],
+        "time",
+        PERIOD,
+        {"number": frames.total("number")},
+    )
+    found = {(key, time): total for key, time, total in parts.groupBy("key", "time").sum("number").collect()}
+    for key, time in points:
+        assert found.get((key, time), 0) == sum(n for k, start, end, n in intervals if k == key and start <= time < end)
+
+
+def test_blocks_for_work_in_memory_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
+    sizes = [size for _, size in blocks.bounded_blocks(spark.range(8000), ["id"]).groupBy(BLOCK).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 300

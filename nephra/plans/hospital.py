@@ -7,14 +7,22 @@ results at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nephra.functions import clinical
+from nephra.functions.clock import interval
 from nephra.functions.moments import summarize
 from nephra.operators import frames
-from nephra.operators.blocks import fill_backwards, with_next
-from nephra.operators.joins import IS_LEFT, interleave, join_next, look_up
+from nephra.operators.blocks import (
+    SPAN,
+    fill_backwards,
+    overlapping_spans,
+    spans_as_blocks,
+    with_next,
+    with_second_ahead,
+)
+from nephra.operators.joins import IS_LEFT, interleave, look_up
 from nephra.rules import HOSPITAL, LABEL, HospitalRules
 
 PATIENT = ["subject_id"]
@@ -42,9 +50,10 @@ def creatinine_results(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> Data
     return labs.where(clinical.is_item([rules.creatinine]))
 
 
-def last_result() -> Column:
+def last_result(among: str = "true") -> Column:
     """Aggregate: id and value of the last among tied results, the one with the highest id, even if null."""
-    return F.expr("struct(max(labevent_id) AS labevent_id, max_by(valuenum, labevent_id) AS valuenum)")
+    chosen_id = f"IF({among}, labevent_id, NULL)"
+    return F.expr(f"struct(max({chosen_id}) AS labevent_id, max_by(valuenum, {chosen_id}) AS valuenum)")
 
 
 def per_result(labs: DataFrame, instants: DataFrame) -> DataFrame:
@@ -183,11 +192,17 @@ def with_horizon(events: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFram
     )
 
 
+def _is_feature_item(rules: HospitalRules) -> Column:
+    return F.lit(True) if rules.feature_items is None else F.col("itemid").isin(*rules.feature_items)
+
+
+def _feature_measures() -> dict[str, frames.Measure]:
+    return {"feat_mean": frames.mean(), "feat_max": frames.highest("high"), "feat_std": frames.std()}
+
+
 def feature_results(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
     """The masked inpatient results that features are made of."""
-    if rules.feature_items is not None:
-        labs = labs.where(F.col("itemid").isin(*rules.feature_items))
-    return clean_labs(inpatient(labs), rules)
+    return clean_labs(inpatient(labs).where(_is_feature_item(rules)), rules)
 
 
 def lab_panels(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
@@ -205,7 +220,7 @@ def lab_features(labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
     Unless ``rules.feature_items`` says otherwise all items are pooled, so ``curr_scr`` is the latest
     result of any kind.
     """
-    measures = {"feat_mean": frames.mean(), "feat_max": frames.highest("high"), "feat_std": frames.std()}
+    measures = _feature_measures()
     framed = frames.trailing(lab_panels(labs, rules), ADMISSION, "charttime", rules.feature_window, measures)
     return framed.select(*INSTANT, *measures, F.col("last.valuenum").alias("curr_scr"))
 
@@ -215,22 +230,50 @@ def with_change_from_baseline(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"scr_ratio": F.try_divide(current, baseline), "scr_delta": current - baseline})
 
 
+def patient_features(admitted: DataFrame) -> DataFrame:
+    """What the model knows of each admission of a cohort, apart from its labs."""
+    gender = clinical.flag(clinical.is_male()).alias("gender")
+    return admitted.select(*ADMISSION, *PATIENT, "age", gender, "baseline_scr")
+
+
+def _combined_instants(labs: DataFrame, rules: HospitalRules) -> DataFrame:
+    """The feature panel and the creatinine of every instant, from one pass over the results."""
+    kinds = {"is_feature": _is_feature_item(rules), "is_creatinine": clinical.is_item([rules.creatinine])}
+    return (
+        clean_labs(inpatient(labs), rules)
+        .withColumns(kinds)
+        .where("is_feature OR is_creatinine")
+        .groupBy(*INSTANT)
+        .agg(
+            *summarize("IF(is_feature, valuenum, NULL)"),
+            last_result("is_feature")["valuenum"].alias("last_feature"),
+            F.count_if("is_creatinine").alias("n_creatinine"),
+            F.expr("min(IF(is_creatinine, valuenum, NULL)) AS low_creatinine"),
+            last_result("is_creatinine")["valuenum"].alias("curr_scr"),
+        )
+    )
+
+
 def cohort_samples(admitted: DataFrame, labs: DataFrame, rules: HospitalRules = HOSPITAL) -> DataFrame:
     """One labelled sample per lab result of the cohort ``admitted``.
 
-    A sample takes the label of the first creatinine result at or after it, and is dropped if that has none.
-    Features are made for all of ``labs``, so narrow those with ``joins.keep_keys`` if the cohort is small.
+    A sample takes the label of the first creatinine result at or after it, which is the ``recent_aki`` of the second,
+    and is dropped if there is none. Features, events and labels all run on one shuffle of the cohort's instants.
     """
-    encoded = admitted.withColumn("gender", clinical.flag(clinical.is_male()))
-    events = creatinine_events(encoded, creatinine_instants(labs, rules), rules)
-    # The admission's own columns travel with the label, which spares a second join to the cohort.
-    labels = with_recent_injury(events, rules).select(
-        *INSTANT, training_label(F.col("n_rows") == 1), "subject_id", "age", "gender", "baseline_scr"
-    )
+    instants = look_up(_combined_instants(labs, rules), patient_features(admitted), ADMISSION)
+    reach = max(rules.feature_window, rules.rise_window + rules.label_window)
+    rows, span = overlapping_spans(instants, ADMISSION, "charttime", reach), [*ADMISSION, SPAN]
+    rows = frames.trailing(rows, span, "charttime", rules.feature_window, _feature_measures())
+    rows = frames.trailing(rows, span, "charttime", rules.rise_window, {"recent_low": frames.lowest("low_creatinine")})
+
+    injured = clinical.creatinine_rose(F.col("recent_low"), rules.min_rise, rules.min_ratio)
+    last_event = F.max(F.when(injured, F.col("charttime"))).over(Window.partitionBy(*span).orderBy("charttime"))
+    recent_aki = clinical.flag(last_event > F.col("charttime") - interval(rules.label_window))
+    rows = spans_as_blocks(rows.withColumn("recent_aki", F.when(F.col("n_creatinine") > 0, recent_aki)))
     labelled = (
-        join_next(lab_features(labs, rules), labels, ADMISSION, "charttime", "match")
-        .select(*INSTANT, *LAB_FEATURES, *(f"match.{name}" for name in labels.columns if name not in INSTANT))
+        with_second_ahead(rows, ADMISSION, "charttime", "recent_aki", is_double="n_creatinine > 1", name=LABEL)
         .where(F.col(LABEL).isNotNull())
+        .withColumn("curr_scr", F.col("last_feature"))
     )
     return with_change_from_baseline(per_result(feature_results(labs, rules), labelled)).select(*SAMPLE_COLUMNS)
 

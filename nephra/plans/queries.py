@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nephra.operators.hourly import hour_start
 from nephra.operators.splits import with_split
-from nephra.plans import features, hospital, icu
+from nephra.plans import as_known, features, hospital, icu
 from nephra.plans.hospital import INSTANT
 from nephra.plans.icu import STAY
 from nephra.rules import CREATININE, HOSPITAL, LABEL
@@ -79,6 +79,14 @@ def rolling_lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def as_known_lab_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inpatient lab result with statistics of those results of the last 24 hours that were stored by then."""
+    labs = read_table(spark, data_dir, "labevents")
+    return hospital.per_result(labs, as_known.lab_features(labs)).select(
+        "labevent_id", *INSTANT, "n_known", "n_pending", *hospital.LAB_FEATURES
+    )
+
+
 def next_creatinine_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inpatient lab result with the next creatinine of its admission and the hours until then."""
     return features.next_creatinine(read_table(spark, data_dir, "labevents"))

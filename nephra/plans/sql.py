@@ -291,3 +291,26 @@ SELECT stay_id, charttime, sum(intake) AS intake_ml, sum(output) AS output_ml,
 FROM flows GROUP BY stay_id, charttime
 WINDOW so_far AS (PARTITION BY stay_id ORDER BY charttime)
 """
+
+AS_KNOWN_LAB_FEATURES = f"""
+WITH labs AS (SELECT c.*, storetime FROM ({CLEAN_LAB_EVENTS}) c JOIN labevents USING (labevent_id)),
+pairs AS (
+    SELECT t.hadm_id, t.charttime AS t, f.* EXCLUDE (hadm_id), coalesce(f.storetime <= t.charttime, false) AS known
+    FROM (SELECT DISTINCT hadm_id, charttime FROM labs) t JOIN labs f
+      ON f.hadm_id = t.hadm_id AND f.charttime > t.charttime - INTERVAL 24 HOUR AND f.charttime <= t.charttime)
+SELECT labevent_id, features.* FROM labs JOIN (
+    SELECT hadm_id, t AS charttime, count(*) FILTER (known) AS n_known, count(*) FILTER (NOT known) AS n_pending,
+           avg(valuenum) FILTER (known) AS feat_mean, max(valuenum) FILTER (known) AS feat_max,
+           stddev_samp(valuenum) FILTER (known) AS feat_std,
+           last(valuenum ORDER BY pairs.charttime, labevent_id) FILTER (known) AS curr_scr
+    FROM pairs GROUP BY hadm_id, t) features USING (hadm_id, charttime)
+"""
+
+MIDNIGHT_FEATURES = f"""
+SELECT date_trunc('day', c.charttime - INTERVAL 1 MICROSECOND)::TIMESTAMP + INTERVAL 1 DAY AS list_time, c.hadm_id,
+       last(labevent_id ORDER BY c.charttime, labevent_id) AS last_labevent_id, count(*) AS n_known,
+       avg(c.valuenum) AS feat_mean, max(c.valuenum) AS feat_max, stddev_samp(c.valuenum) AS feat_std,
+       last(c.valuenum ORDER BY c.charttime, labevent_id) AS curr_scr
+FROM ({CLEAN_LAB_EVENTS}) c JOIN labevents USING (labevent_id)
+WHERE storetime <= list_time AND c.hadm_id IN (SELECT hadm_id FROM ({HOSPITAL_COHORT})) GROUP BY ALL
+"""

@@ -67,7 +67,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "hadm_id": admission if draw.random() < 0.85 else None,
             "itemid": draw.choice([50912, 50912, 50971, 59040, 51000]),
             "charttime": (time := moment(patient, 24, 6)),
-            "storetime": draw.choice([None, time + timedelta(hours=24), time + timedelta(hours=25)]),
+            "storetime": draw.choice([None, time + timedelta(hours=24), time + timedelta(hours=labevent_id % 27 - 1)]),
             "valuenum": draw.choice(odd_values if draw.random() < 0.12 else [0.8, 0.8, 0.9, 1.0, 1.1, 1.2, 1.4]),
             "valueuom": draw.choice(["mg/dL", "MG/DL", None]),
             "comments": draw.choice([*_TEXTS, "two\nlines"]),

@@ -80,6 +80,23 @@ def test_samples(spark, ward):
     ]
 
 
+def test_a_result_counts_only_once_it_is_stored(spark, tmp_path):
+    results = [(0, at(0), 1), (2, at(5), 9), (4, None, 50), (5, at(6), 2), (24, at(20), None), (60, at(61), 3)]
+    labs = [
+        dict(labevent_id=n, hadm_id=1, itemid=POTASSIUM, charttime=at(hours), storetime=stored, valuenum=x)
+        for n, (hours, stored, x) in enumerate(results)
+    ]
+    features = queries.as_known_lab_features(spark, write_tables(tmp_path, labevents=labs))
+    assert rows_of(features, "labevent_id", "n_known", "n_pending", "feat_mean", "feat_max", "curr_scr") == [
+        (0, 1, 0, 1.0, 1.0, 1.0),
+        (1, 1, 1, 1.0, 1.0, 1.0),
+        (2, 1, 2, 1.0, 1.0, 1.0),
+        (3, 2, 2, 5.0, 9.0, 9.0),
+        (4, 3, 1, 5.5, 9.0, None),
+        (5, 0, 1, None, None, None),
+    ]
+
+
 def test_rules_are_arguments(spark, ward):
     rules = replace(HOSPITAL, adult_age=16, end_stage_codes=("N184",))
     admitted = hospital.cohort(*read_tables(spark, ward, *HOSPITAL_TABLES), rules)

@@ -11,6 +11,7 @@ from nephra.plans import queries
 EVENT_LEVEL = [
     queries.hospital_samples,
     queries.hospital_forward_labels,
+    queries.as_known_lab_features,
     queries.next_creatinine_asof,
     queries.preadmission_lab_summary,
     queries.lab_item_features_wide,
@@ -43,5 +44,18 @@ def test_charts_are_scanned_once_with_items_and_columns_pushed_down(spark, tiny_
     assert re.findall(r"(\w+):\w", columns) == ["stay_id", "charttime", "itemid", "valuenum"]
 
 
+def test_hospital_samples_need_few_scans_and_shuffles_and_frame_only_the_cohort(spark, tiny_dir, capsys):
+    plan = plan_of(queries.hospital_samples(spark, tiny_dir), capsys)
+    assert len(re.findall(r"labevents\.parquet\]", plan)) <= 3
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
+    assert 0 < len(shuffles) <= 10
+    (framed,) = (columns for columns, keys in shuffles if "_block_span" in keys)
+    assert "baseline_scr" in framed
+
+
+def test_sparse_vital_readings_are_shuffled_once(spark, tiny_dir, capsys):
+    assert len(re.findall(r"\) Exchange\n", plan_of(queries.rolling_vital_features(spark, tiny_dir), capsys))) == 1
+
+
 def test_splitting_does_not_shuffle_the_rows(spark, tiny_dir, capsys):
     assert "Exchange" not in plan_of(queries.patient_split(spark, tiny_dir), capsys)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nephra.evaluation import bootstrap, calibration, decisions, monitoring, ranking
+from nephra.evaluation import bootstrap, calibration, decisions, monitoring, ranking, suppression
 from nephra.evaluation.monitoring import MODEL
 from nephra.evaluation.scores import judged, score_counts, with_decision
 from nephra.plans.queries import load_creatinine_events
@@ -66,6 +66,11 @@ def alert_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.lead_times(_scores(spark, data_dir), creatinine_onsets(load_creatinine_events(spark, data_dir)))
 
 
+def alert_suppression_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that staff would get if each silenced its model for that admission for 24 hours."""
+    return suppression.replay_alerts(_scores(spark, data_dir))
+
+
 def auroc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUROC per year and overall, from one cheap pass, with certain bounds."""
     years = F.explode(F.array(F.year("scored_at").cast("string"), F.lit("all")))

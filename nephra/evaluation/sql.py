@@ -105,3 +105,16 @@ FROM (SELECT *, predicted = 1 AND scored_at >= onset_time - INTERVAL 24 HOUR AND
       FROM ({SCORE_DECISIONS}) JOIN ({CREATININE_ONSETS}) USING (hadm_id))
 GROUP BY model_name, hadm_id, onset_time
 """
+
+ALERT_SUPPRESSION_REPLAY = """
+WITH RECURSIVE triggers AS (SELECT * FROM risk_scores WHERE probability BETWEEN 0.54 AND 1),
+sent AS (
+    SELECT model_name, hadm_id, 1 AS alert_no, min(scored_at) AS alert_time FROM triggers GROUP BY ALL
+    UNION ALL
+    SELECT model_name, hadm_id, alert_no + 1, min(scored_at) FROM sent JOIN triggers USING (model_name, hadm_id)
+    WHERE scored_at >= alert_time + INTERVAL 24 HOUR GROUP BY ALL)
+SELECT model_name, hadm_id, alert_no, alert_time, count(DISTINCT scored_at) - 1 AS n_silenced,
+       max(probability) AS peak_probability, bool_or(outcome = 1) FILTER (outcome IN (0, 1)) AS confirmed
+FROM sent JOIN triggers USING (model_name, hadm_id)
+WHERE scored_at >= alert_time AND scored_at < alert_time + INTERVAL 24 HOUR GROUP BY ALL
+"""

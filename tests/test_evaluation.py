@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from nephra.evaluation import bootstrap, calibration, decisions, queries, ranking, sql
+from nephra.evaluation import bootstrap, calibration, decisions, queries, ranking, sql, suppression
 from nephra.evaluation.scores import score_counts
-from tests.support import assert_same_rows, pair_auroc, run_sql
+from nephra.sources.tables import SCHEMAS
+from tests.support import assert_same_rows, at, pair_auroc, rows_of, run_sql
 
 SCORES = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.54), (0, 0.5), (0, 0.3), (1, 0.3), (0, 0.1)]
 
@@ -19,6 +20,24 @@ def test_measures_worked_out_by_hand(spark):
     assert decisions.confusion(scores, ["model"]).first() == ("m", 3, 1, 1, 3, 0)
 
 
+def test_net_benefit_worked_out_by_hand(spark):
+    scores = spark.createDataFrame([("m", *row) for row in SCORES], "model string, outcome int, probability double")
+    curve = decisions.net_benefit(decisions.sweep(scores.selectExpr("*", "1 AS subject_id"), ["model"]), ["model"])
+    assert rows_of(curve.where("threshold_pct IN (20, 52)"), *curve.columns[1:]) == [
+        (20, round((4 - 3 / 4) / 8, 6), (4 - 4 / 4) / 8, True),
+        (52, round((3 - 52 / 48) / 8, 6), round((4 - 4 * 52 / 48) / 8, 6), True),
+    ]
+    assert not curve.where("threshold_pct = 75").first().is_useful
+
+
+def test_silenced_triggers_never_extend_the_silence(spark):
+    log = [(0, 0.6, 0), (23, 0.9, None), (23, 0.7, 1), (24, 0.54, None), (30, 0.5, 1), (47, 0.8, None), (49, 1.0, 0)]
+    rows = [("m", 1, 1, at(hours), probability, outcome) for hours, probability, outcome in log]
+    alerts = suppression.replay_alerts(spark.createDataFrame(rows, SCHEMAS["risk_scores"]))
+    expected = [(1, at(0), 1, 0.9, True), (2, at(24), 1, 0.8, None), (3, at(49), 0, 1.0, False)]
+    assert rows_of(alerts, *alerts.columns[2:]) == expected
+
+
 def test_class_report_of_a_large_matrix(spark):
     matrix = spark.createDataFrame([(6_088_002, 1_865_022, 716_111, 902_788)], list(decisions.CELLS))
     lines = decisions.class_report(matrix, []).collect()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in children(spark, path)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a plain or compressed text file, with its ending, read without touching the rest."""
     system, location = _locate(spark, path)
@@ -100,3 +106,28 @@ def finished_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """What :func:`mark_finished` recorded, or None if the folder is missing or half written."""
     record = read_json(spark, f"{folder}/{_FINISHED}")
     return record if record and record["finished"] else None
+
+
+def _state_beside(path: str) -> str:
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}.state"
+
+
+@contextmanager
+def rewriting(spark: SparkSession, paths: Iterable[str]) -> Iterator[None]:
+    """Mark tables as half written until the ``with`` block has ended well, so that none counts before all do.
+
+    The marks lie beside the tables, where overwriting a table cannot take them away.
+    """
+    states = [_state_beside(path) for path in paths]
+    for state in states:
+        write_json(spark, state, {"finished": False})
+    yield
+    for state in states:
+        write_json(spark, state, {"finished": True})
+
+
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`rewriting` has begun on ``path`` and not ended."""
+    state = _state_beside(path)
+    return exists(spark, state) and read_json(spark, state) != {"finished": True}

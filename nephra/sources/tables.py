@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nephra.sources import files
+
 SCHEMAS = {
     "patients": "subject_id bigint, gender string, anchor_age int, anchor_year int",
     "admissions": "hadm_id bigint, subject_id bigint, admittime timestamp_ntz, dischtime timestamp_ntz",
@@ -48,8 +50,19 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder of files. One whose staging has not ended is refused."""
+    path = table_path(data_dir, table)
+    if files.is_half_written(spark, path):
+        raise FileNotFoundError(f"{path} is half written; stage it again")
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def store_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
+    """Write ``<folder>/<table>.parquet``, replacing earlier output, and return it as stored."""
+    path = table_path(folder, table)
+    with files.rewriting(rows.sparkSession, [path]):
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nephra.operators.joins import keep_keys, key_filter
+from nephra.functions import clinical
+from nephra.operators.joins import keep_keys
 from nephra.plans import hospital
 from nephra.rules import HOSPITAL, HospitalRules
 from nephra.session import cached, checkpoint
@@ -26,10 +29,15 @@ def ingest(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def results_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """A stored table with one row per lab result: the labs themselves, or the hospital samples."""
+    """The stored labs, one row per result."""
     return KeyedTable(spark, folder, ["labevent_id"])
 
 
+def samples_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored hospital samples, bucketed by admission."""
+    return KeyedTable(spark, folder, ["hadm_id", "labevent_id"])
+
+
 def store_labs(table: KeyedTable, labs: DataFrame) -> None:
     """Start the stored labs from a full export. Its rows have no delivery and the ``origin`` kept."""
     no_delivery = ("CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no")
@@ -61,25 +69,44 @@ def refresh_samples(
 
     The samples carry the version number of the labs they were built from, so a refresh that was stopped or
     has already run is safe to repeat. The first call builds all samples.
+
+    The labs are bucketed by result, so two narrow copies are kept beside the samples: the creatinine results by
+    patient, for baselines, and the inpatient results by admission. A refresh reads only the affected buckets of each.
     """
     version, built_from = labs.version(), samples.version()
-    current = labs.read(version)
+    if built_from == version:
+        return
+    by_patient, by_admission = (
+        replace(samples, folder=f"{samples.folder}/labs-by-{key}", keys=[key, "labevent_id"])
+        for key in ("subject_id", "hadm_id")
+    )
+
+    def update_copies(new: DataFrame, old: DataFrame | None = None) -> None:
+        for copy, kept in ((by_patient, clinical.is_item([rules.creatinine])), (by_admission, "hadm_id IS NOT NULL")):
+            rows = new.where(kept).select("subject_id", *hospital.LAB_COLUMNS)
+            if old is None:
+                copy.replace(version, rows)
+            else:
+                copy.merge(version, rows, deletes=old.where(kept), onto=built_from)
+
     if built_from is None:
-        samples.replace(version, hospital.samples(patients, admissions, diagnoses, current, rules))
-    if built_from in (None, version):
+        update_copies(labs.read(version))
+        samples.replace(version, hospital.samples(patients, admissions, diagnoses, labs.read(version), rules))
         return
 
     changed = checkpoint(labs.changed_keys(built_from, version))
-    old_and_new = labs.read(built_from, only=changed).unionByName(labs.read(version, only=changed))
-    links = checkpoint(old_and_new.select("subject_id", "hadm_id").distinct())
+    old, new = (checkpoint(labs.read(as_of, only=changed)) for as_of in (built_from, version))
+    update_copies(new, old)
     # A result moves the baselines of its own patient and the features of whoever its admission belongs to.
-    owners = admissions.join(links, "hadm_id", "left_semi")
-    affected = key_filter(checkpoint(links.select("subject_id").union(owners.select("subject_id")).distinct()))
+    links = old.unionByName(new).select("subject_id", "hadm_id")
+    owners = admissions.join(links.select("hadm_id").distinct(), "hadm_id", "left_semi")
+    affected = checkpoint(links.select("subject_id").union(owners.select("subject_id")).distinct())
 
-    admitted = checkpoint(hospital.cohort(patients, affected(admissions), diagnoses, affected(current), rules))
-    their_labs = checkpoint(keep_keys(current, admitted.select("hadm_id")).select(*hospital.LAB_COLUMNS))
-    rebuilt = hospital.cohort_samples(admitted, their_labs, rules)
-    samples.merge(version, rebuilt, deletes=affected(samples.read()))
+    theirs = checkpoint(keep_keys(admissions, affected))
+    admitted = hospital.cohort(patients, theirs, diagnoses, by_patient.read(only=affected), rules)
+    their_labs = checkpoint(by_admission.read(only=theirs.select("hadm_id")))
+    outdated = their_labs.unionByName(hospital.inpatient(old).select(*their_labs.columns))
+    samples.merge(version, hospital.cohort_samples(admitted, their_labs, rules), deletes=outdated)
 
 
 def update_hospital_dataset(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -87,7 +114,7 @@ def update_hospital_dataset(spark: SparkSession, data_dir: str, folder: str) ->
 
     The first run stores both from the tables in ``data_dir`` beforehand.
     """
-    labs, samples = (results_table(spark, f"{folder}/{name}") for name in ("labs", "samples"))
+    labs, samples = results_table(spark, f"{folder}/labs"), samples_table(spark, f"{folder}/samples")
     records = read_tables(spark, data_dir, "patients", "admissions", "diagnoses_icd")
     if labs.version() is None:
         store_labs(labs, read_table(spark, data_dir, "labevents"))

@@ -64,12 +64,14 @@ def can_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= _BROADCAST_KEYS
 
 
-def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame, count: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose key is in ``wanted``, a cached or checkpointed table of ids.
 
     Few keys are broadcast, so rows are filtered where they lie. Beyond the limit the join shuffles.
+    They are counted here unless the caller knows their ``count``.
     """
-    side = F.broadcast(wanted) if can_broadcast(wanted) else wanted
+    are_few = can_broadcast(wanted) if count is None else count <= _BROADCAST_KEYS
+    side = F.broadcast(wanted) if are_few else wanted
     return lambda rows: rows.join(side, wanted.columns, "left_semi").select(*rows.columns)
 
 

@@ -1,48 +1,62 @@
 """Upserts on plain Parquet folders, for jobs that must be safe to run twice.
 
-Parquet cannot be changed in place, and rewriting a large table for a small change is wasteful. So each
-change is written to a numbered folder of its own, and reading lays the changes over the last full copy.
-A folder counts only once it is marked finished, and writing the latest number again replaces it. Superseded
-folders are left to the storage's retention rules.
+Parquet cannot be changed in place, and rewriting a large table for a small change is wasteful. So rows are dealt
+into buckets by their first key, each change is written to a numbered folder of its own, and reading lays a bucket's
+changes over its last full copy. Looking up, changing and compacting touch only the buckets concerned.
+
+A folder counts only once it is marked finished, and its mark lists what every bucket then consists of. Writing the
+latest number again replaces it. Superseded folders are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nephra.operators.joins import key_filter
 from nephra.session import union_all
 from nephra.sources import files
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(changes|full)")
+_FOLDER_NAME = re.compile(r"(\d{10})-(changes|compacted|full)")
+_BUCKET = "key_bucket"
+
 
+class _Layout(NamedTuple):
+    """The table after one write: the folders that count, oldest first, each with its buckets that count."""
 
-class _Part(NamedTuple):
     version: int
-    is_full: bool
-    path: str
     schema: str
+    buckets: int
+    parts: dict[str, list[int]]
+
+
+def _holds_changes(part: str) -> bool:
+    return part.endswith("-changes")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key. A new full copy is written after ``max_changes`` changes."""
+    """A stored table with one row per key. A bucket is compacted once it has more than ``max_changes`` changes.
+
+    The number of ``buckets`` is fixed when the whole table is stored; by default it is that of shuffle partitions.
+    """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     max_changes: int = 16
+    buckets: int | None = None
 
     def version(self) -> int | None:
         """The number of the latest finished write, or None if there has been none."""
-        return next((part.version for part in self._newest_first(None)), None)
+        return next((layout.version for layout in self._newest_first(None)), None)
 
     def existed_before(self, version: int) -> bool:
         return any(self._newest_first(version - 1))
@@ -54,76 +68,109 @@ class KeyedTable:
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after the write numbered ``as_of``.
 
-        ``only`` holds values of some key columns. Other rows are then dropped before anything is shuffled.
+        ``only`` holds values of the first key. Just their buckets are then read, and within those just the row
+        groups in their range.
         """
-        parts = self._parts(as_of)
-        if not parts:
+        layout = next(self._newest_first(as_of), None)
+        if layout is None:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        full, *changes = map(self._load, parts)
-        if only is not None:
-            full, *changes = map(key_filter(only), (full, *changes))
-        if not changes:
-            return full
-        changed = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
-        newest_first = Window.partitionBy(*self.keys).orderBy("_age", "_deleted")
-        current = changed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1 AND NOT _deleted")
-        kept = full.join(changed, list(self.keys), "left_anti")
-        return kept.select(*full.columns).unionByName(current.select(*full.columns))
+        if only is None:
+            return self._overlay(layout, self._load(layout, range(layout.buckets)))
+        key = F.col(self.keys[0]).cast(self._empty(layout).schema[self.keys[0]].dataType)
+        touched, count, least, greatest = only.agg(
+            F.collect_set(_bucket_of(key, layout.buckets)), F.count("*"), F.min(key), F.max(key)
+        ).first()
+        wanted, in_range = key_filter(only, count), key.between(least, greatest)
+        parts = {name: wanted(rows.where(in_range)) for name, rows in self._load(layout, touched).items()}
+        return self._overlay(layout, parts)
 
     def changed_keys(self, after: int, up_to: int) -> DataFrame:
         """The keys that the writes numbered above ``after``, and at most ``up_to``, may have touched."""
-        written: dict[int, _Part] = {}
-        for part in itertools.takewhile(lambda part: part.version > after, self._newest_first(up_to)):
-            written[part.version] = part
-        if any(part.is_full for part in written.values()):
-            touched = [self.read(after), self.read(up_to)]
-        else:
-            touched = [self._load(part) for part in written.values()]
+        newer = itertools.takewhile(lambda layout: layout.version > after, self._newest_first(up_to))
+        # Where a change was followed by a compaction, the change comes second and so is the one that stays.
+        touched = []
+        for layout in {layout.version: layout for layout in newer}.values():
+            name, buckets = list(layout.parts.items())[-1]
+            if not _holds_changes(name):
+                touched = [self.read(after), self.read(up_to)]
+                break
+            touched += [self._empty(layout), *self._load(layout._replace(parts={name: buckets}), buckets).values()]
         return union_all(rows.select(*self.keys) for rows in touched).distinct()
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(version, "full", rows)
+        buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write(_Layout(version, rows.schema.toDDL(), buckets, {}), "full", rows)
 
-    def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts``, and remove those keys of ``deletes`` that are not among them."""
-        if not self.existed_before(version):
+    def merge(
+        self, version: int, upserts: DataFrame, deletes: DataFrame | None = None, onto: int | None = None
+    ) -> None:
+        """Insert or replace ``upserts``, and remove those keys of ``deletes`` that are not among them.
+
+        The change applies to the version before it, or to the version ``onto``, which discards those in between.
+        """
+        before = next(self._newest_first(version - 1 if onto is None else onto), None)
+        if before is None:
             self.replace(version, upserts)
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._write(version, "changes", changes)
-        if len(self._parts(version)) > self.max_changes:
-            self.replace(version, self.read(version))
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if version < (self.version() or 0):
-            raise ValueError(f"{self.folder} is already past version {version}")
-        path = f"{self.folder}/{version:010}-{kind}"
+        layout = self._write(before._replace(version=version), "changes", changes)
+
+        changed = Counter(itertools.chain(*(layout.parts[name] for name in filter(_holds_changes, layout.parts))))
+        if due := {bucket for bucket, times in changed.items() if times > self.max_changes}:
+            others = {name: sorted(set(buckets) - due) for name, buckets in layout.parts.items()}
+            self._write(layout._replace(parts=others), "compacted", self._overlay(layout, self._load(layout, due)))
+
+    def _write(self, below: _Layout, kind: str, rows: DataFrame) -> _Layout:
+        """Store ``rows`` as one more folder on top of the parts ``below``."""
+        if below.version < (self.version() or 0):
+            raise ValueError(f"{self.folder} is already past version {below.version}")
+        name = f"{below.version:010}-{kind}"
+        path = f"{self.folder}/{name}"
         files.mark_unfinished(self.spark, path)
-        rows.write.mode("overwrite").parquet(path)
-        files.mark_finished(self.spark, path, schema=rows.schema.toDDL())
-
-    def _load(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(part.schema).parquet(part.path)
+        # Rebalancing merges small buckets into one task and splits that of a hot key over several.
+        dealt = rows.withColumn(_BUCKET, _bucket_of(F.col(self.keys[0]), below.buckets)).hint("rebalance", _BUCKET)
+        writer = dealt.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        written = sorted(int(child.removeprefix(f"{_BUCKET}=")) for child in files.children(self.spark, path))
+        layout = below._replace(parts={part: held for part, held in below.parts.items() if held} | {name: written})
+        files.mark_finished(self.spark, path, layout=layout._asdict())
+        return layout
+
+    def _load(self, layout: _Layout, buckets: Iterable[int]) -> dict[str, DataFrame]:
+        """The rows of ``buckets`` in each part that has any."""
+        loaded, buckets = {}, set(buckets)
+        for name, held in layout.parts.items():
+            if paths := [f"{self.folder}/{name}/{_BUCKET}={bucket}" for bucket in held if bucket in buckets]:
+                schema = f"{layout.schema}, _deleted boolean" if _holds_changes(name) else layout.schema
+                loaded[name] = self.spark.read.schema(schema).parquet(*paths)
+        return loaded
+
+    def _empty(self, layout: _Layout) -> DataFrame:
+        return self.spark.createDataFrame([], layout.schema).limit(0)
+
+    def _overlay(self, layout: _Layout, parts: dict[str, DataFrame]) -> DataFrame:
+        full = union_all([rows for name, rows in parts.items() if not _holds_changes(name)] or [self._empty(layout)])
+        changes = [rows for name, rows in parts.items() if _holds_changes(name)]
+        if not changes:
+            return full
+        changed = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
+        newest_first = Window.partitionBy(*self.keys).orderBy("_age", "_deleted")
+        current = changed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1 AND NOT _deleted")
+        kept = full.join(changed, list(self.keys), "left_anti")
+        return kept.select(*full.columns).unionByName(current.select(*full.columns))
 
-    def _newest_first(self, as_of: int | None) -> Iterator[_Part]:
-        """The finished folders. Where a change was followed by a full copy, the copy comes first."""
+    def _newest_first(self, as_of: int | None) -> Iterator[_Layout]:
+        """What the finished folders record. Where a change was followed by a compaction, that comes first."""
         for name in reversed(files.children(self.spark, self.folder)):
-            match, path = _FOLDER_NAME.fullmatch(name), f"{self.folder}/{name}"
+            match = _FOLDER_NAME.fullmatch(name)
             if match and (as_of is None or int(match[1]) <= as_of):
-                if record := files.finished_record(self.spark, path):
-                    yield _Part(int(match[1]), match[2] == "full", path, record["schema"])
-
-    def _parts(self, as_of: int | None = None) -> list[_Part]:
-        """The last full copy up to ``as_of`` and the changes since, oldest first."""
-        parts = []
-        for part in self._newest_first(as_of):
-            parts.append(part)
-            if part.is_full:
-                return parts[::-1]
-        if parts:
-            raise FileNotFoundError(f"{self.folder} has changes but no full copy to apply them to")
-        return []
+                if record := files.finished_record(self.spark, f"{self.folder}/{name}"):
+                    yield _Layout(**record["layout"])
+
+
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))

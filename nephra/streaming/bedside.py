@@ -13,19 +13,26 @@ from nephra.plans import icu
 from nephra.plans.icu import STAY, STAY_HOUR
 from nephra.rules import ICU, IcuRules
 from nephra.session import checkpoint
-from nephra.sources.keyed_table import KeyedTable
-from nephra.streaming.job import StreamJob, changed, with_history
+from nephra.streaming.job import StreamJob, changed
 
 
-def _add_hours(stored: KeyedTable, arrived: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's hourly sums to the stored ones, and return all hours of the stays it touches."""
-    sums = [F.sum(name).alias(name) for name in arrived.columns if name not in STAY_HOUR]
-    hours = with_history(stored, arrived, batch_id, STAY, sums)
-    stored.merge(batch_id, changed(hours))
-    return hours
+class _HourlyJob(StreamJob):
+    """A job that stores hourly sums per stay and needs the stays' body ``weights``."""
 
+    def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, rules: IcuRules = ICU) -> None:
+        super().__init__(spark, folder)
+        self._weights, self._rules = checkpoint(weights.select(STAY, "weight")), rules
+        self._hours = self._table("hours", STAY_HOUR)
 
-class OliguriaAlerts(StreamJob):
+    def _add_hours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's hourly sums to the stored ones, and return all hours of the stays it touches."""
+        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in STAY_HOUR]
+        hours = self._with_history(self._hours, arrived, batch_id, sums)
+        self._hours.merge(batch_id, changed(hours))
+        return hours
+
+
+class OliguriaAlerts(_HourlyJob):
     """The stay hours whose mean urine rate signals injury, given ``icu.stay_weights``.
 
     Hourly volumes are stored. A reading, however late, revises its own hour and the following ones whose
@@ -35,18 +42,13 @@ class OliguriaAlerts(StreamJob):
     feeds = ["outputevents"]
     keys = [STAY, "charttime"]
 
-    def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, rules: IcuRules = ICU) -> None:
-        super().__init__(spark, folder)
-        self._weights, self._rules = checkpoint(weights.select(STAY, "weight")), rules
-        self._hours = self._table("hours", STAY_HOUR)
-
     def prepare(self, outputs: DataFrame) -> DataFrame:
         return outputs.select(STAY, "charttime", "itemid", "value")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rules = self._rules
-        hours = _add_hours(self._hours, icu.output_hours(batch, rules), batch_id)
-        revised = checkpoint(
+        hours = self._add_hours(icu.output_hours(batch, rules), batch_id)
+        revised = self._hold(
             icu.with_oliguria(icu.with_urine_rate(hours, self._weights), rules)
             .withColumn("is_revised", F.max("is_changed").over(hours_up_to(STAY, rules.oliguria_hours)))
             .where("is_revised")
@@ -85,7 +87,7 @@ class VitalWindows(StreamJob):
         # Shuffled by stay before they are copied into windows, the copies never travel.
         hours = icu.vital_hours(batch, rules).withColumns(first_hours).repartition(STAY)
         arrived = into_windows(hours, rules.feature_hours).groupBy(*STAY_HOUR).agg(*combine)
-        self.table.merge(batch_id, changed(with_history(self.table, arrived, batch_id, STAY, combine)))
+        self.table.merge(batch_id, changed(self._with_history(self.table, arrived, batch_id, combine)))
 
     def read(self) -> DataFrame:
         from_first_hour = {}
@@ -95,7 +97,7 @@ class VitalWindows(StreamJob):
         return icu.one_row_per_vital(self.table.read().withColumns(from_first_hour), self._rules)
 
 
-class IcuRiskScores(StreamJob):
+class IcuRiskScores(_HourlyJob):
     """Each stay's current features and risk, from the chart feed, the output feed and a saved model.
 
     The current window is the one that ends with the stay's latest vital sign. Hourly sums of both feeds
@@ -108,10 +110,8 @@ class IcuRiskScores(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, weights: DataFrame, model_path: str, rules: IcuRules = ICU
     ) -> None:
-        super().__init__(spark, folder)
-        self._weights, self._rules = checkpoint(weights.select(STAY, "weight")), rules
+        super().__init__(spark, folder, weights, rules)
         self._model = BoostedModel.load(spark, model_path)
-        self._hours = self._table("hours", STAY_HOUR)
 
     def prepare(self, charts: DataFrame, outputs: DataFrame) -> DataFrame:
         shared = (STAY, "charttime", "itemid")
@@ -121,6 +121,6 @@ class IcuRiskScores(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rules = self._rules
         arrived = icu.stay_hours(batch.where("is_chart"), batch.where("NOT is_chart"), rules)
-        hours = _add_hours(self._hours, arrived, batch_id)
+        hours = self._add_hours(arrived, batch_id)
         current = icu.latest_features(icu.with_urine_rate(hours, self._weights), rules)
         self.table.merge(batch_id, with_decision(self._model.score(current)), deletes=hours.select(STAY).distinct())

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nephra.session import checkpoint
+from nephra.session import cached
 from nephra.sources.keyed_table import KeyedTable
 
 
@@ -20,16 +21,20 @@ class StreamJob(ABC):
     Results reach the record up to days late and still have to count, so there is no watermark. What must be
     remembered per admission or stay is therefore kept in stored tables rather than in Spark's state. Each
     micro-batch reads those as they were before it and writes under its own number, so a batch that Spark
-    repeats after a stop replaces its first attempt instead of adding to it.
+    repeats after a stop replaces its first attempt instead of adding to it. The tables are bucketed by episode,
+    so a batch reads and writes only the buckets of the episodes it touches.
     """
 
     # The tables whose rows the job expects, in order, and the key of the table it keeps.
     feeds: ClassVar[Sequence[str]]
     keys: ClassVar[Sequence[str]]
+    # How many buckets the stored tables have, if not as many as there are shuffle partitions.
+    buckets: ClassVar[int | None] = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         self.table = self._table("result", self.keys)
+        self._held = ExitStack()
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feeds at an interval such as ``"1 minute"``; without one, catch up and then end."""
@@ -38,7 +43,7 @@ class StreamJob(ABC):
             self.prepare(*feeds)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -58,25 +63,32 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(batch_id, batch)
 
-    def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._held:
+            self.apply_batch(batch, batch_id)
+
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the batch ends."""
+        return self._held.enter_context(cached(rows))
 
+    def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, buckets=self.buckets)
 
-def with_history(
-    history: KeyedTable, arrived: DataFrame, batch_id: int, episode: str, combine: Sequence[Column]
-) -> DataFrame:
-    """A batch's partial aggregates combined with the stored ones of the episodes it touches.
+    def _with_history(
+        self, history: KeyedTable, arrived: DataFrame, batch_id: int, combine: Sequence[Column]
+    ) -> DataFrame:
+        """A batch's partial aggregates combined with the stored ones of the episodes it touches.
 
-    The result is checkpointed, and ``is_changed`` marks the rows that the batch added to.
-    """
-    rows = checkpoint(arrived.withColumn("is_changed", F.lit(True)))
-    if not history.existed_before(batch_id):
-        return rows
-    stored = history.read(as_of=batch_id - 1, only=rows.select(episode).distinct())
-    rows = rows.unionByName(stored.withColumn("is_changed", F.lit(False)))
-    return checkpoint(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))
+        The result is cached, and ``is_changed`` marks the rows that the batch added to.
+        """
+        rows = self._hold(arrived.withColumn("is_changed", F.lit(True)))
+        if not history.existed_before(batch_id):
+            return rows
+        stored = history.read(as_of=batch_id - 1, only=rows.select(history.keys[0]).distinct())
+        rows = rows.unionByName(stored.withColumn("is_changed", F.lit(False)))
+        return self._hold(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))
 
 
 def changed(rows: DataFrame) -> DataFrame:
-    """The rows of :func:`with_history` that have to be stored again."""
+    """Those of a batch's combined rows that have to be stored again."""
     return rows.where("is_changed").drop("is_changed")

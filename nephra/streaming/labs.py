@@ -14,7 +14,7 @@ from nephra.reports.injury import creatinine_alerts
 from nephra.rules import HOSPITAL, HospitalRules
 from nephra.session import cached, checkpoint
 from nephra.sources import deliveries
-from nephra.streaming.job import StreamJob, changed, with_history
+from nephra.streaming.job import StreamJob, changed
 
 
 class LabDeliveries(StreamJob):
@@ -67,7 +67,7 @@ class CreatinineAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         combine = [F.sum("n_rows").alias("n_rows"), F.min("low").alias("low"), F.max("last").alias("last")]
         arrived = hospital.creatinine_instants(batch, self._rules)
-        instants = with_history(self._instants, arrived, batch_id, "hadm_id", combine)
+        instants = self._with_history(self._instants, arrived, batch_id, combine)
         self._instants.merge(batch_id, changed(instants))
         alerts = creatinine_alerts(hospital.creatinine_events(self._baselines, instants, self._rules))
         self.table.merge(batch_id, alerts, deletes=instants.select(*ADMISSION).distinct())
@@ -93,7 +93,7 @@ class LabFeatures(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         pooled = Moments.pool()
         combine = [F.sum("n_rows").alias("n_rows"), F.max("last").alias("last"), *pooled.as_summary()]
-        panels = with_history(self._panels, hospital.lab_panels(batch, self._rules), batch_id, "hadm_id", combine)
+        panels = self._with_history(self._panels, hospital.lab_panels(batch, self._rules), batch_id, combine)
         latest = panels.groupBy(*ADMISSION).agg(F.max("charttime").alias("latest_time"))
         is_open = F.col("charttime") > F.col("latest_time") - interval(self._rules.feature_window)
 

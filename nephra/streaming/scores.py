@@ -13,6 +13,7 @@ class ScoreMonitor(StreamJob):
 
     feeds = ["risk_scores"]
     keys = [*MODEL, "score_date"]
+    buckets = 1
 
     def prepare(self, scores: DataFrame) -> DataFrame:
         return daily_activity(scores)

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import csv
+import gzip
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +21,7 @@ from nephra.rules import LABEL
 from nephra.sources.deliveries import RESULT_COLUMNS
 from nephra.sources.saved_splits import load_split, load_splits
 from nephra.sources.tables import read_table, read_tables
-from tests.support import assert_same_rows, export_raw, mean_precision, pair_auroc, run_sql
+from tests.support import assert_same_rows, export_raw, mean_precision, pair_auroc, run_sql, write_csv
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +77,41 @@ def test_dataset_job_saves_all_samples_and_replaces_earlier_output(
     }
 
 
+def spoil(raw_dir: str, folder: Path, table: str, column: str) -> str:
+    """A copy of the raw files in which one value is made unreadable on purpose."""
+    (path,) = Path(shutil.copytree(raw_dir, folder)).glob(f"*/{table}.csv.gz")
+    with gzip.open(path, "rt", encoding="utf-8", newline="") as stream:
+        header, *rows = csv.reader(stream)
+    rows[-1][header.index(column)] = "oops"
+    write_csv(path, header, rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("dataset", "table", "column"),
+    [
+        ("hosp", "diagnoses_icd", "hadm_id"),
+        ("hosp", "admissions", "dischtime"),
+        ("icu", "icustays", "hadm_id"),
+        ("icu", "icustays", "intime"),
+    ],
+)
+def test_dataset_jobs_fail_on_bad_values_in_columns_they_do_not_use(spark, raw_dir, tmp_path, dataset, table, column):
+    with pytest.raises(Exception, match=f"unreadable .* in {table}.{column}: oops"):
+        datasets.build_from_raw(spark, dataset, spoil(raw_dir, tmp_path / "raw", table, column), str(tmp_path / "out"))
+
+
+def test_a_table_whose_staging_failed_is_refused_until_it_is_staged_again(spark, raw_dir, tmp_path):
+    staged, tables = str(tmp_path / "staged"), ["diagnoses_icd"]
+    staging.stage_tables(spark, raw_dir, staged, tables)
+    with pytest.raises(Exception, match="oops"):
+        staging.stage_tables(spark, spoil(raw_dir, tmp_path / "raw", *tables, "seq_num"), staged, tables)
+    with pytest.raises(FileNotFoundError, match="half written"):
+        read_table(spark, staged, *tables)
+    staging.stage_tables(spark, raw_dir, staged, tables)
+    assert read_table(spark, staged, *tables).count() > 0
+
+
 def test_a_stopped_run_picks_up_without_redoing_finished_work(spark, raw_dir, tmp_path, monkeypatch):
     folder = str(tmp_path)
 
@@ -138,8 +176,9 @@ def test_backfill_resumes_and_redoes_single_years(spark, awkward_dir, tmp_path):
     assert_same_rows(backfill.read(), run_sql(sql.ICU_DATASET_BACKFILL, awkward_dir))
 
 
-def test_deliveries_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
-    labs, samples = (lab_updates.results_table(spark, str(tmp_path / name)) for name in ("labs", "samples"))
+def test_deliveries_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path, monkeypatch):
+    labs = lab_updates.results_table(spark, str(tmp_path / "labs"))
+    samples = lab_updates.samples_table(spark, str(tmp_path / "samples"))
     records = read_tables(spark, awkward_dir, "patients", "admissions", "diagnoses_icd")
     lines = read_table(spark, awkward_dir, "lab_csv_lines")
     lab_updates.store_labs(labs, read_table(spark, awkward_dir, "labevents"))
@@ -147,6 +186,9 @@ def test_deliveries_may_be_merged_in_any_order_and_again(spark, awkward_dir, tmp
     lab_updates.refresh_samples(samples, labs, *records)
     for files in ("file_id = 1", "file_id = 1 AND line_no < 9"):
         lab_updates.merge_deliveries(labs, lines.where(files))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(lab_updates, "keep_keys", stop)
+            lab_updates.refresh_samples(samples, labs, *records)
     lab_updates.refresh_samples(samples, labs, *records)
 
     assert_same_rows(labs.read().select(*RESULT_COLUMNS, "origin"), run_sql(sql.LAB_DELIVERY_UPSERT, awkward_dir))

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from nephra import session
-from nephra.sources import deliveries, files
+from nephra.jobs.staging import stage_tables
+from nephra.operators.splits import SPLITS
+from nephra.sources import deliveries, files, raw_csv
 from nephra.sources.keyed_table import KeyedTable
 from nephra.sources.raw_csv import read_raw
 from nephra.sources.saved_splits import load_split, save_splits, split_path
@@ -58,6 +61,18 @@ def test_an_unreadable_raw_value_fails(spark, tmp_path, column, text):
         read_raw(spark, str(tmp_path), "icustays", [column]).collect()
 
 
+def test_one_large_gzip_file_is_cast_and_written_by_many_tasks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(raw_csv, "_MOST_BYTES_PER_TASK", 2000)
+    rows = [[number, "F", number % 90, 2150] for number in range(5000)]
+    write_csv(tmp_path / "patients.csv.gz", ["subject_id", "gender", "anchor_age", "anchor_year"], rows)
+    read_raw(spark, str(tmp_path), "patients").explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "try_cast" in after_shuffle and "try_cast" not in before_shuffle
+    stage_tables(spark, str(tmp_path), str(tmp_path), ["patients"])
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("patients.parquet/*.parquet")]
+    assert sum(sizes) == 5000 and max(sizes) < 1500
+
+
 def test_a_missing_raw_file_or_column_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="patients"):
         read_raw(spark, str(tmp_path), "patients")
@@ -111,6 +126,20 @@ def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path, pairs, max_ch
     assert rows_of(table.changed_keys(0, 2), "key") == [("a",), ("b",), ("d",)]
 
 
+def test_a_change_to_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), ["key"], max_changes=1, buckets=8), spark.range(400).toDF("key")
+    table.merge(0, rows.selectExpr("key", "0 AS value"))
+    for version in (1, 2, 3):
+        table.merge(version, rows.where("key = 7").selectExpr("key", f"{version} AS value"))
+    (bucket,) = {path.name for path in tmp_path.glob("*-c*/key_bucket=*")}
+    assert (tmp_path / "0000000002-compacted" / bucket).exists()
+    found = table.read(only=spark.createDataFrame([(7,)], "key int"))
+    assert found.collect() == [(7, 3)]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {bucket}
+    assert dict(table.read().collect()) == dict.fromkeys(range(400), 0) | {7: 3}
+    assert table.read(only=rows.limit(0)).collect() == []
+
+
 def test_keyed_table_ignores_a_stopped_write_and_lets_it_be_repeated(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(0, pairs(a=1))
@@ -130,9 +159,25 @@ def test_a_missing_or_half_written_split_cannot_be_loaded(spark, tmp_path):
         load_split(spark, folder, "icu", "train")
     save_splits(spark.createDataFrame([(1, "train"), (2, "tune"), (3, "test")], "id int, split string"), folder, "icu")
     assert load_split(spark, folder, "icu", "tune").collect() == [(2,)]
-    files.mark_unfinished(spark, split_path(folder, "icu", "tune"))
-    with pytest.raises(FileNotFoundError):
-        load_split(spark, folder, "icu", "tune")
+    stopping = spark.range(3).selectExpr("IF(id = 2, raise_error('stopped'), id) AS n", f"array{SPLITS}[id] AS split")
+    with pytest.raises(Exception, match="stopped"):
+        save_splits(stopping, folder, "icu")
+    for split in SPLITS:
+        with pytest.raises(FileNotFoundError):
+            load_split(spark, folder, "icu", split)
+
+
+def test_splits_from_other_tools_load_once_they_are_complete(spark, tmp_path):
+    folder, rows = str(tmp_path), spark.range(5)
+    rows.write.parquet(split_path(folder, "icu", "train"))
+    pq.write_table(rows.toArrow(), split_path(folder, "icu", "tune"))
+    assert [load_split(spark, folder, "icu", split).count() for split in ("train", "tune")] == [5, 5]
+    # Made-up traces of writers that are still at work.
+    (tmp_path / "icu_train.parquet" / "_temporary").mkdir()
+    (tmp_path / "icu_test.parquet").mkdir()
+    for split in ("train", "test"):
+        with pytest.raises(FileNotFoundError):
+            load_split(spark, folder, "icu", split)
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

@@ -131,6 +131,24 @@ def test_a_late_reading_revises_and_removes_urine_alerts(spark, tmp_path):
     assert after((0, "100"), (4, "___")) == [(at(5), 0.4, 3), (at(6), 0.1, 3)]
 
 
+def test_a_batch_of_one_stay_needs_only_the_bucket_of_that_stay(spark, tmp_path):
+    job = VitalWindows(spark, str(tmp_path / "job"))
+
+    def readings(stays, hours: int) -> list[dict]:
+        return [dict(stay_id=stay, itemid=220045, charttime=at(hours), valuenum=80.0) for stay in stays]
+
+    deliver(job, tmp_path / "feed", "chartevents", readings(range(40), 0))
+    deliver(job, tmp_path / "feed", "chartevents", readings([7], 1))
+    (bucket,) = (path.name for path in tmp_path.glob("job/result/*-changes/key_bucket=*"))
+    others = [path for path in tmp_path.glob("job/result/*/*/*.parquet") if path.parent.name != bucket]
+    assert others
+    for path in others:
+        path.write_text("spoilt on purpose, so that any read of it fails")
+    deliver(job, tmp_path / "feed", "chartevents", readings([7], 2))
+    assert {path.name for path in tmp_path.glob("job/result/*-changes/key_bucket=*")} == {bucket}
+    assert job.table.read(only=spark.range(7, 8).toDF("stay_id")).agg({"hr_n": "max"}).first()[0] == 3
+
+
 def test_a_stream_can_be_run_from_the_command_line(spark, awkward_dir, tmp_path):
     scores = read_table(spark, awkward_dir, "risk_scores")
     scores.write.parquet(str(tmp_path / "feeds" / "risk_scores"))

@@ -8,7 +8,8 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import fields
+from dataclasses import fields, is_dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,10 @@ from nephra.evaluation.scores import with_decision
 from nephra.jobs import datasets, end_to_end, lab_updates, staging, training
 from nephra.jobs import queries as job_queries
 from nephra.jobs.backfill import IcuBackfill
-from nephra.jobs.training import Budget
+from nephra.jobs.worklist import daily_worklists
 from nephra.learning import queries as learning_queries
+from nephra.learning.boosting import TreeParams
+from nephra.learning.budget import FULL_BUDGET, Budget
 from nephra.learning.model import BoostedModel
 from nephra.operators.splits import SEED, SplitRatios
 from nephra.plans import queries as plan_queries
@@ -27,7 +30,7 @@ from nephra.plans.catalog import DATASETS
 from nephra.reports import queries as report_queries
 from nephra.rules import DECISION_THRESHOLD
 from nephra.session import build_session
-from nephra.sources.tables import stream_table
+from nephra.sources.tables import read_table, store_table, stream_table
 from nephra.streaming.catalog import STREAMS, open_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -57,14 +60,14 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, train, evaluate and save a model from saved splits."""
-    report = training.train(spark, args.dataset, args.data_dir, args.output_dir, _budget(args), args.seed)
+    report = training.train(spark, args.dataset, args.data_dir, args.output_dir, _adjusted(FULL_BUDGET, args), args.seed)
     print(json.dumps(report, indent=2))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from raw files to evaluated models, skipping stages that are finished."""
     ratios = SplitRatios(*args.ratios)
-    end_to_end.run(spark, args.raw_dir, args.output_dir, args.datasets, ratios, _budget(args), args.seed)
+    end_to_end.run(spark, args.raw_dir, args.output_dir, args.datasets, ratios, _adjusted(FULL_BUDGET, args), args.seed)
     end_to_end.summary(spark, args.output_dir, args.datasets).show()
 
 
@@ -74,6 +77,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     with_decision(scored, args.threshold).write.parquet(args.output_dir)
 
 
+def _worklist(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank each midnight's admissions with a saved hospital model, and write the lists."""
+    admitted, labs = plan_queries.hospital_cohort(spark, args.data_dir), read_table(spark, args.data_dir, "labevents")
+    store_table(daily_worklists(BoostedModel.load(spark, args.model), admitted, labs), args.output_dir, "worklists")
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the unfinished years of the intensive-care dataset, or redo some."""
     backfill = IcuBackfill(spark, args.data_dir, args.output_dir)
@@ -93,16 +102,25 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show a dataset, step or report, or write it as Parquet."""
-    rows = named_queries()[args.name](spark, args.data_dir)
+    """Show a dataset, step or report, or write it as Parquet. Model options apply to the queries that fit models."""
+    query = named_queries()[args.name]
+    parameters = inspect.signature(query).parameters
+    options = {name: _adjusted(own.default, args) for name, own in parameters.items() if is_dataclass(own.default)}
+    for name, value in (("dataset", args.dataset), ("seed", args.seed), ("every", args.checkpoint_every)):
+        if name in parameters and value is not None:
+            options[name] = value
+    rows = query(spark, args.data_dir, **options)
     if args.output_dir:
         rows.write.parquet(args.output_dir)
     else:
         rows.show(truncate=False)
 
 
-def _budget(args: argparse.Namespace) -> Budget:
-    return Budget(**{field.name: getattr(args, field.name) for field in fields(Budget)})
+def _adjusted(settings: Any, args: argparse.Namespace) -> Any:
+    """A dataclass of settings, and those within it, with the values that the command line gives."""
+    given = {name: value for name in vars(settings) if (value := getattr(args, name, None)) is not None}
+    nested = {name: _adjusted(value, args) for name, value in vars(settings).items() if is_dataclass(value)}
+    return replace(settings, **given, **nested)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,14 +152,21 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(_backfill, "data_dir", "output_dir")
     backfill.add_argument("--max-years", type=int, help="stop after this many years")
     backfill.add_argument("--redo", nargs="+", type=int, metavar="YEAR")
-    command(_query, "name", "data_dir").add_argument("--output-dir", help="a new folder to write all rows to")
+    command(_worklist, "model", "data_dir", "output_dir")
+    query = command(_query, "name", "data_dir")
+    query.add_argument("--output-dir", help="a new folder to write all rows to")
+    query.add_argument("--dataset", choices=DATASETS)
+    query.add_argument("--rounds", type=int, help="the length of a fit that no search precedes")
+    query.add_argument("--seed", type=int)
+    for field in fields(TreeParams):
+        query.add_argument(f"--{field.name.replace('_', '-')}", type=type(field.default))
 
     for subparser in (build, run):
         subparser.add_argument("--ratios", nargs=3, type=float, default=(), metavar=("TRAIN", "TUNE", "TEST"))
-    for subparser in (train, run):
+    for subparser in (train, run, query):
         for field in fields(Budget):
             flag = f"--{field.name.replace('_', '-')}"
-            subparser.add_argument(flag, type=int, default=field.default, help="default: %(default)s")
+            subparser.add_argument(flag, type=int, help=f"default: {field.default}")
     for subparser in (build, train, run):
         subparser.add_argument("--seed", type=int, default=SEED)
     return parser

@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from nephra.evaluation.scores import with_decision
 from nephra.jobs import datasets, lab_updates, staging, training
 from nephra.jobs.backfill import IcuBackfill
-from nephra.jobs.training import Budget, TrainingFiles
+from nephra.jobs.training import TrainingFiles
+from nephra.jobs.worklist import daily_worklists
+from nephra.learning.boosting import TreeParams
+from nephra.learning.budget import FULL_BUDGET, Budget
+from nephra.learning.fitting import Recipe
 from nephra.learning.matrix import weighted_matrix
 from nephra.learning.model import BoostedModel
+from nephra.operators.splits import with_split
+from nephra.plans import hospital
 from nephra.plans.catalog import DATASETS
 from nephra.rules import LABEL
-from nephra.session import scratch_dir
+from nephra.session import checkpoint, scratch_dir
 from nephra.sources.deliveries import RESULT_COLUMNS
 from nephra.sources.saved_splits import load_splits
-from nephra.sources.tables import read_table
-
-# Every step of a training job, including one trial that can be pruned, in well under a minute.
-QUICK_BUDGET = Budget(trials=6, search_rounds=2, final_rounds=5)
+from nephra.sources.tables import HOSPITAL_TABLES, read_table, read_tables, store_table, table_path
 
 
 def _saved_splits(spark: SparkSession, dataset: str, data_dir: str, folder: str) -> DataFrame:
@@ -49,19 +52,57 @@ def _trained_scores(spark: SparkSession, dataset: str, data_dir: str, folder: st
 
 
 def hospital_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Save the hospital splits, tune and train on them, and score every sample with the saved model."""
     return _trained_scores(spark, "hosp", data_dir, output_dir, budget)
 
 
 def icu_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Save the intensive-care splits, tune and train on them, and score every sample with the saved model."""
     return _trained_scores(spark, "icu", data_dir, output_dir, budget)
 
 
+def _fits(spark: SparkSession, dataset: str, data_dir: str, folder: str | None, **settings) -> DataFrame:
+    folder = folder or scratch_dir(spark, f"{dataset}-training")
+    datasets.build_from_tables(spark, dataset, data_dir, folder)
+    training.train(spark, dataset, folder, **settings)
+    return spark.read.parquet(table_path(folder, f"{dataset}_fits"))
+
+
+def full_budget_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str = "hosp"
+) -> DataFrame:
+    """Search and refit at full length, and return every trial and the refit with their learning curves."""
+    return _fits(spark, dataset, data_dir, output_dir)
+
+
+def final_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "icu",
+    params: TreeParams = TreeParams(),
+    budget: Budget = FULL_BUDGET,
+) -> DataFrame:
+    """Retrain with known parameters, without a search, and return the early-stopped fit with its learning curves."""
+    return _fits(spark, dataset, data_dir, output_dir, params=params, budget=budget)
+
+
+def daily_risk_worklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Save a hospital model, and with it rank each midnight's admissions by the labs known by then."""
+    folder = output_dir or scratch_dir(spark, "worklist")
+    *records, labs = read_tables(spark, data_dir, *HOSPITAL_TABLES)
+    admitted, path = checkpoint(hospital.cohort(*records, labs)), TrainingFiles(folder, "hosp").model
+    samples = with_split(checkpoint(hospital.cohort_samples(admitted, labs)))
+    recipe.fit(samples.where("split = 'train'")).save(spark, path)
+    return store_table(daily_worklists(BoostedModel.load(spark, path), admitted, labs), folder, "worklists")
+
+
 def saved_icu_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The intensive-care dataset, saved as train, tune and test and loaded again split by split."""
     return _saved_splits(spark, "icu", data_dir, output_dir or scratch_dir(spark, "icu-splits"))

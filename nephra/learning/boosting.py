@@ -4,12 +4,15 @@
 continue from saved trees, and it rejects missing values. So the rounds are looped here, as in LogitBoost
 (Friedman, Hastie and Tibshirani, 2000): each fits a ``DecisionTreeRegressor`` to the Newton step of the
 loss, weighted by its curvature.
+
+Rounds stay in the JVM. Each row keeps its bin numbers and its margin, and a round adds only the newest tree.
 """
 
 from __future__ import annotations
 
+import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,18 +21,19 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nephra.learning.matrix import TrainingSet
+from nephra.learning.matrix import Bins, TrainingSet, bin_column
 from nephra.learning.model import BoostedModel, Tree, staged_margins
 from nephra.operators.splits import SEED
-from nephra.session import cached, checkpoint
+from nephra.session import checkpoint
 
 # No sample asks for a step of more than this in log-odds, which keeps nearly pure leaves finite.
 _MAX_STEP = 4
 
-# After this many rounds the margins are checkpointed, so that earlier trees need not be applied again.
-_ROUNDS_PER_REBASE = 25
+# Curvatures are multiples of one over this.
+_CURVATURE_GRID = 1024
 
-_BEYOND_ALL_VALUES = 1e300
+# Each round's rows derive from those of the round before. After this many, that lineage is cut.
+_ROUNDS_PER_REBASE = 10
 
 
 @dataclass(frozen=True)
@@ -37,12 +41,12 @@ class TreeParams:
     """Settings of a fit.
 
     ``subsample`` and ``colsample_bytree`` are the shares of rows and features that each tree sees.
-    ``min_child_weight`` is the least curvature in a leaf and ``gamma`` the least gain of a split. MLlib
-    takes both relative to a node's weight, so they are exact at the first root and looser below.
+    ``min_child_weight`` is the least sum of curvatures in a leaf. ``gamma`` is the least gain of a split: by how
+    much it lowers the sum of squared errors of the steps, weighted by curvature.
     """
 
-    learning_rate: float = 0.3
-    max_depth: int = 5
+    learning_rate: float = 0.1
+    max_depth: int = 4
     min_child_weight: int = 1
     subsample: float = 1.0
     colsample_bytree: float = 1.0
@@ -50,7 +54,7 @@ class TreeParams:
 
 
 class _Input(NamedTuple):
-    """A feature as the tree learner sees it.
+    """A feature's bin number as the tree learner sees it.
 
     One with missing values is offered twice, with them below and with them above all real values. Each
     split thereby learns which side suits the missing values best.
@@ -59,20 +63,29 @@ class _Input(NamedTuple):
     feature: int
     missing_left: bool
 
-    def sql(self, features: Sequence[str]) -> str:
-        """The input's value. NaN and infinity, which MLlib rejects, count as missing too."""
-        value = f"double({features[self.feature]})"
-        stand_in = -_BEYOND_ALL_VALUES if self.missing_left else _BEYOND_ALL_VALUES
-        return f"IF(abs({value}) < {_BEYOND_ALL_VALUES}, {value}, {stand_in})"
+    def sql(self, bins: Bins) -> str:
+        stand_in = -1 if self.missing_left else len(bins.edges[self.feature]) + 1
+        return f"double(coalesce({bin_column(self.feature)}, {stand_in}))"
 
 
 class Booster:
-    """Adds trees to a model. A round depends only on the samples, the settings and the trees before it."""
+    """Adds trees to a model. A round depends only on the samples, the settings and the trees before it.
+
+    Use it in a ``with`` block, which releases its cached rows at the end.
+    """
 
     def __init__(self, train: TrainingSet, params: TreeParams, seed: int = SEED, trees: Sequence[Tree] = ()) -> None:
         self._train, self._params, self._seed = train, params, seed
         self._trees = list(trees)
-        self._base, self._trees_in_base = train.rows.withColumn("margin", F.lit(0.0)), 0
+        self._bin_columns = [bin_column(feature) for feature in range(len(train.features))]
+        self._last_round: DataFrame | None = None
+
+    def __enter__(self) -> Booster:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._last_round is not None:
+            self._last_round.unpersist()
 
     def grow_to(self, n_trees: int) -> BoostedModel:
         while len(self._trees) < n_trees:
@@ -88,76 +101,104 @@ class Booster:
             for feature in sorted(draws.sample(range(len(train.features)), n_features))
             for missing_left in ((True, False) if train.features[feature] in train.incomplete else (True,))
         ]
-        # Both classes weigh as much as the negatives, and the loss starts with a curvature of 1/4.
-        curvature = 2 * train.negatives / 4
+        earlier, self._last_round = self._last_round, self._newton_steps(draws.getrandbits(31)).persist()
+        cover = self._last_round.selectExpr("sum(curvature)").collect()[0][0]
+        if earlier is not None:
+            earlier.unpersist()
+        if not cover:
+            return Tree(0, [0], [0.0], [True], [0], [0], [0.0], [0.0], [0.0])
+
+        vector = array_to_vector(F.expr(f"array({', '.join(source.sql(train.bins) for source in inputs)})"))
+        drawn = self._last_round.where("curvature > 0").select(vector.alias("features"), "step", "curvature")
         learner = DecisionTreeRegressor(
             labelCol="step",
             weightCol="curvature",
             maxDepth=params.max_depth,
-            maxBins=64,
-            minWeightFractionPerNode=min(params.min_child_weight / curvature, 0.49),
-            minInfoGain=params.gamma / curvature,
+            maxBins=train.bins.max_bins,
+            minWeightFractionPerNode=min(params.min_child_weight / cover, 0.49),
+            # MLlib's gain is per unit of a node's cover, so this lets through every split that reaches gamma.
+            minInfoGain=params.gamma / cover,
             seed=draws.getrandbits(31),
         )
-        with cached(self._newton_steps(inputs, draws.getrandbits(31))) as steps:
-            return _copy_tree(learner.fit(steps), inputs, params.learning_rate)
+        return _copy_tree(learner.fit(drawn), cover, inputs, train.bins, params)
 
     def _margins(self) -> DataFrame:
-        recent = self._trees[self._trees_in_base :]
-        if not recent:
-            return self._base
-        margin = staged_margins(recent, self._train.features, [len(recent)], F.col("margin"))[0]
-        rows = self._base.withColumn("margin", margin)
-        if len(recent) >= _ROUNDS_PER_REBASE:
-            self._base, self._trees_in_base = checkpoint(rows), len(self._trees)
-            return self._base
-        return rows
-
-    def _newton_steps(self, inputs: Sequence[_Input], row_seed: int) -> DataFrame:
-        """This round's rows: ``features``, the ``step`` each asks for, and the ``curvature`` behind it.
+        """Each row's bins, class ``weight``, the ``target`` share of positives in that weight, and ``margin``."""
+        train, kept = self._train, ["row_key", *self._bin_columns]
+        if self._last_round is None:
+            margin = F.lit(0.0)
+            if self._trees:
+                margin = staged_margins(self._trees, train.features, [len(self._trees)])[0]
+            weight = f"positives * {train.positive_weight!r}D + negatives AS weight"
+            rows = train.rows.withColumn("margin", margin)
+            return rows.selectExpr(*kept, weight, "1 - negatives / weight AS target", "margin")
+        margin = f"margin + {self._leaf_value(self._trees[-1])} AS margin"
+        rows = self._last_round.selectExpr(*kept, "weight", "target", margin)
+        return rows if len(self._trees) % _ROUNDS_PER_REBASE else checkpoint(rows)
+
+    def _leaf_value(self, tree: Tree) -> str:
+        """SQL that walks down a tree. The nodes are data, so every round runs the same compiled code."""
+
+        def at_node(values: Iterable, kind: str) -> str:
+            return f"CAST(split('{' '.join(map(str, values))}', ' ') AS array<{kind}>)[node]"
+
+        last_left_bins = map(self._train.bins.number, tree.feature, tree.threshold)
+        own_bin = f"array({', '.join(self._bin_columns)})[{at_node(tree.feature, 'int')}]"
+        goes_left = f"coalesce({own_bin} <= {at_node(last_left_bins, 'int')}, {at_node(tree.missing_left, 'boolean')})"
+        child = f"IF({goes_left}, {at_node(tree.left, 'int')}, {at_node(tree.right, 'int')})"
+        value = at_node(tree.value, "double")
+        return f"aggregate(array_repeat(0, {tree.depth}), 0, (node, level) -> {child}, node -> {value})"
+
+    def _newton_steps(self, row_seed: int) -> DataFrame:
+        """Add the ``step`` that each row asks for and the ``curvature`` behind it, 0 if the row is not drawn.
 
         Both numbers are rounded to binary fractions. Their sums are then exact, so the order in which tasks
         finish cannot decide between two equally good splits.
         """
-        train = self._train
-        values = (source.sql(train.features) for source in inputs)
-        return (
-            self._margins()
-            .where(f"pmod(xxhash64({row_seed}, row_key), 1000000) < {round(self._params.subsample * 1_000_000)}")
-            .selectExpr(
-                f"array({', '.join(values)}) AS inputs",
-                f"positives * {train.positive_weight!r}D + negatives AS weight",
-                "1 / (1 + exp(-margin)) AS risk",
-                "1 - negatives / weight - risk AS error",
-                f"greatest(risk * (1 - risk), abs(error) / {_MAX_STEP}, 1e-6) AS unit_curvature",
-            )
-            .select(
-                array_to_vector(F.col("inputs")).alias("features"),
-                F.expr("rint(error / unit_curvature * 256) / 256 AS step"),
-                F.expr("ceil(weight * unit_curvature * 1024) / 1024 AS curvature"),
-            )
+        risk = "(1 / (1 + exp(-margin)))"
+        unit_curvature = f"greatest({risk} * (1 - {risk}), abs(target - {risk}) / {_MAX_STEP}, 1e-6)"
+        is_drawn = f"pmod(xxhash64('{row_seed}', row_key), 1000000) < {round(self._params.subsample * 1_000_000)}"
+        return self._margins().selectExpr(
+            "*",
+            f"rint((target - {risk}) / {unit_curvature} * 256) / 256 AS step",
+            f"IF({is_drawn}, ceil(weight * {unit_curvature} * {_CURVATURE_GRID}), 0) / {_CURVATURE_GRID} AS curvature",
         )
 
 
-def _copy_tree(fitted: DecisionTreeRegressionModel, inputs: Sequence[_Input], learning_rate: float) -> Tree:
-    """Copy a fitted tree from its listing, the only view of the nodes that PySpark offers.
+def _copy_tree(
+    fitted: DecisionTreeRegressionModel, cover: float, inputs: Sequence[_Input], bins: Bins, params: TreeParams
+) -> Tree:
+    """Copy a fitted tree from its nodes, down to the first splits that fall short of ``gamma`` or the child weight.
 
-    A node is listed as ``Predict: <value>``, or as ``If (feature <n> <= <threshold>)`` followed by its left
-    subtree, an ``Else`` line and its right subtree.
+    A node predicts the weighted mean of its two children, which tells how its cover divides between them.
     """
     nodes: list[tuple] = []
 
-    def copy_subtree(lines: Iterator[str]) -> int:
+    def copy_subtree(source, mean: float, cover: float) -> tuple[int, int]:
+        """The number of the copy's root, and its depth."""
         node = len(nodes)
-        kind, *words = next(lines).rstrip(")").split()
-        if kind == "Predict:":
-            nodes.append((0, 0.0, True, node, node, learning_rate * float(words[0])))
-            return node
-        nodes.append(())
-        source, left = inputs[int(words[1])], copy_subtree(lines)
-        next(lines)
-        nodes[node] = (source.feature, float(words[3]), source.missing_left, left, copy_subtree(lines), 0.0)
-        return node
-
-    copy_subtree(iter(fitted.toDebugString.splitlines()[1:]))
-    return Tree(fitted.depth, *map(list, zip(*nodes)))
+        nodes.append((0, 0.0, True, node, node, params.learning_rate * mean, cover, 0.0))
+        if source.getClass().getSimpleName() == "LeafNode":
+            return node, 0
+        children = [source.leftChild(), source.rightChild()]
+        means = [child.prediction() for child in children]
+        if math.isclose(*means, abs_tol=1e-9):
+            return node, 0
+        left_cover = round(cover * (mean - means[1]) / (means[0] - means[1]) * _CURVATURE_GRID) / _CURVATURE_GRID
+        covers = [left_cover, cover - left_cover]
+        gain = covers[0] * covers[1] / cover * (means[0] - means[1]) ** 2
+        if gain < params.gamma or min(covers) < params.min_child_weight:
+            return node, 0
+        split = source.split()
+        (feature, missing_left), last_left_bin = inputs[split.featureIndex()], math.floor(split.threshold())
+        (left, right), depths = zip(*map(copy_subtree, children, means, covers))
+        if last_left_bin < 0:
+            # Missing against present is always written with the present values on the left.
+            left, right, missing_left, last_left_bin = right, left, False, bins.max_bins
+        nodes[node] = (feature, bins.upper_edge(feature, last_left_bin), missing_left, left, right, 0.0, cover, gain)
+        return node, 1 + max(depths)
+
+    # PySpark has no wrapper for the model's ``rootNode``.
+    root = fitted._java_obj.rootNode()
+    _, depth = copy_subtree(root, root.prediction(), cover)
+    return Tree(depth, *map(list, zip(*nodes)))

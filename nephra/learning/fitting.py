@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import fnmatch
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nephra.evaluation import ranking
 from nephra.learning.boosting import Booster, TreeParams
-from nephra.learning.matrix import TrainingSet, digest, training_set
+from nephra.learning.matrix import MAX_BINS, TrainingSet, digest, training_set
 from nephra.learning.model import BoostedModel
 from nephra.operators.splits import SEED
 from nephra.session import checkpoint, union_all
@@ -22,22 +23,25 @@ from nephra.sources import files
 
 log = logging.getLogger(__name__)
 
-FINAL_PATIENCE = 50
+FINAL_ROUNDS, FINAL_PATIENCE, CHECKPOINT_ROUNDS = 1500, 50, 50
 
 # Each stage that is measured adds a copy of the distinct samples to one shuffle.
 _STAGES_PER_PASS = 50
 
 
 def stage_quality(
-    model: BoostedModel, distinct: DataFrame, stages: Sequence[int], keys: Sequence[str] = ()
+    model: BoostedModel, distinct: DataFrame, stages: Sequence[int], keys: Sequence[str] = (), n_rows: float = math.inf
 ) -> DataFrame:
-    """``auroc`` and ``average_precision`` of ``matrix.distinct_samples`` per key after each ``n_trees``."""
+    """``auroc`` and ``average_precision`` of ``matrix.distinct_samples`` per key after each ``n_trees``.
+
+    Knowing ``n_rows``, the size of ``distinct``, allows a shorter plan for small tables.
+    """
     stage = [*keys, "n_trees"]
 
     def measure(first: int) -> DataFrame:
         scored = model.score_stages(distinct, stages[first : first + _STAGES_PER_PASS])
         sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-        return ranking.areas(scored.groupBy(*stage, "probability").agg(*sums), stage)
+        return ranking.areas(scored.groupBy(*stage, "probability").agg(*sums), stage, n_rows)
 
     if len(stages) <= _STAGES_PER_PASS:
         return measure(0)
@@ -53,13 +57,18 @@ class Validation:
     patience: int = FINAL_PATIENCE
 
     @cached_property
+    def _facts(self) -> Row:
+        return self.distinct.agg(digest(self.distinct).alias("digest"), F.count("*").alias("n_rows")).first()
+
+    @property
     def identity(self) -> list[int]:
         """What saved progress must share with this validation to be continued under it."""
-        return [self.distinct.agg(digest(self.distinct)).first()[0], self.patience]
+        return [self._facts.digest, self.patience]
 
     def scores(self, model: BoostedModel, first_round: int) -> tuple[float, ...]:
         """Average precision after each round from ``first_round`` on; 0 if the split has no positives."""
-        measured = stage_quality(model, self.distinct, range(first_round + 1, len(model.trees) + 1)).collect()
+        stages = range(first_round + 1, len(model.trees) + 1)
+        measured = stage_quality(model, self.distinct, stages, n_rows=self._facts.n_rows).collect()
         if not measured:
             raise ValueError("the tune split is empty")
         return tuple(row.average_precision or 0.0 for row in sorted(measured, key=lambda row: row.n_trees))
@@ -88,11 +97,12 @@ def fit(
 ) -> Fit:
     """Boost until the model has ``max_rounds`` trees, starting from ``begun`` if given.
 
-    With ``validation`` the fit ends ``patience`` rounds after its best round, or as soon as ``give_up``
-    rejects the curve so far. Rounds at which it cannot end are measured together, in one pass.
+    With ``validation`` the fit ends ``patience`` rounds after its best round, or once ``give_up`` rejects the
+    curve so far, which it is shown whenever the rounds have tripled. Rounds in between are measured in one pass.
     """
     begun = begun or Fit(BoostedModel(train.features))
-    return _continue(Booster(train, params, seed, begun.model.trees), begun, max_rounds, validation, give_up)
+    with Booster(train, params, seed, begun.model.trees) as booster:
+        return _continue(booster, begun, max_rounds, validation, give_up)
 
 
 def _continue(
@@ -108,15 +118,23 @@ def _continue(
         due = min(max_rounds, (progress.model.best_round or 0) + validation.patience + 1)
         if progress.rounds >= due or (give_up and give_up(progress.tune_curve)):
             return progress
-        model = booster.grow_to(progress.rounds + 1 if give_up else due)
+        model = booster.grow_to(min(due, max(1, 3 * progress.rounds)) if give_up else due)
         curve = progress.tune_curve + validation.scores(model, progress.rounds)
         progress = Fit(replace(model, best_round=curve.index(max(curve))), curve)
 
 
-def fit_samples(samples: DataFrame, params: TreeParams, rounds: int, seed: int = SEED) -> BoostedModel:
-    """Fit a fixed number of rounds on all of ``samples``."""
-    with training_set(samples) as train:
-        return fit(train, params, rounds, seed).model
+@dataclass(frozen=True)
+class Recipe:
+    """A fit of a fixed number of rounds. The default rounds suit the default learning rate."""
+
+    rounds: int = 60
+    params: TreeParams = TreeParams()
+    max_bins: int = MAX_BINS
+    seed: int = SEED
+
+    def fit(self, samples: DataFrame) -> BoostedModel:
+        with training_set(samples, self.max_bins) as train:
+            return fit(train, self.params, self.rounds, self.seed).model
 
 
 @dataclass(frozen=True)
@@ -130,8 +148,8 @@ class CheckpointedFit:
     train: TrainingSet
     params: TreeParams
     folder: str
-    max_rounds: int = 1500
-    every: int = 50
+    max_rounds: int = FINAL_ROUNDS
+    every: int = CHECKPOINT_ROUNDS
     seed: int = SEED
     validation: Validation | None = None
 
@@ -151,17 +169,17 @@ class CheckpointedFit:
     def steps(self) -> Iterator[Fit]:
         """Fit the remaining rounds, yielding each checkpoint once it is saved."""
         saved = self.latest()
-        booster = Booster(self.train, self.params, self.seed, saved.model.trees)
         log.info("fitting from round %d", saved.rounds)
-        while True:
-            target = min(self.max_rounds, saved.rounds - saved.rounds % self.every + self.every)
-            progress = _continue(booster, saved, target, self.validation)
-            if progress.rounds == saved.rounds:
-                return
-            content = {**progress.model.to_dict(), "tune_curve": progress.tune_curve, "origin": self._origin()}
-            files.write_json(self.train.rows.sparkSession, self.path(progress.rounds), content, indent=None)
-            saved = progress
-            yield saved
+        with Booster(self.train, self.params, self.seed, saved.model.trees) as booster:
+            while True:
+                target = min(self.max_rounds, saved.rounds - saved.rounds % self.every + self.every)
+                progress = _continue(booster, saved, target, self.validation)
+                if progress.rounds == saved.rounds:
+                    return
+                content = {**progress.model.to_dict(), "tune_curve": progress.tune_curve, "origin": self._origin()}
+                files.write_json(self.train.rows.sparkSession, self.path(progress.rounds), content, indent=None)
+                saved = progress
+                yield saved
 
     def run(self) -> Fit:
         for _ in self.steps():
@@ -170,7 +188,7 @@ class CheckpointedFit:
 
     def _origin(self) -> dict[str, Any]:
         return {
-            "samples": self.train.digest,
+            "samples": self.train.identity,
             "features": list(self.train.features),
             "params": asdict(self.params),
             "seed": self.seed,

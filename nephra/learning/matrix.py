@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ from nephra.plans.catalog import feature_columns
 from nephra.rules import LABEL
 from nephra.session import cached, checkpoint
 
+MAX_BINS = 256
+
+# Bin edges are the quantiles of this many distinct samples, chosen by hash.
+_QUANTILE_ROWS = 100_000
+_ABOVE_ALL_VALUES = float(np.finfo(float).max)
+
 
 def positive_weight(positives: int, negatives: int) -> float:
     """The weight that gives the positives, taken together, as much weight as the negatives."""
@@ -58,20 +67,69 @@ def weighted_matrix(samples: DataFrame) -> DataFrame:
     ).drop(*features)
 
 
+def bin_column(feature: int) -> str:
+    return f"bin_{feature}"
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Per feature, the ascending values at which its bins end. One more bin is open above, and one is for missing."""
+
+    max_bins: int
+    edges: tuple[tuple[float, ...], ...]
+
+    @classmethod
+    def from_sample(cls, columns: Sequence[np.ndarray], max_bins: int) -> Bins:
+        if not 3 <= max_bins < 2**15:
+            raise ValueError(f"max_bins must be from 3 to 32767, got {max_bins}")
+        edges = []
+        for values in (column[np.isfinite(column)] for column in columns):
+            ends = np.unique(values)[:-1]
+            if len(ends) > max_bins - 2:
+                ends = np.unique(np.quantile(values, np.arange(1, max_bins - 1) / (max_bins - 1), method="lower"))
+            edges.append(tuple(ends.tolist()))
+        return cls(max_bins, tuple(edges))
+
+    def number(self, feature: int, value: float) -> int:
+        return bisect.bisect_left(self.edges[feature], value)
+
+    def upper_edge(self, feature: int, number: int) -> float:
+        return self.edges[feature][number] if number < len(self.edges[feature]) else _ABOVE_ALL_VALUES
+
+    def assign(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add each feature's :func:`bin_column`, which is null for null, NaN and infinity."""
+        names = [bin_column(feature) for feature in range(len(features))]
+        # Bucketizer's buckets hold their lower end, and it wants at least two of them.
+        starts = (np.nextafter(ends, math.inf).tolist() for ends in self.edges)
+        splits = [[-math.inf, *inner, _ABOVE_ALL_VALUES, math.inf] for inner in starts]
+        bucketed = Bucketizer(splitsArray=splits, inputCols=features, outputCols=names, handleInvalid="keep")
+        numbers = {
+            name: F.when(F.abs(feature) < math.inf, F.least(name, F.lit(len(ends))).cast("smallint"))
+            for name, feature, ends in zip(names, features, self.edges)
+        }
+        return bucketed.transform(rows).withColumns(numbers)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached :func:`distinct_samples` that any number of fits can share, with what is known about them.
 
-    ``incomplete`` names the features with missing values.
+    The rows are binned once for all rounds. ``incomplete`` names the features with missing values.
     """
 
     rows: DataFrame
     features: tuple[str, ...]
+    bins: Bins
     incomplete: frozenset[str]
     negatives: int
     positive_weight: float
     digest: int
 
+    @property
+    def identity(self) -> list[int]:
+        """What saved progress must share with this training set to be continued on it."""
+        return [self.digest, self.bins.max_bins]
+
 
 def _partitions(rows: int) -> int:
     """Follows from the data alone, so that a fit can resume on a cluster of another size."""
@@ -79,7 +137,7 @@ def _partitions(rows: int) -> int:
 
 
 @contextmanager
-def training_set(samples: DataFrame) -> Iterator[TrainingSet]:
+def training_set(samples: DataFrame, max_bins: int = MAX_BINS) -> Iterator[TrainingSet]:
     """Prepare stored or checkpointed samples for boosting. Raises ``ValueError`` unless both classes occur."""
     features = tuple(feature_columns(samples.columns))
     distinct = checkpoint(distinct_samples(samples, features).withColumn("row_key", F.xxhash64(*features)))
@@ -92,7 +150,9 @@ def training_set(samples: DataFrame) -> Iterator[TrainingSet]:
     ).first()
     weight = positive_weight(facts.positives, facts.negatives)
     incomplete = frozenset(name for name, n in zip(features, facts.n_values) if n < facts.n_rows)
+    sample = distinct.orderBy("row_key").limit(_QUANTILE_ROWS).select(*features).toArrow()
+    bins = Bins.from_sample([column.cast("double").to_numpy() for column in sample.columns], max_bins)
     # MLlib samples its split candidates by row position; a fixed layout makes a fit repeatable.
     laid_out = distinct.repartition(_partitions(facts.n_rows), "row_key").sortWithinPartitions("row_key", *features)
-    with cached(laid_out):
-        yield TrainingSet(laid_out, features, incomplete, facts.negatives, weight, facts.digest)
+    with cached(checkpoint(bins.assign(laid_out, features))) as rows:
+        yield TrainingSet(rows, features, bins, incomplete, facts.negatives, weight, facts.digest)

@@ -8,7 +8,7 @@ are copied into small arrays.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -24,9 +24,10 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class Tree:
-    """Parallel lists with one entry per node; node 0 is the root and a leaf is its own two children.
+    """Parallel lists with one entry per node; parents come before children, and a leaf is its own two children.
 
     A row goes left if its ``feature`` is at most ``threshold``. If the value is missing, ``missing_left`` decides.
+    ``cover`` is the curvature that a node held when it was fitted and ``gain`` that of its split; scoring needs neither.
     """
 
     depth: int
@@ -36,9 +37,17 @@ class Tree:
     left: list[int]
     right: list[int]
     value: list[float]
+    cover: list[float] = field(default_factory=list)
+    gain: list[float] = field(default_factory=list)
+
+    def is_leaf(self, node: int) -> bool:
+        return self.left[node] == node
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The leaf value of each row of a feature matrix with NaN for missing values."""
+        return np.asarray(self.value)[self.leaves(matrix)]
+
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """The leaf of each row of a feature matrix with NaN for missing values."""
         feature, threshold, missing_left, left, right = map(
             np.asarray, (self.feature, self.threshold, self.missing_left, self.left, self.right)
         )
@@ -47,17 +56,22 @@ class Tree:
             values = matrix[rows, feature[node]]
             goes_left = np.where(np.isfinite(values), values <= threshold[node], missing_left[node])
             node = np.where(goes_left, left[node], right[node])
-        return np.asarray(self.value)[node]
+        return node
+
+
+def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Columns of doubles side by side, with NaN for null."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
-def staged_margins(trees: Sequence[Tree], features: Sequence[str], stages: Sequence[int], start: Column) -> Column:
-    """An array of log-odds: ``start`` plus the first n trees, for each n in the ascending ``stages``."""
+def staged_margins(trees: Sequence[Tree], features: Sequence[str], stages: Sequence[int]) -> Column:
+    """An array of log-odds: the sum of the first n trees, for each n in the ascending ``stages``."""
     trees, stages = list(trees), list(stages)
 
     @F.arrow_udf("array<double>")
     def margins(*columns: pa.Array) -> pa.Array:
-        margin, *values = (column.to_numpy(zero_copy_only=False) for column in columns)
-        matrix, kept = np.column_stack(values), []
+        matrix = feature_matrix(columns)
+        margin, kept = np.zeros(len(matrix)), []
         for first, last in zip([0, *stages], stages):
             for tree in trees[first:last]:
                 margin = margin + tree.predict(matrix)
@@ -65,7 +79,7 @@ def staged_margins(trees: Sequence[Tree], features: Sequence[str], stages: Seque
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(stages)
         return pa.ListArray.from_arrays(offsets, np.column_stack(kept).ravel())
 
-    return margins(start, *(F.col(feature).cast("double") for feature in features))
+    return margins(*(F.col(feature).cast("double") for feature in features))
 
 
 def logistic(margin: Column) -> Column:
@@ -104,7 +118,7 @@ class BoostedModel:
         missing = [feature for feature in self.features if feature not in samples.columns]
         if missing:
             raise ValueError(f"the model needs the feature columns {missing}")
-        return staged_margins(self.trees[: stages[-1]], self.features, stages, F.lit(0.0))
+        return staged_margins(self.trees[: stages[-1]], self.features, stages)
 
     def to_dict(self) -> dict[str, Any]:
         return asdict(self)

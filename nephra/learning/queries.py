@@ -1,33 +1,32 @@
 """Model fits and tuning reports, each as a function of a session and a folder of typed tables.
 
-The default numbers of rounds and trials are small, so that each answers in seconds. Pass larger ones, or
-use ``nephra.jobs.training``, for a model that goes into service.
+``dataset`` is ``"hosp"`` or ``"icu"``. A fit that can stop early runs at the full budget unless told otherwise.
+One of fixed length follows a ``Recipe``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nephra.evaluation.scores import with_decision
-from nephra.learning import inspection, search, trials
+from nephra.learning import explanation, inspection, search, trials
 from nephra.learning.boosting import TreeParams
-from nephra.learning.fitting import FINAL_PATIENCE, CheckpointedFit, Validation, fit, fit_samples, stage_quality
-from nephra.learning.matrix import distinct_samples, training_set
+from nephra.learning.budget import FULL_BUDGET, Budget
+from nephra.learning.fitting import FINAL_PATIENCE, CheckpointedFit, Recipe, Validation, fit, stage_quality
+from nephra.learning.matrix import MAX_BINS, distinct_samples, training_set
 from nephra.learning.model import BoostedModel
 from nephra.learning.trials import SEARCH_PATIENCE
-from nephra.operators.splits import SEED, with_split
+from nephra.operators.splits import SEED, with_split, with_temporal_split
 from nephra.plans import icu
 from nephra.plans.catalog import DATASETS
 from nephra.rules import LABEL
 from nephra.session import cached, checkpoint, in_parallel, scratch_dir, union_all
-from nephra.sources.tables import ICU_TABLES, read_table, read_tables
-
-DEFAULT_PARAMS = TreeParams()
-QUICK_ROUNDS = 6
+from nephra.sources.tables import ICU_TABLES, read_table, read_tables, store_table
 
-_ICU_SAMPLE = ("stay_id", "charttime", "subject_id", LABEL)
 _IS_TRAIN, _IS_TUNE, _IS_TEST = "split = 'train'", "split = 'tune'", "split = 'test'"
 
 
@@ -36,35 +35,32 @@ def load_split_samples(spark: SparkSession, data_dir: str, dataset: str) -> Data
     return with_split(checkpoint(DATASETS[dataset].build(spark, data_dir)))
 
 
-def boosted_trees_fit(
-    spark: SparkSession,
-    data_dir: str,
-    params: TreeParams = DEFAULT_PARAMS,
-    rounds: int = QUICK_ROUNDS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Every intensive-care sample, scored by class-weighted boosted trees fitted on the train split."""
-    samples = load_split_samples(spark, data_dir, "icu")
-    model = fit_samples(samples.where(_IS_TRAIN), params, rounds, seed)
-    return model.score(samples).select(*_ICU_SAMPLE, "split", "probability")
+def _sample_columns(dataset: str) -> list[str]:
+    return [DATASETS[dataset].source, "charttime", "subject_id", LABEL]
+
+
+def boosted_trees_fit(spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe()) -> DataFrame:
+    """Every sample, scored by class-weighted boosted trees fitted on the train split."""
+    samples = load_split_samples(spark, data_dir, dataset)
+    return recipe.fit(samples.where(_IS_TRAIN)).score(samples).select(*_sample_columns(dataset), "split", "probability")
 
 
 def learning_curve(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, max_rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe(FULL_BUDGET.final_rounds)
 ) -> DataFrame:
     """Train and tune quality after every round of an early-stopped fit, with the best round marked."""
-    samples = load_split_samples(spark, data_dir, "icu").where(f"NOT {_IS_TEST}")
-    with training_set(samples.where(_IS_TRAIN)) as train:
-        distinct = distinct_samples(samples, ["split", *train.features])
-        fitted = fit(train, params, max_rounds, validation=Validation(distinct.where(_IS_TUNE)))
+    samples = load_split_samples(spark, data_dir, dataset).where(f"NOT {_IS_TEST}")
+    with training_set(samples.where(_IS_TRAIN), recipe.max_bins) as train:
+        distinct = checkpoint(distinct_samples(samples, ["split", *train.features]))
+        fitted = fit(train, recipe.params, recipe.rounds, recipe.seed, Validation(distinct.where(_IS_TUNE)))
     patients = samples.groupBy("split").agg(F.count_distinct("subject_id").alias("n_patients"))
     return (
-        stage_quality(fitted.model, distinct, range(1, fitted.rounds + 1), ["split"])
+        stage_quality(fitted.model, distinct, range(1, fitted.rounds + 1), ["split"], distinct.count())
         .join(patients, "split")
         .selectExpr(
             "split",
             "n_trees - 1 AS round_no",
-            f"{max_rounds} AS max_rounds",
+            f"{recipe.rounds} AS max_rounds",
             "n_patients",
             "auroc",
             "average_precision",
@@ -74,17 +70,21 @@ def learning_curve(
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = 8, max_rounds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "icu",
+    budget: Budget = FULL_BUDGET,
+    seed: int = SEED,
 ) -> DataFrame:
-    """One row per trial of a pruned parameter search on the intensive-care splits; saves the best as JSON."""
-    samples, folder = load_split_samples(spark, data_dir, "icu"), output_dir or scratch_dir(spark, "search")
+    """One row per trial of a pruned parameter search on a dataset's splits; saves the best as JSON."""
+    samples, folder = load_split_samples(spark, data_dir, dataset), output_dir or scratch_dir(spark, "search")
     with (
-        training_set(samples.where(_IS_TRAIN)) as train,
+        training_set(samples.where(_IS_TRAIN), budget.max_bins) as train,
         cached(distinct_samples(samples.where(_IS_TUNE), train.features)) as tune,
     ):
-        validation = Validation(tune, SEARCH_PATIENCE)
-        tried = search.search(train, validation, f"{folder}/icu_trials.json", n_trials, max_rounds)
-    search.save_params(spark, search.best_trial(tried).params, f"{folder}/icu_best_params.json")
+        tried = budget.search(train, tune, f"{folder}/{dataset}_trials.json", seed)
+    search.save_params(spark, search.best_trial(tried).params, f"{folder}/{dataset}_best_params.json")
     return search.trials_table(spark, tried)
 
 
@@ -92,62 +92,64 @@ def checkpoint_scores(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    params: TreeParams = DEFAULT_PARAMS,
-    rounds: int = QUICK_ROUNDS,
-    every: int = 2,
+    dataset: str = "icu",
+    recipe: Recipe = Recipe(120),
+    every: int = FULL_BUDGET.checkpoint_every,
 ) -> DataFrame:
-    """Every intensive-care sample, scored by each checkpoint of a fit as read back from its file."""
-    samples = load_split_samples(spark, data_dir, "icu")
-    with training_set(samples.where(_IS_TRAIN)) as train:
-        run = CheckpointedFit(train, params, output_dir or scratch_dir(spark, "checkpoints"), rounds, every)
+    """Every sample, scored by each checkpoint of a fit as read back from its file."""
+    samples, folder = load_split_samples(spark, data_dir, dataset), output_dir or scratch_dir(spark, "checkpoints")
+    with training_set(samples.where(_IS_TRAIN), recipe.max_bins) as train:
+        run = CheckpointedFit(train, recipe.params, folder, recipe.rounds, every, recipe.seed)
         run.run()
-    stages = [*range(every, rounds, every), rounds]
-    for n_trees in stages:
-        samples = BoostedModel.load(spark, run.path(n_trees)).score(samples, f"after_{n_trees}")
-    scores = ", ".join(f"{n_trees}, after_{n_trees}" for n_trees in stages)
-    return samples.selectExpr("*", f"stack({len(stages)}, {scores}) AS (n_trees, probability)").select(
-        "stay_id", "charttime", "n_trees", "subject_id", LABEL, "split", "probability"
+    saved = [BoostedModel.load(spark, run.path(n)) for n in (*range(every, recipe.rounds, every), recipe.rounds)]
+    if any(model != saved[-1].first(len(model.trees)) for model in saved):
+        raise ValueError(f"the checkpoints in {folder} do not all stem from one fit")
+    source, time, *others = _sample_columns(dataset)
+    return (
+        saved[-1]
+        .score_stages(samples, [len(model.trees) for model in saved])
+        .select(source, time, "n_trees", *others, "split", "probability")
     )
 
 
 def refit_resume(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS, every: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "icu",
+    recipe: Recipe = Recipe(),
+    every: int = FULL_BUDGET.checkpoint_every,
 ) -> DataFrame:
-    """Every intensive-care sample, scored by a resumed fit and by an unbroken one, to show that they agree.
+    """Every sample, scored by a resumed fit and by an unbroken one, to show that they agree.
 
     One fit runs through. The other is abandoned after its first checkpoint and started again from its files.
     """
-    samples = load_split_samples(spark, data_dir, "icu")
+    samples = load_split_samples(spark, data_dir, dataset)
     train_rows, folder = samples.where(_IS_TRAIN), scratch_dir(spark, "checkpoints")
 
     def unbroken_run() -> BoostedModel:
-        return fit_samples(train_rows, params, rounds)
+        return recipe.fit(train_rows)
 
     def broken_run() -> tuple[int, BoostedModel]:
-        with training_set(train_rows) as train:
-            next(CheckpointedFit(train, params, folder, rounds, every).steps())
-        with training_set(train_rows) as train:
-            restarted = CheckpointedFit(train, params, folder, rounds, every)
+        with training_set(train_rows, recipe.max_bins) as train:
+            next(CheckpointedFit(train, recipe.params, folder, recipe.rounds, every, recipe.seed).steps())
+        with training_set(train_rows, recipe.max_bins) as train:
+            restarted = CheckpointedFit(train, recipe.params, folder, recipe.rounds, every, recipe.seed)
             return restarted.latest().rounds, restarted.run().model
 
     unbroken, (resumed_from, resumed) = in_parallel(spark, lambda run: run(), [unbroken_run, broken_run])
     return (
         unbroken.score(resumed.score(samples), "unbroken_probability")
-        .select(*_ICU_SAMPLE, "split", "probability", "unbroken_probability")
+        .select(*_sample_columns(dataset), "split", "probability", "unbroken_probability")
         .withColumns({"resumed_from": F.lit(resumed_from), "n_trees": F.lit(len(resumed.trees))})
     )
 
 
 def saved_model_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    params: TreeParams = DEFAULT_PARAMS,
-    rounds: int = QUICK_ROUNDS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recipe: Recipe = Recipe()
 ) -> DataFrame:
     """Every hospital sample, scored by a model after saving and loading it, beside its score before."""
     samples = load_split_samples(spark, data_dir, "hosp")
-    fitted = fit_samples(samples.where(_IS_TRAIN), params, rounds)
+    fitted = recipe.fit(samples.where(_IS_TRAIN))
     path = f"{output_dir or scratch_dir(spark, 'model')}/hosp_model.json"
     fitted.save(spark, path)
     scored = BoostedModel.load(spark, path).score(fitted.score(samples, "fitted_probability"))
@@ -156,47 +158,111 @@ def saved_model_scoring(
     )
 
 
-def held_out_report(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
-) -> DataFrame:
-    """The class report of an intensive-care model on the test split, with its areas and confusion matrix."""
-    samples = load_split_samples(spark, data_dir, "icu")
-    report = inspection.evaluate(fit_samples(samples.where(_IS_TRAIN), params, rounds), samples.where(_IS_TEST))
-    areas = {name: F.lit(report[name]).cast("double") for name in ("auroc", "average_precision")}
+def held_out_report(spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe()) -> DataFrame:
+    """The class report of a model on the test split, with its areas and confusion matrix."""
+    samples = load_split_samples(spark, data_dir, dataset)
+    report = inspection.evaluate(recipe.fit(samples.where(_IS_TRAIN)), samples.where(_IS_TEST))
+    areas = {name: F.lit(report[name]).cast("double") for name in inspection.AREAS}
     cells = {name: F.lit(count).cast("bigint") for name, count in report["confusion_matrix"].items()}
     return spark.createDataFrame(pa.Table.from_pylist(report["class_report"])).withColumns(areas | cells)
 
 
 def grouped_cross_validation(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe()
 ) -> DataFrame:
-    """Every intensive-care sample, scored by a model fitted on the other four of five patient folds."""
-    scored = inspection.cross_validate(DATASETS["icu"].build(spark, data_dir), params, rounds)
-    return scored.select(*_ICU_SAMPLE, "fold", "probability", "fold_auroc")
+    """Every sample, scored by a model fitted on the other four of five patient folds."""
+    scored = inspection.cross_validate(DATASETS[dataset].build(spark, data_dir), recipe)
+    return scored.select(*_sample_columns(dataset), "fold", "probability", "fold_auroc")
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Odds ratios of a class-weighted logistic model of the intensive-care samples."""
-    return inspection.logistic_odds(DATASETS["icu"].build(spark, data_dir))
+def temporal_validation(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
+    """Every sample of both datasets, scored by a model of the earlier years, with its quality in the latest one.
 
+    A model in service meets later patients than it was trained on. Those who return are left out of the test.
+    """
 
-def feature_importance(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
-) -> DataFrame:
+    def validated(dataset: str) -> DataFrame:
+        samples = with_temporal_split(checkpoint(DATASETS[dataset].build(spark, data_dir)))
+        scored = checkpoint(recipe.fit(samples.where(_IS_TRAIN)).score(samples))
+        areas = inspection.label_areas(scored.where(_IS_TEST), "split").first()
+        source, *others = _sample_columns(dataset)
+        return scored.select(
+            F.lit(dataset).alias("dataset"),
+            F.col(source).alias("source_id"),
+            *others,
+            "split",
+            "probability",
+            *(F.lit(areas and areas[area]).cast("double").alias(f"test_{area}") for area in inspection.AREAS),
+        )
+
+    return union_all(in_parallel(spark, validated, DATASETS))
+
+
+def logistic_baseline(spark: SparkSession, data_dir: str, dataset: str = "icu") -> DataFrame:
+    """Odds ratios of a class-weighted logistic model of the samples."""
+    return inspection.logistic_odds(DATASETS[dataset].build(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The features of both models, ranked by how much test quality is lost when each is shuffled."""
 
     def importance(dataset: str) -> DataFrame:
         samples = load_split_samples(spark, data_dir, dataset)
-        model = fit_samples(samples.where(_IS_TRAIN), params, rounds)
-        ranked = inspection.permutation_importance(model, samples.where(_IS_TEST))
+        ranked = inspection.permutation_importance(recipe.fit(samples.where(_IS_TRAIN)), samples.where(_IS_TEST))
         return ranked.select(F.lit(dataset).alias("dataset"), "*")
 
     return union_all(in_parallel(spark, importance, DATASETS))
 
 
-def forecast_skill(
-    spark: SparkSession, data_dir: str, params: TreeParams = DEFAULT_PARAMS, rounds: int = QUICK_ROUNDS
+def score_explanations(
+    spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe()
 ) -> DataFrame:
+    """For every sample and feature, by how much the feature raised or lowered the log-odds of its score."""
+    samples = load_split_samples(spark, data_dir, dataset)
+    model = recipe.fit(samples.where(_IS_TRAIN))
+    return explanation.explain(model, samples.where(_IS_TRAIN), model.score(samples)).select(
+        DATASETS[dataset].source,
+        "charttime",
+        "feature",
+        "feature_value",
+        LABEL,
+        "split",
+        "probability",
+        "base_log_odds",
+        "contribution",
+    )
+
+
+def model_tree_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = "icu",
+    recipe: Recipe = Recipe(20, TreeParams(learning_rate=0.3, max_depth=9)),
+    gamma: float = 5.0,
+    min_child_weight: int = 10,
+    max_bins: int = MAX_BINS // 4,
+) -> DataFrame:
+    """The nodes of a model of all samples, and of three more that each change one setting; also saved as a table.
+
+    Side by side they show how ``gamma``, ``min_child_weight`` and ``max_bins`` shape the trees.
+    """
+    samples = checkpoint(DATASETS[dataset].build(spark, data_dir))
+    settings = {
+        "base": recipe,
+        "gamma": replace(recipe, params=replace(recipe.params, gamma=gamma)),
+        "child": replace(recipe, params=replace(recipe.params, min_child_weight=min_child_weight)),
+        "bins": replace(recipe, max_bins=max_bins),
+    }
+
+    def nodes(name: str) -> DataFrame:
+        return explanation.node_table(settings[name].fit(samples), samples).select(F.lit(name).alias("setting"), "*")
+
+    folder = output_dir or scratch_dir(spark, "trees")
+    return store_table(union_all(in_parallel(spark, nodes, settings)), folder, f"{dataset}_tree_nodes")
+
+
+def forecast_skill(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Test quality of one learner on the standard intensive-care samples and on the true forecasting ones.
 
     The standard features overlap the readings behind their label. The gap between the two rows shows how
@@ -210,8 +276,7 @@ def forecast_skill(
 
     def scored_test_split(task: str) -> DataFrame:
         samples = with_split(checkpoint(tasks[task]))
-        model = fit_samples(samples.where(_IS_TRAIN), params, rounds)
-        return model.score(samples.where(_IS_TEST)).withColumn("task", F.lit(task))
+        return recipe.fit(samples.where(_IS_TRAIN)).score(samples.where(_IS_TEST)).withColumn("task", F.lit(task))
 
     return inspection.label_areas(union_all(in_parallel(spark, scored_test_split, tasks)), "task")
 

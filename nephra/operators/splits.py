@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nephra.operators.joins import look_up
 from nephra.session import cached
 
 SPLITS = ("train", "tune", "test")
@@ -87,3 +88,14 @@ def _part_number(rows: DataFrame, patient: str, seed: int, sizes_for: Callable[[
             .collect()
         )
     return sum(((draw >= cut.draw).cast("int") for cut in cuts), F.lit(0))
+
+
+def with_temporal_split(rows: DataFrame) -> DataFrame:
+    """Add ``split`` to checkpointed rows: train before their latest year, and test in it.
+
+    Rows of the latest year are ``returning`` instead if their patient also has train rows.
+    """
+    is_earlier = F.year("charttime") < rows.agg(F.year(F.max("charttime"))).first()[0]
+    seen = rows.where(is_earlier).select("subject_id", F.lit(True).alias("_seen")).distinct()
+    split = F.when(is_earlier, "train").when(F.col("_seen"), "returning").otherwise("test")
+    return look_up(rows, seen, ["subject_id"], "left").select(*rows.columns, split.alias("split"))

@@ -17,10 +17,14 @@ _NOT_FEATURES = (*ID_COLUMNS, LABEL, "forward_label", "split", "fold", "intime_y
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset's name, the column that names its episodes, its source tables, and the plan that joins them."""
+    """A dataset's name, its source tables and the plan that joins them.
+
+    The column ``episode`` names a sample's admission or stay. The column ``source`` and the time identify a sample.
+    """
 
     name: str
     episode: str
+    source: str
     tables: tuple[str, ...]
     plan: Callable[..., DataFrame]
 
@@ -29,8 +33,8 @@ class Dataset:
 
 
 DATASETS = {
-    "hosp": Dataset("hosp", "hadm_id", HOSPITAL_TABLES, hospital.samples),
-    "icu": Dataset("icu", "stay_id", ICU_TABLES, icu.samples),
+    "hosp": Dataset("hosp", "hadm_id", "labevent_id", HOSPITAL_TABLES, hospital.samples),
+    "icu": Dataset("icu", "stay_id", "stay_id", ICU_TABLES, icu.samples),
 }
 
 

@@ -89,10 +89,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 8) -> list[R]:
-    """Run Spark jobs side by side, starting them in order, and return their results in that order."""
+def results_in_order(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 8) -> Iterator[R]:
+    """Run Spark jobs side by side, starting them in order, and yield each result once those before it are in."""
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        yield from pool.map(inheritable_thread_target(spark)(work), items)
+
+
+def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 8) -> list[R]:
+    return list(results_in_order(spark, work, items, at_once))
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import statistics
 from dataclasses import astuple, replace
@@ -13,15 +14,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from nephra.learning import boosting, inspection, queries, search, trials
+from nephra.learning import boosting, explanation, inspection, queries, search, trials
 from nephra.learning.boosting import Booster, TreeParams
-from nephra.learning.fitting import CheckpointedFit, Validation, fit, fit_samples, stage_quality
+from nephra.learning.fitting import CheckpointedFit, Recipe, Validation, fit, stage_quality
 from nephra.learning.matrix import distinct_samples, training_set, weighted_matrix
 from nephra.learning.model import BoostedModel
 from nephra.rules import LABEL
 from tests.support import arrow_table, mean_precision, pair_auroc, rows_of, run_sql
 
-SAMPLING = TreeParams(max_depth=3, subsample=0.8, colsample_bytree=0.7)
+SHALLOW = TreeParams(learning_rate=0.3, max_depth=3)
+SAMPLING = replace(SHALLOW, subsample=0.8, colsample_bytree=0.7)
 
 
 def planted(spark, first: int, count: int):
@@ -57,7 +59,7 @@ def train(samples):
 
 @pytest.fixture(scope="module")
 def model(train):
-    return fit(train, TreeParams(max_depth=3), 4).model
+    return fit(train, SHALLOW, 4).model
 
 
 def test_the_signal_is_learned_and_missing_values_carry_some_of_it(model, held_out):
@@ -75,35 +77,71 @@ def test_every_round_lowers_the_weighted_loss(model, train, samples):
 
 def test_a_leaf_takes_the_newton_step_of_the_weighted_loss(spark):
     rows = [(0.0, 0)] * 70 + [(0.0, 1)] * 5 + [(1.0, 0)] * 10 + [(1.0, 1)] * 15
-    (tree,) = fit_samples(spark.createDataFrame(rows, ["x", LABEL]), TreeParams(learning_rate=0.5), 1).trees
+    (tree,) = Recipe(1, TreeParams(learning_rate=0.5)).fit(spark.createDataFrame(rows, ["x", LABEL])).trees
     weighted_shares = np.array([4 * 5 / (4 * 5 + 70), 4 * 15 / (4 * 15 + 10)])
     steps = 0.5 * (weighted_shares - 0.5) / 0.25
     assert tree.predict(np.array([[0.0], [1.0]])) == pytest.approx(steps, abs=0.002)
 
 
-def test_a_copied_tree_predicts_like_the_original(samples):
-    inputs = ("signal", "coalesce(gappy, -1e300)", "coalesce(gappy, 1e300)")
-    vectors = samples.withColumn("features", array_to_vector(F.array(*map(F.expr, inputs))))
-    original = DecisionTreeRegressor(labelCol=LABEL, maxDepth=9).fit(vectors)
-    copied = boosting._copy_tree(original, [boosting._Input(*pair) for pair in [(0, True), (1, True), (1, False)]], 1.0)
+def test_a_copied_tree_predicts_like_the_original(train):
+    inputs = [boosting._Input(*pair) for pair in [(0, True), (1, True), (1, False)]]
+    vectors = train.rows.withColumn("features", array_to_vector(F.array(*(F.expr(i.sql(train.bins)) for i in inputs))))
+    original = DecisionTreeRegressor(labelCol="positives", maxDepth=9).fit(vectors)
+    copied = boosting._copy_tree(original, vectors.count(), inputs, train.bins, TreeParams(learning_rate=1.0))
     expected = original.transform(vectors).select("signal", "gappy", "prediction").toPandas()
-    assert list(copied.predict(expected[["signal", "gappy"]].to_numpy())) == list(expected.prediction)
+    leaves = copied.leaves(expected[["signal", "gappy"]].to_numpy())
+    assert [copied.value[leaf] for leaf in leaves] == list(expected.prediction)
+    assert all(copied.cover[leaf] == count for leaf, count in zip(*np.unique(leaves, return_counts=True)))
+
+
+def test_gamma_child_weight_and_bins_shape_the_trees(samples):
+    def nodes(max_bins: int = 256, **params):
+        fitted = Recipe(2, TreeParams(max_depth=7, **params), max_bins).fit(samples)
+        return explanation.node_table(fitted, samples).toPandas()
+
+    base, by_gain, by_weight, coarse = nodes(), nodes(gamma=5.0), nodes(min_child_weight=10), nodes(max_bins=4)
+    assert base.gain.min() < 5 <= by_gain.gain.min()
+    assert 1 <= base.cover.min() < 10 <= by_weight.cover.min()
+    assert coarse.groupby("feature").threshold.nunique().max() < 4 < base.groupby("feature").threshold.nunique().min()
+
+
+def test_contributions_are_the_shapley_values_of_all_orders(model, samples):
+    background = samples.select(*model.features).toPandas().to_numpy(float)
+
+    def worth(tree, sample, known, node=0, rows=background) -> float:
+        if tree.is_leaf(node):
+            return tree.value[node]
+        values = np.append(rows[:, tree.feature[node]], sample[tree.feature[node]])
+        left = np.where(np.isnan(values), tree.missing_left[node], values <= tree.threshold[node])
+        share = left[-1] if tree.feature[node] in known else left[:-1].mean()
+        sides = ((share, tree.left[node], left[:-1]), (1 - share, tree.right[node], ~left[:-1]))
+        return sum(part * worth(tree, sample, known, child, rows[taken]) for part, child, taken in sides)
+
+    explained = explanation.explain(model, samples, samples.where("subject_id = 0")).toPandas()
+    assert explained.gappy.isna().any()
+    for _, rows in explained.groupby("noise"):
+        sample, expected = rows[list(model.features)].to_numpy(float)[0], np.zeros(3)
+        for order in itertools.permutations(range(3)):
+            worths = [sum(worth(tree, sample, order[:n]) for tree in model.trees) for n in range(4)]
+            expected[list(order)] += np.diff(worths) / 6
+        assert list(rows.contribution) == pytest.approx(list(expected), abs=1e-12)
+        assert list(rows.base_log_odds) == pytest.approx([worths[0]] * 3)
 
 
 def test_a_fit_ignores_row_order(model, samples):
-    assert fit_samples(samples.orderBy("noise").repartition(3), TreeParams(max_depth=3), 2) == model.first(2)
+    assert Recipe(2, SHALLOW).fit(samples.orderBy("noise").repartition(3)) == model.first(2)
 
 
 def test_nan_and_infinity_count_as_missing(model, samples):
     spelled_out = samples.withColumn("gappy", F.expr("coalesce(gappy, double(IF(noise < 0.5, 'NaN', 'Infinity')))"))
-    assert fit_samples(spelled_out, TreeParams(max_depth=3), 2) == model.first(2)
+    assert Recipe(2, SHALLOW).fit(spelled_out) == model.first(2)
     assert rows_of(model.score(spelled_out), "probability") == rows_of(model.score(samples), "probability")
 
 
 def test_one_class_is_an_error(samples):
     negatives = samples.where(F.col(LABEL) == 0)
     with pytest.raises(ValueError, match="both classes"):
-        fit_samples(negatives, TreeParams(), 1)
+        Recipe(1).fit(negatives)
     with pytest.raises(ValueError, match="both classes"):
         weighted_matrix(negatives.withColumn("split", F.lit("train")))
     with pytest.raises(ValueError, match="both classes"):
@@ -130,9 +168,10 @@ def test_a_saved_model_finds_its_features_by_name(spark, tmp_path, model, held_o
         BoostedModel.load(spark, str(tmp_path / "other.json"))
 
 
-def test_stage_quality_is_that_of_the_first_trees(model, held_out, monkeypatch):
+@pytest.mark.parametrize("n_rows", [600, float("inf")])
+def test_stage_quality_is_that_of_the_first_trees(model, held_out, monkeypatch, n_rows):
     monkeypatch.setattr("nephra.learning.fitting._STAGES_PER_PASS", 2)
-    measured = stage_quality(model, distinct_samples(held_out, model.features), [1, 3, 4]).collect()
+    measured = stage_quality(model, distinct_samples(held_out, model.features), [1, 3, 4], n_rows=n_rows).collect()
     assert sorted(row.n_trees for row in measured) == [1, 3, 4]
     for row in measured:
         scored = model.first(row.n_trees).score(held_out).toPandas()
@@ -261,14 +300,14 @@ def test_candidates_are_distinct_and_fill_the_search_space():
 
 
 def test_cross_validation_never_shows_a_model_its_own_patients(samples):
-    params = TreeParams(max_depth=3)
-    scored = inspection.cross_validate(samples, params, rounds=1, folds=3)
+    recipe = Recipe(1, SHALLOW)
+    scored = inspection.cross_validate(samples, recipe, folds=3)
     rows = scored.toPandas()
     assert len(rows) == 2000
     assert (rows.groupby("subject_id").fold.nunique() == 1).all()
     for _, fold in rows.groupby("fold"):
         assert list(fold.fold_auroc.unique()) == [pytest.approx(pair_auroc(fold[LABEL], fold.probability))]
-    others = fit_samples(scored.where("fold != 1").select(*samples.columns), params, 1)
+    others = recipe.fit(scored.where("fold != 1").select(*samples.columns))
     assert others.score(scored.where("fold = 1"), "expected").where("expected != probability").isEmpty()
 
 
@@ -289,7 +328,11 @@ def test_logistic_odds_match_newtons_method(samples):
 
 
 def test_permutation_importance_ranks_the_planted_features(model, held_out):
-    ranked = inspection.permutation_importance(model, held_out).orderBy("importance_rank").collect()
+    ranked, repartitioned = (
+        inspection.permutation_importance(model, rows).orderBy("importance_rank").collect()
+        for rows in (held_out, held_out.repartition(5))
+    )
     assert [row.feature for row in ranked] == ["signal", "gappy", "noise"]
     assert ranked[0].auroc_drop > 0.25
     assert abs(ranked[2].auroc_drop) < 0.01
+    assert repartitioned == ranked

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from nephra import cli
 from nephra.jobs import queries as jobs
-from nephra.jobs.training import Budget
+from nephra.jobs import training
 from nephra.learning import queries, search
-from nephra.operators.splits import SplitRatios
+from nephra.learning.boosting import TreeParams
+from nephra.learning.budget import Budget
+from nephra.learning.fitting import Recipe
+from nephra.learning.model import BoostedModel
+from nephra.operators.splits import SPLITS, SplitRatios
 from nephra.plans import icu, sql
 from nephra.rules import LABEL
 from tests.support import assert_same_rows, mean_precision, pair_auroc, run_sql
 
 ICU_SAMPLE = ["stay_id", "charttime", "subject_id", LABEL]
+SHORT = Recipe(3, TreeParams(learning_rate=0.3, max_depth=5))
 
 
 def auroc_of(scored, condition: str) -> float:
@@ -28,7 +37,7 @@ def icu_samples(data_dir):
 
 @pytest.fixture(scope="module")
 def fitted(spark, data_dir):
-    return queries.boosted_trees_fit(spark, data_dir, rounds=3).toArrow()
+    return queries.boosted_trees_fit(spark, data_dir, recipe=SHORT).toArrow()
 
 
 def test_boosted_trees_score_every_sample_and_generalise(fitted, icu_samples):
@@ -40,20 +49,20 @@ def test_boosted_trees_score_every_sample_and_generalise(fitted, icu_samples):
 
 
 def test_checkpoints_lead_up_to_the_final_model(spark, data_dir, fitted):
-    scores = queries.checkpoint_scores(spark, data_dir, rounds=3, every=1)
+    scores = queries.checkpoint_scores(spark, data_dir, recipe=SHORT, every=1)
     assert dict(scores.groupBy("n_trees").count().collect()) == dict.fromkeys((1, 2, 3), fitted.num_rows)
     assert_same_rows(scores.where("n_trees = 3").drop("n_trees"), fitted)
 
 
 def test_a_resumed_fit_ends_at_the_final_model(spark, data_dir, fitted):
-    scores = queries.refit_resume(spark, data_dir, rounds=3, every=2).toArrow()
+    scores = queries.refit_resume(spark, data_dir, recipe=SHORT, every=2).toArrow()
     assert_same_rows(scores.select(fitted.column_names), fitted)
     assert scores["probability"].equals(scores["unbroken_probability"])
     assert [scores[name].unique().to_pylist() for name in ("resumed_from", "n_trees")] == [[2], [3]]
 
 
 def test_learning_curve_ends_at_the_final_model(spark, data_dir, fitted):
-    curve = queries.learning_curve(spark, data_dir, max_rounds=3).toPandas()
+    curve = queries.learning_curve(spark, data_dir, recipe=SHORT).toPandas()
     curve = curve.set_index(["split", "round_no"]).sort_index()
     scored = fitted.to_pandas()
     assert list(curve.index) == [(split, number) for split in ("train", "tune") for number in range(3)]
@@ -64,13 +73,13 @@ def test_learning_curve_ends_at_the_final_model(spark, data_dir, fitted):
 
 
 def test_search_saves_the_best_parameters(spark, tiny_dir, tmp_path):
-    trials = queries.hyperparameter_search(spark, tiny_dir, str(tmp_path), n_trials=2, max_rounds=1)
+    trials = queries.hyperparameter_search(spark, tiny_dir, str(tmp_path), budget=Budget(trials=2, search_rounds=1))
     (best,) = trials.where("is_best").collect()
     assert search.load_params(spark, str(tmp_path / "icu_best_params.json")).gamma == best.gamma
 
 
 def test_a_reloaded_hospital_model_scores_the_same(spark, data_dir):
-    scored = queries.saved_model_scoring(spark, data_dir, rounds=3).toPandas()
+    scored = queries.saved_model_scoring(spark, data_dir, recipe=SHORT).toPandas()
     assert sorted(scored.labevent_id) == sorted(run_sql(sql.HOSPITAL_SAMPLES, data_dir)["labevent_id"].to_pylist())
     assert (scored.probability == scored.fitted_probability).all()
     assert (scored.predicted == (scored.probability >= 0.54)).all()
@@ -78,40 +87,114 @@ def test_a_reloaded_hospital_model_scores_the_same(spark, data_dir):
 
 
 def test_held_out_report_describes_the_test_split(spark, data_dir, fitted):
-    report = queries.held_out_report(spark, data_dir, rounds=3).where("report_line = 'aki'").first()
+    report = queries.held_out_report(spark, data_dir, recipe=SHORT).where("report_line = 'aki'").first()
     test = fitted.to_pandas().query("split == 'test'")
     assert report.auroc == pytest.approx(pair_auroc(test[LABEL], test.probability))
     assert report.support == report.tp + report.fn == test[LABEL].sum()
 
 
 def test_cross_validation_generalises(spark, data_dir, icu_samples):
-    scored = queries.grouped_cross_validation(spark, data_dir, rounds=2).toArrow()
+    scored = queries.grouped_cross_validation(spark, data_dir, recipe=SHORT).toArrow()
     assert_same_rows(scored.select(ICU_SAMPLE), icu_samples.select(ICU_SAMPLE))
     assert pair_auroc(scored[LABEL], scored["probability"]) > 0.75
 
 
 def test_the_urine_rate_matters_most_in_intensive_care(spark, data_dir):
-    ranked = queries.feature_importance(spark, data_dir, rounds=2).toPandas()
+    ranked = queries.feature_importance(spark, data_dir, recipe=SHORT).toPandas()
     assert ranked.groupby("dataset").importance_rank.max().to_dict() == {"hosp": 9, "icu": 6}
     assert list(ranked.query("dataset == 'icu' and importance_rank == 1").feature) == ["feat_uo_mean"]
     odds = dict(queries.logistic_baseline(spark, data_dir).select("term", "odds_ratio").collect())
     assert min(odds, key=odds.get) == "feat_uo_mean"
 
 
-def test_both_tasks_can_be_learned(spark, data_dir):
-    aurocs = dict(queries.forecast_skill(spark, data_dir, rounds=3).select("task", "auroc").collect())
-    assert set(aurocs) == {"standard", "forecast"}
-    assert min(aurocs.values()) > 0.55
+def test_both_tasks_can_be_learned_and_forecasting_is_harder(spark, data_dir, fitted):
+    tasks = {row.task: row for row in queries.forecast_skill(spark, data_dir, recipe=SHORT).collect()}
+    assert set(tasks) == {"standard", "forecast"}
+    assert tasks["standard"].auroc == pytest.approx(auroc_of(fitted.to_pandas(), "split == 'test'"))
+    assert tasks["standard"].auroc > tasks["forecast"].auroc > 0.55
+    assert tasks["standard"].n_positive != tasks["forecast"].n_positive
 
 
-def test_training_job_reports_on_the_rows_it_returns(spark, data_dir):
-    budget = Budget(trials=2, search_rounds=1, final_rounds=3)
-    scored = jobs.hospital_training_job(spark, data_dir, budget=budget).toPandas()
+@pytest.mark.parametrize(
+    ("job", "samples", "floor"),
+    [(jobs.hospital_training_job, sql.HOSPITAL_SAMPLES, 0.6), (jobs.icu_training_job, sql.ICU_SAMPLES, 0.75)],
+    ids=["hosp", "icu"],
+)
+def test_training_job_reports_on_the_rows_it_returns(spark, data_dir, job, samples, floor):
+    scored = job(spark, data_dir, budget=Budget(trials=2, search_rounds=1, final_rounds=3)).toPandas()
     test = scored.query("split == 'test'")
-    assert len(scored) == run_sql(sql.HOSPITAL_SAMPLES, data_dir).num_rows
+    assert len(scored) == run_sql(samples, data_dir).num_rows
     assert list(scored.test_auroc.unique()) == [pytest.approx(pair_auroc(test[LABEL], test.probability))]
     assert scored.test_average_precision[0] == pytest.approx(mean_precision(test[LABEL], test.probability))
-    assert auroc_of(scored, "split == 'train'") > 0.6
+    assert auroc_of(scored, "split == 'train'") > floor
+
+
+def test_a_long_run_prunes_stops_early_and_checkpoints_whatever_the_test_split_holds(spark, data_dir, tmp_path):
+    samples, folder = queries.load_split_samples(spark, data_dir, "icu"), str(tmp_path)
+    for split in SPLITS:
+        pq.write_table(samples.where(F.col("split") == split).drop("split").toArrow(), f"{folder}/icu_{split}.parquet")
+    report = training.train(spark, "icu", folder, budget=Budget(trials=9, search_patience=3))
+
+    *tried, final = spark.read.parquet(f"{folder}/icu_fits.parquet").orderBy("fit_no").collect()
+    assert {trial.trial_state for trial in tried} == {"complete", "pruned"}
+    assert all(len(trial.tune_curve) == trial.best_round + 4 for trial in tried if trial.trial_state == "complete")
+    assert len(final.tune_curve) == len(final.train_curve) == report["n_trees"] == report["best_round"] + 51 < 1500
+    assert final.train_curve[-1] > final.train_curve[0] and final.test_auroc == report["auroc"]
+    model = BoostedModel.load(spark, f"{folder}/icu_model.json")
+    assert BoostedModel.load(spark, f"{folder}/icu_checkpoints/round-000050.json").trees == model.trees[:50]
+
+    flipped = samples.where("split = 'test'").withColumn(LABEL, 1 - F.col(LABEL)).drop("split")
+    pq.write_table(flipped.toArrow(), f"{folder}/icu_test.parquet")
+    params = search.load_params(spark, f"{folder}/icu_best_params.json")
+    training.train(spark, "icu", folder, f"{folder}/again", Budget(final_rounds=3), params=params)
+    assert BoostedModel.load(spark, f"{folder}/again/icu_model.json").trees == model.trees[:3]
+
+
+def test_tune_and_test_labels_change_no_probability(spark, data_dir, fitted, monkeypatch):
+    samples = queries.load_split_samples(spark, data_dir, "icu")
+    flipped = samples.withColumn(LABEL, F.expr(f"IF(split = 'train', {LABEL}, 1 - {LABEL})"))
+    monkeypatch.setattr(queries, "load_split_samples", lambda *_: flipped)
+    assert_same_rows(queries.boosted_trees_fit(spark, data_dir, recipe=SHORT).drop(LABEL), fitted.drop_columns(LABEL))
+
+
+def test_temporal_validation_tests_on_new_patients_of_the_latest_year(spark, data_dir):
+    scored = queries.temporal_validation(spark, data_dir, SHORT).toPandas()
+    for dataset, samples in (("hosp", sql.HOSPITAL_SAMPLES), ("icu", sql.ICU_SAMPLES)):
+        rows = scored[scored.dataset == dataset]
+        assert len(rows) == run_sql(samples, data_dir).num_rows
+        earlier = rows.charttime.dt.year < rows.charttime.max().year
+        returning = rows.subject_id.isin(rows.subject_id[earlier])
+        assert list(rows.split) == list(np.select([earlier, returning], ["train", "returning"], "test"))
+        assert list(rows.test_auroc.unique()) == [pytest.approx(auroc_of(rows, "split == 'test'"))]
+
+
+def test_worklists_rank_what_was_known_at_midnight(spark, awkward_dir, tmp_path):
+    listed = jobs.daily_risk_worklist(spark, awkward_dir, str(tmp_path), SHORT).toArrow()
+    expected = run_sql(sql.MIDNIGHT_FEATURES, awkward_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(listed.select(expected.column_names), expected)
+    rows = listed.to_pandas().sort_values(["probability", "hadm_id"], ascending=[False, True])
+    assert list(rows.risk_rank) == list(rows.groupby("list_time").cumcount() + 1)
+
+    cli.main(["worklist", str(tmp_path / "hosp_model.json"), awkward_dir, str(tmp_path)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "worklists.parquet")), listed)
+
+
+def test_the_tree_table_accounts_for_every_sample(spark, tiny_dir, tmp_path):
+    options = f"--dataset hosp --rounds 2 --max-depth 3 --output-dir {tmp_path}/nodes"
+    cli.main(["query", "model_tree_table", tiny_dir, *options.split()])
+    nodes, labels = pd.read_parquet(tmp_path / "nodes"), run_sql(sql.HOSPITAL_SAMPLES, tiny_dir)[LABEL].to_numpy()
+    sizes = ["n_rows", "n_positive", "cover"]
+    roots = nodes[nodes.node_no == 1].set_index(["setting", "tree_no"])[sizes].sort_index()
+    assert len(roots) == 8 and nodes.node_no.max() < 16
+    assert set(zip(roots.n_rows, roots.n_positive)) == {(len(labels), labels.sum())}
+    assert nodes[nodes.leaf_value.notna()].groupby(["setting", "tree_no"])[sizes].sum().equals(roots)
+
+
+def test_explanations_add_up_to_the_scores(spark, data_dir, fitted):
+    explained = queries.score_explanations(spark, data_dir, recipe=SHORT).groupBy("stay_id", "charttime")
+    rebuilt = explained.agg(F.expr("1 / (1 + exp(-max(base_log_odds) - sum(contribution))) AS probability"))
+    assert_same_rows(rebuilt, fitted.select(rebuilt.columns))
 
 
 def test_training_matrix_balances_the_train_split(spark, data_dir, icu_samples):

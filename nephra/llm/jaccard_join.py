@@ -38,7 +38,7 @@ from nephra.llm.arrays import (
 )
 from nephra.llm.components import connected_components, smallest_reachable, star_links
 from nephra.llm.shingles import ShingleSets, count_private, describe_sets
-from nephra.llm.tasks import map_texts, split_groups, whole_text, with_fields
+from nephra.llm.tasks import limit_transfers, map_texts, split_groups, whole_text, with_fields
 from nephra.operators.joins import keep_keys, look_up
 from nephra.session import checkpoint
 
@@ -287,6 +287,7 @@ def near_duplicate_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    limit_transfers(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col(key).cast("long").alias("id"), whole_text(text).alias("text"))
     described = checkpoint(describe_sets(texts, width))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nephra.llm.arrays import find, offsets_of, ranges, row_sums, run_starts, struct_array, window_hashes
-from nephra.llm.tasks import map_texts, share, text_batches, whole_text, with_fields
+from nephra.llm.tasks import limit_transfers, map_texts, share, text_batches, whole_text, with_fields
 from nephra.session import checkpoint, in_parallel
 
 UNDETERMINED = "und"
@@ -289,6 +289,7 @@ def fit_languages(
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
+    limit_transfers(docs.sparkSession)
     labelled = docs.where(F.col(lang).isNotNull()).select(
         whole_text(text).alias("text"),
         F.col(lang).cast("string").alias("lang"),

@@ -19,6 +19,8 @@ from nephra.operators.joins import look_up
 _BATCH_BYTES = 2 << 20
 _ROW_BYTES = 64
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _BATCH_BYTES
+
 
 def whole_text(column: str) -> Column:
     """The text as every operator sees it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -34,6 +36,18 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. Python workers outlive their tasks, and idle ones add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Send Python 8 MB at a time rather than Spark's 64, unless the session has made its own choice."""
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(_TRANSFER_BYTES)))
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, column: str) -> Column:
@@ -43,7 +57,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, column
         for texts in batches:
             for rows in text_slices(texts):
                 yield function(texts[rows])
+        release_memory()
 
+    limit_transfers(SparkSession.active())
     # Marked like this, the function is not run a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(column))
 

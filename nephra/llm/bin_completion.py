@@ -8,8 +8,10 @@ of sums are the bits of an integer.
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -83,10 +85,11 @@ class _Stock:
         for size in filling:
             several |= (singles | several) << size
             singles |= 1 << size
-        fits = several
-        for extra in range(1, waste + 1):
-            fits |= (1 | singles | several) << extra
-        return bool(fits & self.sizes)
+        larger, spread = (1 | singles | several) << 1 if waste else 0, 1
+        while spread < waste:
+            larger |= larger << min(spread, waste - spread)
+            spread *= 2
+        return bool((several | larger) & self.sizes)
 
     def _fillings(self, room: int, max_waste: int) -> Iterator[list[int]]:
         if not room or self.sizes >> room & 1:
@@ -103,9 +106,9 @@ class _Stock:
                 sums |= sums << size
             sums = sums_up_to[size] = sums & everything
             self.steps -= 1
-        for total in range(room, max(room - max_waste, 0) - 1, -1):
-            if sums >> total & 1:
-                yield from self._adding_up_to(total, sums_up_to)
+        while sums and (total := sums.bit_length() - 1) >= room - max_waste:
+            sums ^= 1 << total
+            yield from self._adding_up_to(total, sums_up_to)
 
     def _adding_up_to(self, total: int, sums_up_to: dict[int, int]) -> Iterator[list[int]]:
         """Every descending list of sizes in stock with this sum, those with larger items first."""
@@ -130,9 +133,10 @@ class _Stock:
                 untried.append(_up_to(self.sizes, min(size, total)))
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[list[int]]:
-    """Pack sizes from 1 to ``capacity``: optimally if ``steps`` suffice, and never worse than best fit."""
-    incumbent, floor = best_fit(sizes, capacity), least_bins(sizes, capacity)
+def _search(incumbent: list[list[int]], capacity: int, steps: int) -> list[list[int]]:
+    """The best packing of the incumbent's items that branch and bound finds in ``steps``."""
+    sizes = list(chain(*incumbent))
+    floor = least_bins(sizes, capacity)
     stock, total = _Stock(sizes, steps), sum(sizes)
     bins, waste = [], 0
 
@@ -156,3 +160,32 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[list[
         elif spare() >= 0:
             incumbent = list(bins)
     return incumbent
+
+
+def _neighbourhoods(bins: list[list[int]], capacity: int, spare_bins: int) -> Iterator[list[list[int]]]:
+    """Random groups of bins that each waste as much as ``spare_bins`` hold, and so might do with fewer."""
+    group, waste = [], 0
+    for filled in random.Random(spare_bins).sample(bins, len(bins)):
+        group.append(filled)
+        waste += capacity - sum(filled)
+        if waste >= spare_bins * capacity:
+            yield group
+            group, waste = [], 0
+    if group:
+        yield group
+
+
+def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[list[int]]:
+    """Pack sizes from 1 to ``capacity``: optimally if ``steps`` suffice, and never worse than best fit.
+
+    A search thousands of bins deep can revise only its last choices. So the incumbent is first improved in groups
+    of bins small enough to search well, and only then as a whole.
+    """
+    bins, floor = best_fit(sizes, capacity), least_bins(sizes, capacity)
+    passes = (1, 2, 4, len(sizes))
+    for spare_bins in passes:
+        if len(bins) > floor:
+            groups = _neighbourhoods(bins, capacity, spare_bins)
+            steps_per_bin = steps // len(passes) // len(bins)
+            bins = [filled for group in groups for filled in _search(group, capacity, steps_per_bin * len(group))]
+    return sorted(bins, reverse=True)

@@ -28,8 +28,13 @@ class Lexicon(NamedTuple):
     grams: np.ndarray
     gram_offsets: np.ndarray
 
-    def take(self, rows: np.ndarray) -> Lexicon:
-        return Lexicon(self.words[rows], *take_rows(self.grams, self.gram_offsets, rows))
+    def narrowed_to(self, windows: np.ndarray) -> tuple[Lexicon, np.ndarray]:
+        """Only the words that stand in ``windows``, and the windows in terms of those."""
+        used = np.zeros(len(self.words) + 1, bool)
+        used[windows] = True
+        rows, numbers = np.flatnonzero(used[:PADDING]), np.cumsum(used) - 1
+        numbers[PADDING] = PADDING
+        return Lexicon(self.words[rows], *take_rows(self.grams, self.gram_offsets, rows)), numbers[windows]
 
     def pooling_weights(self) -> np.ndarray:
         return np.maximum(np.diff(self.gram_offsets), 1).astype(np.float32)[:, None] ** -0.5
@@ -73,10 +78,11 @@ class Network:
 
     def gate_inputs(self, lexicon: Lexicon) -> np.ndarray:
         """What each word adds to the gates, computed once per distinct word. The last row is for padding."""
-        gates = self._embed(lexicon) @ self.weights["input"] + self.weights["gate_bias"]
-        padding = np.zeros_like(self.weights["gate_bias"])
-        padding[:, 0] = _HELD_OPEN
-        return np.concatenate([gates, padding], axis=2)
+        gates = np.zeros((2, 3, len(lexicon.words) + 1, _HIDDEN_UNITS), self.weights["input"].dtype)
+        np.matmul(self._embed(lexicon), self.weights["input"], out=gates[:, :, :PADDING])
+        gates[:, :, :PADDING] += self.weights["gate_bias"]
+        gates[:, 0, PADDING] = _HELD_OPEN
+        return gates
 
     def _states(self, gate_inputs: np.ndarray, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
         states = np.empty((len(windows), 2, windows.shape[1], _HIDDEN_UNITS), gate_inputs.dtype)
@@ -159,9 +165,7 @@ class Trainer:
 
     def step(self, lexicon: Lexicon, windows: np.ndarray, labels: np.ndarray, pace: float) -> None:
         """Learn from one batch of windows, at ``pace`` times the full rates."""
-        used = np.unique(windows[windows != PADDING])
-        windows = np.where(windows == PADDING, PADDING, np.searchsorted(used, windows))
-        gradients, weights = self._network.gradients(lexicon.take(used), windows, labels), self._network.weights
+        gradients, weights = self._network.gradients(*lexicon.narrowed_to(windows), labels), self._network.weights
         self._steps += 1
         for name in _EMBEDDINGS:
             rows, row_of = np.unique(gradients[name][0], return_inverse=True)

@@ -39,6 +39,7 @@ _WINDOW_WORDS, _STRIDE = 64, 48
 _GRAM_BYTES, _GRAM_ROWS = 4, 1 << 18
 _MAX_WORDS = 100_000
 _TRAINING_BATCH, _SCORING_BATCH = 64, 512
+_WINDOWS_PER_LEXICON = 8192
 _MINING_ROUNDS = 4
 _WORD_DROPOUT = 0.25
 
@@ -61,11 +62,13 @@ class _Windows:
         return np.where(inside, self._words.codes.take(places, mode="clip"), PADDING)
 
     def logits(self, network: Network, lexicon: Lexicon) -> np.ndarray:
-        gate_inputs, logits = network.gate_inputs(lexicon), np.empty(len(self.texts))
-        for start in range(0, len(logits), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            logits[batch] = network.logits(gate_inputs, self.take(batch))
-        return logits
+        logits = [np.zeros(0)]
+        for first in range(0, len(self.texts), _WINDOWS_PER_LEXICON):
+            words, windows = lexicon.narrowed_to(self.take(slice(first, first + _WINDOWS_PER_LEXICON)))
+            gate_inputs = network.gate_inputs(words)
+            for start in range(0, windows.shape[1], _SCORING_BATCH):
+                logits.append(network.logits(gate_inputs, windows[:, start : start + _SCORING_BATCH]))
+        return np.concatenate(logits)
 
 
 def _words(texts: pa.Array) -> Words:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nephra.llm.arrays import list_array, offsets_of, ranges, row_sums, struct_array
 from nephra.llm.chunks import ChunkEncoder, library_encoder
-from nephra.llm.tasks import map_texts, share, text_slices, whole_text, with_fields
+from nephra.llm.tasks import limit_transfers, map_texts, release_memory, share, text_slices, whole_text, with_fields
 
 EDITS = "array<struct<start: long, deleted: long, inserted: string>>"
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
@@ -144,15 +144,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
 
 
 def apply_edits(counted: DataFrame, tokenizer_file: str, text: str = "text", edits: str = "edits") -> DataFrame:
-    """Carry out each row's ``edits``, and bring its text, ``n_tokens`` and ``tree`` up to date.
+    """Carry out each row's ``edits`` and bring its text, ``n_tokens`` and ``tree`` up to date. Adds ``token_change``.
 
     ``counted`` comes from ``count_tokens`` or from this function, with the same tokenizer. An edit is a struct
     (start, deleted, inserted): it replaces ``deleted`` characters from ``start``, counted from 0 in the text as the
     edits before it left it. Edits at the same place therefore apply in the order given.
 
     Ranges are clipped to the text. A null text is empty, a null ``deleted`` is 0 and a null ``inserted`` is empty.
-    A null list, a null edit and an edit without a start do nothing. A row with a null tree is counted first. Rows
-    and other columns are treated as by ``count_tokens``.
+    A null list, a null edit and an edit without a start do nothing. A row whose tree is null, or a table without
+    trees, is counted first. Rows and other columns are treated as by ``count_tokens``.
     """
     encoder = share(counted.sparkSession, library_encoder(tokenizer_file))
 
@@ -161,9 +161,15 @@ def apply_edits(counted: DataFrame, tokenizer_file: str, text: str = "text", edi
             for rows in text_slices(all_texts):
                 texts = all_texts[rows].to_pylist()
                 trees = _from_column(all_trees[rows], all_texts[rows], encoder.value)
+                before = [tree.tokens.item(1) for tree in trees]
                 edit_in_place(texts, trees, [listed or [] for listed in all_edits[rows].to_pylist()], encoder.value)
-                yield struct_array(**{text: pa.array(texts, pa.string())}, **_to_columns(trees))
+                columns = {text: pa.array(texts, pa.string()), **_to_columns(trees)}
+                yield struct_array(**columns, token_change=columns["n_tokens"] - before)
+        release_memory()
 
+    limit_transfers(counted.sparkSession)
+    has_trees = dict(counted.dtypes).get("tree") == _TREE.replace(" ", "")
+    tree = F.col("tree") if has_trees else F.lit(None).cast(_TREE)
     placed = F.filter(F.col(edits).cast(EDITS), lambda edit: edit["start"].isNotNull())
-    revised = F.arrow_udf(revise, f"`{text}` string, n_tokens long, tree {_TREE}").asNondeterministic()
-    return with_fields(counted, revised(whole_text(text), "tree", placed))
+    revised = F.arrow_udf(revise, f"`{text}` string, n_tokens long, tree {_TREE}, token_change long")
+    return with_fields(counted, revised.asNondeterministic()(whole_text(text), tree, placed))

@@ -118,11 +118,12 @@ def test_stored_trees_take_odd_edits(spark, tmp_path):
     docs = spark.createDataFrame(cases * 2, f"text string, edits {EDITS}, expected string")
     count_tokens(docs.withColumn("tree", F.lit(1)), tokenizer_file).write.parquet(str(tmp_path / "trees"))
     counted = spark.read.parquet(str(tmp_path / "trees"))
-    for start in (counted, counted.withColumn("tree", F.when(F.lit(False), F.col("tree")))):
+    for start in (counted, counted.withColumn("tree", F.when(F.lit(False), F.col("tree"))), docs):
         rows = apply_edits(start, tokenizer_file).collect()
         expected = [row.expected for row in rows]
         assert len(rows) == 10 and [row.text for row in rows] == expected
         assert [row.n_tokens for row in rows] == list(map(len, library_ids(tokenizer_file, expected)))
+        assert [row.token_change for row in rows if not row.expected] == [-2, -2]
     assert apply_edits(count_tokens(docs.limit(0), tokenizer_file), tokenizer_file).collect() == []
 
 

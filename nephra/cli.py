@@ -106,9 +106,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     parameters = inspect.signature(query).parameters
     options = {name: _adjusted(own.default, args) for name, own in parameters.items() if is_dataclass(own.default)}
-    for name, value in (("dataset", args.dataset), ("seed", args.seed), ("every", args.checkpoint_every)):
-        if name in parameters and value is not None:
-            options[name] = value
+    given = dict(dataset=args.dataset, seed=args.seed, every=args.checkpoint_every, budget=_adjusted(FULL_BUDGET, args))
+    options |= {name: value for name, value in given.items() if name in parameters and value is not None}
     rows = query(spark, args.data_dir, **options)
     if args.output_dir:
         rows.write.parquet(args.output_dir)

@@ -14,7 +14,7 @@ from nephra.jobs.backfill import IcuBackfill
 from nephra.jobs.training import TrainingFiles
 from nephra.jobs.worklist import daily_worklists
 from nephra.learning.boosting import TreeParams
-from nephra.learning.budget import FULL_BUDGET, Budget
+from nephra.learning.budget import FULL_BUDGET, SHORT_SEARCH, Budget
 from nephra.learning.fitting import Recipe
 from nephra.learning.matrix import weighted_matrix
 from nephra.learning.model import BoostedModel
@@ -52,14 +52,14 @@ def _trained_scores(spark: SparkSession, dataset: str, data_dir: str, folder: st
 
 
 def hospital_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = SHORT_SEARCH
 ) -> DataFrame:
     """Save the hospital splits, tune and train on them, and score every sample with the saved model."""
     return _trained_scores(spark, "hosp", data_dir, output_dir, budget)
 
 
 def icu_training_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL_BUDGET
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = SHORT_SEARCH
 ) -> DataFrame:
     """Save the intensive-care splits, tune and train on them, and score every sample with the saved model."""
     return _trained_scores(spark, "icu", data_dir, output_dir, budget)

@@ -32,8 +32,8 @@ _MAX_STEP = 4
 # Curvatures are multiples of one over this.
 _CURVATURE_GRID = 1024
 
-# Each round's rows derive from those of the round before. After this many, that lineage is cut.
-_ROUNDS_PER_REBASE = 10
+# Each round derives from the one before, and every task carries that lineage. After this many it is cut.
+_ROUNDS_PER_REBASE = 4
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class TreeParams:
     much it lowers the sum of squared errors of the steps, weighted by curvature.
     """
 
-    learning_rate: float = 0.1
+    learning_rate: float = 0.15
     max_depth: int = 4
     min_child_weight: int = 1
     subsample: float = 1.0

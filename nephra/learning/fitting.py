@@ -127,7 +127,7 @@ def _continue(
 class Recipe:
     """A fit of a fixed number of rounds. The default rounds suit the default learning rate."""
 
-    rounds: int = 60
+    rounds: int = 40
     params: TreeParams = TreeParams()
     max_bins: int = MAX_BINS
     seed: int = SEED

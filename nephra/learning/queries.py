@@ -1,7 +1,6 @@
 """Model fits and tuning reports, each as a function of a session and a folder of typed tables.
 
-``dataset`` is ``"hosp"`` or ``"icu"``. A fit that can stop early runs at the full budget unless told otherwise.
-One of fixed length follows a ``Recipe``.
+``dataset`` is ``"hosp"`` or ``"icu"``. A search follows a ``Budget``, and any other fit a ``Recipe``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from nephra.evaluation.scores import with_decision
 from nephra.learning import explanation, inspection, search, trials
 from nephra.learning.boosting import TreeParams
-from nephra.learning.budget import FULL_BUDGET, Budget
+from nephra.learning.budget import FULL_BUDGET, SHORT_SEARCH, Budget
 from nephra.learning.fitting import FINAL_PATIENCE, CheckpointedFit, Recipe, Validation, fit, stage_quality
 from nephra.learning.matrix import MAX_BINS, distinct_samples, training_set
 from nephra.learning.model import BoostedModel
@@ -74,7 +73,7 @@ def hyperparameter_search(
     data_dir: str,
     output_dir: str | None = None,
     dataset: str = "icu",
-    budget: Budget = FULL_BUDGET,
+    budget: Budget = SHORT_SEARCH,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per trial of a pruned parameter search on a dataset's splits; saves the best as JSON."""
@@ -93,8 +92,8 @@ def checkpoint_scores(
     data_dir: str,
     output_dir: str | None = None,
     dataset: str = "icu",
-    recipe: Recipe = Recipe(120),
-    every: int = FULL_BUDGET.checkpoint_every,
+    recipe: Recipe = Recipe(60),
+    every: int = 20,
 ) -> DataFrame:
     """Every sample, scored by each checkpoint of a fit as read back from its file."""
     samples, folder = load_split_samples(spark, data_dir, dataset), output_dir or scratch_dir(spark, "checkpoints")
@@ -113,11 +112,7 @@ def checkpoint_scores(
 
 
 def refit_resume(
-    spark: SparkSession,
-    data_dir: str,
-    dataset: str = "icu",
-    recipe: Recipe = Recipe(),
-    every: int = FULL_BUDGET.checkpoint_every,
+    spark: SparkSession, data_dir: str, dataset: str = "icu", recipe: Recipe = Recipe(), every: int = 20
 ) -> DataFrame:
     """Every sample, scored by a resumed fit and by an unbroken one, to show that they agree.
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 import string
-from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nephra.llm.arrays import binary_array, string_bytes, take_rows
@@ -30,8 +29,8 @@ _LOCAL_NORMALISERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_CACHED_CHUNKS = 600_000
-_CACHED_CHUNK_BYTES = 32
+_CACHE = pa.schema({"chunk": pa.binary(), "ids": pa.list_(pa.int32())})
+_CACHE_BYTES = 20 << 20
 
 
 def _steps(component: dict | None, key: str) -> list[dict]:
@@ -96,29 +95,27 @@ class Chunks(NamedTuple):
 
 
 class ChunkEncoder:
-    """Encodes batches of texts with a function that encodes a list of chunks, and remembers recurring chunks."""
+    """Encodes batches of texts with a function that encodes a list of chunks, and remembers the latest chunks."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._known = _CACHE.empty_table()
 
     def chunks(self, texts: pa.Array) -> Chunks:
         data, offsets = string_bytes(texts)
         cuts, offsets = chunk_offsets(data, offsets)
         encoded = binary_array(data, cuts).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) > _CACHED_CHUNKS:
-            # Frequent chunks turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_CHUNKS // 2))
-        for place, ids in zip(new, self._encode_chunks([distinct[place].decode() for place in new])):
-            packed[place] = array("i", ids).tobytes()
-            if len(distinct[place]) <= _CACHED_CHUNK_BYTES:
-                self._known[distinct[place]] = packed[place]
-        id_bytes, id_offsets = string_bytes(pa.array(packed, pa.large_binary()))
-        ids = id_bytes.view(np.int32)
-        return Chunks(encoded.indices.to_numpy(), offsets, encoded.dictionary, ids, id_offsets // ids.itemsize)
+        distinct = encoded.dictionary
+        places = pc.index_in(self._known["chunk"], distinct)
+        seen = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(distinct)), seen, assume_unique=True)
+        new_ids = pa.array(self._encode_chunks(distinct.take(new).cast(pa.string()).to_pylist()), _CACHE.types[1])
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        ids = ids.take(np.argsort(np.concatenate([seen, new])))
+
+        known = pa.concat_tables([pa.table([distinct, ids], schema=_CACHE), self._known.filter(places.is_null())])
+        self._known = known[: len(known) * _CACHE_BYTES // max(known.nbytes, _CACHE_BYTES)]
+        return Chunks(encoded.indices.to_numpy(), offsets, distinct, ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of each text, as a ragged array."""

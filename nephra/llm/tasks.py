@@ -16,10 +16,10 @@ from nephra.llm.arrays import slices
 from nephra.operators.joins import look_up
 
 # Vectorised steps need some tens of bytes of working memory for each byte of text, and a little for each row.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _ROW_BYTES = 64
 
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _BATCH_BYTES
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def whole_text(column: str) -> Column:
@@ -32,7 +32,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches down to about 2 MB of their ``text`` column and at most 32,768 rows. No text is ever cut."""
+    """Cut batches down to about 1 MB of their ``text`` column and at most 16,384 rows. No text is ever cut."""
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch[rows]

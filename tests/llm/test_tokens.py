@@ -68,7 +68,7 @@ def test_a_tokenizer_that_cannot_work_by_chunks_is_refused(tmp_path):
 
 
 def test_a_full_cache_changes_no_id(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(chunks, "_CACHED_CHUNKS", 20)
+    monkeypatch.setattr(chunks, "_CACHE_BYTES", 2000)
     draws, encoder = random.Random(10), library_encoder(tokenizer_file)
     texts = [tricky_text(draws, 3000) + prose(draws, 200, "cc") for _ in range(20)]
     assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == library_ids(tokenizer_file, texts)

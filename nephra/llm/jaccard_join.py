@@ -39,7 +39,7 @@ from nephra.llm.arrays import (
 from nephra.llm.components import connected_components, smallest_reachable, star_links
 from nephra.llm.shingles import ShingleSets, count_private, describe_sets
 from nephra.llm.tasks import limit_transfers, map_texts, split_groups, whole_text, with_fields
-from nephra.operators.joins import keep_keys, look_up
+from nephra.operators.joins import can_broadcast, keep_keys, look_up
 from nephra.session import checkpoint
 
 _BANDS, _HASHES_PER_BAND = 8, 2
@@ -314,9 +314,11 @@ def drop_near_duplicates(
     Of rows that share this key, the one with the greatest text stays. Rows with a null key all stay.
     """
     classes = near_duplicate_classes(docs, key, text, width, threshold)
-    firsts = checkpoint(classes.where(F.col(key) == F.col("component_id")).groupBy(key).count())
-    single, repeated = (firsts.where(condition).select(key) for condition in ("count = 1", "count > 1"))
-    kept = keep_keys(docs, single).union(docs.where(F.col(key).isNull()))
+    is_first = F.col(key) == F.col("component_id")
+    surplus = checkpoint(classes.groupBy(key, "component_id").count().where(~is_first | (F.col("count") > 1)))
+    unwanted, repeated = surplus.select(key), surplus.where(is_first).select(key)
+    unwanted = F.broadcast(unwanted) if can_broadcast(unwanted) else unwanted
+    kept = docs.join(unwanted, docs[key] == unwanted[key], "left_anti")
     if repeated.isEmpty():
         return kept
     one_each = keep_keys(docs, repeated).groupBy(key).agg(F.max_by(F.struct("*"), whole_text(text)).alias("row"))

@@ -99,7 +99,7 @@ def _deal_tokens(sets: ShingleSets, buckets: int) -> pa.RecordBatch:
     first = run_starts(tokens)
     slots[:-1][~first[1:]] = _SEVERAL
     tokens, slots = tokens[first], slots[first]
-    bucket_of = ((tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    bucket_of = ((tokens >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     offsets = np.append(np.flatnonzero(run_starts(bucket_of)), len(tokens))
     return pa.record_batch(
         {
@@ -147,7 +147,8 @@ def count_private(texts: DataFrame, described: DataFrame, width: int) -> DataFra
             yield _deal_tokens(ShingleSets.of_texts(batch["text"], width), buckets)
 
     return (
-        texts.mapInArrow(deal, "bucket long, batch long, tokens binary, slots binary")
+        texts.mapInArrow(deal, "bucket int, batch long, tokens binary, slots binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(_lone_tokens, "batch long, tallies binary")
         .groupBy("batch")

@@ -74,6 +74,16 @@ def test_near_duplicates_match_their_sql(spark, data_dir, tmp_path):
         assert_same_rows(queries.near_duplicates(spark, folder), run_sql(NEAR_DUPLICATES, folder))
 
 
+def test_tokens_are_exchanged_once_and_private_ones_counted(spark, capsys, monkeypatch):
+    monkeypatch.setattr(shingles, "_BUCKET_TOKENS", 2)
+    texts = spark.createDataFrame([(1, "a b c"), (2, "c d"), (3, "c d"), (4, "")], "id long, text string")
+    described = shingles.describe_sets(texts, 1)
+    private = shingles.count_private(texts, described, 1)
+    private.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert described.join(private, ["batch", "slot"]).where("private > 0").select("id", "private").collect() == [(1, 2)]
+
+
 def test_components_across_many_tasks(spark):
     draws = random.Random(18)
     path = draws.sample(range(1000), 120)

@@ -60,7 +60,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, train, evaluate and save a model from saved splits."""
-    report = training.train(spark, args.dataset, args.data_dir, args.output_dir, _adjusted(FULL_BUDGET, args), args.seed)
+    budget = _adjusted(FULL_BUDGET, args)
+    report = training.train(spark, args.dataset, args.data_dir, args.output_dir, budget, args.seed)
     print(json.dumps(report, indent=2))
 
 

@@ -52,7 +52,7 @@ def node_counts(model: BoostedModel, samples: DataFrame) -> list[np.ndarray]:
 
 
 def node_table(model: BoostedModel, samples: DataFrame) -> DataFrame:
-    """One row per node, with the ``samples`` that reach it. The root is node 1, and node k has the children 2k, 2k + 1."""
+    """One row per node, with the ``samples`` that reach it. The root is 1; node k has the children 2k, 2k + 1."""
     rows = []
     for tree_no, (tree, counts) in enumerate(zip(model.trees, node_counts(model, samples))):
         numbers = {0: 1}

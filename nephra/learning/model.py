@@ -27,7 +27,7 @@ class Tree:
     """Parallel lists with one entry per node; parents come before children, and a leaf is its own two children.
 
     A row goes left if its ``feature`` is at most ``threshold``. If the value is missing, ``missing_left`` decides.
-    ``cover`` is the curvature that a node held when it was fitted and ``gain`` that of its split; scoring needs neither.
+    ``cover`` is the curvature that a node held when it was fitted and ``gain`` that of its split.
     """
 
     depth: int

@@ -182,9 +182,11 @@ def complete_bins(sizes: Sequence[int], capacity: int, steps: int) -> list[list[
     of bins small enough to search well, and only then as a whole.
     """
     bins, floor = best_fit(sizes, capacity), least_bins(sizes, capacity)
-    passes = (1, 2, 4, len(sizes))
+    passes = (1, 2, 4, len(sizes) + 4)
     for spare_bins in passes:
-        if len(bins) > floor:
+        # Groups that need most of the waste would only anticipate the last pass.
+        divides = len(bins) * capacity - sum(sizes) >= 2 * spare_bins * capacity
+        if len(bins) > floor and (divides or spare_bins == passes[-1]):
             groups = _neighbourhoods(bins, capacity, spare_bins)
             steps_per_bin = steps // len(passes) // len(bins)
             bins = [filled for group in groups for filled in _search(group, capacity, steps_per_bin * len(group))]

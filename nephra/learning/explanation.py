@@ -27,24 +27,25 @@ _MOST_FEATURES = 12
 
 def node_counts(model: BoostedModel, samples: DataFrame) -> list[np.ndarray]:
     """Per tree, one row (samples, positives) for each node. Each task sends one row per leaf."""
+    trees = model.trees
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [np.zeros((len(tree.value), 2), np.int64) for tree in model.trees]
+        tallies = [np.zeros((len(tree.value), 2), np.int64) for tree in trees]
         for batch in batches:
             matrix, labels = feature_matrix(batch.columns[1:]), batch.column(0).to_numpy()
-            for tree, tally in zip(model.trees, tallies):
+            for tree, tally in zip(trees, tallies):
                 tally += np.bincount(2 * tree.leaves(matrix) + labels, minlength=tally.size).reshape(-1, 2)
         for number, tally in enumerate(tallies):
             nodes = np.flatnonzero(tally.any(axis=1))
             columns = [np.full_like(nodes, number), nodes, tally[nodes].sum(axis=1), tally[nodes, 1]]
             yield pa.record_batch(columns, ["tree", "node", "rows", "positives"])
 
-    counts = [np.zeros((len(tree.value), 2), np.int64) for tree in model.trees]
+    counts = [np.zeros((len(tree.value), 2), np.int64) for tree in trees]
     rows = samples.select(LABEL, *(F.col(feature).cast("double") for feature in model.features))
     leaves = rows.mapInArrow(count, "tree long, node long, rows long, positives long").groupBy("tree", "node")
     for number, node, *sums in leaves.sum("rows", "positives").collect():
         counts[number][node] = sums
-    for tree, tally in zip(model.trees, counts):
+    for tree, tally in zip(trees, counts):
         for node in reversed(range(len(tally))):
             if not tree.is_leaf(node):
                 tally[node] = tally[tree.left[node]] + tally[tree.right[node]]

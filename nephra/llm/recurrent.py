@@ -73,7 +73,9 @@ class Network:
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def _embed(self, lexicon: Lexicon) -> np.ndarray:
-        characters = row_sums(self.weights["grams"].take(lexicon.grams, axis=0), lexicon.gram_offsets)
+        # Unit by unit, so that a word of megabytes needs little more memory than its n-grams do.
+        grams = lexicon.grams.astype(np.intp)
+        characters = np.column_stack([row_sums(unit[grams], lexicon.gram_offsets) for unit in self.weights["grams"].T])
         return np.hstack([self.weights["words"][lexicon.words], characters * lexicon.pooling_weights()])
 
     def gate_inputs(self, lexicon: Lexicon) -> np.ndarray:
@@ -158,7 +160,7 @@ class Trainer:
     Plain steps move a word in proportion to the evidence on it, so rare words cannot memorise their texts.
     """
 
-    def __init__(self, network: Network, dense_rate: float = 0.01, embedding_rate: float = 4.0):
+    def __init__(self, network: Network, dense_rate: float = 0.01, embedding_rate: float = 0.5):
         self._network, self._dense_rate, self._embedding_rate = network, dense_rate, embedding_rate
         self._moments = {name: (0.0, 0.0) for name in network.weights if name not in _EMBEDDINGS}
         self._steps = 0

@@ -1,7 +1,8 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
 A text is as toxic as its worst window. Labels are given per document, so training starts on random windows and
-then keeps to the window of each document that the network itself finds worst.
+then keeps to the window of each document that the network itself finds worst. Embeddings start from how clearly
+each word and character n-gram leans to the toxic texts, without which a few labelled texts are merely memorised.
 """
 
 from __future__ import annotations
@@ -36,12 +37,14 @@ from nephra.session import cached
 THRESHOLD = 0.7
 
 _WINDOW_WORDS, _STRIDE = 64, 48
-_GRAM_BYTES, _GRAM_ROWS = 4, 1 << 18
+_GRAM_BYTES, _GRAM_ROWS = (4, 6, 8), 1 << 18
 _MAX_WORDS = 100_000
 _TRAINING_BATCH, _SCORING_BATCH = 64, 512
 _WINDOWS_PER_LEXICON = 8192
 _MINING_ROUNDS = 4
 _WORD_DROPOUT = 0.25
+# An embedding starts up to this far from zero, if it leans to the toxic texts by more than this many standard errors.
+_HEAD_START, _DOUBT = 4.0, 3.0
 
 
 class _Windows:
@@ -78,9 +81,12 @@ def _words(texts: pa.Array) -> Words:
 def _lexicon(distinct: pa.Array, vocabulary: np.ndarray) -> Lexicon:
     """Row 0 of the word table stands for every word outside the vocabulary. N-grams see the word's two ends."""
     data, offsets = string_bytes(pc.binary_join_element_wise(b"<", distinct, b">", b""))
-    counts = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 0)
-    grams = mix(window_hashes(data, _GRAM_BYTES)[ranges(offsets[:-1], counts)]) & np.uint64(_GRAM_ROWS - 1)
-    return Lexicon(find(vocabulary, hash_strings(distinct)) + 1, grams.astype(np.int32), offsets_of(counts))
+    counts = np.maximum(np.diff(offsets)[:, None] - _GRAM_BYTES + 1, 0)
+    grams, places = np.empty(counts.sum(), np.int32), offsets_of(counts.ravel())[:-1].reshape(counts.shape)
+    for width, count, place in zip(_GRAM_BYTES, counts.T, places.T):
+        hashes = mix(window_hashes(data, width)[ranges(offsets[:-1], count)])
+        grams[ranges(place, count)] = hashes & np.uint64(_GRAM_ROWS - 1)
+    return Lexicon(find(vocabulary, hash_strings(distinct)) + 1, grams, offsets_of(counts.sum(axis=1)))
 
 
 @dataclass(frozen=True)
@@ -102,12 +108,40 @@ class ToxicityModel:
         return scores
 
 
-def _vocabulary(words: Words) -> np.ndarray:
-    """Hashes of the commonest words among those that stand in three texts or more."""
+def _texts_with(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """In how many clean texts (first row) and toxic texts (second row) each distinct word stands."""
     size = len(words.distinct)
-    texts_with = np.bincount(sorted_distinct(row_numbers(words.offsets) * size + words.codes) % size)
+    texts, codes = np.divmod(sorted_distinct(row_numbers(words.offsets) * size + words.codes), size)
+    return np.stack([np.bincount(codes[toxic[texts] == label], minlength=size) for label in (0, 1)])
+
+
+def _vocabulary(distinct: pa.Array, texts_with: np.ndarray) -> np.ndarray:
+    """Hashes of the commonest words among those that stand in three texts or more."""
     common = np.argsort(-texts_with, kind="stable")[:_MAX_WORDS]
-    return np.sort(hash_strings(words.distinct.take(common[texts_with[common] >= 3])))
+    return np.sort(hash_strings(distinct.take(common[texts_with[common] >= 3])))
+
+
+def _leaning(rows: np.ndarray, uses: np.ndarray, table_rows: int) -> np.ndarray:
+    """From 0 to 1, how surely each row of an embedding table is used more in toxic texts than is usual.
+
+    ``uses`` holds the clean and toxic uses of each entry of ``rows``. A row's toxic share is taken at the lower end
+    of its Wilson interval, so that chance alone leaves nearly all rows at 0.
+    """
+    clean, toxic = (np.bincount(rows, counts, table_rows) for counts in uses)
+    total, usual = clean + toxic, (toxic.sum() + 1) / (uses.sum() + 2)
+    margin = _DOUBT * np.sqrt(toxic * clean / np.maximum(total, 1) + _DOUBT**2 / 4)
+    least_share = (toxic + _DOUBT**2 / 2 - margin) / (total + _DOUBT**2)
+    return np.maximum(least_share - usual, 0) / (1 - usual)
+
+
+def _starting_network(lexicon: Lexicon, texts_with: np.ndarray, random: np.random.Generator) -> Network:
+    """An untrained network in which the first unit of every embedding holds its leaning."""
+    word_rows = lexicon.words.max() + 1
+    network = Network(word_rows, _GRAM_ROWS, random)
+    network.weights["words"][1:, 0] = _HEAD_START * _leaning(lexicon.words, texts_with, word_rows)[1:]
+    gram_uses = texts_with[:, row_numbers(lexicon.gram_offsets)]
+    network.weights["grams"][:, 0] = _HEAD_START * _leaning(lexicon.grams, gram_uses, _GRAM_ROWS)
+    return network
 
 
 def train(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
@@ -116,8 +150,10 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) -> Toxicity
     classes = [np.flatnonzero((toxic == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
     if not all(map(len, classes)):
         return ToxicityModel(constant=float(len(classes[1]) > 0))
-    random, vocabulary, windows = np.random.default_rng(seed), _vocabulary(words), _Windows(words)
-    lexicon, network = _lexicon(words.distinct, vocabulary), Network(len(vocabulary) + 1, _GRAM_ROWS, random)
+    random, texts_with, windows = np.random.default_rng(seed), _texts_with(words, toxic), _Windows(words)
+    vocabulary = _vocabulary(words.distinct, texts_with.sum(axis=0))
+    lexicon = _lexicon(words.distinct, vocabulary)
+    network = _starting_network(lexicon, texts_with, random)
     trainer, worst = Trainer(network), None
     for stretch in np.array_split(np.arange(steps), _MINING_ROUNDS + 1):
         if len(stretch) and stretch[0]:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,27 @@ def test_characters_carry_the_signal_to_unseen_spellings(spark, model):
     assert scores(spark, model, [f"{text} {'s '.join(INSULTS)}s {text}"])[0] >= THRESHOLD
 
 
+def test_a_few_labelled_texts_teach_their_insults_and_are_not_memorised():
+    draws, toxic = random.Random(19), np.arange(480) % 8 == 0
+    texts = pa.array([with_insults(draws, prose(draws, draws.randint(100, 400)), 4 * label) for label in toxic])
+    flagged = toxicity.train(texts[:80], toxic[:80].astype(int), steps=150, seed=0).score(texts[80:]) >= THRESHOLD
+    assert flagged[toxic[80:]].mean() >= 0.95
+    assert flagged[~toxic[80:]].mean() <= 0.01
+
+
+def test_only_a_leaning_beyond_chance_gives_a_head_start():
+    clean_uses, toxic_uses = [0, 0, 900, 40, 0], [30, 1, 100, 0, 0]
+    clear, *others = toxicity._leaning(np.arange(5), np.array([clean_uses, toxic_uses]), 5)
+    assert 0.5 < clear < 1
+    assert others == [0, 0, 0, 0]
+
+
+def test_one_endless_word_and_words_too_short_for_any_gram_are_scored(model):
+    assert 0 <= model.score(pa.array(["ab" * 500_000]))[0] <= 1
+    letters = toxicity.train(pa.array(["a b", "x b"] * 20), np.array([0, 1] * 20), steps=100, seed=0)
+    assert list(letters.score(pa.array(["a b", "x b"])) >= THRESHOLD) == [False, True]
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(spark, labelled, monkeypatch):
     docs, labels = labelled
     monkeypatch.setattr(toxicity, "train", lambda texts, toxic, *_: list(zip(texts.to_pylist(), toxic)))

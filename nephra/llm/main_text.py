@@ -7,8 +7,9 @@ those of its siblings that look like more of the same.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pyarrow as pa
@@ -40,6 +41,8 @@ _SIBLING_SHARE = 0.2
 _LEAST_SIBLING_SCORE = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.5
+# With this much text in the paragraphs beside it, an <h1> is a headline rather than the name of a site.
+_LEAST_STORY_CHARS = 250
 
 
 def _name_words(element: Element) -> set[str]:
@@ -51,18 +54,45 @@ def _name_words(element: Element) -> set[str]:
     return found
 
 
+def _furniture_signs(element: Element) -> set[str]:
+    return (_name_words(element) & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+
+
+def _layout(page: Page) -> set[Element]:
+    """The element that plainly holds the article, and its ancestors. On them "sidebar-left" only names a layout.
+
+    That is the page's ``<main>``, or else the container of a headline and a story with the fewest signs of furniture
+    on and above it.
+    """
+    prose, doubts = Counter(), Counter()
+    for element in page.elements:
+        signs = math.inf if element.tag in _FURNITURE_TAGS - {"form"} else len(_furniture_signs(element))
+        doubts[element] = doubts[element.parent] + signs
+    for block in page.blocks:
+        if block.element.tag == "p":
+            prose[block.element.parent] += len(block.text) - block.link_chars
+    headed = (element.parent for element in page.elements if element.tag == "h1" and doubts[element] < math.inf)
+    stories = [
+        container
+        for container in headed
+        if container.tag == "article" or prose[container] >= _LEAST_STORY_CHARS and not _furniture_signs(container)
+    ]
+    holders = {element for element in page.elements if element.tag == "main"}
+    holders = holders or set(sorted(stories, key=doubts.get)[:1])
+    for element in reversed(page.elements[1:]):
+        if element in holders:
+            holders.add(element.parent)
+    return holders
+
+
 def _without_furniture(page: Page) -> list[Block | None]:
     """The page's blocks, with None in place of those in menus, adverts, comments and the like."""
-    around_main = set()
-    for element in reversed(page.elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-    furniture, in_article, article_heads = set(), set(), set()
+    layout, furniture, in_article, article_heads = _layout(page), set(), set(), set()
     for element in page.elements[1:]:
         if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
-        signs = (_name_words(element) & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-        wraps_page = element in around_main or signs == {"form"} and 2 < element.end - element.start == len(page.blocks)
+        signs = _furniture_signs(element)
+        wraps_page = element in layout or signs == {"form"} and 2 < element.end - element.start == len(page.blocks)
         if element.parent in furniture:
             furniture.add(element)
         elif signs == {"header"} and element in in_article or not signs and element.parent in article_heads:

@@ -37,6 +37,22 @@ def test_furniture_goes_even_if_it_is_longer_than_the_article():
     assert main_text(page) == f"Flood\n{STORY}\nOne\nTwo & three more"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main class='sidebar-right'>{story}</main>{teaser}",
+        "<div class='content-sidebar-wrap'><article>{story}</article>{teaser}</div>",
+        "<article class='post comments-open'>{story}</article>{teaser}",
+        "<div class='page nav-closed'><div class='menu'>Home</div><div>{story}</div>{teaser}</div>",
+        "<aside>{teaser}</aside><div>{story}</div>",
+    ],
+)
+def test_layout_names_around_the_article_do_not_hide_it(layout):
+    story = f"<h1>Flood</h1><p>{STORY}</p><p>{MORE}</p><p>{STORY}</p>"
+    teaser = f"<div class='related'><article><h1>Other</h1><p>{MORE * 9}</p></article></div>"
+    assert main_text(layout.format(story=story, teaser=teaser)).split("\n") == ["Flood", STORY, MORE, STORY]
+
+
 def test_scores_alone_find_the_article_and_its_siblings():
     page = (
         f"<div>{LINKS}</div><h2>Flood</h2><div><p>{STORY}</p><p>{STORY}</p><p>{STORY}</p></div>"

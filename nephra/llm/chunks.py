@@ -23,7 +23,15 @@ WHITE_SPACE = (
 # The split pattern of word-end vocabularies. Byte-level ones have theirs built in.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_PUNCTUATION = b".,!?;:"
+# Tables by byte, and for white space beyond ASCII by its last two bytes.
+_IS_SPACE, _IS_PUNCTUATION, _IS_ALPHANUMERIC = (
+    np.isin(np.arange(256), list(members.encode()))
+    for members in (string.whitespace, ".,!?;:", string.ascii_letters + string.digits)
+)
+_ENDS_WIDE_SPACE = np.isin(
+    np.arange(1 << 16), [int.from_bytes(space.encode()[-2:], "big") for space in WHITE_SPACE if not space.isascii()]
+)
+
 _LOCAL_NORMALISERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -31,6 +39,8 @@ _LOCAL_NORMALISERS = (
 )
 _CACHE = pa.schema({"chunk": pa.binary(), "ids": pa.list_(pa.int32())})
 _CACHE_BYTES = 20 << 20
+# Encoding one chunk takes about as long as passing over this many in the cache.
+_ENCODING_COST = 500
 
 
 def _steps(component: dict | None, key: str) -> list[dict]:
@@ -60,25 +70,18 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte offsets of the chunks of some texts, and the offsets of the texts among those chunks.
 
     A chunk starts where ASCII white space follows anything but white space, and where common punctuation follows
     an ASCII letter or digit. A pre-token always ends there, whatever stands beyond those two characters.
     """
-    is_space = _byte_set(string.whitespace.encode())
-    places = np.flatnonzero((is_space | _byte_set(_PUNCTUATION))[data[1:]]) + 1
+    places = np.flatnonzero((_IS_SPACE | _IS_PUNCTUATION)[data[1:]]) + 1
     previous = data[places - 1]
     last_two = data[np.maximum(places - 2, 0)].astype(np.uint16) << 8 | previous
-    wide_spaces = [int.from_bytes(space.encode()[-2:], "big") for space in WHITE_SPACE if not space.isascii()]
-    after_space = is_space[previous] | np.isin(last_two, wide_spaces, kind="table")
-    after_word = _byte_set((string.ascii_letters + string.digits).encode())[previous]
+    after_space = _IS_SPACE[previous] | _ENDS_WIDE_SPACE[last_two]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = np.where(is_space[data[places]], ~after_space, after_word)
+    is_cut[places] = np.where(_IS_SPACE[data[places]], ~after_space, _IS_ALPHANUMERIC[previous])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cuts, np.searchsorted(cuts, offsets)
@@ -106,16 +109,24 @@ class ChunkEncoder:
         cuts, offsets = chunk_offsets(data, offsets)
         encoded = binary_array(data, cuts).dictionary_encode()
         distinct = encoded.dictionary
+        are_few = len(distinct) * _ENCODING_COST < len(self._known)
+        ids = self._afresh(distinct) if are_few else self._through_cache(distinct)
+        return Chunks(encoded.indices.to_numpy(), offsets, distinct, ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _afresh(self, distinct: pa.Array) -> pa.Array:
+        return pa.array(self._encode_chunks(distinct.cast(pa.string()).to_pylist()), _CACHE.types[1])
+
+    def _through_cache(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._known["chunk"], distinct)
         seen = places.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(distinct)), seen, assume_unique=True)
-        new_ids = pa.array(self._encode_chunks(distinct.take(new).cast(pa.string()).to_pylist()), _CACHE.types[1])
+        new_ids = self._afresh(distinct.take(new))
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
         ids = ids.take(np.argsort(np.concatenate([seen, new])))
 
         known = pa.concat_tables([pa.table([distinct, ids], schema=_CACHE), self._known.filter(places.is_null())])
         self._known = known[: len(known) * _CACHE_BYTES // max(known.nbytes, _CACHE_BYTES)]
-        return Chunks(encoded.indices.to_numpy(), offsets, distinct, ids.values.to_numpy(), ids.offsets.to_numpy())
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of each text, as a ragged array."""

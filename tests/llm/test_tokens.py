@@ -106,6 +106,15 @@ def test_an_edit_encodes_only_its_surroundings():
     assert 0 < len(seen) < 30
 
 
+def test_many_edits_of_one_text_do_not_each_pass_over_the_cache(tokenizer_file, monkeypatch):
+    encoder, texts = library_encoder(tokenizer_file), [" ".join(f"w{n}" for n in range(30_000))]
+    trees = plant_trees(pa.array(texts), encoder)
+    monkeypatch.setattr(encoder, "_through_cache", lambda _: pytest.fail("the cache was searched"))
+    edit_in_place(texts, trees, [[{"start": 311 * n, "deleted": 2, "inserted": "é "} for n in range(500)]], encoder)
+    assert trees[0].tokens[1] == len(library_ids(tokenizer_file, texts)[0])
+    assert encoder.encode(pa.array([""]))[1].tolist() == [0, 0]
+
+
 def test_stored_trees_take_odd_edits(spark, tmp_path):
     tokenizer_file = tokenizer_path(queries.BYTE_TOKENIZER)
     cases = [

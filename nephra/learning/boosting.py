@@ -56,8 +56,8 @@ class TreeParams:
 class _Input(NamedTuple):
     """A feature's bin number as the tree learner sees it.
 
-    One with missing values is offered twice, with them below and with them above all real values. Each
-    split thereby learns which side suits the missing values best.
+    Each round draws whether missing values lie below or above all real ones. Any tree can split them off, and over
+    the rounds they are tried on both sides, at half the cost of offering the feature twice.
     """
 
     feature: int
@@ -97,9 +97,8 @@ class Booster:
         draws = random.Random(f"{self._seed}/{len(self._trees)}")
         n_features = max(1, round(params.colsample_bytree * len(train.features)))
         inputs = [
-            _Input(feature, missing_left)
+            _Input(feature, missing_left=train.features[feature] not in train.incomplete or draws.random() < 0.5)
             for feature in sorted(draws.sample(range(len(train.features)), n_features))
-            for missing_left in ((True, False) if train.features[feature] in train.incomplete else (True,))
         ]
         earlier, self._last_round = self._last_round, self._newton_steps(draws.getrandbits(31)).persist()
         cover = self._last_round.selectExpr("sum(curvature)").collect()[0][0]

@@ -17,6 +17,7 @@ PADDING = -1
 
 _WORD_UNITS, _CHARACTER_UNITS, _HIDDEN_UNITS = 8, 8, 16
 _EMBEDDINGS = ("words", "grams")
+_GRAMS_AT_ONCE = 1 << 13
 # Padding holds the update gate this far open, so the state passes through it unchanged.
 _HELD_OPEN = 60.0
 
@@ -41,7 +42,11 @@ class Lexicon(NamedTuple):
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    result = 0.5 * values
+    np.tanh(result, out=result)
+    result *= 0.5
+    result += 0.5
+    return result
 
 
 def _sum_by(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -73,9 +78,13 @@ class Network:
         self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
 
     def _embed(self, lexicon: Lexicon) -> np.ndarray:
-        # Unit by unit, so that a word of megabytes needs little more memory than its n-grams do.
-        grams = lexicon.grams.astype(np.intp)
-        characters = np.column_stack([row_sums(unit[grams], lexicon.gram_offsets) for unit in self.weights["grams"].T])
+        table, offsets = self.weights["grams"], lexicon.gram_offsets
+        characters = np.zeros((len(lexicon.words), _CHARACTER_UNITS), table.dtype)
+        # In runs that may cut through a word, so that a word of megabytes needs no more memory than its n-grams do.
+        for start in range(0, len(lexicon.grams), _GRAMS_AT_ONCE):
+            run = table.take(lexicon.grams[start : start + _GRAMS_AT_ONCE], axis=0)
+            first, end = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, start + len(run))
+            characters[first:end] += row_sums(run, np.clip(offsets[first : end + 1] - start, 0, len(run)))
         return np.hstack([self.weights["words"][lexicon.words], characters * lexicon.pooling_weights()])
 
     def gate_inputs(self, lexicon: Lexicon) -> np.ndarray:
@@ -94,8 +103,10 @@ class Network:
             gate_inputs[0].take(windows[step], axis=1, out=given[0], mode="wrap")
             gate_inputs[1].take(windows[-1 - step], axis=1, out=given[1], mode="wrap")
             recalled = state[:, None] @ self.weights["recurrent"]
-            update, reset = sigmoid(given[:, :2] + recalled[:, :2]).swapaxes(0, 1)
-            candidate = np.tanh(given[:, 2] + reset * recalled[:, 2])
+            given[:, :2] += recalled[:, :2]
+            update, reset = sigmoid(given[:, :2]).swapaxes(0, 1)
+            given[:, 2] += reset * recalled[:, 2]
+            candidate = np.tanh(given[:, 2])
             if trace is not None:
                 trace.append((state, update, reset, candidate, recalled[:, 2]))
             state = candidate + update * (state - candidate)

@@ -39,7 +39,7 @@ THRESHOLD = 0.7
 _WINDOW_WORDS, _STRIDE = 64, 48
 _GRAM_BYTES, _GRAM_ROWS = (4, 6, 8), 1 << 18
 _MAX_WORDS = 100_000
-_TRAINING_BATCH, _SCORING_BATCH = 64, 512
+_TRAINING_BATCH, _SCORING_BATCH = 64, 256
 _WINDOWS_PER_LEXICON = 8192
 _MINING_ROUNDS = 4
 _WORD_DROPOUT = 0.25

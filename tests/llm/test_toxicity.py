@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nephra.llm import queries, toxicity
+from nephra.llm import queries, recurrent, toxicity
 from nephra.llm.recurrent import PADDING, Lexicon, Network
 from nephra.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import INSULTS, frame, prose, stored, with_insults, write_corpus
@@ -53,6 +53,17 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / 2 == pytest.approx(predicted, rel=1e-4), name
 
 
+@pytest.mark.parametrize("run", [1, 2, 3, 100])
+def test_grams_are_pooled_alike_wherever_a_run_ends(monkeypatch, run):
+    monkeypatch.setattr(recurrent, "_GRAMS_AT_ONCE", run)
+    draws, spellings = np.random.default_rng(20), [[], [1, 5, 5], [], [], [2], [0, 1, 2, 3, 4], []]
+    network = Network(1, 6, draws)
+    table = network.weights["grams"] = draws.normal(0, 1, network.weights["grams"].shape)
+    lexicon = Lexicon(np.zeros(7, int), np.array(sum(spellings, [])), np.cumsum([0, *map(len, spellings)]))
+    expected = [table[grams].sum(axis=0) / max(len(grams), 1) ** 0.5 for grams in spellings]
+    assert network._embed(lexicon)[:, -table.shape[1] :] == pytest.approx(np.array(expected))
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     truth = {row["doc_id"]: row["toxic"] for row in stored(data_dir, "labels")}
     rows = queries.toxicity_scores(spark, data_dir).collect()

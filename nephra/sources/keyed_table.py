@@ -46,6 +46,8 @@ class KeyedTable:
     """A stored table with one row per key. A bucket is compacted once it has more than ``max_changes`` changes.
 
     The number of ``buckets`` is fixed when the whole table is stored; by default it is that of shuffle partitions.
+    ``short_series`` promises that all rows of one first key fit a task. They are then shuffled by that key alone, once,
+    and in their stored order, in which they compress far better.
     """
 
     spark: SparkSession
@@ -53,6 +55,7 @@ class KeyedTable:
     keys: Sequence[str]
     max_changes: int = 16
     buckets: int | None = None
+    short_series: bool = False
 
     def version(self) -> int | None:
         """The number of the latest finished write, or None if there has been none."""
@@ -158,10 +161,15 @@ class KeyedTable:
         if not changes:
             return full
         changed = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
-        newest_first = Window.partitionBy(*self.keys).orderBy("_age", "_deleted")
-        current = changed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1 AND NOT _deleted")
+        if self.short_series:
+            oldest = full.withColumns({"_deleted": F.lit(False), "_age": F.lit(1)})
+            return self._current(changed.unionByName(oldest).repartition(self.keys[0])).select(*full.columns)
         kept = full.join(changed, list(self.keys), "left_anti")
-        return kept.select(*full.columns).unionByName(current.select(*full.columns))
+        return kept.select(*full.columns).unionByName(self._current(changed).select(*full.columns))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy("_age", "_deleted")
+        return versions.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1 AND NOT _deleted")
 
     def _newest_first(self, as_of: int | None) -> Iterator[_Layout]:
         """What the finished folders record. Where a change was followed by a compaction, that comes first."""

@@ -68,6 +68,7 @@ class VitalWindows(StreamJob):
 
     feeds = ["chartevents"]
     keys = STAY_HOUR
+    short_series = True
 
     def __init__(self, spark: SparkSession, folder: str, rules: IcuRules = ICU) -> None:
         super().__init__(spark, folder)

@@ -30,6 +30,8 @@ class StreamJob(ABC):
     keys: ClassVar[Sequence[str]]
     # How many buckets the stored tables have, if not as many as there are shuffle partitions.
     buckets: ClassVar[int | None] = None
+    # Whether all stored rows of an episode fit one task, as they do with one row per hour.
+    short_series: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -72,7 +74,8 @@ class StreamJob(ABC):
         return self._held.enter_context(cached(rows))
 
     def _table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, buckets=self.buckets)
+        folder = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, folder, keys, buckets=self.buckets, short_series=self.short_series)
 
     def _with_history(
         self, history: KeyedTable, arrived: DataFrame, batch_id: int, combine: Sequence[Column]
@@ -86,6 +89,8 @@ class StreamJob(ABC):
             return rows
         stored = history.read(as_of=batch_id - 1, only=rows.select(history.keys[0]).distinct())
         rows = rows.unionByName(stored.withColumn("is_changed", F.lit(False)))
+        if history.short_series:
+            rows = rows.repartition(history.keys[0])
         return self._hold(rows.groupBy(*history.keys).agg(*combine, F.max("is_changed").alias("is_changed")))
 
 

@@ -90,6 +90,11 @@ def test_vital_windows(replay, awkward_dir):
     assert_same_rows(replay(VitalWindows, tables=["chartevents"]).read(), run_sql(sql.VITAL_WINDOWS, awkward_dir))
 
 
+def test_stored_vital_windows_are_shuffled_once_when_read(replay, capsys):
+    replay(VitalWindows, tables=["chartevents"]).read().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_score_monitor(spark, replay, awkward_dir):
     job = replay(ScoreMonitor, tables=["risk_scores"])
     assert_same_rows(job.read(), daily_activity(read_table(spark, awkward_dir, "risk_scores")))

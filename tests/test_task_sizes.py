@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from nephra.jobs import staging
 from nephra.plans import queries, sql
-from nephra.sources.tables import table_path
+from nephra.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, run_sql
 
 
@@ -23,3 +24,12 @@ def test_icu_windows_get_more_tasks_as_the_charts_grow(spark, awkward_dir, many,
     samples = queries.icu_samples(spark, awkward_dir)
     assert samples.rdd.getNumPartitions() >= many
     assert_same_rows(samples, run_sql(sql.ICU_SAMPLES, awkward_dir))
+
+
+def test_events_are_numbered_by_more_tasks_as_they_grow(spark, awkward_dir, many, monkeypatch):
+    charts = read_table(spark, awkward_dir, "chartevents")
+    expected = staging.numbered_events(charts).toArrow()
+    monkeypatch.setattr(staging, "_EVENTS_PER_TASK", expected.num_rows // many)
+    events = staging.numbered_events(charts)
+    assert events.rdd.getNumPartitions() >= many
+    assert_same_rows(events, expected)

@@ -17,6 +17,9 @@ from nephra.sources.deliveries import RESULT_COLUMNS
 from nephra.sources.keyed_table import KeyedTable
 from nephra.sources.tables import read_table, read_tables
 
+# All that samples need of a lab result.
+_COPIED = ("subject_id", *hospital.LAB_COLUMNS)
+
 
 def ingest(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the accepted records and the quarantined lines of a delivery, and return both as stored."""
@@ -83,7 +86,7 @@ def refresh_samples(
 
     def update_copies(new: DataFrame, old: DataFrame | None = None) -> None:
         for copy, kept in ((by_patient, clinical.is_item([rules.creatinine])), (by_admission, "hadm_id IS NOT NULL")):
-            rows = new.where(kept).select("subject_id", *hospital.LAB_COLUMNS)
+            rows = new.where(kept).select(*_COPIED)
             if old is None:
                 copy.replace(version, rows)
             else:
@@ -91,11 +94,13 @@ def refresh_samples(
 
     if built_from is None:
         update_copies(labs.read(version))
-        samples.replace(version, hospital.samples(patients, admissions, diagnoses, labs.read(version), rules))
+        # In the copies the results of a panel lie together, so they are combined before they are shuffled.
+        admitted = hospital.cohort(patients, admissions, diagnoses, by_patient.read(), rules)
+        samples.replace(version, hospital.cohort_samples(admitted, by_admission.read(), rules))
         return
 
     changed = checkpoint(labs.changed_keys(built_from, version))
-    old, new = (checkpoint(labs.read(as_of, only=changed)) for as_of in (built_from, version))
+    old, new = (checkpoint(labs.read(as_of, only=changed).select(*_COPIED)) for as_of in (built_from, version))
     update_copies(new, old)
     # A result moves the baselines of its own patient and the features of whoever its admission belongs to.
     links = old.unionByName(new).select("subject_id", "hadm_id")

@@ -19,6 +19,7 @@ from nephra.operators.splits import SPLITS, SplitRatios
 from nephra.plans import sql as plans_sql
 from nephra.rules import LABEL
 from nephra.sources.deliveries import RESULT_COLUMNS
+from nephra.sources.keyed_table import KeyedTable
 from nephra.sources.saved_splits import load_split, load_splits
 from nephra.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, export_raw, mean_precision, pair_auroc, run_sql, write_csv
@@ -211,3 +212,20 @@ def test_sorted_events_are_in_order_within_every_file(spark, awkward_dir, tmp_pa
 def test_any_query_can_be_written_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "icu_cohort", awkward_dir, "--output-dir", str(tmp_path / "cohort")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "cohort")), run_sql(plans_sql.ICU_COHORT, awkward_dir))
+
+
+def test_the_first_stored_samples_are_built_from_the_narrow_lab_copies(spark, awkward_dir, tmp_path, monkeypatch):
+    labs = lab_updates.results_table(spark, f"{tmp_path}/labs")
+    samples = lab_updates.samples_table(spark, f"{tmp_path}/samples")
+    lab_updates.store_labs(labs, read_table(spark, awkward_dir, "labevents"))
+    sources, store = {}, KeyedTable.replace
+
+    def noting_sources(table, version, rows):
+        sources[table.folder] = rows.inputFiles()
+        store(table, version, rows)
+
+    monkeypatch.setattr(KeyedTable, "replace", noting_sources)
+    records = read_tables(spark, awkward_dir, "patients", "admissions", "diagnoses_icd")
+    lab_updates.refresh_samples(samples, labs, *records)
+    assert sources[samples.folder] and all("/labs-by-" in path for path in sources[samples.folder])
+    assert_same_rows(samples.read(), run_sql(plans_sql.HOSPITAL_SAMPLES, awkward_dir))

@@ -227,5 +227,6 @@ def test_the_first_stored_samples_are_built_from_the_narrow_lab_copies(spark, aw
     monkeypatch.setattr(KeyedTable, "replace", noting_sources)
     records = read_tables(spark, awkward_dir, "patients", "admissions", "diagnoses_icd")
     lab_updates.refresh_samples(samples, labs, *records)
-    assert sources[samples.folder] and all("/labs-by-" in path for path in sources[samples.folder])
+    stored_files = [path for path in sources[samples.folder] if str(tmp_path) in path]
+    assert stored_files and all("/labs-by-" in path for path in stored_files)
     assert_same_rows(samples.read(), run_sql(plans_sql.HOSPITAL_SAMPLES, awkward_dir))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nephra.learning.model import BoostedModel, Tree, feature_matrix
+from nephra.learning.model import BoostedModel, Tree, feature_matrix, missing_at_both_ends
 from nephra.rules import LABEL
 from nephra.session import ship_with_tasks
 
@@ -32,9 +32,9 @@ def node_counts(model: BoostedModel, samples: DataFrame) -> list[np.ndarray]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [np.zeros((len(tree.value), 2), np.int64) for tree in trees]
         for batch in batches:
-            matrix, labels = feature_matrix(batch.columns[1:]), batch.column(0).to_numpy()
+            values, labels = missing_at_both_ends(feature_matrix(batch.columns[1:])), batch.column(0).to_numpy()
             for tree, tally in zip(trees, tallies):
-                tally += np.bincount(2 * tree.leaves(matrix) + labels, minlength=tally.size).reshape(-1, 2)
+                tally += np.bincount(2 * tree.descend(*values) + labels, minlength=tally.size).reshape(-1, 2)
         for number, tally in enumerate(tallies):
             nodes = np.flatnonzero(tally.any(axis=1))
             columns = [np.full_like(nodes, number), nodes, tally[nodes].sum(axis=1), tally[nodes, 1]]

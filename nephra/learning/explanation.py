@@ -24,6 +24,9 @@ _NODE_COLUMNS = (
 # Exact Shapley values are tabulated for every subset of the features.
 _MOST_FEATURES = 12
 
+# With more splits than this in a tree, few samples of a batch agree on all of them.
+_MOST_SHARED_SPLITS = 16
+
 
 def node_counts(model: BoostedModel, samples: DataFrame) -> list[np.ndarray]:
     """Per tree, one row (samples, positives) for each node. Each task sends one row per leaf."""
@@ -87,11 +90,31 @@ class _TreeExplainer:
         points, weights = np.polynomial.legendre.leggauss(math.ceil(n_features / 2))
         self._points, self._weights = (points[:, None, None] + 1) / 2, weights / 2
 
-    def contributions(self, matrix: np.ndarray) -> np.ndarray:
-        tree, n_features = self._tree, matrix.shape[1]
+    def contributions(self, missing_first: np.ndarray, missing_last: np.ndarray) -> np.ndarray:
+        """One row per sample of ``missing_at_both_ends``. Samples that agree on every split are worked out once."""
+        tree, n_rows = self._tree, missing_first.shape[1]
+        goes_left = {
+            node: (missing_first if tree.missing_left[node] else missing_last)[tree.feature[node]] <= threshold
+            for node, threshold in enumerate(tree.threshold)
+            if not tree.is_leaf(node)
+        }
+        if len(goes_left) > _MOST_SHARED_SPLITS:
+            return self._over_leaves(goes_left, n_rows)
+        patterns = np.zeros(n_rows, np.uint16)
+        for side in goes_left.values():
+            patterns += patterns + side
+        example = np.full(2 ** len(goes_left), -1)
+        example[patterns] = np.arange(n_rows)
+        seen = np.flatnonzero(example >= 0)
+        shared = self._over_leaves({node: side[example[seen]] for node, side in goes_left.items()}, len(seen))
+        example[seen] = np.arange(len(seen))
+        return shared.take(example.take(patterns), axis=0)
+
+    def _over_leaves(self, goes_left: dict[int, np.ndarray], n_rows: int) -> np.ndarray:
+        tree, n_features = self._tree, self._shares.shape[1]
         passes = 1 - (np.arange(2**n_features)[:, None] >> np.arange(n_features) & 1)
         # Per node still to visit and sample: one bit for each feature on which the sample has left the way there.
-        result, pending = np.zeros(matrix.shape), [(0, np.zeros(len(matrix), np.int16))]
+        result, pending = np.zeros((n_rows, n_features)), [(0, np.zeros(n_rows, np.int16))]
         while pending:
             node, failed = pending.pop()
             if tree.is_leaf(node):
@@ -100,9 +123,8 @@ class _TreeExplainer:
                 others = factors.prod(axis=2, keepdims=True) / np.where(factors > 0, factors, 1)
                 result += (tree.value[node] * gaps * np.tensordot(self._weights, others, 1)).take(failed, axis=0)
             else:
-                values, bit = matrix[:, tree.feature[node]], np.int16(1 << tree.feature[node])
-                goes_left = np.where(np.isfinite(values), values <= tree.threshold[node], tree.missing_left[node])
-                pending += [(tree.left[node], failed | bit * ~goes_left), (tree.right[node], failed | bit * goes_left)]
+                left, bit = goes_left[node], np.int16(1 << tree.feature[node])
+                pending += [(tree.left[node], failed | bit * ~left), (tree.right[node], failed | bit * left)]
         return result
 
 
@@ -120,7 +142,8 @@ def explain(model: BoostedModel, background: DataFrame, samples: DataFrame) -> D
     @F.arrow_udf("array<double>")
     def contributions(*columns: pa.Array) -> pa.Array:
         matrix = feature_matrix(columns)
-        values = sum((explainer.contributions(matrix) for explainer in explainers), np.zeros(matrix.shape))
+        ends = missing_at_both_ends(matrix)
+        values = sum((explainer.contributions(*ends) for explainer in explainers), np.zeros(matrix.shape))
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * len(columns), values.ravel())
 
     values = [F.col(feature).cast("double") for feature in model.features]

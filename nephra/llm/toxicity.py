@@ -24,13 +24,14 @@ from nephra.llm.arrays import (
     offsets_of,
     ranges,
     row_numbers,
+    slices,
     sorted_distinct,
     split_words,
     string_bytes,
     window_hashes,
 )
 from nephra.llm.recurrent import PADDING, Lexicon, Network, Trainer, sigmoid
-from nephra.llm.tasks import map_texts, share, whole_text
+from nephra.llm.tasks import map_texts, release_memory, share, text_slices, whole_text
 from nephra.operators.joins import look_up
 from nephra.session import cached
 
@@ -41,6 +42,7 @@ _GRAM_BYTES, _GRAM_ROWS = (4, 6, 8), 1 << 18
 _MAX_WORDS = 100_000
 _TRAINING_BATCH, _SCORING_BATCH = 64, 256
 _WINDOWS_PER_LEXICON = 8192
+_COUNTED_AT_ONCE = 1 << 18
 _MINING_ROUNDS = 4
 _WORD_DROPOUT = 0.25
 # An embedding starts up to this far from zero, if it leans to the toxic texts by more than this many standard errors.
@@ -71,6 +73,7 @@ class _Windows:
             gate_inputs = network.gate_inputs(words)
             for start in range(0, windows.shape[1], _SCORING_BATCH):
                 logits.append(network.logits(gate_inputs, windows[:, start : start + _SCORING_BATCH]))
+            del gate_inputs
         return np.concatenate(logits)
 
 
@@ -108,11 +111,41 @@ class ToxicityModel:
         return scores
 
 
+def _sample_words(texts: pa.Array) -> Words:
+    """The words of many texts, split a batch at a time."""
+    parts = [_words(texts[rows]) for rows in text_slices(texts)] or [_words(texts)]
+    merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum([len(part.distinct) for part in parts]))
+    codes = np.concatenate([own[part.codes] for own, part in zip(numbers, parts)])
+    return Words(codes, offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])), merged.dictionary)
+
+
+def _sample_lexicon(distinct: pa.Array, vocabulary: np.ndarray) -> Lexicon:
+    """The lexicon of many words, hashed a batch at a time."""
+    words, grams, offsets = zip(*(_lexicon(distinct[rows], vocabulary) for rows in text_slices(distinct)))
+    return Lexicon(np.concatenate(words), np.concatenate(grams), offsets_of(np.concatenate([*map(np.diff, offsets)])))
+
+
 def _texts_with(words: Words, toxic: np.ndarray) -> np.ndarray:
     """In how many clean texts (first row) and toxic texts (second row) each distinct word stands."""
     size = len(words.distinct)
-    texts, codes = np.divmod(sorted_distinct(row_numbers(words.offsets) * size + words.codes), size)
-    return np.stack([np.bincount(codes[toxic[texts] == label], minlength=size) for label in (0, 1)])
+    counts = np.zeros((2, size), np.int64)
+    for rows in slices(np.diff(words.offsets), _COUNTED_AT_ONCE):
+        ends = words.offsets[rows.start : rows.stop + 1]
+        texts, codes = np.divmod(sorted_distinct(row_numbers(ends) * size + words.codes[ends[0] : ends[-1]]), size)
+        for label in (0, 1):
+            np.add.at(counts[label], codes[toxic[rows][texts] == label], 1)
+    return counts
+
+
+def _gram_uses(lexicon: Lexicon, texts_with: np.ndarray) -> np.ndarray:
+    """For each row of the n-gram table, ``texts_with`` summed over the words that use it."""
+    uses = np.zeros((2, _GRAM_ROWS), np.int64)
+    for rows in slices(np.diff(lexicon.gram_offsets), _COUNTED_AT_ONCE):
+        ends = lexicon.gram_offsets[rows.start : rows.stop + 1]
+        for label in (0, 1):
+            np.add.at(uses[label], lexicon.grams[ends[0] : ends[-1]], np.repeat(texts_with[label, rows], np.diff(ends)))
+    return uses
 
 
 def _vocabulary(distinct: pa.Array, texts_with: np.ndarray) -> np.ndarray:
@@ -139,21 +172,23 @@ def _starting_network(lexicon: Lexicon, texts_with: np.ndarray, random: np.rando
     word_rows = lexicon.words.max() + 1
     network = Network(word_rows, _GRAM_ROWS, random)
     network.weights["words"][1:, 0] = _HEAD_START * _leaning(lexicon.words, texts_with, word_rows)[1:]
-    gram_uses = texts_with[:, row_numbers(lexicon.gram_offsets)]
-    network.weights["grams"][:, 0] = _HEAD_START * _leaning(lexicon.grams, gram_uses, _GRAM_ROWS)
+    gram_uses = _gram_uses(lexicon, texts_with)
+    network.weights["grams"][:, 0] = _HEAD_START * _leaning(np.arange(_GRAM_ROWS), gram_uses, _GRAM_ROWS)
     return network
 
 
 def train(texts: pa.Array, toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
     """Fit a model to texts in memory, on batches that hold both classes in equal parts."""
-    words = _words(texts)
+    words = _sample_words(texts)
+    release_memory()
     classes = [np.flatnonzero((toxic == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
     if not all(map(len, classes)):
         return ToxicityModel(constant=float(len(classes[1]) > 0))
     random, texts_with, windows = np.random.default_rng(seed), _texts_with(words, toxic), _Windows(words)
     vocabulary = _vocabulary(words.distinct, texts_with.sum(axis=0))
-    lexicon = _lexicon(words.distinct, vocabulary)
+    lexicon = _sample_lexicon(words.distinct, vocabulary)
     network = _starting_network(lexicon, texts_with, random)
+    release_memory()
     trainer, worst = Trainer(network), None
     for stretch in np.array_split(np.arange(steps), _MINING_ROUNDS + 1):
         if len(stretch) and stretch[0]:

@@ -27,6 +27,9 @@ from nephra.sources import files
 _FOLDER_NAME = re.compile(r"(\d{10})-(changes|compacted|full)")
 _BUCKET = "key_bucket"
 
+# Rows are stored in key order, and version 2 of the format keeps only the differences between neighbouring numbers.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class _Layout(NamedTuple):
     """The table after one write: the folders that count, oldest first, each with its buckets that count."""
@@ -137,7 +140,7 @@ class KeyedTable:
         # Rebalancing merges small buckets into one task and splits that of a hot key over several.
         dealt = rows.withColumn(_BUCKET, _bucket_of(F.col(self.keys[0]), below.buckets)).hint("rebalance", _BUCKET)
         writer = dealt.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        writer.mode("overwrite").options(partitionOverwriteMode="static", **_FILE_OPTIONS).parquet(path)
         written = sorted(int(child.removeprefix(f"{_BUCKET}=")) for child in files.children(self.spark, path))
         layout = below._replace(parts={part: held for part, held in below.parts.items() if held} | {name: written})
         files.mark_finished(self.spark, path, layout=layout._asdict())

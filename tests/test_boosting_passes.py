@@ -77,3 +77,20 @@ def test_rows_are_drawn_by_the_hash_that_sql_gives(spark):
     rows = spark.range(50).selectExpr("xxhash64(id) AS key", "xxhash64('7') AS seed", "xxhash64('7', key)").collect()
     keys, seeds, expected = np.array(rows).T
     assert list(histograms._xxhash64(keys.astype(np.uint64), int(seeds[0]))) == list(expected)
+
+
+@pytest.mark.parametrize("share", [1.0, 0.5])
+def test_a_level_reads_only_the_bins_and_steps_of_the_drawn_rows(train, share):
+    blocks = boosting.Booster(train, TreeParams(subsample=share))._newton_steps(0).collect()
+    n_bytes = sum(values.nbytes for block in blocks for values in block.values())
+    assert 0 < n_bytes <= 1.1 * share * train.rows.count() * (len(train.features) + 6)
+
+
+def test_trees_do_not_depend_on_how_often_margins_are_stored(train, monkeypatch):
+    expected = fit(train, SAMPLING, 10).model
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_MARGINS", 1)
+    assert fit(train, SAMPLING, 10).model == expected
+
+
+def test_a_round_that_draws_no_row_changes_no_score(train):
+    assert [tree.value for tree in fit(train, TreeParams(subsample=1e-9), 1).model.trees] == [[0.0]]

@@ -94,3 +94,14 @@ def test_trees_do_not_depend_on_how_often_margins_are_stored(train, monkeypatch)
 
 def test_a_round_that_draws_no_row_changes_no_score(train):
     assert [tree.value for tree in fit(train, TreeParams(subsample=1e-9), 1).model.trees] == [[0.0]]
+
+
+def test_rows_too_few_for_a_second_task_cost_one_pass_per_tree(spark, train):
+    assert jobs_of(spark, lambda: fit(train, TreeParams(max_depth=9), 3)) == 3
+
+
+def test_one_task_and_several_agree_across_stored_margins(spark, train, monkeypatch):
+    expected = fit(train, SAMPLING, 10).model
+    monkeypatch.setattr(matrix, "_LEAST_TASK_ROWS", 700)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_REBASE", 8)
+    assert Recipe(10, SAMPLING).fit(planted(spark, 0, 2000)) == expected

@@ -105,3 +105,11 @@ def test_one_task_and_several_agree_across_stored_margins(spark, train, monkeypa
     monkeypatch.setattr(matrix, "_LEAST_TASK_ROWS", 700)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_REBASE", 8)
     assert Recipe(10, SAMPLING).fit(planted(spark, 0, 2000)) == expected
+
+
+def test_a_round_draws_its_rows_without_a_query_for_the_seed(spark, train, monkeypatch):
+    numbers = [2**31 // 10**digits for digits in range(11)]
+    expected = spark.range(1).select(*(F.xxhash64(F.lit(str(number))) for number in numbers)).first()
+    monkeypatch.setattr(type(spark), "sql", lambda *_: pytest.fail("a round ran a query"))
+    assert fit(train, SAMPLING, 2).rounds == 2
+    assert tuple(map(histograms.seed_hash, numbers)) == expected

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from nephra.learning.fitting import Recipe, stage_quality
+from nephra.learning.fitting import QualityMeter, Recipe, Validation, fit, stage_quality
 from nephra.learning.inspection import label_areas
-from nephra.learning.matrix import distinct_samples
+from nephra.learning.matrix import distinct_samples, training_set
 from nephra.rules import LABEL
 from tests.support import assert_same_rows
 from tests.test_learning import SHALLOW, planted
@@ -32,3 +34,21 @@ def test_the_areas_are_exact_however_the_scores_are_cut(spark, model, monkeypatc
     monkeypatch.setattr("nephra.learning.stages._RANGE_ROWS", 100)
     monkeypatch.setattr("nephra.learning.matrix._LEAST_TASK_ROWS", 700)
     assert set(stage_quality(model, distinct, stages, ["ward"]).collect()) == set(whole.collect())
+
+
+def test_late_stages_do_not_apply_the_early_trees_again(spark, model, monkeypatch):
+    distinct = distinct_samples(planted(spark, 5000, 600), model.features)
+    expected = stage_quality(model, distinct, [3]).collect()
+    monkeypatch.setattr("nephra.learning.fitting._TREES_PER_MARGINS", 2)
+    meter = QualityMeter(distinct, 600)
+    meter.measure(model, [2])
+    assert meter.measure(replace(model, trees=(None, None, model.trees[2])), [3]).collect() == expected
+
+
+def test_fits_that_share_a_tune_split_keep_their_own_margins(spark, monkeypatch):
+    with training_set(planted(spark, 0, 2000)) as train:
+        validation = Validation(distinct_samples(planted(spark, 5000, 600), train.features), patience=1)
+        settings = [SHALLOW, replace(SHALLOW, max_depth=2)]
+        expected = [fit(train, params, 4, validation=validation) for params in settings]
+        monkeypatch.setattr("nephra.learning.fitting._TREES_PER_MARGINS", 1)
+        assert [fit(train, params, 4, validation=validation) for params in settings] == expected

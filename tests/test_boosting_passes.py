@@ -113,3 +113,14 @@ def test_a_round_draws_its_rows_without_a_query_for_the_seed(spark, train, monke
     monkeypatch.setattr(type(spark), "sql", lambda *_: pytest.fail("a round ran a query"))
     assert fit(train, SAMPLING, 2).rounds == 2
     assert tuple(map(histograms.seed_hash, numbers)) == expected
+
+
+def test_the_code_of_a_pass_is_not_serialised_again_for_the_next(train, monkeypatch):
+    class Guard:
+        def __reduce__(self):
+            raise AssertionError("the code was serialised again")
+
+    level = boosting.Booster(train, SHALLOW)._newton_steps(0), [(0, 0)], train.bins.max_bins, {}, [1]
+    expected = histograms.node_sums(*level)
+    monkeypatch.setattr(histograms, "block_sums", Guard())
+    assert expected.any() and np.array_equal(histograms.node_sums(*level), expected)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nephra.learning.fitting import QualityMeter, Recipe, Validation, fit, stage_quality
 from nephra.learning.inspection import label_areas
 from nephra.learning.matrix import distinct_samples, training_set
+from nephra.learning.stages import _per_score, _presorter
 from nephra.rules import LABEL
 from tests.support import assert_same_rows
 from tests.test_learning import SHALLOW, planted
@@ -52,3 +54,16 @@ def test_fits_that_share_a_tune_split_keep_their_own_margins(spark, monkeypatch)
         expected = [fit(train, params, 4, validation=validation) for params in settings]
         monkeypatch.setattr("nephra.learning.fitting._TREES_PER_MARGINS", 1)
         assert [fit(train, params, 4, validation=validation) for params in settings] == expected
+
+
+@pytest.mark.parametrize("kinds", [[(1, 0), (0, 1), (2, 1), (0, 0), (255, 2)], [(0, 1)], [(3, 0)]])
+def test_only_merged_samples_are_ranked_row_by_row(kinds, monkeypatch):
+    draws, argsort, ranked = np.random.default_rng(0), np.argsort, []
+    scores, counts = draws.integers(0, 40, 500) / 40, draws.choice(np.array(kinds, np.uint8), 500).T
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "argsort", lambda values: ranked.append(len(values)) or argsort(values))
+        presorted = _presorter(counts)(scores)
+    distinct, sums = _per_score(*presorted)
+    assert ranked == [(counts.sum(axis=0) != 1).sum()]
+    assert distinct.tolist() == sorted(set(scores), reverse=True)
+    assert sums.T.tolist() == [counts[:, scores == score].sum(axis=1).tolist() for score in distinct]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -33,3 +34,13 @@ def test_events_are_numbered_by_more_tasks_as_they_grow(spark, awkward_dir, many
     events = staging.numbered_events(charts)
     assert events.rdd.getNumPartitions() >= many
     assert_same_rows(events, expected)
+
+
+def test_hospital_frames_get_more_tasks_as_the_labs_grow(spark, awkward_dir, many, monkeypatch, capsys):
+    lab_bytes = Path(table_path(awkward_dir, "labevents")).stat().st_size
+    monkeypatch.setattr("nephra.operators.hourly._INPUT_BYTES_PER_TASK", lab_bytes // many)
+    samples = queries.hospital_samples(spark, awkward_dir)
+    samples.explain()
+    (tasks,) = re.findall(r"_block_span#\w+, (\d+)\), REPARTITION", capsys.readouterr().out)
+    assert int(tasks) >= many
+    assert_same_rows(samples, run_sql(sql.HOSPITAL_SAMPLES, awkward_dir))

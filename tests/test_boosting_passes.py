@@ -124,3 +124,15 @@ def test_the_code_of_a_pass_is_not_serialised_again_for_the_next(train, monkeypa
     expected = histograms.node_sums(*level)
     monkeypatch.setattr(histograms, "block_sums", Guard())
     assert expected.any() and np.array_equal(histograms.node_sums(*level), expected)
+
+
+def test_the_root_is_summed_without_picking_out_its_rows(monkeypatch):
+    draws, inputs = np.random.default_rng(0), [(0, 0), (1, 7)]
+    block = {
+        "bins": draws.integers(0, 8, (2, 500), np.uint8),
+        "step": draws.integers(-1024, 1025, 500, np.int16),
+        "curvature": draws.integers(0, 60_000, 500, np.uint16),
+    }
+    children = histograms.block_sums([block], inputs, 8, {1: (0, 3)}, [2, 3])
+    monkeypatch.setattr(histograms, "_rows_at", lambda *_: pytest.fail("the root's rows were picked out"))
+    assert np.array_equal(histograms.block_sums([block], inputs, 8, {}, [1]), children.sum(axis=1, keepdims=True))
